@@ -1,0 +1,30 @@
+"""Reports over the order fact, each against its reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_matches_sql
+from conftest import duck_over
+from starmart.plans import jobs, summaries
+
+CASES = [
+    ("daily_order_summary", summaries.DAILY_ORDER_SUMMARY_SQL),
+    ("monthly_order_summary", summaries.MONTHLY_ORDER_SUMMARY_SQL),
+    ("category_daily_summary", summaries.CATEGORY_DAILY_SUMMARY_SQL),
+    ("category_totals", summaries.CATEGORY_TOTALS_SQL),
+    ("status_daily_summary", summaries.STATUS_DAILY_SUMMARY_SQL),
+    ("customer_state_summary", summaries.CUSTOMER_STATE_SUMMARY_SQL),
+    ("buyer_totals", summaries.BUYER_TOTALS_SQL),
+    ("product_sales_totals", summaries.PRODUCT_SALES_TOTALS_SQL),
+    ("top_products_by_day", summaries.TOP_PRODUCTS_BY_DAY_SQL),
+    ("cumulative_daily_summary", summaries.CUMULATIVE_DAILY_SUMMARY_SQL),
+    ("rolling_7day_summary", summaries.ROLLING_7DAY_SUMMARY_SQL),
+    ("dense_daily_summary", summaries.DENSE_DAILY_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_reference_sql(spark, sf01, name, sql):
+    df = getattr(jobs, name)(spark, sf01)
+    assert_matches_sql(df, duck_over(sf01), sql)
