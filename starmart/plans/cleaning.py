@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from starmart.functions.text import display_name
 from starmart.functions.timefmt import parse_timestamp
 from starmart.operators.relational import drop_incomplete_rows
+from starmart.plans.reference_sql import with_cleaned
 
 # The five order milestones, parsed from text.
 ORDER_TIMESTAMPS: tuple[str, ...] = (
@@ -69,3 +70,13 @@ CLEANERS = {
     "stg_products": ("t_products", clean_products),
     "stg_product_cat_name_translation": ("t_product_cat_name_translation", clean_category_names),
 }
+
+
+# Reference SQL (DuckDB, over one view per raw export) --------------------------
+
+CLEAN_CUSTOMERS_SQL = with_cleaned("SELECT * FROM t_customers")
+CLEAN_ORDERS_SQL = with_cleaned("SELECT * FROM t_orders")
+CLEAN_ORDER_ITEMS_SQL = with_cleaned("SELECT * FROM t_order_items")
+CLEAN_ORDER_PAYMENTS_SQL = with_cleaned("SELECT * FROM t_order_payments")
+CLEAN_PRODUCTS_SQL = with_cleaned("SELECT * FROM t_products")
+CLEAN_CATEGORY_NAMES_SQL = with_cleaned("SELECT * FROM t_translation")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import summaries
+from starmart.plans import approx, customers, delivery, geo, quality, sales, summaries
 from starmart.plans.context import Mart
 from starmart.sources.raw import RawExports, read_raw
 from starmart.sources.staging import stage
@@ -158,3 +158,185 @@ def rolling_7day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def dense_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily summary over an unbroken calendar."""
     return summaries.dense_daily_summary(daily_order_summary(spark, source_dir))
+
+
+# Data quality --------------------------------------------------------------------
+
+
+def infer_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inferred table definition of every raw dataset."""
+    return quality.infer_schema(RawExports.from_folder(spark, source_dir))
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and column types of the cleaned order items."""
+    return quality.table_profile(_mart(spark, source_dir).t_order_items)
+
+
+def column_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per column of every raw dataset."""
+    return quality.column_null_counts(RawExports.from_folder(spark, source_dir))
+
+
+def duplicate_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows, repeats and distinct keys of every raw dataset."""
+    return quality.duplicate_row_counts(RawExports.from_folder(spark, source_dir))
+
+
+def fact_item_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned item rows by the first reason the fact loses them."""
+    m = _mart(spark, source_dir)
+    return quality.fact_item_loss(m.t_order_items, m.t_orders, m.dim_product_cat, m.dim_customers)
+
+
+def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw item rows whose order does not exist."""
+    raw = RawExports.from_folder(spark, source_dir, ["raw_order_items", "raw_orders"])
+    return quality.orphan_order_items(raw["raw_order_items"], raw["raw_orders"])
+
+
+def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that have no item line."""
+    m = _mart(spark, source_dir)
+    return quality.orders_without_items(m.t_orders, m.raw["raw_order_items"])
+
+
+def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category names of cleaned products without an exact translation."""
+    m = _mart(spark, source_dir)
+    return quality.untranslated_categories(m.t_products, m.raw["raw_category_translation"], m.raw["raw_order_items"])
+
+
+def products_missing_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products lost in cleaning, by missing attribute, with their item lines."""
+    m = _mart(spark, source_dir)
+    return quality.products_missing_attributes(m.staged("raw_products"), m.raw["raw_order_items"])
+
+
+def order_timeline_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose milestones are out of order."""
+    return quality.order_timeline_anomalies(_mart(spark, source_dir).t_orders)
+
+
+# Sales, payments and reviews -------------------------------------------------------
+
+
+def seller_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: lines, orders, exact sales and freight."""
+    return sales.seller_totals(_mart(spark, source_dir).t_order_items)
+
+
+def seller_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase day: lines and exact sales."""
+    m = _mart(spark, source_dir)
+    return sales.seller_daily_summary(m.t_order_items, m.t_orders)
+
+
+def payment_type_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment type: payments, orders, value and mean installments."""
+    return sales.payment_type_totals(_mart(spark, source_dir).t_order_payments)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: items plus freight against payments."""
+    m = _mart(spark, source_dir)
+    return sales.payment_reconciliation(m.t_order_items, m.t_order_payments)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by number of item lines."""
+    raw = RawExports.from_folder(spark, source_dir, ["raw_order_items", "raw_orders"])
+    return sales.basket_size_distribution(raw["raw_order_items"], raw["raw_orders"])
+
+
+def review_score_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per review day: reviews, mean score, low and high counts."""
+    return sales.review_score_daily(read_raw(spark, source_dir, "raw_order_reviews"))
+
+
+def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score per display category."""
+    m = _mart(spark, source_dir)
+    return sales.category_review_scores(m.raw["raw_order_reviews"], m.raw["raw_order_items"], m.dim_product_cat)
+
+
+def category_price_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of item prices per display category."""
+    m = _mart(spark, source_dir)
+    return sales.category_price_percentiles(m.raw["raw_order_items"], m.dim_product_cat)
+
+
+# Buyers and delivery -----------------------------------------------------------------
+
+
+def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons with more than one order."""
+    m = _mart(spark, source_dir)
+    return customers.repeat_buyers(m.t_orders, m.raw["raw_customers"])
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly buyer cohorts and their activity in later months."""
+    m = _mart(spark, source_dir)
+    return customers.customer_cohorts(m.t_orders, m.raw["raw_customers"])
+
+
+def delivery_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered order: lead days and lateness."""
+    return delivery.delivery_lead_times(_mart(spark, source_dir).t_orders)
+
+
+def late_delivery_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month: delivered, late, late share, mean lead days."""
+    return delivery.late_delivery_monthly(_mart(spark, source_dir).t_orders)
+
+
+# Geography ------------------------------------------------------------------------------
+
+
+def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean point and most frequent city per zip prefix."""
+    return geo.zip_centroids(read_raw(spark, source_dir, "raw_geolocation"))
+
+
+def order_shipping_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per item line: distance between seller and buyer zip centroids."""
+    raw = RawExports.from_folder(
+        spark, source_dir, ["raw_order_items", "raw_orders", "raw_customers", "raw_sellers", "raw_geolocation"]
+    )
+    return geo.order_shipping_distance(
+        raw["raw_order_items"],
+        raw["raw_orders"],
+        raw["raw_customers"],
+        raw["raw_sellers"],
+        geo.zip_centroids(raw["raw_geolocation"]),
+    )
+
+
+def geolocation_city_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zip prefixes whose city is spelled more than one way."""
+    return geo.geolocation_city_variants(read_raw(spark, source_dir, "raw_geolocation"))
+
+
+def geolocation_zip_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zip centroids grouped into regional delivery clusters."""
+    return geo.geolocation_zip_clusters(geo.zip_centroids(read_raw(spark, source_dir, "raw_geolocation")))
+
+
+# Approximate reports -----------------------------------------------------------------
+
+
+def approx_distinct_buyers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct persons per purchase day."""
+    raw = RawExports.from_folder(spark, source_dir, ["raw_orders", "raw_customers"])
+    return approx.approx_distinct_buyers_daily(raw["raw_orders"], raw["raw_customers"])
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate price quartiles and 99th percentile per seller."""
+    return approx.approx_price_quantiles(read_raw(spark, source_dir, "raw_order_items"))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most sold products by item lines."""
+    return approx.approx_top_products(read_raw(spark, source_dir, "raw_order_items"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import money_total
 from starmart.functions.timefmt import date_key, day_start, padded_month_name, require_not_null, to_day, year_text
 from starmart.operators.relational import lookup_join, surrogate_key
+from starmart.plans.reference_sql import with_mart
 
 
 def build_dim_date(t_orders: DataFrame, t_order_items: DataFrame) -> DataFrame:
@@ -119,3 +120,12 @@ def build_fact_orders(
         "product_id",
         "customer_id",
     )
+
+
+# Reference SQL (DuckDB, over one view per raw export) --------------------------
+
+DIM_DATE_SQL = with_mart("SELECT * FROM dim_date")
+DIM_PRODUCT_CAT_SQL = with_mart("SELECT * FROM dim_product_cat")
+DIM_STATUS_ORDER_SQL = with_mart("SELECT * FROM dim_status_order")
+DIM_CUSTOMERS_SQL = with_mart("SELECT * FROM dim_customers")
+FACT_ORDERS_SQL = with_mart("SELECT * FROM fact_orders")

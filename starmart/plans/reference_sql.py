@@ -154,3 +154,101 @@ def with_mart(select_sql: str) -> str:
 def with_cleaned(select_sql: str) -> str:
     """Reference SQL: the cleaned layer's CTEs followed by ``select_sql``."""
     return f"WITH {CLEANED_CTES}\n{select_sql}"
+
+
+# Column names and types of the raw exports, in file order.
+RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
+    "raw_customers": [
+        ("customer_id", "string"),
+        ("customer_unique_id", "string"),
+        ("customer_zip_code_prefix", "string"),
+        ("customer_city", "string"),
+        ("customer_state", "string"),
+    ],
+    "raw_geolocation": [
+        ("geolocation_zip_code_prefix", "string"),
+        ("geolocation_lat", "double"),
+        ("geolocation_lng", "double"),
+        ("geolocation_city", "string"),
+        ("geolocation_state", "string"),
+    ],
+    "raw_order_items": [
+        ("order_id", "string"),
+        ("order_item_id", "bigint"),
+        ("product_id", "string"),
+        ("seller_id", "string"),
+        ("shipping_limit_date", "string"),
+        ("price", "double"),
+        ("freight_value", "double"),
+    ],
+    "raw_order_payments": [
+        ("order_id", "string"),
+        ("payment_sequential", "bigint"),
+        ("payment_type", "string"),
+        ("payment_installments", "bigint"),
+        ("payment_value", "double"),
+    ],
+    "raw_order_reviews": [
+        ("review_id", "string"),
+        ("order_id", "string"),
+        ("review_score", "bigint"),
+        ("review_comment_title", "string"),
+        ("review_comment_message", "string"),
+        ("review_creation_date", "string"),
+        ("review_answer_timestamp", "string"),
+    ],
+    "raw_orders": [
+        ("order_id", "string"),
+        ("customer_id", "string"),
+        ("order_status", "string"),
+        ("order_purchase_timestamp", "string"),
+        ("order_approved_at", "string"),
+        ("order_delivered_carrier_date", "string"),
+        ("order_delivered_customer_date", "string"),
+        ("order_estimated_delivery_date", "string"),
+    ],
+    "raw_products": [
+        ("product_id", "string"),
+        ("product_category_name", "string"),
+        ("product_name_length", "bigint"),
+        ("product_description_length", "bigint"),
+        ("product_photos_qty", "bigint"),
+        ("product_weight_g", "double"),
+        ("product_length_cm", "double"),
+        ("product_height_cm", "double"),
+        ("product_width_cm", "double"),
+    ],
+    "raw_sellers": [
+        ("seller_id", "string"),
+        ("seller_zip_code_prefix", "string"),
+        ("seller_city", "string"),
+        ("seller_state", "string"),
+    ],
+    "raw_category_translation": [
+        ("product_category_name", "string"),
+        ("product_category_name_english", "string"),
+    ],
+}
+
+
+def missing_sql(col: str, kind: str) -> str:
+    """SQL predicate: the value counts as missing for its type."""
+    if kind == "string":
+        return f"({col} IS NULL OR {col} IN ({TOKENS}))"
+    if kind == "double":
+        return f"({col} IS NULL OR isnan({col}))"
+    return f"({col} IS NULL)"
+
+
+def inferred_type_sql(col: str) -> str:
+    """SQL aggregate giving the inferred type of a text column."""
+    v = nz(col)
+    return (
+        f"CASE WHEN count({v}) = 0 THEN 'string' "
+        f"WHEN bool_and({v} IS NULL OR (regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL)) "
+        f"THEN 'bigint' "
+        f"WHEN bool_and({v} IS NULL OR regexp_full_match({v}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) "
+        f"THEN 'double' "
+        f"WHEN bool_and({v} IS NULL OR lower({v}) IN ('true', 'false')) THEN 'boolean' "
+        f"ELSE 'string' END"
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 
 import pandas as pd
@@ -17,6 +18,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     return v
@@ -51,8 +54,13 @@ def assert_same_bag(actual: list[tuple], expected: list[tuple], float_tol: float
                 assert va == ve, (ra, re)
 
 
+def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.sql(sql)
+    return list(rel.columns), [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+
+
 def assert_matches_sql(df: DataFrame, con, sql: str) -> None:
     """The Spark result equals the reference SQL's result as a bag, same columns."""
-    expected_pdf = con.sql(sql).df()
-    assert list(expected_pdf.columns) == df.columns, (list(expected_pdf.columns), df.columns)
-    assert_same_bag(rows_of_spark(df), rows_of_pandas(expected_pdf, df.columns))
+    columns, expected = rows_of_sql(con, sql)
+    assert columns == df.columns, (columns, df.columns)
+    assert_same_bag(rows_of_spark(df), expected)
