@@ -36,16 +36,28 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 
+# The tokens as a SQL list, so a whole test is one expression.
+TOKENS_SQL = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+
+
+def quote_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_missing_token(col: Column | str) -> Column:
     """True where a text value is exactly one of the missing tokens."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isin(*MISSING_TOKENS)
+    if isinstance(col, str):
+        return F.expr(f"{quote_name(col)} IN ({TOKENS_SQL})")
+    return col.isin(*MISSING_TOKENS)
 
 
 def null_if_missing(col: Column | str) -> Column:
     """Text value, or null where it is a missing token."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~is_missing_token(c), c)
+    if isinstance(col, str):
+        q = quote_name(col)
+        return F.expr(f"CASE WHEN {q} IN ({TOKENS_SQL}) THEN NULL ELSE {q} END")
+    return F.when(~col.isin(*MISSING_TOKENS), col)
 
 
 def is_missing(col: Column | str, data_type: str) -> Column:

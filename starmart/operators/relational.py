@@ -36,14 +36,20 @@ def lookup_join(
     df: DataFrame,
     lookup: DataFrame,
     on: str | list[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join a lookup table; rows without a match are dropped.
 
-    The lookup is broadcast when its checked size allows, so the large side is
-    never shuffled and a hot key on it causes no skew.
+    By default Spark decides: a lookup whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and adaptive
+    execution re-checks the measured size at run time; a larger one is a
+    shuffle join, with hot keys split by skew-join handling. With
+    ``max_broadcast_rows`` the lookup is counted first and broadcast only
+    within that bound.
     """
-    return df.join(checked_broadcast(lookup, max_broadcast_rows), on, "inner")
+    if max_broadcast_rows is not None:
+        lookup = checked_broadcast(lookup, max_broadcast_rows)
+    return df.join(lookup, on, "inner")
 
 
 def join_existence(df: DataFrame, other: DataFrame, on: str | list[str]) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, customers, delivery, geo, quality, sales, summaries
+from starmart.plans import approx, customers, delivery, geo, quality, refresh, sales, summaries
 from starmart.plans.context import Mart
-from starmart.sources.raw import RawExports, read_raw
-from starmart.sources.staging import stage
+from starmart.session import new_work_dir
+from starmart.sources.csv import read_csv, write_csv
+from starmart.sources.raw import STAGING_TABLES, RawExports, read_raw
+from starmart.sources.store import LayerStore
 
 
 def _mart(spark: SparkSession, source_dir: str) -> Mart:
@@ -23,9 +25,52 @@ def _mart(spark: SparkSession, source_dir: str) -> Mart:
 # Staging and cleaning ------------------------------------------------------
 
 
+def _store(spark: SparkSession, purpose: str) -> LayerStore:
+    return LayerStore(spark, new_work_dir(spark, purpose))
+
+
 def ingest_to_staging(spark: SparkSession, source_dir: str, dataset: str = "raw_customers") -> DataFrame:
-    """One raw dataset as its staging table: tokens to null, text typed."""
-    return stage(read_raw(spark, source_dir, dataset))
+    """Load one raw dataset into its staging table and return the table.
+
+    The table is written under a new folder in the session's shared
+    checkpoint folder: missing tokens null, text columns typed.
+    """
+    store = _store(spark, "staging")
+    refresh.ingest_to_staging(spark, source_dir, dataset, store)
+    return store.read("stg", STAGING_TABLES[dataset])
+
+
+def ingest_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all nine raw datasets into staging; one row per table written."""
+    return refresh.write_report(spark, refresh.ingest_all_datasets(spark, source_dir, _store(spark, "staging"))).select(
+        "table_name", "row_count"
+    )
+
+
+def staging_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the payments, append them again with columns reordered; the result.
+
+    Columns are matched by name, so the reordered batch lands in the right
+    columns and every payment row appears twice.
+    """
+    store = _store(spark, "staging")
+    refresh.ingest_to_staging(spark, source_dir, "raw_order_payments", store)
+    batch = read_raw(spark, source_dir, "raw_order_payments")
+    refresh.append_to_staging(batch.select(*reversed(batch.columns)), store, "stg_order_payments")
+    return store.read("stg", "stg_order_payments")
+
+
+def refresh_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild staging, cleaned and mart layers; one row per table written."""
+    store = _store(spark, "mart")
+    return refresh.write_report(spark, refresh.refresh_mart(spark, source_dir, store))
+
+
+def reviews_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the reviews export as a headered CSV folder and read it back."""
+    path = new_work_dir(spark, "reviews-csv")
+    write_csv(read_raw(spark, source_dir, "raw_order_reviews"), path)
+    return read_csv(spark, path)
 
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def build_dim_date(t_orders: DataFrame, t_order_items: DataFrame) -> DataFrame:
 def build_dim_product_cat(t_products: DataFrame, t_translation: DataFrame) -> DataFrame:
     """Each cleaned product with its display category; untranslated ones drop.
 
-    The translation table is a small reference list, broadcast after a size
-    check, so products are never shuffled for this join.
+    The translation table is a small reference list; Spark broadcasts it on
+    its measured size, so products are not shuffled for this join.
     """
     names = t_translation.select("product_category_name", "product_cat_name")
     products = t_products.select("product_id", "product_category_name")

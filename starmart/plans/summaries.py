@@ -36,10 +36,10 @@ def daily_order_summary(fact_orders: DataFrame) -> DataFrame:
 def monthly_order_summary(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Quantity, value and distinct orders per calendar month of purchase.
 
-    Year and padded month name come from the date dimension, which is one row
-    per day and broadcast to the fact.
+    Year and padded month name come from the date dimension (one row per
+    day, so Spark broadcasts it on its measured size).
     """
-    days = F.broadcast(dim_date.select("date_id", "year", "month", "date"))
+    days = dim_date.select("date_id", "year", "month", "date")
     joined = fact_orders.join(days, fact_orders["purchase_date_id"] == days["date_id"], "inner")
     monthly = joined.groupBy("year", "month", month_start("date").alias("month_day")).agg(
         F.sum("order_quantity").cast("long").alias("order_quantity"),
@@ -87,7 +87,7 @@ def category_totals(fact_orders: DataFrame, dim_product_cat: DataFrame) -> DataF
 
 def status_daily_summary(fact_orders: DataFrame, dim_status_order: DataFrame) -> DataFrame:
     """Quantity and value per purchase day and order status text."""
-    status = F.broadcast(dim_status_order.select("order_status_id", "order_status"))
+    status = dim_status_order.select("order_status_id", "order_status")
     joined = fact_orders.join(status, "order_status_id", "inner")
     return joined.groupBy(F.col("purchase_date_id").alias("date_id"), "order_status").agg(
         F.sum("order_quantity").cast("long").alias("order_quantity"),

@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "starmart", shuffle_
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
     for key, value in RECOMMENDED_CONF.items():

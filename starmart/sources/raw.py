@@ -6,7 +6,8 @@ dataset: ``<source_dir>/raw_orders.parquet`` or ``<source_dir>/raw_orders.csv``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,10 +52,11 @@ class RawExports(Mapping[str, DataFrame]):
     """Lazy handles on raw datasets, by name.
 
     Built either from a source folder or from DataFrames prepared elsewhere,
-    so every job can run on any origin of the same exports.
+    so every job can run on any origin of the same exports. A dataset of a
+    folder is opened on first use only.
     """
 
-    def __init__(self, frames: Mapping[str, DataFrame]):
+    def __init__(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]):
         self._frames = dict(frames)
 
     @classmethod
@@ -65,13 +67,17 @@ class RawExports(Mapping[str, DataFrame]):
         names: Iterable[str] = RAW_DATASETS,
         fmt: str = "parquet",
     ) -> RawExports:
-        return cls({name: read_raw(spark, source_dir, name, fmt) for name in names})
+        return cls({name: partial(read_raw, spark, source_dir, name, fmt) for name in names})
 
     def __getitem__(self, name: str) -> DataFrame:
         try:
-            return self._frames[name]
+            frame = self._frames[name]
         except KeyError:
             raise KeyError(f"raw dataset {name!r} is not loaded") from None
+        if not isinstance(frame, DataFrame):
+            frame = frame()
+            self._frames[name] = frame
+        return frame
 
     def __iter__(self):
         return iter(self._frames)

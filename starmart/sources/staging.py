@@ -13,36 +13,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.missing import null_if_missing
+from starmart.functions.missing import TOKENS_SQL, null_if_missing, quote_name
 
 # Whole-value patterns for the inferred types.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _is_text(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.StringType)
 
 
-def _sql_type_expr(col_name: str) -> Column:
-    """Aggregate giving the inferred SQL type name of one text column."""
-    v = null_if_missing(F.col(col_name))
-    fits_bigint = v.rlike(_INTEGER_TEXT) & v.try_cast("bigint").isNotNull()
-    fits_double = v.rlike(_DECIMAL_TEXT)
-    fits_boolean = F.lower(v).isin("true", "false")
+# Per-value type code: bit 1 = fits bigint, bit 2 = fits double, bit 4 = fits
+# boolean. A missing value gets all bits (it fits anything), so a column's
+# type is read off the bitwise AND of its codes.
+_FITS_BIGINT, _FITS_DOUBLE, _FITS_BOOLEAN, _FITS_ANY = 1, 2, 4, 7
 
-    def every(pred: Column) -> Column:
-        return F.coalesce(F.bool_and(v.isNull() | pred), F.lit(True))
 
+def _type_code(col_name: str) -> Column:
+    q = quote_name(col_name)
+    v = f"(CASE WHEN {q} IN ({TOKENS_SQL}) THEN NULL ELSE {q} END)"
+    return F.expr(
+        f"CASE WHEN {v} IS NULL THEN {_FITS_ANY} "
+        f"WHEN {v} RLIKE '{_DECIMAL_TEXT}' THEN "
+        f"(CASE WHEN {v} RLIKE '{_INTEGER_TEXT}' AND try_cast({v} AS BIGINT) IS NOT NULL "
+        f"THEN {_FITS_BIGINT | _FITS_DOUBLE} ELSE {_FITS_DOUBLE} END) "
+        f"WHEN lower({v}) IN ('true', 'false') THEN {_FITS_BOOLEAN} "
+        f"ELSE 0 END"
+    )
+
+
+def _type_name_of(fits: Column, values: Column) -> Column:
+    """SQL type from the AND of a column's codes and its count of values."""
     return (
-        F.when(~F.coalesce(F.bool_or(v.isNotNull()), F.lit(False)), F.lit("string"))
-        .when(every(fits_bigint), F.lit("bigint"))
-        .when(every(fits_double), F.lit("double"))
-        .when(every(fits_boolean), F.lit("boolean"))
+        F.when(values == 0, F.lit("string"))
+        .when((fits.bitwiseAND(F.lit(_FITS_BIGINT))) != 0, F.lit("bigint"))
+        .when((fits.bitwiseAND(F.lit(_FITS_DOUBLE))) != 0, F.lit("double"))
+        .when((fits.bitwiseAND(F.lit(_FITS_BOOLEAN))) != 0, F.lit("boolean"))
         .otherwise(F.lit("string"))
     )
 
 
+def _text_type_verdicts(df: DataFrame, text_cols: list[str]) -> DataFrame:
+    """One row: for each text column, the AND of its codes and its value count.
+
+    Codes are computed in a projection (one token test and at most two
+    pattern matches per value); the aggregate then only combines integers.
+    """
+    codes = df.select(*[_type_code(c).alias(f"k{i}") for i, c in enumerate(text_cols)])
+    aggs = []
+    for i in range(len(text_cols)):
+        aggs.append(F.bit_and(f"k{i}").alias(f"fits{i}"))
+        aggs.append(F.count_if(F.col(f"k{i}") != _FITS_ANY).alias(f"n{i}"))
+    return codes.agg(*aggs)
+
+
 def _own_type_name(data_type: T.DataType) -> str:
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return "bigint"
@@ -58,9 +83,15 @@ def inferred_types_frame(df: DataFrame, table_name: str) -> DataFrame:
     The result has one row per column and never leaves the executors until
     the caller acts on it.
     """
+    text_cols = [f.name for f in df.schema.fields if _is_text(f)]
+    verdicts = _text_type_verdicts(df, text_cols)
     entries = []
     for ordinal, field in enumerate(df.schema.fields, start=1):
-        sql_type = _sql_type_expr(field.name) if _is_text(field) else F.lit(_own_type_name(field.dataType))
+        if _is_text(field):
+            i = text_cols.index(field.name)
+            sql_type = _type_name_of(F.col(f"fits{i}"), F.col(f"n{i}"))
+        else:
+            sql_type = F.lit(_own_type_name(field.dataType))
         entries.append(
             F.struct(
                 F.lit(table_name).alias("table_name"),
@@ -69,16 +100,46 @@ def inferred_types_frame(df: DataFrame, table_name: str) -> DataFrame:
                 sql_type.alias("sql_type"),
             )
         )
-    return df.agg(F.array(*entries).alias("cols")).select(F.inline("cols"))
+    return verdicts.select(F.inline(F.array(*entries)))
 
 
-def infer_types(df: DataFrame) -> dict[str, str]:
-    """Inferred SQL type of every text column, computed in one aggregate."""
+def _text_types_frame(df: DataFrame, table_name: str) -> DataFrame | None:
     text_cols = [f.name for f in df.schema.fields if _is_text(f)]
     if not text_cols:
-        return {}
-    row = df.agg(*[_sql_type_expr(c).alias(f"c{i}") for i, c in enumerate(text_cols)]).first()
-    return {c: row[f"c{i}"] for i, c in enumerate(text_cols)}
+        return None
+    entries = [
+        F.struct(
+            F.lit(table_name).alias("t"),
+            F.lit(c).alias("c"),
+            _type_name_of(F.col(f"fits{i}"), F.col(f"n{i}")).alias("sql_type"),
+        )
+        for i, c in enumerate(text_cols)
+    ]
+    return _text_type_verdicts(df, text_cols).select(F.inline(F.array(*entries)))
+
+
+def infer_types_many(frames: dict[str, DataFrame]) -> dict[str, dict[str, str]]:
+    """Inferred SQL types of the text columns of several datasets, in one job.
+
+    Each dataset is reduced to one row of verdicts by its own aggregate; the
+    aggregates run side by side as branches of a single union, and only the
+    verdicts (one per text column) reach the driver.
+    """
+    parts = [p for p in (_text_types_frame(df, name) for name, df in frames.items()) if p is not None]
+    types: dict[str, dict[str, str]] = {name: {} for name in frames}
+    if not parts:
+        return types
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    for row in union.collect():
+        types[row["t"]][row["c"]] = row["sql_type"]
+    return types
+
+
+def infer_types(df: DataFrame) -> dict[str, str]:
+    """Inferred SQL type of every text column, computed in one aggregate."""
+    return infer_types_many({"dataset": df})["dataset"]
 
 
 def stage(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_matches_sql
 from conftest import duck_over
-from starmart.plans import cleaning, customers, delivery, geo, jobs, mart, quality, sales
+from starmart.plans import cleaning, customers, delivery, geo, jobs, mart, quality, refresh, sales
 
 CASES = [
     ("clean_customers", cleaning.CLEAN_CUSTOMERS_SQL),
@@ -52,3 +52,18 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf01, name, sql):
     df = getattr(jobs, name)(spark, sf01)
     assert_matches_sql(df, duck_over(sf01), sql)
+
+
+WRITING_CASES = [
+    ("ingest_to_staging", refresh.INGEST_TO_STAGING_SQL),
+    ("ingest_all_datasets", refresh.INGEST_ALL_DATASETS_SQL),
+    ("staging_append", refresh.STAGING_APPEND_SQL),
+    ("refresh_mart", refresh.REFRESH_MART_SQL),
+    ("reviews_csv_roundtrip", refresh.REVIEWS_CSV_ROUNDTRIP_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", WRITING_CASES, ids=[c[0] for c in WRITING_CASES])
+def test_writing_job_matches_reference_sql(spark, sf01, name, sql):
+    df = getattr(jobs, name)(spark, sf01)
+    assert_matches_sql(df, duck_over(sf01), sql)
