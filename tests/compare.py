@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import decimal
+import glob
 import math
+import os
 
+import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -64,3 +67,12 @@ def assert_matches_sql(df: DataFrame, con, sql: str) -> None:
     columns, expected = rows_of_sql(con, sql)
     assert columns == df.columns, (columns, df.columns)
     assert_same_bag(rows_of_spark(df), expected)
+
+
+def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per Parquet table of ``folder``."""
+    con = duckdb.connect()
+    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

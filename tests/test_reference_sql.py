@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_matches_sql
-from conftest import duck_over
+from compare import assert_matches_sql, duck_over
 from starmart.plans import cleaning, customers, delivery, geo, jobs, mart, quality, refresh, sales
 
 CASES = [
