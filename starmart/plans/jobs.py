@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, customers, delivery, geo, quality, refresh, sales, summaries
+from starmart.plans import approx, customers, delivery, geo, models, quality, refresh, sales, summaries
 from starmart.plans.context import Mart
 from starmart.session import new_work_dir
 from starmart.sources.csv import read_csv, write_csv
@@ -385,3 +385,26 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most sold products by item lines."""
     return approx.approx_top_products(read_raw(spark, source_dir, "raw_order_items"))
+
+
+# Learning --------------------------------------------------------------------------------
+
+
+def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out predictions of whether an order's review is low (1 or 2)."""
+    m = _mart(spark, source_dir)
+    features = models.review_features(m.t_orders, m.t_order_items, m.t_order_payments, m.raw["raw_order_reviews"])
+    return models.review_score_model(features)
+
+
+def delivery_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out predictions of days from purchase to delivery."""
+    m = _mart(spark, source_dir)
+    features = models.delivery_features(
+        m.t_orders,
+        m.t_order_items,
+        m.raw["raw_customers"],
+        m.raw["raw_sellers"],
+        geo.zip_centroids(m.raw["raw_geolocation"]),
+    )
+    return models.delivery_time_model(features)
