@@ -231,7 +231,7 @@ def duplicate_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_item_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned item rows by the first reason the fact loses them."""
     m = _mart(spark, source_dir)
-    return quality.fact_item_loss(m.t_order_items, m.t_orders, m.dim_product_cat, m.dim_customers)
+    return quality.fact_item_loss(m.order_items, m.orders, m.dim_product_cat, m.customers)
 
 
 def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ it again rebuilds every table from the raw exports.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from starmart.plans import mart
 from starmart.plans.cleaning import CLEANERS
 from starmart.plans.reference_sql import RAW_SCHEMAS, nz, with_cleaned, with_mart
 from starmart.sources.raw import RAW_DATASETS, STAGING_TABLES, read_raw
-from starmart.sources.staging import stage
+from starmart.sources.staging import infer_types_many, stage
 from starmart.sources.store import LayerStore, WriteResult
 
 # Called with (layer, table_name) before each table is written.
@@ -39,6 +41,32 @@ def _notify(hook: ProgressHook | None, layer: str, table: str) -> None:
         hook(layer, table)
 
 
+def _write_layer(
+    store: LayerStore,
+    layer: str,
+    tables: list[tuple[str, Callable[[], DataFrame]]],
+    on_table: ProgressHook | None,
+    parallel: bool,
+) -> list[WriteResult]:
+    """Write independent tables of one layer, optionally as concurrent jobs.
+
+    Tables of a layer do not read each other, so their Spark jobs can share
+    the cluster at once; results come back in the order given. The first
+    failure is raised after the writes already running have finished.
+    """
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> WriteResult:
+        table, build = item
+        _notify(on_table, layer, table)
+        return store.replace(build(), layer, table)
+
+    if not parallel or len(tables) < 2:
+        return [write(t) for t in tables]
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+        futures = [pool.submit(write, t) for t in tables]
+        return [f.result() for f in futures]
+
+
 def ingest_to_staging(
     spark: SparkSession,
     source_dir: str,
@@ -48,9 +76,7 @@ def ingest_to_staging(
     on_table: ProgressHook | None = None,
 ) -> WriteResult:
     """Load one raw dataset into its staging table, replacing rows and schema."""
-    table = STAGING_TABLES[dataset]
-    _notify(on_table, "stg", table)
-    return store.replace(stage(read_raw(spark, source_dir, dataset, fmt)), "stg", table)
+    return ingest_all_datasets(spark, source_dir, store, [dataset], fmt, on_table)[0]
 
 
 def ingest_all_datasets(
@@ -60,9 +86,17 @@ def ingest_all_datasets(
     datasets: Iterable[str] = RAW_DATASETS,
     fmt: str = "parquet",
     on_table: ProgressHook | None = None,
+    parallel: bool = True,
 ) -> list[WriteResult]:
-    """Load every raw dataset into its staging table (a rerun replaces them)."""
-    return [ingest_to_staging(spark, source_dir, d, store, fmt, on_table) for d in datasets]
+    """Load raw datasets into their staging tables (a rerun replaces them).
+
+    The types of all datasets are inferred in one job, then the tables are
+    written.
+    """
+    raw = {d: read_raw(spark, source_dir, d, fmt) for d in datasets}
+    types = infer_types_many(raw)
+    tables = [(STAGING_TABLES[d], partial(stage, raw[d], types[d])) for d in raw]
+    return _write_layer(store, "stg", tables, on_table, parallel)
 
 
 def append_to_staging(batch: DataFrame, store: LayerStore, table: str) -> WriteResult:
@@ -74,16 +108,20 @@ def append_to_staging(batch: DataFrame, store: LayerStore, table: str) -> WriteR
     return store.append(stage(batch), "stg", table)
 
 
-def clean_layer(store: LayerStore, on_table: ProgressHook | None = None) -> list[WriteResult]:
+def clean_layer(
+    store: LayerStore, on_table: ProgressHook | None = None, parallel: bool = True
+) -> list[WriteResult]:
     """Rebuild the six cleaned tables from the staged ones."""
-    results = []
-    for stg_table, (cln_table, cleaner) in CLEANERS.items():
-        _notify(on_table, "cln", cln_table)
-        results.append(store.replace(cleaner(store.read("stg", stg_table)), "cln", cln_table))
-    return results
+    tables = [
+        (cln_table, partial(lambda c, t: c(store.read("stg", t)), cleaner, stg_table))
+        for stg_table, (cln_table, cleaner) in CLEANERS.items()
+    ]
+    return _write_layer(store, "cln", tables, on_table, parallel)
 
 
-def mart_layer(store: LayerStore, on_table: ProgressHook | None = None) -> list[WriteResult]:
+def mart_layer(
+    store: LayerStore, on_table: ProgressHook | None = None, parallel: bool = True
+) -> list[WriteResult]:
     """Rebuild the four dimensions, then the fact against the new dimensions.
 
     The fact always follows a rebuild of the status dimension, because status
@@ -93,32 +131,27 @@ def mart_layer(store: LayerStore, on_table: ProgressHook | None = None) -> list[
     def cln(name: str) -> DataFrame:
         return store.read("cln", name)
 
-    def write(df_builder: Callable[[], DataFrame], table: str) -> WriteResult:
-        _notify(on_table, "dm", table)
-        return store.replace(df_builder(), "dm", table)
-
-    results = [
-        write(lambda: mart.build_dim_date(cln("t_orders"), cln("t_order_items")), "dim_date"),
-        write(
-            lambda: mart.build_dim_product_cat(cln("t_products"), cln("t_product_cat_name_translation")),
+    dims = [
+        ("dim_date", lambda: mart.build_dim_date(cln("t_orders"), cln("t_order_items"))),
+        (
             "dim_product_cat",
+            lambda: mart.build_dim_product_cat(cln("t_products"), cln("t_product_cat_name_translation")),
         ),
-        write(lambda: mart.build_dim_status_order(cln("t_orders")), "dim_status_order"),
-        write(lambda: mart.build_dim_customers(cln("t_customers")), "dim_customers"),
+        ("dim_status_order", lambda: mart.build_dim_status_order(cln("t_orders"))),
+        ("dim_customers", lambda: mart.build_dim_customers(cln("t_customers"))),
     ]
-    results.append(
-        write(
-            lambda: mart.build_fact_orders(
-                cln("t_orders"),
-                cln("t_order_items"),
-                store.read("dm", "dim_status_order"),
-                store.read("dm", "dim_product_cat"),
-                store.read("dm", "dim_customers"),
-            ),
-            "fact_orders",
-        )
+    results = _write_layer(store, "dm", dims, on_table, parallel)
+    fact = (
+        "fact_orders",
+        lambda: mart.build_fact_orders(
+            cln("t_orders"),
+            cln("t_order_items"),
+            store.read("dm", "dim_status_order"),
+            store.read("dm", "dim_product_cat"),
+            store.read("dm", "dim_customers"),
+        ),
     )
-    return results
+    return results + _write_layer(store, "dm", [fact], on_table, parallel)
 
 
 def refresh_mart(
@@ -127,15 +160,18 @@ def refresh_mart(
     store: LayerStore,
     fmt: str = "parquet",
     on_table: ProgressHook | None = None,
+    parallel: bool = True,
 ) -> list[WriteResult]:
     """Rebuild all three layers from the raw exports, in order.
 
     Staging for the nine datasets, the six cleaners, the four dimensions and
-    last the fact: 20 tables, each one Spark write.
+    last the fact: 20 tables, each one Spark write. Within a layer the
+    writes are independent and run as concurrent jobs unless ``parallel``
+    is false; each layer starts after the previous one has committed.
     """
-    results = ingest_all_datasets(spark, source_dir, store, fmt=fmt, on_table=on_table)
-    results += clean_layer(store, on_table)
-    results += mart_layer(store, on_table)
+    results = ingest_all_datasets(spark, source_dir, store, fmt=fmt, on_table=on_table, parallel=parallel)
+    results += clean_layer(store, on_table, parallel)
+    results += mart_layer(store, on_table, parallel)
     return results
 
 
