@@ -7,7 +7,7 @@ two ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.timefmt import month_start
@@ -39,32 +39,26 @@ def repeat_buyers(t_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
 def customer_cohorts(t_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Per month of first purchase, distinct buyers active in each later month.
 
-    Each person's first month is one aggregate; joining it back to the
-    person's orders is a shuffle join that adaptive execution splits when a
-    person is hot.
+    Each person's purchase months are gathered in one shuffle by person (a
+    set bounded by the calendar, however many orders the person has); the
+    first of them is the cohort. Every (person, month) then counts once, so
+    active buyers are a plain count, and a cohort's size is its count in
+    month 0.
     """
-    orders = person_orders(t_orders, raw_customers).select(
-        "customer_unique_id", month_start("order_purchase_timestamp").alias("order_month")
+    months = person_orders(t_orders, raw_customers).groupBy("customer_unique_id").agg(
+        F.collect_set(month_start("order_purchase_timestamp")).alias("__months")
     )
-    first = orders.groupBy("customer_unique_id").agg(F.min("order_month").alias("cohort_month"))
-    months = (
-        orders.distinct()
-        .join(first, "customer_unique_id", "inner")
-        .withColumn(
-            "months_since",
-            (
-                (F.year("order_month") * 12 + F.month("order_month"))
-                - (F.year("cohort_month") * 12 + F.month("cohort_month"))
-            ).cast("int"),
-        )
-    )
-    active = months.groupBy("cohort_month", "months_since").agg(
-        F.count_distinct("customer_unique_id").alias("active_buyers")
-    )
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return active.join(sizes, "cohort_month", "inner").select(
-        "cohort_month", "months_since", "active_buyers", "cohort_size"
+    per_month = months.select(
+        F.array_min("__months").alias("cohort_month"), F.explode("__months").alias("__month")
+    ).withColumn(
+        "months_since",
+        (
+            (F.year("__month") * 12 + F.month("__month")) - (F.year("cohort_month") * 12 + F.month("cohort_month"))
+        ).cast("int"),
     )
+    active = per_month.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_buyers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_buyers"))).over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_since", "active_buyers", size.cast("long").alias("cohort_size"))
 
 
 # Reference SQL (DuckDB, over one view per raw export) --------------------------

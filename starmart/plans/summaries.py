@@ -134,21 +134,35 @@ def product_sales_totals(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_day(fact_orders: DataFrame, k: int = 10) -> DataFrame:
+# Buckets each day's products are spread over before the final ranking.
+TOP_K_BUCKETS = 64
+
+
+def top_products_by_day(fact_orders: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
     """For each purchase day, the ``k`` products with the highest value.
 
-    Fact rows are first reduced to one row per (day, product); the ranking
-    window then partitions by day over at most one row per product sold that
-    day, whatever the number of item lines behind it.
+    Fact rows are first reduced to one row per (day, product). The ranking
+    then runs in two steps so no single task holds all products of a busy
+    day: products are spread over ``buckets`` hash buckets per day and the
+    best ``k`` of each bucket survive; the final rank runs over at most
+    ``k * buckets`` rows per day. Ties go to the smaller product id.
     """
     per_product = fact_orders.groupBy(F.col("purchase_date_id").alias("date_id"), "product_id").agg(
         money_total("price").alias("price"),
         F.sum("order_quantity").cast("long").alias("order_quantity"),
     )
-    rank = F.row_number().over(
-        Window.partitionBy("date_id").orderBy(F.col("price").desc_nulls_last(), F.col("product_id").asc())
+    order = [F.col("price").desc_nulls_last(), F.col("product_id").asc()]
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets))
+    local = Window.partitionBy("date_id", "__bucket").orderBy(*order)
+    survivors = (
+        per_product.withColumn("__bucket", bucket)
+        .withColumn("__local_rank", F.row_number().over(local))
+        .filter(F.col("__local_rank") <= k)
+    )
+    final = Window.partitionBy("date_id").orderBy(*order)
+    ranked = survivors.withColumn("rank_in_day", F.row_number().over(final).cast("int")).filter(
+        F.col("rank_in_day") <= k
     )
-    ranked = per_product.withColumn("rank_in_day", rank.cast("int")).filter(F.col("rank_in_day") <= k)
     return ranked.select("date_id", "rank_in_day", "product_id", "price", "order_quantity")
 
 
