@@ -252,3 +252,12 @@ def inferred_type_sql(col: str) -> str:
         f"WHEN bool_and({v} IS NULL OR lower({v}) IN ('true', 'false')) THEN 'boolean' "
         f"ELSE 'string' END"
     )
+
+
+def title_case_sql(expr: str) -> str:
+    """SQL title-casing each run of cased letters, as Python's ``str.title``."""
+    return (
+        f"CASE WHEN {expr} IS NULL THEN NULL ELSE array_to_string(list_transform("
+        f"regexp_extract_all({expr}, '([\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}]+|[^\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}]+)'), "
+        f"lambda x: upper(x[1]) || lower(x[2:])), '') END"
+    )
