@@ -89,3 +89,54 @@ LATE_DELIVERY_MONTHLY_SQL = with_cleaned(
        avg(lead_days) AS avg_lead_days
 FROM d GROUP BY CAST(date_trunc('month', order_purchase_timestamp) AS DATE)"""
 )
+
+
+def seller_lateness(t_orders: DataFrame, t_order_items: DataFrame) -> DataFrame:
+    """Per seller: delivered orders, late ones, late share and mean days late.
+
+    An order counts for every seller with a line in it. It is late when its
+    delivery day is after its estimated day; days late are counted over the
+    late orders only. Orders are reduced to one row per (seller, order)
+    before the per-seller aggregate, so a hot seller is pre-summed on every
+    task.
+    """
+    delivered = (
+        t_orders.filter(F.col("order_delivered_customer_date").isNotNull())
+        .select(
+            "order_id",
+            F.datediff(to_day("order_delivered_customer_date"), to_day("order_estimated_delivery_date")).alias(
+                "__days_after"
+            ),
+        )
+        .groupBy("order_id")
+        .agg(F.max("__days_after").alias("__days_after"))
+    )
+    pairs = t_order_items.select("seller_id", "order_id").distinct().join(delivered, "order_id", "inner")
+    late = F.col("__days_after") > 0
+    per_seller = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(late).alias("late_orders"),
+        F.avg(F.when(late, F.col("__days_after"))).alias("avg_days_late"),
+    )
+    return per_seller.select(
+        "seller_id",
+        "delivered_orders",
+        "late_orders",
+        (F.col("late_orders") / F.col("delivered_orders")).cast("double").alias("late_share"),
+        F.col("avg_days_late").cast("double").alias("avg_days_late"),
+    )
+
+
+SELLER_LATENESS_SQL = with_cleaned(
+    """, d AS (
+  SELECT order_id, max(date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                                 CAST(order_delivered_customer_date AS DATE))) AS days_after
+  FROM t_orders WHERE order_delivered_customer_date IS NOT NULL GROUP BY order_id),
+p AS (SELECT DISTINCT seller_id, order_id FROM t_order_items)
+SELECT p.seller_id, CAST(count(*) AS BIGINT) AS delivered_orders,
+       CAST(count(*) FILTER (WHERE d.days_after > 0) AS BIGINT) AS late_orders,
+       CAST(count(*) FILTER (WHERE d.days_after > 0) AS DOUBLE) / count(*) AS late_share,
+       avg(CASE WHEN d.days_after > 0 THEN d.days_after END) AS avg_days_late
+FROM p JOIN d ON p.order_id = d.order_id
+GROUP BY p.seller_id"""
+)

@@ -408,3 +408,28 @@ def delivery_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
         geo.zip_centroids(m.raw["raw_geolocation"]),
     )
     return models.delivery_time_model(features)
+
+
+# Further reports --------------------------------------------------------------------------
+
+
+def seller_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: delivered orders, late share and mean days late."""
+    m = _mart(spark, source_dir)
+    return delivery.seller_lateness(m.t_orders, m.t_order_items)
+
+
+def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per display category and month: value and change against the previous month."""
+    m = _mart(spark, source_dir)
+    return summaries.category_monthly_growth(m.fact_orders, m.dim_product_cat)
+
+
+def payment_installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment type and installments: payments, orders and value."""
+    return sales.payment_installment_mix(_mart(spark, source_dir).t_order_payments)
+
+
+def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per review day: answered reviews, mean and 90th percentile hours to answer."""
+    return sales.review_response_times(read_raw(spark, source_dir, "raw_order_reviews"))

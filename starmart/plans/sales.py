@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact, money_total
-from starmart.functions.timefmt import parse_timestamp, to_day
-from starmart.plans.reference_sql import exact_sum, money, with_cleaned, with_mart
+from starmart.functions.missing import null_if_missing
+from starmart.functions.timefmt import parse_timestamp, seconds_between, to_day
+from starmart.plans.reference_sql import exact_sum, money, nz, with_cleaned, with_mart
 
 
 def seller_totals(t_order_items: DataFrame) -> DataFrame:
@@ -147,6 +148,8 @@ def category_price_percentiles(raw_order_items: DataFrame, dim_product_cat: Data
 
 __all__ = [
     "basket_size_distribution",
+    "payment_installment_mix",
+    "review_response_times",
     "category_price_percentiles",
     "category_review_scores",
     "payment_reconciliation",
@@ -219,3 +222,50 @@ FROM raw_order_items i JOIN (SELECT DISTINCT product_id, product_cat_name FROM d
 WHERE i.price IS NOT NULL
 GROUP BY c.product_cat_name"""
 )
+
+
+def payment_installment_mix(t_order_payments: DataFrame) -> DataFrame:
+    """Per payment type and number of installments: payments, orders and exact value."""
+    return t_order_payments.groupBy("payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.count_distinct("order_id").alias("n_orders"),
+        money_total("payment_value").alias("value_total"),
+    )
+
+
+def review_response_times(raw_order_reviews: DataFrame) -> DataFrame:
+    """Per day of review creation: answered reviews, mean and 90th percentile hours to answer.
+
+    Distinct review rows count once. Hours are counted per (day, hours)
+    first, so the exact percentile holds each day's distinct answer times
+    with their frequencies.
+    """
+    reviews = raw_order_reviews.select("review_id", "order_id", "review_creation_date", "review_answer_timestamp").distinct()
+    created = parse_timestamp("review_creation_date", "review_creation_date")
+    answered = parse_timestamp(null_if_missing("review_answer_timestamp"), "review_answer_timestamp")
+    hours = reviews.select(
+        to_day(created).alias("review_date"), (seconds_between(created, answered) / 3600.0).alias("hours")
+    ).filter(F.col("hours").isNotNull())
+    counted = hours.groupBy("review_date", "hours").agg(F.count(F.lit(1)).alias("__n"))
+    return counted.groupBy("review_date").agg(
+        F.sum("__n").cast("long").alias("n_answered"),
+        (F.sum(F.col("hours") * F.col("__n")) / F.sum("__n")).alias("avg_hours"),
+        F.percentile(F.col("hours"), F.lit(0.9), F.col("__n")).alias("p90_hours"),
+    )
+
+
+PAYMENT_INSTALLMENT_MIX_SQL = with_cleaned(
+    f"""SELECT payment_type, payment_installments, CAST(count(*) AS BIGINT) AS n_payments,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders, {money('payment_value')} AS value_total
+FROM t_order_payments GROUP BY payment_type, payment_installments"""
+)
+
+REVIEW_RESPONSE_TIMES_SQL = f"""SELECT CAST(CAST(review_creation_date AS TIMESTAMP) AS DATE) AS review_date,
+       CAST(count(*) AS BIGINT) AS n_answered, avg(h) AS avg_hours, quantile_cont(h, 0.9) AS p90_hours
+FROM (SELECT review_creation_date,
+             date_diff('second', CAST(review_creation_date AS TIMESTAMP),
+                       CAST({nz('review_answer_timestamp')} AS TIMESTAMP)) / 3600.0 AS h
+      FROM (SELECT DISTINCT review_id, order_id, review_creation_date, review_answer_timestamp
+            FROM raw_order_reviews) r) x
+WHERE h IS NOT NULL
+GROUP BY CAST(CAST(review_creation_date AS TIMESTAMP) AS DATE)"""

@@ -317,3 +317,40 @@ FROM (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))
       FROM daily_order_summary) c
 LEFT JOIN daily_order_summary s ON CAST(strftime(c.day, '%Y%m%d') AS BIGINT) = s.date_id"""
 )
+
+
+def category_monthly_growth(fact_orders: DataFrame, dim_product_cat: DataFrame) -> DataFrame:
+    """Per display category and purchase month: value, the previous month's, and the change.
+
+    The previous month is the latest earlier month in which the category had
+    fact rows. The window runs per category over its months only.
+    """
+    cats = _distinct_pairs(dim_product_cat, "product_id", "product_cat_name")
+    joined = fact_orders.join(cats, "product_id", "inner")
+    monthly = joined.groupBy("product_cat_name", (F.col("purchase_date_id") / 100).cast("int").alias("month")).agg(
+        F.sum(exact("price")).alias("__value"),
+        F.sum("order_quantity").cast("long").alias("order_quantity"),
+    )
+    previous = F.lag("__value").over(Window.partitionBy("product_cat_name").orderBy("month"))
+    return monthly.select(
+        "product_cat_name",
+        "month",
+        "order_quantity",
+        F.round("__value", 2).cast("double").alias("price"),
+        F.round(previous, 2).cast("double").alias("previous_price"),
+        F.round(F.col("__value") - previous, 2).cast("double").alias("change"),
+    )
+
+
+CATEGORY_MONTHLY_GROWTH_SQL = with_mart(
+    """, m AS (
+  SELECT c.product_cat_name, CAST(f.purchase_date_id // 100 AS INTEGER) AS month,
+         sum(CAST(CAST(f.price AS VARCHAR) AS DECIMAL(38,15))) AS v, CAST(sum(f.order_quantity) AS BIGINT) AS q
+  FROM fact_orders f JOIN (SELECT DISTINCT product_id, product_cat_name FROM dim_product_cat) c
+    ON f.product_id = c.product_id
+  GROUP BY c.product_cat_name, CAST(f.purchase_date_id // 100 AS INTEGER))
+SELECT product_cat_name, month, q AS order_quantity, CAST(round(v, 2) AS DOUBLE) AS price,
+       CAST(round(lag(v) OVER w, 2) AS DOUBLE) AS previous_price,
+       CAST(round(v - lag(v) OVER w, 2) AS DOUBLE) AS change
+FROM m WINDOW w AS (PARTITION BY product_cat_name ORDER BY month)"""
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_sql, duck_over
-from starmart.plans import cleaning, customers, delivery, geo, jobs, mart, quality, refresh, sales
+from starmart.plans import cleaning, customers, delivery, geo, jobs, mart, quality, refresh, sales, summaries
 
 CASES = [
     ("clean_customers", cleaning.CLEAN_CUSTOMERS_SQL),
@@ -44,6 +44,10 @@ CASES = [
     ("zip_centroids", geo.ZIP_CENTROIDS_SQL),
     ("order_shipping_distance", geo.ORDER_SHIPPING_DISTANCE_SQL),
     ("geolocation_city_variants", geo.GEOLOCATION_CITY_VARIANTS_SQL),
+    ("seller_lateness", delivery.SELLER_LATENESS_SQL),
+    ("category_monthly_growth", summaries.CATEGORY_MONTHLY_GROWTH_SQL),
+    ("payment_installment_mix", sales.PAYMENT_INSTALLMENT_MIX_SQL),
+    ("review_response_times", sales.REVIEW_RESPONSE_TIMES_SQL),
 ]
 
 
