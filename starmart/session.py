@@ -14,11 +14,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit the mart's jobs on any cluster size.
+# Settings that suit the mart's jobs on any cluster size: adaptive execution
+# re-plans joins and partition counts from measured sizes, splits skewed
+# join partitions, and turns a sort-merge join into a shuffled hash join
+# only when every build-side partition is under 64 MB.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
 }
 

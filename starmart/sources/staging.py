@@ -156,7 +156,7 @@ def stage(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
         c = F.col(field.name)
         if _is_text(field):
             target = types.get(field.name, "string")
-            v = null_if_missing(c)
+            v = null_if_missing(field.name)
             out.append((v if target == "string" else v.cast(target)).alias(field.name))
         else:
             out.append(c)
