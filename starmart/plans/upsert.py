@@ -16,6 +16,7 @@ batch again.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,11 +73,19 @@ class FactMerger:
     def __init__(self, spark: SparkSession, root: str, dim_product_cat: DataFrame, customers: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.dim_product_cat = dim_product_cat
-        self.customers = customers
         # Status keys are versioned: the previous keys stay readable while
         # existing fact rows are remapped to the new ones.
         self.store = LayerStore(spark, self._path("status"))
+        # The product and customer sides are written once, so no merge
+        # recomputes them from their sources.
+        self.dim_product_cat = self._materialize(dim_product_cat.select("product_id"), "products")
+        self.customers = self._materialize(customers.select("customer_id"), "customers")
+
+    def _materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` under the work folder and read it back (cuts its lineage)."""
+        path = self._path(f"incoming/{name}-{uuid.uuid4().hex[:12]}")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -85,15 +94,15 @@ class FactMerger:
         path = self._path(name)
         return self.spark.read.parquet(path) if _hadoop_exists(self.spark, path) else None
 
-    def _replace_months(self, df: DataFrame, name: str) -> None:
-        """Replace the month partitions present in ``df``; others stay as they are.
-
-        The new contents are written aside first, so the job that overwrites
-        the table never reads from it.
-        """
+    def _stage_aside(self, df: DataFrame, name: str) -> str | None:
+        """Write new contents of some month partitions aside; None when empty."""
         aside = self._path(f"incoming/{name}-{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").partitionBy(MONTH).parquet(aside)
-        if not _has_data_files(self.spark, aside):
+        return aside if _has_data_files(self.spark, aside) else None
+
+    def _swap_in(self, aside: str | None, name: str) -> None:
+        """Replace the month partitions present in ``aside``; others stay as they are."""
+        if aside is None:
             return
         (
             self.spark.read.parquet(aside)
@@ -103,6 +112,25 @@ class FactMerger:
             .parquet(self._path(name))
         )
 
+    def _replace_months(self, df: DataFrame, name: str) -> None:
+        """Replace the month partitions present in ``df``; others stay as they are.
+
+        The new contents are written aside first, so the job that overwrites
+        the table never reads from it.
+        """
+        self._swap_in(self._stage_aside(df, name), name)
+
+    def _replace_months_together(self, frames: dict[str, DataFrame]) -> None:
+        """Replace month partitions of several tables, staging all before swapping any.
+
+        Every new content is computed from the state before the merge; the
+        writes of each step run as concurrent jobs.
+        """
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            asides = dict(zip(frames, pool.map(lambda n: self._stage_aside(frames[n], n), frames)))
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            list(pool.map(lambda n: self._swap_in(asides[n], n), frames))
+
     def fact(self) -> DataFrame:
         """The current order fact."""
         fact = self.read("fact_orders")
@@ -115,70 +143,82 @@ class FactMerger:
         return self.store.read("dm", "dim_status_order")
 
     def merge(self, raw_orders: DataFrame, raw_order_items: DataFrame) -> None:
-        """Merge one batch of raw orders and raw item lines into the fact."""
-        batch_orders = cleaning.clean_orders(stage(raw_orders, {})).withColumn(MONTH, purchase_month())
-        batch_items = cleaning.clean_order_items(stage(raw_order_items, {}))
-        keys = batch_orders.select("order_id").unionByName(batch_items.select("order_id")).distinct()
+        """Merge one batch of raw orders and raw item lines into the fact.
 
-        old_orders = self.read("orders")
-        old_items = self.read("order_items")
-
-        # Orders: the batch's orders replace every earlier row of those orders.
-        if old_orders is None:
-            orders_months = batch_orders
-        else:
-            touched = (
-                old_orders.join(keys, "order_id", "left_semi").select(MONTH).unionByName(batch_orders.select(MONTH))
-            ).distinct()
-            kept = old_orders.join(touched, MONTH, "left_semi").join(keys, "order_id", "left_anti")
-            orders_months = kept.unionByName(batch_orders)
-        self._replace_months(orders_months, "orders")
-        orders = self.read("orders")
-
-        # Item lines: the batch's lines replace every earlier line of its orders;
-        # a line sits in its order's month, or month 0 when its order is unknown.
-        month_of = orders.join(keys, "order_id", "left_semi").groupBy("order_id").agg(F.max(MONTH).alias(MONTH))
+        Every new content is computed from the state before the merge: the
+        batch is written once, then the new status keys, then the new month
+        partitions of orders, item lines and fact are staged side by side and
+        swapped in together.
+        """
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            orders_job = pool.submit(
+                self._materialize,
+                cleaning.clean_orders(stage(raw_orders, {})).withColumn(MONTH, purchase_month()),
+                "batch-orders",
+            )
+            items_job = pool.submit(
+                self._materialize, cleaning.clean_order_items(stage(raw_order_items, {})), "batch-items"
+            )
+            batch_orders, batch_items = orders_job.result(), items_job.result()
+        keys = batch_orders.select("order_id").unionByName(batch_items.select("order_id")).distinct()
+        old_orders, old_items, old_fact = self.read("orders"), self.read("order_items"), self.read("fact_orders")
+        old_dim = self.dim_status_order() if self.store.exists("dm", "dim_status_order") else None
+
+        # An item line sits in its order's month, or month 0 when its order is unknown.
+        month_source = batch_orders.select("order_id", MONTH)
+        if old_orders is not None:
+            month_source = month_source.unionByName(
+                old_orders.join(keys, "order_id", "left_semi")
+                .join(batch_orders.select("order_id"), "order_id", "left_anti")
+                .select("order_id", MONTH)
+            )
+        month_of = month_source.groupBy("order_id").agg(F.max(MONTH).alias(MONTH))
         new_items = batch_items.join(month_of, "order_id", "left").withColumn(MONTH, F.coalesce(MONTH, F.lit(0)))
-        if old_items is None:
-            items_months = new_items
-        else:
-            touched_items = (
-                old_items.join(keys, "order_id", "left_semi").select(MONTH).unionByName(new_items.select(MONTH))
-            ).distinct()
-            kept_items = old_items.join(touched_items, MONTH, "left_semi").join(keys, "order_id", "left_anti")
-            items_months = kept_items.unionByName(new_items)
-        self._replace_months(items_months, "order_items")
-
-        # Status keys over all orders; remap existing fact rows if they moved.
-        items = self.read("order_items")
-        old_dim = self.store.read("dm", "dim_status_order") if self.store.exists("dm", "dim_status_order") else None
-        self.store.replace(mart.build_dim_status_order(orders), "dm", "dim_status_order")
+
+        # Months whose orders or lines change: the batch's, and those holding
+        # earlier rows of the batch's orders.
+        touched = batch_orders.select(MONTH).unionByName(new_items.select(MONTH))
+        for old in (old_orders, old_items):
+            if old is not None:
+                touched = touched.unionByName(old.join(keys, "order_id", "left_semi").select(MONTH))
+        touched = touched.distinct()
+
+        def replaced(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            if old is None:
+                return new
+            return old.join(touched, MONTH, "left_semi").join(keys, "order_id", "left_anti").unionByName(new)
+
+        orders_months = replaced(old_orders, batch_orders)
+        items_months = replaced(old_items, new_items)
+        all_orders = (
+            orders_months
+            if old_orders is None
+            else old_orders.join(touched, MONTH, "left_anti").unionByName(orders_months)
+        )
+
+        # Status keys over all orders after the merge.
+        self.store.replace(mart.build_dim_status_order(all_orders), "dm", "dim_status_order")
         new_dim = self.dim_status_order()
 
-        old_fact = self.read("fact_orders")
-        batch_months = batch_orders.select(MONTH).distinct()
-        moved = None
+        # Fact rows of the touched months, rebuilt; elsewhere, rows whose status
+        # key moved are remapped to the new key.
+        fact = mart.build_fact_orders(
+            orders_months.drop(MONTH), items_months.drop(MONTH), new_dim, self.dim_product_cat, self.customers
+        ).withColumn(MONTH, (F.col("purchase_date_id") / 100).cast("int"))
         if old_fact is not None and old_dim is not None:
             moved = (
                 old_dim.join(new_dim.withColumnRenamed("order_status_id", "new_id"), "order_status", "inner")
                 .filter(F.col("order_status_id") != F.col("new_id"))
                 .select("order_status_id", "new_id")
             )
-        # The key tables hold one row per status, so this check is cheap.
-        if moved is not None and moved.limit(1).count() > 0:
+            untouched = old_fact.join(touched, MONTH, "left_anti")
+            months_with_moves = untouched.join(moved, "order_status_id", "left_semi").select(MONTH).distinct()
             remapped = (
-                old_fact.join(batch_months, MONTH, "left_anti")
+                untouched.join(months_with_moves, MONTH, "left_semi")
                 .join(moved, "order_status_id", "left")
                 .withColumn("order_status_id", F.coalesce("new_id", "order_status_id"))
                 .drop("new_id")
             )
-            months_with_moves = (
-                old_fact.join(moved.select("order_status_id"), "order_status_id", "left_semi").select(MONTH).distinct()
-            )
-            self._replace_months(remapped.join(months_with_moves, MONTH, "left_semi"), "fact_orders")
+            fact = fact.unionByName(remapped)
 
-        # Fact rows of the batch's months, rebuilt from the merged state.
-        month_orders = orders.join(batch_months, MONTH, "left_semi").drop(MONTH)
-        month_items = items.join(batch_months, MONTH, "left_semi").drop(MONTH)
-        fact = mart.build_fact_orders(month_orders, month_items, new_dim, self.dim_product_cat, self.customers)
-        self._replace_months(fact.withColumn(MONTH, (F.col("purchase_date_id") / 100).cast("int")), "fact_orders")
+        self._replace_months_together({"orders": orders_months, "order_items": items_months, "fact_orders": fact})
