@@ -7,6 +7,7 @@ from starmart.functions.timefmt import (
     date_key,
     date_of_key,
     day_start,
+    hour_start,
     month_start,
     padded_month_name,
     parse_timestamp,
@@ -23,6 +24,7 @@ __all__ = [
     "date_of_key",
     "day_start",
     "display_name",
+    "hour_start",
     "exact",
     "exact_sum",
     "is_missing",

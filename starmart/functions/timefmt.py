@@ -76,3 +76,13 @@ def require_not_null(col: Column | str, message: str) -> Column:
     """The value itself, or a job failure with ``message`` when it is null."""
     c = _col(col)
     return F.when(c.isNull(), F.raise_error(F.lit(message))).otherwise(c)
+
+
+def hour_start(col: Column | str) -> Column:
+    """The start of a timestamp's hour, built from its wall-clock fields.
+
+    Unlike ``date_trunc``, this never passes through the session time zone,
+    so an hour that a daylight-saving change skips in that zone is kept.
+    """
+    t = _col(col)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import exact, round_money
-from starmart.functions.timefmt import date_key, date_of_key, day_start, parse_timestamp, to_day
+from starmart.functions.timefmt import date_key, date_of_key, day_start, hour_start, parse_timestamp, to_day
 from starmart.plans import cleaning
 from starmart.plans.context import Mart
 from starmart.plans.reference_sql import RAW_SCHEMAS, nz, ts, with_mart
@@ -95,7 +95,7 @@ def start_status_counts(
 def _hourly_partials(batch: DataFrame) -> DataFrame:
     ts = parse_timestamp(F.col("order_purchase_timestamp"), "order_purchase_timestamp")
     rows = stage(batch.select("order_id", "order_purchase_timestamp"), {}).select(
-        "order_id", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("window_start")
+        "order_id", hour_start(ts).alias("window_start")
     )
     return rows.groupBy("window_start", "order_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
         "month", F.date_format("window_start", "yyyyMM").cast("int")

@@ -102,6 +102,18 @@ def test_timestamps_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_hour_start_ignores_session_zone(spark):
+    from starmart.functions.timefmt import hour_start
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2018-03-11 02:30:00",)], "t string")
+        got = df.select(hour_start(parse_timestamp("t")).cast("string").alias("h")).first().h
+        assert got == "2018-03-11 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_null_day_on_joined_row_fails_date_dimension(spark):
     orders = spark.createDataFrame([("o1", "2018-01-01 00:00:00")], "order_id string, order_purchase_timestamp string")
     items = spark.createDataFrame([("o1", None)], "order_id string, shipping_limit_date string")
