@@ -196,9 +196,10 @@ class FactMerger:
             else old_orders.join(touched, MONTH, "left_anti").unionByName(orders_months)
         )
 
-        # Status keys over all orders after the merge.
-        self.store.replace(mart.build_dim_status_order(all_orders), "dm", "dim_status_order")
-        new_dim = self.dim_status_order()
+        # Status keys over all orders after the merge. Numbering is a total
+        # order over the distinct statuses, so the keys stored below and the
+        # keys the fact joins are the same.
+        new_dim = mart.build_dim_status_order(all_orders)
 
         # Fact rows of the touched months, rebuilt; elsewhere, rows whose status
         # key moved are remapped to the new key.
@@ -221,4 +222,7 @@ class FactMerger:
             )
             fact = fact.unionByName(remapped)
 
-        self._replace_months_together({"orders": orders_months, "order_items": items_months, "fact_orders": fact})
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            status = pool.submit(self.store.replace, new_dim, "dm", "dim_status_order")
+            self._replace_months_together({"orders": orders_months, "order_items": items_months, "fact_orders": fact})
+            status.result()
