@@ -433,3 +433,15 @@ def payment_installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per review day: answered reviews, mean and 90th percentile hours to answer."""
     return sales.review_response_times(read_raw(spark, source_dir, "raw_order_reviews"))
+
+
+def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer state: orders, item value, freight, its share and median per order."""
+    m = _mart(spark, source_dir)
+    return sales.freight_share_by_state(m.t_order_items, m.t_orders, m.raw["raw_customers"])
+
+
+def seller_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and display category: lines, value and whether it is the main one."""
+    m = _mart(spark, source_dir)
+    return sales.seller_category_mix(m.t_order_items, m.dim_product_cat)

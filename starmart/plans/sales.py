@@ -7,7 +7,7 @@ that meet the items (categories, orders) are reduced to one row per key first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact, money_total
@@ -148,6 +148,7 @@ def category_price_percentiles(raw_order_items: DataFrame, dim_product_cat: Data
 
 __all__ = [
     "basket_size_distribution",
+    "freight_share_by_state",
     "payment_installment_mix",
     "review_response_times",
     "category_price_percentiles",
@@ -155,6 +156,7 @@ __all__ = [
     "payment_reconciliation",
     "payment_type_totals",
     "review_score_daily",
+    "seller_category_mix",
     "seller_daily_summary",
     "seller_totals",
 ]
@@ -269,3 +271,83 @@ FROM (SELECT review_creation_date,
             FROM raw_order_reviews) r) x
 WHERE h IS NOT NULL
 GROUP BY CAST(CAST(review_creation_date AS TIMESTAMP) AS DATE)"""
+
+
+def freight_share_by_state(t_order_items: DataFrame, t_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Per buyer state: orders, exact item value and freight, freight's share, median freight per order.
+
+    Item lines are summed per order first; an order counts once under each
+    distinct state of its buyer record. The median runs over per-order
+    freight totals counted per (state, total).
+    """
+    per_order = t_order_items.groupBy("order_id").agg(
+        F.sum(exact("price")).alias("__items"), F.sum(exact("freight_value")).alias("__freight")
+    )
+    states = raw_customers.select("customer_id", "customer_state").filter(F.col("customer_state").isNotNull()).distinct()
+    orders = t_orders.select("order_id", "customer_id").distinct().join(states, "customer_id", "inner")
+    joined = orders.select("order_id", "customer_state").distinct().join(per_order, "order_id", "inner")
+    totals = joined.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("__items").alias("__items"),
+        F.sum("__freight").alias("__freight"),
+    )
+    freights = (
+        joined.groupBy("customer_state", F.col("__freight").cast("double").alias("__f"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy("customer_state")
+        .agg(F.percentile(F.col("__f"), F.lit(0.5), F.col("__n")).alias("median_order_freight"))
+    )
+    return totals.join(freights, "customer_state", "inner").select(
+        "customer_state",
+        "n_orders",
+        F.round("__items", 2).cast("double").alias("items_value"),
+        F.round("__freight", 2).cast("double").alias("freight_value"),
+        (F.col("__freight") / F.col("__items")).cast("double").alias("freight_share"),
+        "median_order_freight",
+    )
+
+
+def seller_category_mix(t_order_items: DataFrame, dim_product_cat: DataFrame) -> DataFrame:
+    """Per seller and display category: item lines and exact value, and the seller's main category.
+
+    The main category has the most lines (ties: the smaller name); the window
+    runs per seller over its categories only.
+    """
+    cats = dim_product_cat.select("product_id", "product_cat_name").distinct()
+    lines = t_order_items.select("seller_id", "product_id", "price").join(cats, "product_id", "inner")
+    mix = lines.groupBy("seller_id", "product_cat_name").agg(
+        F.count(F.lit(1)).alias("item_rows"), money_total("price").alias("price_total")
+    )
+    first = F.row_number().over(
+        Window.partitionBy("seller_id").orderBy(F.col("item_rows").desc(), F.col("product_cat_name").asc())
+    )
+    return mix.select("seller_id", "product_cat_name", "item_rows", "price_total", (first == 1).alias("is_main"))
+
+
+FREIGHT_SHARE_BY_STATE_SQL = with_cleaned(
+    f""", per_order AS (
+  SELECT order_id, {exact_sum('price')} AS items, {exact_sum('freight_value')} AS freight
+  FROM t_order_items GROUP BY order_id),
+j AS (
+  SELECT DISTINCT o.order_id, s.customer_state, p.items, p.freight
+  FROM (SELECT DISTINCT order_id, customer_id FROM t_orders) o
+  JOIN (SELECT DISTINCT customer_id, customer_state FROM raw_customers WHERE customer_state IS NOT NULL) s
+    ON o.customer_id = s.customer_id
+  JOIN per_order p ON p.order_id = o.order_id)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS n_orders, CAST(round(sum(items), 2) AS DOUBLE) AS items_value,
+       CAST(round(sum(freight), 2) AS DOUBLE) AS freight_value,
+       CAST(sum(freight) AS DOUBLE) / CAST(sum(items) AS DOUBLE) AS freight_share,
+       quantile_cont(CAST(freight AS DOUBLE), 0.5) AS median_order_freight
+FROM j GROUP BY customer_state"""
+)
+
+SELLER_CATEGORY_MIX_SQL = with_mart(
+    f""", mix AS (
+  SELECT i.seller_id, c.product_cat_name, CAST(count(*) AS BIGINT) AS item_rows, {money('i.price')} AS price_total
+  FROM t_order_items i JOIN (SELECT DISTINCT product_id, product_cat_name FROM dim_product_cat) c
+    ON i.product_id = c.product_id
+  GROUP BY i.seller_id, c.product_cat_name)
+SELECT seller_id, product_cat_name, item_rows, price_total,
+       row_number() OVER (PARTITION BY seller_id ORDER BY item_rows DESC, product_cat_name ASC) = 1 AS is_main
+FROM mix"""
+)

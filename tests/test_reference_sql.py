@@ -48,6 +48,8 @@ CASES = [
     ("category_monthly_growth", summaries.CATEGORY_MONTHLY_GROWTH_SQL),
     ("payment_installment_mix", sales.PAYMENT_INSTALLMENT_MIX_SQL),
     ("review_response_times", sales.REVIEW_RESPONSE_TIMES_SQL),
+    ("freight_share_by_state", sales.FREIGHT_SHARE_BY_STATE_SQL),
+    ("seller_category_mix", sales.SELLER_CATEGORY_MIX_SQL),
 ]
 
 
