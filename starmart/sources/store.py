@@ -77,6 +77,32 @@ class LayerStore:
             raise FileNotFoundError(f"table {layer}.{table} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
+    def tables(self) -> list[tuple[str, str]]:
+        """(layer, table) of every table with a committed version."""
+        found = []
+        for layer in LAYERS:
+            fs, base = _hadoop_fs(self.spark, f"{self.root}/{layer}")
+            if not fs.exists(base):
+                continue
+            for status in fs.listStatus(base):
+                name = status.getPath().getName()
+                if status.isDirectory() and self.exists(layer, name):
+                    found.append((layer, name))
+        return sorted(found)
+
+    def register_views(self) -> list[str]:
+        """Expose each table's current version as a temporary view named after it.
+
+        Table names are unique across layers (``stg_*``, ``t_*``, ``dim_*``,
+        ``fact_*``), so SQL can name them directly. Call again after a
+        refresh to point the views at the new versions.
+        """
+        names = []
+        for layer, table in self.tables():
+            self.read(layer, table).createOrReplaceTempView(table)
+            names.append(table)
+        return names
+
     def replace(self, df: DataFrame, layer: str, table: str) -> WriteResult:
         """Write ``df`` as the table's new contents and schema; return its row count.
 

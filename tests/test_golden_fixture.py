@@ -183,3 +183,11 @@ def test_second_refresh_gives_same_tables(spark, built, tmp_path):
     results = refresh.refresh_mart(spark, str(source), store, fmt="csv")
     assert {(r.layer, r.table_name): r.row_count for r in results} == counts
     assert_same_bag(rows_of_spark(store.read("dm", "fact_orders")), fact_before)
+
+
+def test_layers_can_be_queried_with_sql(spark, built):
+    store, _ = built
+    names = store.register_views()
+    assert {"stg_orders", "t_orders", "dim_date", "fact_orders"} <= set(names) and len(names) == 20
+    got = spark.sql("SELECT sum(order_quantity) AS q FROM fact_orders").first().q
+    assert got == 8
