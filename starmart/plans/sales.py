@@ -302,7 +302,7 @@ def freight_share_by_state(t_order_items: DataFrame, t_orders: DataFrame, raw_cu
         "n_orders",
         F.round("__items", 2).cast("double").alias("items_value"),
         F.round("__freight", 2).cast("double").alias("freight_value"),
-        (F.col("__freight") / F.col("__items")).cast("double").alias("freight_share"),
+        F.try_divide(F.col("__freight").cast("double"), F.col("__items").cast("double")).alias("freight_share"),
         "median_order_freight",
     )
 
@@ -336,7 +336,8 @@ j AS (
   JOIN per_order p ON p.order_id = o.order_id)
 SELECT customer_state, CAST(count(*) AS BIGINT) AS n_orders, CAST(round(sum(items), 2) AS DOUBLE) AS items_value,
        CAST(round(sum(freight), 2) AS DOUBLE) AS freight_value,
-       CAST(sum(freight) AS DOUBLE) / CAST(sum(items) AS DOUBLE) AS freight_share,
+       CASE WHEN sum(items) = 0 THEN NULL ELSE CAST(sum(freight) AS DOUBLE) / CAST(sum(items) AS DOUBLE) END
+         AS freight_share,
        quantile_cont(CAST(freight AS DOUBLE), 0.5) AS median_order_freight
 FROM j GROUP BY customer_state"""
 )
