@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--store", help="storage root for refresh_mart")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -53,7 +54,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.source is None:
         parser.error("--source is required")
 
-    spark = SparkSession.builder.appName(f"starmart-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"starmart-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     if args.job == "refresh_mart" and args.store:
         from starmart.plans import refresh
         from starmart.sources.store import LayerStore
