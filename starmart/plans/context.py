@@ -83,7 +83,7 @@ class Mart:
     def t_product_cat_name_translation(self) -> DataFrame:
         return cleaning.clean_category_names(self.staged("raw_category_translation"))
 
-    # Cleaned layer on text staging, for the mart's joins
+    # Cleaned layer on text staging, for the mart's joins and the reports
     @cached_property
     def orders(self) -> DataFrame:
         return cleaning.clean_orders(self.text_staged("raw_orders"))
@@ -96,6 +96,10 @@ class Mart:
     def customers(self) -> DataFrame:
         return cleaning.clean_customers(self.text_staged("raw_customers"))
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        return cleaning.clean_order_payments(self.text_staged("raw_order_payments"))
+
     @cached_property
     def products(self) -> DataFrame:
         return cleaning.clean_products(self.text_staged("raw_products"))

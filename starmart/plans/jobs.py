@@ -243,13 +243,13 @@ def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that have no item line."""
     m = _mart(spark, source_dir)
-    return quality.orders_without_items(m.t_orders, m.raw["raw_order_items"])
+    return quality.orders_without_items(m.orders, m.raw["raw_order_items"])
 
 
 def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category names of cleaned products without an exact translation."""
     m = _mart(spark, source_dir)
-    return quality.untranslated_categories(m.t_products, m.raw["raw_category_translation"], m.raw["raw_order_items"])
+    return quality.untranslated_categories(m.products, m.raw["raw_category_translation"], m.raw["raw_order_items"])
 
 
 def products_missing_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def products_missing_attributes(spark: SparkSession, source_dir: str) -> DataFra
 
 def order_timeline_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose milestones are out of order."""
-    return quality.order_timeline_anomalies(_mart(spark, source_dir).t_orders)
+    return quality.order_timeline_anomalies(_mart(spark, source_dir).orders)
 
 
 # Sales, payments and reviews -------------------------------------------------------
@@ -268,24 +268,24 @@ def order_timeline_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seller_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller: lines, orders, exact sales and freight."""
-    return sales.seller_totals(_mart(spark, source_dir).t_order_items)
+    return sales.seller_totals(_mart(spark, source_dir).order_items)
 
 
 def seller_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller and purchase day: lines and exact sales."""
     m = _mart(spark, source_dir)
-    return sales.seller_daily_summary(m.t_order_items, m.t_orders)
+    return sales.seller_daily_summary(m.order_items, m.orders)
 
 
 def payment_type_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payment type: payments, orders, value and mean installments."""
-    return sales.payment_type_totals(_mart(spark, source_dir).t_order_payments)
+    return sales.payment_type_totals(_mart(spark, source_dir).payments)
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order: items plus freight against payments."""
     m = _mart(spark, source_dir)
-    return sales.payment_reconciliation(m.t_order_items, m.t_order_payments)
+    return sales.payment_reconciliation(m.order_items, m.payments)
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,23 +317,23 @@ def category_price_percentiles(spark: SparkSession, source_dir: str) -> DataFram
 def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons with more than one order."""
     m = _mart(spark, source_dir)
-    return customers.repeat_buyers(m.t_orders, m.raw["raw_customers"])
+    return customers.repeat_buyers(m.orders, m.raw["raw_customers"])
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly buyer cohorts and their activity in later months."""
     m = _mart(spark, source_dir)
-    return customers.customer_cohorts(m.t_orders, m.raw["raw_customers"])
+    return customers.customer_cohorts(m.orders, m.raw["raw_customers"])
 
 
 def delivery_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivered order: lead days and lateness."""
-    return delivery.delivery_lead_times(_mart(spark, source_dir).t_orders)
+    return delivery.delivery_lead_times(_mart(spark, source_dir).orders)
 
 
 def late_delivery_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per purchase month: delivered, late, late share, mean lead days."""
-    return delivery.late_delivery_monthly(_mart(spark, source_dir).t_orders)
+    return delivery.late_delivery_monthly(_mart(spark, source_dir).orders)
 
 
 # Geography ------------------------------------------------------------------------------
@@ -393,7 +393,7 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out predictions of whether an order's review is low (1 or 2)."""
     m = _mart(spark, source_dir)
-    features = models.review_features(m.t_orders, m.t_order_items, m.t_order_payments, m.raw["raw_order_reviews"])
+    features = models.review_features(m.orders, m.order_items, m.payments, m.raw["raw_order_reviews"])
     return models.review_score_model(features)
 
 
@@ -401,8 +401,8 @@ def delivery_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out predictions of days from purchase to delivery."""
     m = _mart(spark, source_dir)
     features = models.delivery_features(
-        m.t_orders,
-        m.t_order_items,
+        m.orders,
+        m.order_items,
         m.raw["raw_customers"],
         m.raw["raw_sellers"],
         geo.zip_centroids(m.raw["raw_geolocation"]),
@@ -416,7 +416,7 @@ def delivery_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def seller_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller: delivered orders, late share and mean days late."""
     m = _mart(spark, source_dir)
-    return delivery.seller_lateness(m.t_orders, m.t_order_items)
+    return delivery.seller_lateness(m.orders, m.order_items)
 
 
 def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,7 +427,7 @@ def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payment type and installments: payments, orders and value."""
-    return sales.payment_installment_mix(_mart(spark, source_dir).t_order_payments)
+    return sales.payment_installment_mix(_mart(spark, source_dir).payments)
 
 
 def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -438,10 +438,10 @@ def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per buyer state: orders, item value, freight, its share and median per order."""
     m = _mart(spark, source_dir)
-    return sales.freight_share_by_state(m.t_order_items, m.t_orders, m.raw["raw_customers"])
+    return sales.freight_share_by_state(m.order_items, m.orders, m.raw["raw_customers"])
 
 
 def seller_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller and display category: lines, value and whether it is the main one."""
     m = _mart(spark, source_dir)
-    return sales.seller_category_mix(m.t_order_items, m.dim_product_cat)
+    return sales.seller_category_mix(m.order_items, m.dim_product_cat)
