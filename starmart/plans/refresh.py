@@ -74,9 +74,17 @@ def ingest_to_staging(
     store: LayerStore,
     fmt: str = "parquet",
     on_table: ProgressHook | None = None,
+    table: str | None = None,
 ) -> WriteResult:
-    """Load one raw dataset into its staging table, replacing rows and schema."""
-    return ingest_all_datasets(spark, source_dir, store, [dataset], fmt, on_table)[0]
+    """Load one named raw dataset into a staging table, replacing rows and schema.
+
+    ``table`` names the staging table; by default it is the dataset's usual
+    staging table (``raw_orders`` to ``stg_orders``, ...).
+    """
+    raw = read_raw(spark, source_dir, dataset, fmt)
+    target = table or STAGING_TABLES.get(dataset) or f"stg_{dataset.removeprefix('raw_')}"
+    types = infer_types_many({dataset: raw})[dataset]
+    return _write_layer(store, "stg", [(target, partial(stage, raw, types))], on_table, parallel=False)[0]
 
 
 def ingest_all_datasets(

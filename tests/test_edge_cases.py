@@ -232,3 +232,15 @@ def test_daily_summary_plan_stays_in_the_jvm_and_prunes_columns(spark, sf001):
     assert "Python" not in plan and "CartesianProduct" not in plan
     orders_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "order_status" in line]
     assert orders_scan and all("order_approved_at" not in line for line in orders_scan)
+
+
+def test_any_dataset_loads_into_any_staging_table(spark, tmp_path):
+    from starmart.plans.refresh import ingest_to_staging
+
+    source = tmp_path / "exports"
+    source.mkdir()
+    (source / "raw_extra.csv").write_bytes(b"k,v\n1,NA\n2,x\n")
+    store = LayerStore(spark, str(tmp_path / "mart"))
+    result = ingest_to_staging(spark, str(source), "raw_extra", store, fmt="csv", table="stg_special")
+    assert (result.layer, result.table_name, result.row_count) == ("stg", "stg_special", 2)
+    assert sorted(map(tuple, store.read("stg", "stg_special").collect())) == [(1, None), (2, "x")]
