@@ -47,18 +47,50 @@ def approx_price_quantiles(raw_order_items: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_products(raw_order_items: DataFrame, k: int = 50, min_share: float = 0.005) -> DataFrame:
-    """The products with the most item lines, for dashboards.
-
-    Lines are counted per product with map-side partial aggregation (each
-    task keeps one counter per product it sees), which gives exact counts,
-    inside any error bound. Products below ``min_share`` of all lines are
-    left out; the rest are ranked by count, ties by product id, and the top
-    ``k`` kept. The total line count is a scalar subquery.
+# Counters kept per task by the frequent-items summary; estimates are at most
+# n / (SUMMARY_COUNTERS + 1) below the true count of n lines.
+SUMMARY_COUNTERS = 2000
+
+
+def _frequent_items(batches, counters: int):
+    """Misra-Gries summary of one partition's product ids, built batch by batch.
+
+    Counts of the summary and of each new batch are added; when more than
+    ``counters`` items remain, the (counters+1)-th largest count is taken off
+    every item and those at or below it are dropped. Memory stays at
+    ``counters`` items whatever the number of distinct products.
+    """
+    import pandas as pd
+
+    summary = pd.Series(dtype="int64")
+    for batch in batches:
+        counts = batch["product_id"].value_counts(dropna=False)
+        summary = summary.add(counts, fill_value=0).astype("int64")
+        if len(summary) > counters:
+            cut = summary.nlargest(counters + 1).iloc[-1]
+            summary = summary[summary > cut] - cut
+    yield pd.DataFrame({"product_id": summary.index.astype(object), "est_lines": summary.to_numpy(dtype="int64")})
+
+
+def approx_top_products(
+    raw_order_items: DataFrame, k: int = 50, min_share: float = 0.005, counters: int = SUMMARY_COUNTERS
+) -> DataFrame:
+    """The products with the most item lines, from a mergeable frequent-items summary.
+
+    Every task summarises its lines in ``counters`` counters (Misra-Gries);
+    the summaries are added per product in one small shuffle. An estimate is
+    never above the true count and at most n / (counters + 1) below it, so
+    with 2000 counters every product above 1% of the lines is found, none
+    below ``min_share`` is reported, and estimates are within 0.05% of n.
+    Products at or above ``min_share`` of all lines (a scalar subquery
+    counts them) are ranked by estimate, ties by product id, top ``k`` kept.
     """
     total = raw_order_items.agg(F.count(F.lit(1)).alias("n")).scalar()
-    counts = raw_order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    frequent = counts.filter(F.col("est_lines") >= F.lit(min_share) * total)
+    summaries = raw_order_items.select("product_id").mapInPandas(
+        lambda batches: _frequent_items(batches, counters), "product_id string, est_lines long"
+    )
+    estimates = summaries.groupBy("product_id").agg(F.sum("est_lines").alias("est_lines"))
+    frequent = estimates.filter(F.col("est_lines") >= F.lit(min_share) * total)
     top = frequent.orderBy(F.col("est_lines").desc(), F.col("product_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("est_lines").desc(), F.col("product_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "product_id", F.col("est_lines").cast("long").alias("est_lines"))

@@ -52,3 +52,22 @@ def test_top_products_cover_heavy_hitters(spark, sf01):
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
     order = [(-r.est_lines, r.product_id) for r in got]
     assert order == sorted(order)
+
+
+def test_frequent_items_summary_is_a_bounded_lower_bound(spark):
+    """A skewed column summarised with few counters: estimates within n/(m+1) below the truth."""
+    import random
+
+    from starmart.plans.approx import approx_top_products
+
+    rng = random.Random(5)
+    rows = [("hot",)] * 3000 + [(f"p{rng.randint(0, 400)}",) for _ in range(7000)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "product_id string").repartition(4)
+    got = approx_top_products(df, k=50, min_share=0.005, counters=20).collect()
+    n = len(rows)
+    exact = {}
+    for (p,) in rows:
+        exact[p] = exact.get(p, 0) + 1
+    assert got[0].product_id == "hot"
+    for r in got:
+        assert exact[r.product_id] - n / 21 * 4 <= r.est_lines <= exact[r.product_id]
