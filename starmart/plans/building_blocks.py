@@ -54,8 +54,8 @@ def sql_query_source(spark: SparkSession, source_dir: str) -> DataFrame:
     m.orders.createOrReplaceTempView(orders)
     m.order_items.createOrReplaceTempView(items)
     return spark.sql(
-        f"SELECT DISTINCT CAST(a.order_purchase_timestamp AS DATE) AS day "
-        f"FROM {orders} a JOIN {items} b ON a.order_id = b.order_id"
+        f"SELECT DISTINCT CAST(o.order_purchase_timestamp AS DATE) AS day "
+        f"FROM {orders} o JOIN {items} l ON o.order_id = l.order_id"
     )
 
 
@@ -279,8 +279,8 @@ _STAGED_SELLERS = (
     f"SELECT {nz('seller_id')} AS seller_id, CAST({nz('seller_zip_code_prefix')} AS BIGINT) AS seller_zip_code_prefix, "
     f"{nz('seller_city')} AS seller_city, {nz('seller_state')} AS seller_state FROM raw_sellers"
 )
-_ORDER_ITEM_JOIN = "FROM t_orders a JOIN t_order_items b ON a.order_id = b.order_id"
-_PURCHASE = "a.order_purchase_timestamp"
+_ORDER_ITEM_JOIN = "FROM t_orders o JOIN t_order_items l ON o.order_id = l.order_id"
+_PURCHASE = "o.order_purchase_timestamp"
 
 BUILDING_BLOCK_SQL: dict[str, str] = {
     "csv_scan": with_cleaned("SELECT * FROM stg_customers"),
@@ -299,21 +299,21 @@ BUILDING_BLOCK_SQL: dict[str, str] = {
         "SELECT order_status, CAST(count(*) AS BIGINT) AS n_orders "
         "FROM (SELECT DISTINCT order_id, order_status FROM t_orders) s GROUP BY order_status"
     ),
-    "join_inner": with_cleaned(f"SELECT a.order_id, {_PURCHASE}, b.product_id, b.price {_ORDER_ITEM_JOIN}"),
+    "join_inner": with_cleaned(f"SELECT o.order_id, {_PURCHASE}, l.product_id, l.price {_ORDER_ITEM_JOIN}"),
     "join_lookup": with_mart("SELECT * FROM dim_product_cat"),
     "join_on_day": with_mart(
-        f"SELECT a.order_id, d.date_id FROM t_orders a JOIN dim_date d ON CAST({_PURCHASE} AS DATE) = CAST(d.date AS DATE)"
+        f"SELECT o.order_id, k.date_id FROM t_orders o JOIN dim_date k ON CAST({_PURCHASE} AS DATE) = CAST(k.date AS DATE)"
     ),
     "join_star": with_mart(
-        f"SELECT a.order_id, b.product_id, c.order_status_id, d.date_id, e.customer_id, b.price {_ORDER_ITEM_JOIN} "
-        "JOIN dim_status_order c ON a.order_status = c.order_status "
-        f"JOIN dim_date d ON CAST({_PURCHASE} AS DATE) = CAST(d.date AS DATE) "
-        "JOIN dim_product_cat f ON b.product_id = f.product_id "
-        "JOIN dim_customers e ON a.customer_id = e.customer_id"
+        "SELECT order_id, product_id, order_status_id, date_id, customer_id, price FROM order_lines "
+        "JOIN dim_status_order USING (order_status) "
+        "JOIN (SELECT date_id, CAST(date AS DATE) AS purchase_day FROM dim_date) keyed_days USING (purchase_day) "
+        "JOIN (SELECT product_id FROM dim_product_cat) known_products USING (product_id) "
+        "JOIN (SELECT customer_id FROM dim_customers) known_customers USING (customer_id)"
     ),
     "join_existence": with_cleaned(
-        f"SELECT DISTINCT CAST({_PURCHASE} AS DATE) AS day FROM t_orders a "
-        "WHERE EXISTS (SELECT 1 FROM t_order_items b WHERE b.order_id = a.order_id)"
+        f"SELECT DISTINCT CAST({_PURCHASE} AS DATE) AS day FROM t_orders o "
+        "WHERE EXISTS (SELECT 1 FROM t_order_items l WHERE l.order_id = o.order_id)"
     ),
     "distinct_rows": "SELECT DISTINCT * FROM raw_orders",
     "group_count": with_cleaned(
@@ -326,7 +326,7 @@ BUILDING_BLOCK_SQL: dict[str, str] = {
     "surrogate_key": with_mart("SELECT * FROM dim_status_order"),
     "sort_desc": with_mart("SELECT * FROM dim_date ORDER BY date DESC NULLS FIRST"),
     "union_distinct": with_cleaned(
-        f"SELECT CAST(b.shipping_limit_date AS DATE) AS day {_ORDER_ITEM_JOIN} "
+        f"SELECT CAST(l.shipping_limit_date AS DATE) AS day {_ORDER_ITEM_JOIN} "
         f"UNION SELECT CAST({_PURCHASE} AS DATE) AS day {_ORDER_ITEM_JOIN}"
     ),
     "parse_timestamp": with_cleaned("SELECT order_id, order_purchase_timestamp FROM t_orders"),

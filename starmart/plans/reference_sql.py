@@ -112,38 +112,34 @@ t_translation AS (
   FROM stg_translation)"""
 
 MART_CTES = f"""{CLEANED_CTES},
+order_lines AS (
+  SELECT order_id, o.customer_id, o.order_status, CAST(o.order_purchase_timestamp AS DATE) AS purchase_day,
+         CAST(l.shipping_limit_date AS DATE) AS shipping_day, l.product_id, l.price
+  FROM t_orders o JOIN t_order_items l USING (order_id)),
 dim_date AS (
-  SELECT DISTINCT CAST(day AS TIMESTAMP) AS date, {date_key('day')} AS date_id,
+  SELECT CAST(day AS TIMESTAMP) AS date, {date_key('day')} AS date_id,
          rpad(strftime(day, '%B'), 9, ' ') AS month, strftime(day, '%Y') AS year
-  FROM (
-    SELECT CAST(b.shipping_limit_date AS DATE) AS day
-    FROM t_orders a JOIN t_order_items b ON a.order_id = b.order_id
-    UNION
-    SELECT CAST(a.order_purchase_timestamp AS DATE) AS day
-    FROM t_orders a JOIN t_order_items b ON a.order_id = b.order_id) u),
+  FROM (SELECT purchase_day AS day FROM order_lines UNION SELECT shipping_day FROM order_lines) days),
 dim_product_cat AS (
-  SELECT p.product_id, t.product_cat_name
-  FROM t_products p JOIN t_translation t ON p.product_category_name = t.product_category_name),
+  SELECT product_id, product_cat_name FROM t_products JOIN t_translation USING (product_category_name)),
 dim_status_order AS (
   SELECT CAST(row_number() OVER (ORDER BY icu_sort_key(order_status, 'und') NULLS LAST, order_status NULLS LAST)
               AS BIGINT) AS order_status_id, order_status
-  FROM (SELECT DISTINCT order_status FROM t_orders) s),
+  FROM (SELECT DISTINCT order_status FROM t_orders) statuses),
 dim_customers AS (SELECT * FROM t_customers),
 fact_orders AS (
-  SELECT a.order_id, CAST(count(a.order_id) AS BIGINT) AS order_quantity, {money('b.price')} AS price,
-         c.order_status_id, d.date_id AS purchase_date_id, f.product_id, e.customer_id
-  FROM t_orders a
-  JOIN t_order_items b ON a.order_id = b.order_id
-  JOIN dim_status_order c ON a.order_status = c.order_status
-  JOIN dim_date d ON CAST(a.order_purchase_timestamp AS DATE) = CAST(d.date AS DATE)
-  JOIN dim_product_cat f ON b.product_id = f.product_id
-  JOIN dim_customers e ON a.customer_id = e.customer_id
-  GROUP BY a.order_id, c.order_status_id, d.date_id, f.product_id, e.customer_id),
+  SELECT order_id, CAST(count(*) AS BIGINT) AS order_quantity, {money('price')} AS price,
+         order_status_id, date_id AS purchase_date_id, product_id, customer_id
+  FROM order_lines
+  JOIN dim_status_order USING (order_status)
+  JOIN (SELECT date_id, CAST(date AS DATE) AS purchase_day FROM dim_date) keyed_days USING (purchase_day)
+  JOIN (SELECT product_id FROM dim_product_cat) known_products USING (product_id)
+  JOIN (SELECT customer_id FROM dim_customers) known_customers USING (customer_id)
+  GROUP BY order_id, order_status_id, date_id, product_id, customer_id),
 daily_order_summary AS (
-  SELECT CAST(d.date AS TIMESTAMP) AS date, f.purchase_date_id AS date_id,
-         CAST(sum(f.order_quantity) AS BIGINT) AS order_quantity, {money('f.price')} AS price
-  FROM fact_orders f JOIN dim_date d ON f.purchase_date_id = d.date_id
-  GROUP BY d.date, f.purchase_date_id)"""
+  SELECT CAST(strptime(CAST(purchase_date_id AS VARCHAR), '%Y%m%d') AS TIMESTAMP) AS date,
+         purchase_date_id AS date_id, CAST(sum(order_quantity) AS BIGINT) AS order_quantity, {money('price')} AS price
+  FROM fact_orders GROUP BY purchase_date_id)"""
 
 
 def with_mart(select_sql: str) -> str:
