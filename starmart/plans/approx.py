@@ -52,24 +52,32 @@ def approx_price_quantiles(raw_order_items: DataFrame) -> DataFrame:
 SUMMARY_COUNTERS = 2000
 
 
-def _frequent_items(batches, counters: int):
-    """Misra-Gries summary of one partition's product ids, built batch by batch.
+def frequent_items_summarizer(counters: int):
+    """A per-partition Misra-Gries summary of product ids, for ``mapInPandas``.
 
     Counts of the summary and of each new batch are added; when more than
     ``counters`` items remain, the (counters+1)-th largest count is taken off
     every item and those at or below it are dropped. Memory stays at
-    ``counters`` items whatever the number of distinct products.
+    ``counters`` items whatever the number of distinct products. The
+    function is built here as a closure so it is shipped to executors by
+    value and needs only pandas there.
     """
-    import pandas as pd
 
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["product_id"].value_counts(dropna=False)
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"product_id": summary.index.astype(object), "est_lines": summary.to_numpy(dtype="int64")})
+    def summarize(batches):
+        import pandas as pd
+
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch["product_id"].value_counts(dropna=False)
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame(
+            {"product_id": summary.index.astype(object), "est_lines": summary.to_numpy(dtype="int64")}
+        )
+
+    return summarize
 
 
 def approx_top_products(
@@ -87,7 +95,7 @@ def approx_top_products(
     """
     total = raw_order_items.agg(F.count(F.lit(1)).alias("n")).scalar()
     summaries = raw_order_items.select("product_id").mapInPandas(
-        lambda batches: _frequent_items(batches, counters), "product_id string, est_lines long"
+        frequent_items_summarizer(counters), "product_id string, est_lines long"
     )
     estimates = summaries.groupBy("product_id").agg(F.sum("est_lines").alias("est_lines"))
     frequent = estimates.filter(F.col("est_lines") >= F.lit(min_share) * total)
