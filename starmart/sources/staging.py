@@ -4,7 +4,7 @@ Raw exports carry every value as it came out of a headered CSV. Staging maps
 the missing-value tokens to null and gives each text column the narrowest type
 all its remaining values fit: bigint, else double, else boolean, else string.
 Inference is one distributed aggregate over the dataset; only one row of
-per-column verdicts reaches the driver.
+per-column results reaches the driver.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _type_name_of(fits: Column, values: Column) -> Column:
     )
 
 
-def _text_type_verdicts(df: DataFrame, text_cols: list[str]) -> DataFrame:
+def _text_type_results(df: DataFrame, text_cols: list[str]) -> DataFrame:
     """One row: for each text column, the AND of its codes and its value count.
 
     Codes are computed in a projection (one token test and at most two
@@ -84,7 +84,7 @@ def inferred_types_frame(df: DataFrame, table_name: str) -> DataFrame:
     the caller acts on it.
     """
     text_cols = [f.name for f in df.schema.fields if _is_text(f)]
-    verdicts = _text_type_verdicts(df, text_cols)
+    results = _text_type_results(df, text_cols)
     entries = []
     for ordinal, field in enumerate(df.schema.fields, start=1):
         if _is_text(field):
@@ -100,7 +100,7 @@ def inferred_types_frame(df: DataFrame, table_name: str) -> DataFrame:
                 sql_type.alias("sql_type"),
             )
         )
-    return verdicts.select(F.inline(F.array(*entries)))
+    return results.select(F.inline(F.array(*entries)))
 
 
 def _text_types_frame(df: DataFrame, table_name: str) -> DataFrame | None:
@@ -115,15 +115,15 @@ def _text_types_frame(df: DataFrame, table_name: str) -> DataFrame | None:
         )
         for i, c in enumerate(text_cols)
     ]
-    return _text_type_verdicts(df, text_cols).select(F.inline(F.array(*entries)))
+    return _text_type_results(df, text_cols).select(F.inline(F.array(*entries)))
 
 
 def infer_types_many(frames: dict[str, DataFrame]) -> dict[str, dict[str, str]]:
     """Inferred SQL types of the text columns of several datasets, in one job.
 
-    Each dataset is reduced to one row of verdicts by its own aggregate; the
+    Each dataset is reduced to one row of results by its own aggregate; the
     aggregates run side by side as branches of a single union, and only the
-    verdicts (one per text column) reach the driver.
+    results (one per text column) reach the driver.
     """
     parts = [p for p in (_text_types_frame(df, name) for name, df in frames.items()) if p is not None]
     types: dict[str, dict[str, str]] = {name: {} for name in frames}

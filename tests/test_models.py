@@ -1,4 +1,4 @@
-"""Learning jobs, judged on orders held out of training."""
+"""Learning jobs, measured on orders held out of training."""
 
 from __future__ import annotations
 
