@@ -24,7 +24,7 @@ from starmart.functions.money import exact, round_money
 from starmart.functions.timefmt import date_key, date_of_key, day_start, hour_start, parse_timestamp, to_day
 from starmart.plans import cleaning
 from starmart.plans.context import Mart
-from starmart.plans.reference_sql import RAW_SCHEMAS, nz, ts, with_mart
+from starmart.plans.reference_sql import nz, ts, with_mart
 from starmart.sources.staging import stage
 from starmart.session import new_work_dir
 from starmart.streaming.sources import read_landing, write_batch_partials
@@ -250,8 +250,3 @@ FROM raw_orders GROUP BY date_trunc('hour', {ts('order_purchase_timestamp')})"""
 
 STREAM_DAILY_ORDER_SUMMARY_SQL = with_mart("SELECT * FROM daily_order_summary")
 
-STREAM_INGEST_ORDER_ITEMS_SQL = (
-    "SELECT "
-    + ", ".join(nz(c) + f" AS {c}" if kind == "string" else c for c, kind in RAW_SCHEMAS["raw_order_items"])
-    + " FROM raw_order_items"
-)
