@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.missing import is_missing, is_missing_token
+from starmart.functions.missing import TOKENS_SQL, quote_name
 from starmart.functions.money import money_total
 from starmart.plans.reference_sql import RAW_SCHEMAS, TOKENS, inferred_type_sql, missing_sql, money, with_cleaned, with_mart
 from starmart.sources.raw import RawExports
@@ -40,31 +40,50 @@ def table_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.inline(F.array(*entries)))
 
 
+def _missing_sql(name: str, kind: str) -> str:
+    q = quote_name(name)
+    if kind == "string":
+        return f"({q} IS NULL OR {q} IN ({TOKENS_SQL}))"
+    if kind in ("double", "float"):
+        return f"({q} IS NULL OR isnan({q}))"
+    return f"({q} IS NULL)"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column_null_counts(raw: RawExports) -> DataFrame:
     """Missing values per column of every raw dataset.
 
     ``missing_count`` counts nulls, NaN and missing-value tokens;
-    ``token_count`` counts the tokens alone. One aggregate pass per dataset.
+    ``token_count`` counts the tokens alone. One aggregate pass per dataset;
+    its one-row result is turned into one row per column with ``stack``.
     """
     frames = []
     for name, df in raw.items():
         aggs = [F.count(F.lit(1)).alias("row_count")]
+        entries = []
         for i, f in enumerate(df.schema.fields):
             kind = f.dataType.simpleString()
-            aggs.append(F.count_if(is_missing(f.name, kind)).alias(f"m{i}"))
-            token = is_missing_token(f.name) if kind == "string" else F.lit(False)
-            aggs.append(F.count_if(F.coalesce(token, F.lit(False))).alias(f"t{i}"))
-        entries = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.col(f"m{i}").cast("long").alias("missing_count"),
-                F.col(f"t{i}").cast("long").alias("token_count"),
+            token = f"{quote_name(f.name)} IN ({TOKENS_SQL})" if kind == "string" else "false"
+            aggs.append(F.expr(f"count_if({_missing_sql(f.name, kind)})").alias(f"m{i}"))
+            aggs.append(F.expr(f"count_if(coalesce({token}, false))").alias(f"t{i}"))
+            entries.append(f"{_sql_text(f.name)}, m{i}, t{i}")
+        unpivot = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, missing_count, token_count)"
+        frames.append(
+            df.agg(*aggs).selectExpr(
+                f"{_sql_text(name)} AS table_name",
+                unpivot,
+                "row_count",
+            ).select(
+                "table_name",
+                "column_name",
+                F.col("missing_count").cast("long").alias("missing_count"),
+                F.col("token_count").cast("long").alias("token_count"),
                 F.col("row_count").cast("long").alias("row_count"),
             )
-            for i, f in enumerate(df.schema.fields)
-        ]
-        frames.append(df.agg(*aggs).select(F.inline(F.array(*entries))))
+        )
     return _union_all(frames)
 
 

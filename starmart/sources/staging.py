@@ -76,6 +76,20 @@ def _own_type_name(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _type_name_sql(i: int) -> str:
+    return (
+        f"CASE WHEN n{i} = 0 THEN 'string' "
+        f"WHEN fits{i} & {_FITS_BIGINT} <> 0 THEN 'bigint' "
+        f"WHEN fits{i} & {_FITS_DOUBLE} <> 0 THEN 'double' "
+        f"WHEN fits{i} & {_FITS_BOOLEAN} <> 0 THEN 'boolean' "
+        f"ELSE 'string' END"
+    )
+
+
 def inferred_types_frame(df: DataFrame, table_name: str) -> DataFrame:
     """Lazy table definition: (table_name, ordinal, column_name, sql_type).
 
@@ -84,23 +98,18 @@ def inferred_types_frame(df: DataFrame, table_name: str) -> DataFrame:
     the caller acts on it.
     """
     text_cols = [f.name for f in df.schema.fields if _is_text(f)]
-    results = _text_type_results(df, text_cols)
+    results = _text_type_results(df, text_cols) if text_cols else df.agg(F.count(F.lit(1)).alias("__rows"))
     entries = []
     for ordinal, field in enumerate(df.schema.fields, start=1):
         if _is_text(field):
-            i = text_cols.index(field.name)
-            sql_type = _type_name_of(F.col(f"fits{i}"), F.col(f"n{i}"))
+            sql_type = _type_name_sql(text_cols.index(field.name))
         else:
-            sql_type = F.lit(_own_type_name(field.dataType))
-        entries.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(ordinal).cast("int").alias("ordinal"),
-                F.lit(field.name).alias("column_name"),
-                sql_type.alias("sql_type"),
-            )
-        )
-    return results.select(F.inline(F.array(*entries)))
+            sql_type = _sql_text(_own_type_name(field.dataType))
+        entries.append(f"{ordinal}, {_sql_text(field.name)}, {sql_type}")
+    unpivot = f"stack({len(entries)}, {', '.join(entries)}) AS (ordinal, column_name, sql_type)"
+    return results.selectExpr(f"{_sql_text(table_name)} AS table_name", unpivot).select(
+        "table_name", F.col("ordinal").cast("int").alias("ordinal"), "column_name", "sql_type"
+    )
 
 
 def _text_types_frame(df: DataFrame, table_name: str) -> DataFrame | None:
