@@ -36,8 +36,13 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 
+def sql_literal(value: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 # The tokens as a SQL list, so a whole test is one expression.
-TOKENS_SQL = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+TOKENS_SQL = ", ".join(sql_literal(t) for t in MISSING_TOKENS)
 
 
 def quote_name(name: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.missing import TOKENS_SQL, quote_name
+from starmart.functions.missing import TOKENS_SQL, quote_name, sql_literal
 from starmart.functions.money import money_total
 from starmart.plans.reference_sql import RAW_SCHEMAS, TOKENS, inferred_type_sql, missing_sql, money, with_cleaned, with_mart
 from starmart.sources.raw import RawExports
@@ -49,10 +49,6 @@ def _missing_sql(name: str, kind: str) -> str:
     return f"({q} IS NULL)"
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def column_null_counts(raw: RawExports) -> DataFrame:
     """Missing values per column of every raw dataset.
 
@@ -69,11 +65,11 @@ def column_null_counts(raw: RawExports) -> DataFrame:
             token = f"{quote_name(f.name)} IN ({TOKENS_SQL})" if kind == "string" else "false"
             aggs.append(F.expr(f"count_if({_missing_sql(f.name, kind)})").alias(f"m{i}"))
             aggs.append(F.expr(f"count_if(coalesce({token}, false))").alias(f"t{i}"))
-            entries.append(f"{_sql_text(f.name)}, m{i}, t{i}")
+            entries.append(f"{sql_literal(f.name)}, m{i}, t{i}")
         unpivot = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, missing_count, token_count)"
         frames.append(
             df.agg(*aggs).selectExpr(
-                f"{_sql_text(name)} AS table_name",
+                f"{sql_literal(name)} AS table_name",
                 unpivot,
                 "row_count",
             ).select(

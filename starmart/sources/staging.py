@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.missing import TOKENS_SQL, null_if_missing, quote_name
+from starmart.functions.missing import TOKENS_SQL, null_if_missing, quote_name, sql_literal
 
 # Whole-value patterns for the inferred types.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -76,10 +76,6 @@ def _own_type_name(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _type_name_sql(i: int) -> str:
     return (
         f"CASE WHEN n{i} = 0 THEN 'string' "
@@ -104,10 +100,10 @@ def inferred_types_frame(df: DataFrame, table_name: str) -> DataFrame:
         if _is_text(field):
             sql_type = _type_name_sql(text_cols.index(field.name))
         else:
-            sql_type = _sql_text(_own_type_name(field.dataType))
-        entries.append(f"{ordinal}, {_sql_text(field.name)}, {sql_type}")
+            sql_type = sql_literal(_own_type_name(field.dataType))
+        entries.append(f"{ordinal}, {sql_literal(field.name)}, {sql_type}")
     unpivot = f"stack({len(entries)}, {', '.join(entries)}) AS (ordinal, column_name, sql_type)"
-    return results.selectExpr(f"{_sql_text(table_name)} AS table_name", unpivot).select(
+    return results.selectExpr(f"{sql_literal(table_name)} AS table_name", unpivot).select(
         "table_name", F.col("ordinal").cast("int").alias("ordinal"), "column_name", "sql_type"
     )
 
