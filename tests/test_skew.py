@@ -1,8 +1,8 @@
 """Reports stay whole when one product, seller and day carry a third of the lines.
 
-All rows are made up for the test: 600 orders, 1,800 item lines, a third of
-about a third of them for one hot product sold by one hot seller, and a
-third of the orders on one busy day.
+All rows are made up for the test: 600 orders and 1,800 item lines, about a
+third of the lines for one hot product sold by one hot seller, and a third
+of the orders on one busy day.
 """
 
 from __future__ import annotations
