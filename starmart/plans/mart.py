@@ -70,6 +70,7 @@ def build_fact_orders(
     dim_status_order: DataFrame,
     dim_product_cat: DataFrame,
     dim_customers: DataFrame,
+    partition_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Order fact: per order and product, item rows and exact total price.
 
@@ -88,13 +89,18 @@ def build_fact_orders(
     two sides then join on ``order_id`` last, and the final aggregate groups on
     keys that include ``order_id``, so it reuses that partitioning instead of
     shuffling again.
+
+    ``partition_cols`` are columns both orders and items carry (such as a
+    storage month); orders then meet only the items of the same partition,
+    and the columns are kept at the end of the output.
     """
     status = dim_status_order.select("order_status", "order_status_id")
     customers = dim_customers.select("customer_id")
     products = dim_product_cat.select("product_id")
+    keys = ["order_id", *partition_cols]
     orders = (
         t_orders.select(
-            "order_id",
+            *keys,
             "customer_id",
             "order_status",
             require_not_null(to_day("order_purchase_timestamp"), "fact_orders: null purchase day").alias(
@@ -103,11 +109,13 @@ def build_fact_orders(
         )
         .join(status, "order_status", "inner")
         .join(customers, "customer_id", "inner")
-        .select("order_id", "customer_id", "order_status_id", date_key("purchase_day").alias("purchase_date_id"))
+        .select(*keys, "customer_id", "order_status_id", date_key("purchase_day").alias("purchase_date_id"))
     )
-    items = t_order_items.select("order_id", "product_id", "price").join(products, "product_id", "inner")
-    joined = orders.join(items, "order_id", "inner")
-    fact = joined.groupBy("order_id", "order_status_id", "purchase_date_id", "product_id", "customer_id").agg(
+    items = t_order_items.select(*keys, "product_id", "price").join(products, "product_id", "inner")
+    joined = orders.join(items, keys, "inner")
+    fact = joined.groupBy(
+        "order_id", "order_status_id", "purchase_date_id", "product_id", "customer_id", *partition_cols
+    ).agg(
         F.count("order_id").alias("order_quantity"),
         money_total("price").alias("price"),
     )
@@ -119,6 +127,7 @@ def build_fact_orders(
         "purchase_date_id",
         "product_id",
         "customer_id",
+        *partition_cols,
     )
 
 

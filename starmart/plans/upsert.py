@@ -2,8 +2,9 @@
 
 Orders, their item lines and the fact are kept as Parquet tables partitioned
 by the month of the order's purchase (item lines whose order is unknown sit
-in month 0). A batch of newly exported orders and items replaces those
-orders and all their item lines, and only the months it touches are
+in month 0). Batches are cut by that month, so rows are keyed by (order id,
+month): a batch of newly exported orders and items replaces those orders'
+rows and item lines within its months, and only those months are
 rewritten, so a merge costs the size of the batch's months, not of the
 whole history. Status keys are renumbered over all orders after each batch;
 when they change, existing fact rows are remapped to the new keys.
@@ -145,10 +146,14 @@ class FactMerger:
     def merge(self, raw_orders: DataFrame, raw_order_items: DataFrame) -> None:
         """Merge one batch of raw orders and raw item lines into the fact.
 
-        Every new content is computed from the state before the merge: the
-        batch is written once, then the new status keys, then the new month
-        partitions of orders, item lines and fact are staged side by side and
-        swapped in together.
+        Orders are keyed by (order id, purchase month), the grain batches are
+        cut at: a batch replaces the rows its orders have in its months and
+        leaves rows of the same id in other months alone. Item lines are kept
+        beside each (order, month) they belong to, so the fact of a month joins
+        only that month's rows. Every new content is computed from the state
+        before the merge: the batch is written once, then the new month
+        partitions of orders, item lines and fact, and the new status keys,
+        are staged side by side and swapped in together.
         """
         with ThreadPoolExecutor(max_workers=2) as pool:
             orders_job = pool.submit(
@@ -160,36 +165,33 @@ class FactMerger:
                 self._materialize, cleaning.clean_order_items(stage(raw_order_items, {})), "batch-items"
             )
             batch_orders, batch_items = orders_job.result(), items_job.result()
-        keys = batch_orders.select("order_id").unionByName(batch_items.select("order_id")).distinct()
         old_orders, old_items, old_fact = self.read("orders"), self.read("order_items"), self.read("fact_orders")
         old_dim = self.dim_status_order() if self.store.exists("dm", "dim_status_order") else None
 
-        # An item line sits in its order's month, or month 0 when its order is unknown.
-        month_source = batch_orders.select("order_id", MONTH)
+        # (order, month) pairs of the batch's orders; lines of orders outside
+        # the batch sit beside every month their order already has, or in
+        # month 0 when the order is unknown.
+        order_months = batch_orders.select("order_id", MONTH).distinct()
+        known_months = order_months
         if old_orders is not None:
-            month_source = month_source.unionByName(
-                old_orders.join(keys, "order_id", "left_semi")
-                .join(batch_orders.select("order_id"), "order_id", "left_anti")
-                .select("order_id", MONTH)
+            known_months = known_months.unionByName(
+                old_orders.select("order_id", MONTH)
+                .join(batch_items.select("order_id").distinct(), "order_id", "left_semi")
+                .join(order_months.select("order_id"), "order_id", "left_anti")
+                .distinct()
             )
-        month_of = month_source.groupBy("order_id").agg(F.max(MONTH).alias(MONTH))
-        new_items = batch_items.join(month_of, "order_id", "left").withColumn(MONTH, F.coalesce(MONTH, F.lit(0)))
-
-        # Months whose orders or lines change: the batch's, and those holding
-        # earlier rows of the batch's orders.
-        touched = batch_orders.select(MONTH).unionByName(new_items.select(MONTH))
-        for old in (old_orders, old_items):
-            if old is not None:
-                touched = touched.unionByName(old.join(keys, "order_id", "left_semi").select(MONTH))
-        touched = touched.distinct()
-
-        def replaced(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        new_items = batch_items.join(known_months, "order_id", "left").withColumn(MONTH, F.coalesce(MONTH, F.lit(0)))
+        item_keys = new_items.select("order_id", MONTH).unionByName(order_months).distinct()
+
+        touched = item_keys.select(MONTH).distinct()
+
+        def replaced(old: DataFrame | None, new: DataFrame, keys: DataFrame) -> DataFrame:
             if old is None:
                 return new
-            return old.join(touched, MONTH, "left_semi").join(keys, "order_id", "left_anti").unionByName(new)
+            return old.join(touched, MONTH, "left_semi").join(keys, ["order_id", MONTH], "left_anti").unionByName(new)
 
-        orders_months = replaced(old_orders, batch_orders)
-        items_months = replaced(old_items, new_items)
+        orders_months = replaced(old_orders, batch_orders, order_months)
+        items_months = replaced(old_items, new_items, item_keys)
         all_orders = (
             orders_months
             if old_orders is None
@@ -204,8 +206,8 @@ class FactMerger:
         # Fact rows of the touched months, rebuilt; elsewhere, rows whose status
         # key moved are remapped to the new key.
         fact = mart.build_fact_orders(
-            orders_months.drop(MONTH), items_months.drop(MONTH), new_dim, self.dim_product_cat, self.customers
-        ).withColumn(MONTH, (F.col("purchase_date_id") / 100).cast("int"))
+            orders_months, items_months, new_dim, self.dim_product_cat, self.customers, partition_cols=(MONTH,)
+        )
         if old_fact is not None and old_dim is not None:
             moved = (
                 old_dim.join(new_dim.withColumnRenamed("order_status_id", "new_id"), "order_status", "inner")
