@@ -93,3 +93,22 @@ def test_merges_equal_rebuild_with_reload_and_renumbering(spark, tmp_path):
     assert_same_bag(rows_of_spark(merger.fact()), rows_of_spark(expected))
     statuses = {r.order_status: r.order_status_id for r in merger.dim_status_order().collect()}
     assert statuses == {"approved": 1, "delivered": 2}
+
+
+def test_same_order_id_in_two_months_keeps_both_rows(spark, tmp_path):
+    products, names, customers = _statics(spark)
+    raw = RawExports({"raw_products": products, "raw_category_translation": names, "raw_customers": customers})
+    m = Mart(raw)
+    merger = FactMerger(spark, str(tmp_path / "mart"), m.dim_product_cat, m.customers)
+    january = _order("o1", "c1", "delivered", "2018-01-05 10:00:00")
+    march = _order("o1", "c2", "delivered", "2018-03-02 09:00:00")
+    lines = [_item("o1", 1, "p1", 2.5), _item("o1", 2, "p2", 1.25)]
+    merger.merge(_orders(spark, [january]), _items(spark, lines))
+    merger.merge(_orders(spark, [march]), _items(spark, lines))
+
+    full = Mart(
+        RawExports({**raw, "raw_orders": _orders(spark, [january, march]), "raw_order_items": _items(spark, lines)})
+    )
+    expected = build_fact_orders(full.orders, full.order_items, full.dim_status_order, full.dim_product_cat, full.customers)
+    assert_same_bag(rows_of_spark(merger.fact()), rows_of_spark(expected))
+    assert merger.fact().count() == 4
