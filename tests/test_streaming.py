@@ -30,3 +30,21 @@ def test_daily_stream_replayed_batch_counts_once(spark, sf001, tmp_path):
     first = sorted(job.result(spark).collect())
     job.process(items, 0)
     assert sorted(job.result(spark).collect()) == first
+
+
+def test_daily_stream_updates_days_touched_by_late_rows(spark, sf001, tmp_path):
+    """A second batch with rows for already-reported days rewrites those days."""
+    from compare import assert_same_bag, rows_of_spark
+    from starmart.plans import jobs
+    from starmart.plans.context import Mart
+
+    items = spark.read.parquet(f"{sf001}/raw_order_items.parquet")
+    early, late = items.randomSplit([0.7, 0.3], seed=9)
+    job = streaming.DailySummaryStream(Mart.from_folder(spark, sf001), str(tmp_path / "p"), str(tmp_path / "d"))
+    job.process(early, 0)
+    first = {r.date_id: r.order_quantity for r in job.result(spark).collect()}
+    job.process(late, 1)
+    final = job.result(spark)
+    assert_same_bag(rows_of_spark(final), rows_of_spark(jobs.daily_order_summary(spark, sf001)))
+    grown = [d for d, q in ((r.date_id, r.order_quantity) for r in final.collect()) if q > first.get(d, 0)]
+    assert grown
