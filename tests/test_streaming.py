@@ -48,3 +48,27 @@ def test_daily_stream_updates_days_touched_by_late_rows(spark, sf001, tmp_path):
     assert_same_bag(rows_of_spark(final), rows_of_spark(jobs.daily_order_summary(spark, sf001)))
     grown = [d for d, q in ((r.date_id, r.order_quantity) for r in final.collect()) if q > first.get(d, 0)]
     assert grown
+
+
+def test_status_counts_deduplicate_across_batches(spark, sf001, tmp_path):
+    """Rows repeated in a later file are counted once; each file is its own batch."""
+    from pyspark.sql import functions as F
+
+    from starmart.streaming.sources import read_landing
+
+    orders = spark.read.parquet(f"{sf001}/raw_orders.parquet")
+    first, second = orders.randomSplit([0.5, 0.5], seed=4)
+    landing = str(tmp_path / "landing")
+    first.coalesce(1).write.parquet(landing)
+    second.unionByName(first.limit(50)).coalesce(1).write.mode("append").parquet(landing)
+    stream = read_landing(spark, landing, orders.schema, max_files_per_trigger=1)
+    query = streaming.start_status_counts(stream, str(tmp_path / "counts"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 2
+    got = {r.order_status: r.n_orders for r in spark.read.parquet(str(tmp_path / "counts")).collect()}
+    from starmart.functions.missing import MISSING_TOKENS
+
+    status = F.col("order_status")
+    staged = orders.select("order_id", F.when(~status.isin(*MISSING_TOKENS), status).alias("s"))
+    want = {r.s: r.n for r in staged.groupBy("s").agg(F.count_distinct("order_id").alias("n")).collect()}
+    assert got == want
