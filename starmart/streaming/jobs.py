@@ -249,4 +249,3 @@ STREAM_HOURLY_ORDERS_SQL = f"""SELECT date_trunc('hour', {ts('order_purchase_tim
 FROM raw_orders GROUP BY date_trunc('hour', {ts('order_purchase_timestamp')})"""
 
 STREAM_DAILY_ORDER_SUMMARY_SQL = with_mart("SELECT * FROM daily_order_summary")
-
