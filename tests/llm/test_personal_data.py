@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from starmart.llm import pii
 
 PLAIN = {
