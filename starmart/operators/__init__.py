@@ -1,8 +1,6 @@
 """Table operators built from DataFrame calls."""
 
 from starmart.operators.relational import (
-    DEFAULT_BROADCAST_ROWS,
-    checked_broadcast,
     collation_order,
     drop_incomplete_rows,
     join_existence,
@@ -14,8 +12,6 @@ from starmart.operators.relational import (
 )
 
 __all__ = [
-    "DEFAULT_BROADCAST_ROWS",
-    "checked_broadcast",
     "collation_order",
     "drop_incomplete_rows",
     "join_existence",

@@ -11,44 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task after its size has
-# been checked. Above it, the join stays a shuffle join.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Drop every row with a null (or NaN) in any column; empty strings stay."""
     return df.na.drop(how="any")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, and the join falls back to a shuffle join (with adaptive skew
-    splitting).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    max_broadcast_rows: int | None = None,
-) -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str | list[str]) -> DataFrame:
     """Inner-join a lookup table; rows without a match are dropped.
 
-    By default Spark decides: a lookup whose estimated size is under
+    Spark decides how: a lookup whose size is under
     ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and adaptive
     execution re-checks the measured size at run time; a larger one is a
-    shuffle join, with hot keys split by skew-join handling. With
-    ``max_broadcast_rows`` the lookup is counted first and broadcast only
-    within that bound.
+    shuffle join, with hot keys split by skew-join handling.
     """
-    if max_broadcast_rows is not None:
-        lookup = checked_broadcast(lookup, max_broadcast_rows)
     return df.join(lookup, on, "inner")
 
 
@@ -87,10 +62,5 @@ def sort_desc(df: DataFrame, col: str) -> DataFrame:
 
 
 def join_on_day(df: DataFrame, ts_col: str, dim_date: DataFrame, date_col: str = "date") -> DataFrame:
-    """Join each row to the date dimension row of its timestamp's calendar day.
-
-    The date dimension has one row per day, so it is broadcast after a size
-    check.
-    """
-    dims = checked_broadcast(dim_date)
-    return df.join(dims, F.to_date(df[ts_col]) == F.to_date(dims[date_col]), "inner")
+    """Join each row to the date dimension row of its timestamp's calendar day."""
+    return df.join(dim_date, F.to_date(df[ts_col]) == F.to_date(dim_date[date_col]), "inner")

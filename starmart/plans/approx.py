@@ -47,58 +47,24 @@ def approx_price_quantiles(raw_order_items: DataFrame) -> DataFrame:
     )
 
 
-# Counters kept per task by the frequent-items summary; estimates are at most
-# n / (SUMMARY_COUNTERS + 1) below the true count of n lines.
-SUMMARY_COUNTERS = 2000
+# Items that the frequent-items sketch tracks; estimates are within n / 4000 of the true count of n lines or closer.
+TRACKED_ITEMS = 16_384
 
 
-def frequent_items_summarizer(counters: int):
-    """A per-partition Misra-Gries summary of product ids, for ``mapInPandas``.
+def approx_top_products(raw_order_items: DataFrame, k: int = 50, min_share: float = 0.005) -> DataFrame:
+    """The products with the most item lines, from a mergeable frequent-items sketch.
 
-    Counts of the summary and of each new batch are added; when more than
-    ``counters`` items remain, the (counters+1)-th largest count is taken off
-    every item and those at or below it are dropped. Memory stays at
-    ``counters`` items whatever the number of distinct products. The
-    function is built here as a closure so it is shipped to executors by
-    value and needs only pandas there.
+    Every task keeps a sketch of bounded size, and the sketches are merged. An
+    estimate can be slightly high, so the cut-off lies a little above
+    ``min_share`` of all lines: no product below it is reported, and every
+    product above twice of it is. Products are ranked by estimate, ties by id,
+    and the top ``k`` are kept.
     """
-
-    def summarize(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["product_id"].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
-            {"product_id": summary.index.astype(object), "est_lines": summary.to_numpy(dtype="int64")}
-        )
-
-    return summarize
-
-
-def approx_top_products(
-    raw_order_items: DataFrame, k: int = 50, min_share: float = 0.005, counters: int = SUMMARY_COUNTERS
-) -> DataFrame:
-    """The products with the most item lines, from a mergeable frequent-items summary.
-
-    Every task summarises its lines in ``counters`` counters (Misra-Gries);
-    the summaries are added per product in one small shuffle. An estimate is
-    never above the true count and at most n / (counters + 1) below it, so
-    with 2000 counters every product above 1% of the lines is found, none
-    below ``min_share`` is reported, and estimates are within 0.05% of n.
-    Products at or above ``min_share`` of all lines (a scalar subquery
-    counts them) are ranked by estimate, ties by product id, top ``k`` kept.
-    """
-    total = raw_order_items.agg(F.count(F.lit(1)).alias("n")).scalar()
-    summaries = raw_order_items.select("product_id").mapInPandas(
-        frequent_items_summarizer(counters), "product_id string, est_lines long"
+    most = int(1 / min_share)  # no more products can reach the share
+    sketched = raw_order_items.agg(
+        F.expr(f"approx_top_k(product_id, {most}, {TRACKED_ITEMS})").alias("found"), F.count(F.lit(1)).alias("n")
     )
-    estimates = summaries.groupBy("product_id").agg(F.sum("est_lines").alias("est_lines"))
-    frequent = estimates.filter(F.col("est_lines") >= F.lit(min_share) * total)
-    top = frequent.orderBy(F.col("est_lines").desc(), F.col("product_id").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("est_lines").desc(), F.col("product_id").asc()))
-    return top.select(rank.cast("int").alias("rank"), "product_id", F.col("est_lines").cast("long").alias("est_lines"))
+    frequent = sketched.select("n", F.inline("found")).where(F.col("count") >= F.col("n") * (min_share + 0.0005))
+    top = frequent.orderBy(F.col("count").desc(), F.col("item").asc()).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("item").asc()))
+    return top.select(rank.cast("int").alias("rank"), F.col("item").alias("product_id"), F.col("count").cast("long").alias("est_lines"))

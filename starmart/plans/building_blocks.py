@@ -17,7 +17,7 @@ from starmart.operators import relational as ops
 from starmart.plans.context import Mart
 from starmart.plans.reference_sql import exact_sum as exact_sum_sql
 from starmart.plans.reference_sql import money as money_sql
-from starmart.plans.reference_sql import nz, title_case_sql, with_cleaned, with_mart
+from starmart.plans.reference_sql import nz, title_case_sql, with_cleaned
 from starmart.session import new_work_dir
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.raw import read_raw
@@ -47,15 +47,14 @@ def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sql_query_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A SQL query over cleaned tables registered as views: purchase days with items."""
+    """A SQL query over a cleaned table registered as a view: the largest payment of each type, in how many installments."""
     m = _mart(spark, source_dir)
     suffix = uuid.uuid4().hex[:8]
-    orders, items = f"t_orders_{suffix}", f"t_order_items_{suffix}"
-    m.orders.createOrReplaceTempView(orders)
-    m.order_items.createOrReplaceTempView(items)
+    view = f"t_order_payments_{suffix}"
+    m.payments.createOrReplaceTempView(view)
     return spark.sql(
-        f"SELECT DISTINCT CAST(o.order_purchase_timestamp AS DATE) AS day "
-        f"FROM {orders} o JOIN {items} l ON o.order_id = l.order_id"
+        f"SELECT payment_type, max(payment_value) AS largest, max_by(payment_installments, "
+        f"struct(payment_value, payment_installments)) AS installments FROM {view} GROUP BY payment_type"
     )
 
 
@@ -125,7 +124,7 @@ def join_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _mart(spark, source_dir)
     names = m.category_names.select("product_category_name", "product_cat_name")
     products = m.products.select("product_id", "product_category_name")
-    return ops.lookup_join(products, names, "product_category_name", max_broadcast_rows=100_000).select(
+    return ops.lookup_join(products, names, "product_category_name").select(
         "product_id", "product_cat_name"
     )
 
@@ -142,7 +141,7 @@ def join_star(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _mart(spark, source_dir)
     orders = (
         m.orders.select("order_id", "customer_id", "order_status", timefmt.to_day("order_purchase_timestamp").alias("day"))
-        .join(m.dim_status_order, "order_status", "inner")
+        .join(F.broadcast(m.dim_status_order), "order_status", "inner")
         .join(m.dim_date.select(F.to_date("date").alias("day"), "date_id"), "day", "inner")
         .join(m.customers.select("customer_id"), "customer_id", "inner")
     )
@@ -279,13 +278,10 @@ _STAGED_SELLERS = (
     f"SELECT {nz('seller_id')} AS seller_id, CAST({nz('seller_zip_code_prefix')} AS BIGINT) AS seller_zip_code_prefix, "
     f"{nz('seller_city')} AS seller_city, {nz('seller_state')} AS seller_state FROM raw_sellers"
 )
-_ORDER_ITEM_JOIN = "FROM t_orders o JOIN t_order_items l ON o.order_id = l.order_id"
-_PURCHASE = "o.order_purchase_timestamp"
 
 BUILDING_BLOCK_SQL: dict[str, str] = {
     "csv_scan": with_cleaned("SELECT * FROM stg_customers"),
     "table_scan": with_cleaned("SELECT * FROM stg_orders"),
-    "sql_query_source": with_cleaned(f"SELECT DISTINCT CAST({_PURCHASE} AS DATE) AS day {_ORDER_ITEM_JOIN}"),
     "sink_replace": _STAGED_SELLERS,
     "sink_append": f"{_STAGED_SELLERS} UNION ALL {_STAGED_SELLERS}",
     "project_alias": with_cleaned("SELECT order_id, product_id AS product, price AS item_price FROM t_order_items"),
@@ -299,22 +295,6 @@ BUILDING_BLOCK_SQL: dict[str, str] = {
         "SELECT order_status, CAST(count(*) AS BIGINT) AS n_orders "
         "FROM (SELECT DISTINCT order_id, order_status FROM t_orders) s GROUP BY order_status"
     ),
-    "join_inner": with_cleaned(f"SELECT o.order_id, {_PURCHASE}, l.product_id, l.price {_ORDER_ITEM_JOIN}"),
-    "join_lookup": with_mart("SELECT * FROM dim_product_cat"),
-    "join_on_day": with_mart(
-        f"SELECT o.order_id, k.date_id FROM t_orders o JOIN dim_date k ON CAST({_PURCHASE} AS DATE) = CAST(k.date AS DATE)"
-    ),
-    "join_star": with_mart(
-        "SELECT order_id, product_id, order_status_id, date_id, customer_id, price FROM order_lines "
-        "JOIN dim_status_order USING (order_status) "
-        "JOIN (SELECT date_id, CAST(date AS DATE) AS purchase_day FROM dim_date) keyed_days USING (purchase_day) "
-        "JOIN (SELECT product_id FROM dim_product_cat) known_products USING (product_id) "
-        "JOIN (SELECT customer_id FROM dim_customers) known_customers USING (customer_id)"
-    ),
-    "join_existence": with_cleaned(
-        f"SELECT DISTINCT CAST({_PURCHASE} AS DATE) AS day FROM t_orders o "
-        "WHERE EXISTS (SELECT 1 FROM t_order_items l WHERE l.order_id = o.order_id)"
-    ),
     "distinct_rows": "SELECT DISTINCT * FROM raw_orders",
     "group_count": with_cleaned(
         "SELECT order_id, product_id, seller_id, CAST(count(order_id) AS BIGINT) AS n_lines "
@@ -323,12 +303,6 @@ BUILDING_BLOCK_SQL: dict[str, str] = {
     "group_sum_exact": with_cleaned(
         f"SELECT order_id, {exact_sum_sql('price')} AS price_sum FROM t_order_items GROUP BY order_id"
     ),
-    "surrogate_key": with_mart("SELECT * FROM dim_status_order"),
-    "sort_desc": with_mart("SELECT * FROM dim_date ORDER BY date DESC NULLS FIRST"),
-    "union_distinct": with_cleaned(
-        f"SELECT CAST(l.shipping_limit_date AS DATE) AS day {_ORDER_ITEM_JOIN} "
-        f"UNION SELECT CAST({_PURCHASE} AS DATE) AS day {_ORDER_ITEM_JOIN}"
-    ),
     "parse_timestamp": with_cleaned("SELECT order_id, order_purchase_timestamp FROM t_orders"),
     "timestamp_to_date": with_cleaned(
         "SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS purchase_day FROM t_orders"

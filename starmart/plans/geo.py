@@ -96,10 +96,11 @@ def geolocation_city_variants(raw_geolocation: DataFrame) -> DataFrame:
     return per_city.withColumn("__spellings", spellings).filter(F.col("__spellings") >= 2).drop("__spellings")
 
 
-def geolocation_zip_clusters(centroids: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 40) -> DataFrame:
+def geolocation_zip_clusters(centroids: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     """Group zip centroids into ``k`` regional delivery clusters with k-means.
 
-    Centres move until assignments are stable (or ``max_iter``). Points are
+    Centres move until assignments are stable: then no centre moves further
+    than rounding. Points are
     clustered on unit-sphere coordinates, so distances respect the globe.
     Returns each prefix with its cluster and the cluster's centre.
     """
@@ -116,7 +117,7 @@ def geolocation_zip_clusters(centroids: DataFrame, k: int = 12, seed: int = 7, m
         F.sin(lat).alias("__z"),
     )
     features = VectorAssembler(inputCols=["__x", "__y", "__z"], outputCol="__features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="__features", predictionCol="cluster").fit(
+    model = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-12, featuresCol="__features", predictionCol="cluster").fit(
         features
     )
     assigned = model.transform(features).select("zip_code_prefix", "lat", "lng", "cluster")

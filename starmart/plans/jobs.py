@@ -29,6 +29,13 @@ def _store(spark: SparkSession, purpose: str) -> LayerStore:
     return LayerStore(spark, new_work_dir(spark, purpose))
 
 
+def _replaced(spark: SparkSession, df: DataFrame, layer: str, table: str, store: LayerStore | None) -> DataFrame:
+    """Replace one table of the store, by default a new one in the shared work folder, and return what was written."""
+    store = store or _store(spark, "mart")
+    store.replace(df, layer, table)
+    return store.read(layer, table)
+
+
 def ingest_to_staging(spark: SparkSession, source_dir: str, dataset: str = "raw_customers") -> DataFrame:
     """Load one raw dataset into its staging table and return the table.
 
@@ -73,62 +80,64 @@ def reviews_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_csv(spark, path)
 
 
-def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Cleaned customers: staged rows with no missing value."""
-    return _mart(spark, source_dir).t_customers
+    return _replaced(spark, _mart(spark, source_dir).t_customers, "cln", "t_customers", store)
 
 
-def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Cleaned orders: the five timestamps parsed, every row kept."""
-    return _mart(spark, source_dir).t_orders
+    return _replaced(spark, _mart(spark, source_dir).t_orders, "cln", "t_orders", store)
 
 
-def clean_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_order_items(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Cleaned order items: shipping limit parsed, every row kept."""
-    return _mart(spark, source_dir).t_order_items
+    return _replaced(spark, _mart(spark, source_dir).t_order_items, "cln", "t_order_items", store)
 
 
-def clean_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_order_payments(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Cleaned payments: staged rows with no missing value."""
-    return _mart(spark, source_dir).t_order_payments
+    return _replaced(spark, _mart(spark, source_dir).t_order_payments, "cln", "t_order_payments", store)
 
 
-def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Cleaned products: staged rows with no missing value."""
-    return _mart(spark, source_dir).t_products
+    return _replaced(spark, _mart(spark, source_dir).t_products, "cln", "t_products", store)
 
 
-def clean_category_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_category_names(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Category translations with their display names."""
-    return _mart(spark, source_dir).t_product_cat_name_translation
+    return _replaced(spark, _mart(spark, source_dir).t_product_cat_name_translation, "cln", "t_product_cat_name_translation", store)
 
 
 # Star schema ------------------------------------------------------------------
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Sparse date dimension of purchase and shipping-limit days."""
-    return _mart(spark, source_dir).dim_date
+    return _replaced(spark, _mart(spark, source_dir).dim_date, "dm", "dim_date", store)
 
 
-def dim_product_cat(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_product_cat(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Products with their display category."""
-    return _mart(spark, source_dir).dim_product_cat
+    return _replaced(spark, _mart(spark, source_dir).dim_product_cat, "dm", "dim_product_cat", store)
 
 
-def dim_status_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_status_order(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Order statuses numbered in collation order."""
-    return _mart(spark, source_dir).dim_status_order
+    return _replaced(spark, _mart(spark, source_dir).dim_status_order, "dm", "dim_status_order", store)
 
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Customer dimension: the cleaned customers."""
-    return _mart(spark, source_dir).dim_customers
+    return _replaced(spark, _mart(spark, source_dir).dim_customers, "dm", "dim_customers", store)
 
 
-def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order fact per order and product."""
-    return _mart(spark, source_dir).fact_orders
+def fact_orders(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
+    """Order fact per order and product, written with the status keys it is built with."""
+    store, mart = store or _store(spark, "mart"), _mart(spark, source_dir)
+    _replaced(spark, mart.dim_status_order, "dm", "dim_status_order", store)
+    return _replaced(spark, mart.fact_orders, "dm", "fact_orders", store)
 
 
 # Reports over the fact ----------------------------------------------------------
@@ -171,13 +180,13 @@ def status_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, quantity and value per buyer state."""
     m = _mart(spark, source_dir)
-    return summaries.customer_state_summary(m.fact_orders, m.dim_customers)
+    return summaries.customer_state_summary(m.fact_orders, m.customers)
 
 
 def buyer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, quantity, value and first/last day per person."""
     m = _mart(spark, source_dir)
-    return summaries.buyer_totals(m.fact_orders, m.dim_customers)
+    return summaries.buyer_totals(m.fact_orders, m.customers)
 
 
 def product_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starmart.functions.money import money_total
 from starmart.functions.timefmt import date_key, day_start, padded_month_name, require_not_null, to_day, year_text
 from starmart.operators.relational import lookup_join, surrogate_key
-from starmart.plans.reference_sql import with_mart
 
 
 def build_dim_date(t_orders: DataFrame, t_order_items: DataFrame) -> DataFrame:
@@ -84,8 +83,11 @@ def build_fact_orders(
     is derived here instead of looked up, which spares the plan the second
     orders-items join the date dimension needs.
 
-    Join order keeps shuffles low at scale: orders meet the small status
-    dimension and the customers first; items meet the product dimension; the
+    An order without a purchase day matches no date and drops out.
+
+    Join order keeps shuffles low at scale: orders meet the status keys and the
+    customers first. The status keys come out of one task, so they are small
+    enough to broadcast, and orders are not shuffled on their few statuses; items meet the product dimension; the
     two sides then join on ``order_id`` last, and the final aggregate groups on
     keys that include ``order_id``, so it reuses that partitioning instead of
     shuffling again.
@@ -103,11 +105,10 @@ def build_fact_orders(
             *keys,
             "customer_id",
             "order_status",
-            require_not_null(to_day("order_purchase_timestamp"), "fact_orders: null purchase day").alias(
-                "purchase_day"
-            ),
+            to_day("order_purchase_timestamp").alias("purchase_day"),
         )
-        .join(status, "order_status", "inner")
+        .where(F.col("purchase_day").isNotNull())
+        .join(F.broadcast(status), "order_status", "inner")
         .join(customers, "customer_id", "inner")
         .select(*keys, "customer_id", "order_status_id", date_key("purchase_day").alias("purchase_date_id"))
     )
@@ -129,12 +130,3 @@ def build_fact_orders(
         "customer_id",
         *partition_cols,
     )
-
-
-# Reference SQL (DuckDB, over one view per raw export) --------------------------
-
-DIM_DATE_SQL = with_mart("SELECT * FROM dim_date")
-DIM_PRODUCT_CAT_SQL = with_mart("SELECT * FROM dim_product_cat")
-DIM_STATUS_ORDER_SQL = with_mart("SELECT * FROM dim_status_order")
-DIM_CUSTOMERS_SQL = with_mart("SELECT * FROM dim_customers")
-FACT_ORDERS_SQL = with_mart("SELECT * FROM fact_orders")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.missing import TOKENS_SQL, quote_name, sql_literal
 from starmart.functions.money import money_total
-from starmart.plans.reference_sql import RAW_SCHEMAS, TOKENS, inferred_type_sql, missing_sql, money, with_cleaned, with_mart
+from starmart.plans.reference_sql import RAW_SCHEMAS, TOKENS, inferred_type_sql, missing_sql, money, with_cleaned
 from starmart.sources.raw import RawExports
 from starmart.sources.staging import inferred_types_frame
 
@@ -289,23 +289,6 @@ INFER_SCHEMA_SQL = "\nUNION ALL\n".join(
     for i, (col, kind) in enumerate(cols, start=1)
 )
 
-FACT_ITEM_LOSS_SQL = with_mart(
-    f"""SELECT reason, CAST(count(*) AS BIGINT) AS item_rows, {money('price')} AS price_total FROM (
-  SELECT i.price,
-         CASE WHEN o.order_id IS NULL THEN 'order_missing'
-              WHEN NOT o.has_status THEN 'status_null'
-              WHEN p.product_id IS NULL THEN 'product_not_in_dim'
-              WHEN NOT o.has_customer THEN 'customer_not_in_dim'
-              ELSE 'kept' END AS reason
-  FROM t_order_items i
-  LEFT JOIN (SELECT a.order_id, bool_or(a.order_status IS NOT NULL) AS has_status,
-                    bool_or(c.customer_id IS NOT NULL) AS has_customer
-             FROM t_orders a LEFT JOIN (SELECT DISTINCT customer_id FROM dim_customers) c
-               ON a.customer_id = c.customer_id
-             GROUP BY a.order_id) o ON i.order_id = o.order_id
-  LEFT JOIN (SELECT DISTINCT product_id FROM dim_product_cat) p ON i.product_id = p.product_id) x
-GROUP BY reason"""
-)
 
 ORPHAN_ORDER_ITEMS_SQL = """SELECT * FROM raw_order_items i
 WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = i.order_id)"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaned layer and the star schema.
+"""Reference SQL (DuckDB dialect) for the cleaned layer.
 
 These common table expressions restate, in plain SQL over the raw exports
 (one view per raw dataset), what the Spark builders compute. Query modules
@@ -39,10 +39,6 @@ def money(col: str) -> str:
     return f"CAST(round({exact_sum(col)}, 2) AS DOUBLE)"
 
 
-def date_key(day: str) -> str:
-    return f"CAST(strftime(CAST({day} AS DATE), '%Y%m%d') AS BIGINT)"
-
-
 STAGED_CTES = f"""
 stg_customers AS (
   SELECT {nz('customer_id')} AS customer_id, {nz('customer_unique_id')} AS customer_unique_id,
@@ -111,42 +107,6 @@ t_translation AS (
            lambda x: upper(x[1]) || lower(x[2:])), '') END AS product_cat_name
   FROM stg_translation)"""
 
-MART_CTES = f"""{CLEANED_CTES},
-order_lines AS (
-  SELECT order_id, o.customer_id, o.order_status, CAST(o.order_purchase_timestamp AS DATE) AS purchase_day,
-         CAST(l.shipping_limit_date AS DATE) AS shipping_day, l.product_id, l.price
-  FROM t_orders o JOIN t_order_items l USING (order_id)),
-dim_date AS (
-  SELECT CAST(day AS TIMESTAMP) AS date, {date_key('day')} AS date_id,
-         rpad(strftime(day, '%B'), 9, ' ') AS month, strftime(day, '%Y') AS year
-  FROM (SELECT purchase_day AS day FROM order_lines UNION SELECT shipping_day FROM order_lines) days),
-dim_product_cat AS (
-  SELECT product_id, product_cat_name FROM t_products JOIN t_translation USING (product_category_name)),
-dim_status_order AS (
-  SELECT CAST(row_number() OVER (ORDER BY icu_sort_key(order_status, 'und') NULLS LAST, order_status NULLS LAST)
-              AS BIGINT) AS order_status_id, order_status
-  FROM (SELECT DISTINCT order_status FROM t_orders) statuses),
-dim_customers AS (SELECT * FROM t_customers),
-fact_orders AS (
-  SELECT order_id, CAST(count(*) AS BIGINT) AS order_quantity, {money('price')} AS price,
-         order_status_id, date_id AS purchase_date_id, product_id, customer_id
-  FROM order_lines
-  JOIN dim_status_order USING (order_status)
-  JOIN (SELECT date_id, CAST(date AS DATE) AS purchase_day FROM dim_date) keyed_days USING (purchase_day)
-  JOIN (SELECT product_id FROM dim_product_cat) known_products USING (product_id)
-  JOIN (SELECT customer_id FROM dim_customers) known_customers USING (customer_id)
-  GROUP BY order_id, order_status_id, date_id, product_id, customer_id),
-daily_order_summary AS (
-  SELECT CAST(strptime(CAST(purchase_date_id AS VARCHAR), '%Y%m%d') AS TIMESTAMP) AS date,
-         purchase_date_id AS date_id, CAST(sum(order_quantity) AS BIGINT) AS order_quantity, {money('price')} AS price
-  FROM fact_orders GROUP BY purchase_date_id)"""
-
-
-def with_mart(select_sql: str) -> str:
-    """Reference SQL: the mart's CTEs followed by ``select_sql``."""
-    return f"WITH {MART_CTES}\n{select_sql}"
-
-
 def with_cleaned(select_sql: str) -> str:
     """Reference SQL: the cleaned layer's CTEs followed by ``select_sql``."""
     return f"WITH {CLEANED_CTES}\n{select_sql}"

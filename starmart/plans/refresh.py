@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from starmart.plans import mart
 from starmart.plans.cleaning import CLEANERS
-from starmart.plans.reference_sql import RAW_SCHEMAS, nz, with_cleaned, with_mart
+from starmart.plans.reference_sql import RAW_SCHEMAS, nz, with_cleaned
 from starmart.sources.raw import RAW_DATASETS, STAGING_TABLES, read_raw
 from starmart.sources.staging import infer_types_many, stage
 from starmart.sources.store import LayerStore, WriteResult
@@ -200,29 +200,6 @@ INGEST_ALL_DATASETS_SQL = "\nUNION ALL\n".join(
 
 STAGING_APPEND_SQL = with_cleaned("SELECT * FROM stg_order_payments UNION ALL SELECT * FROM stg_order_payments")
 
-_CLEANED_TABLES = {
-    "t_customers": "t_customers",
-    "t_orders": "t_orders",
-    "t_order_items": "t_order_items",
-    "t_order_payments": "t_order_payments",
-    "t_products": "t_products",
-    "t_product_cat_name_translation": "t_translation",
-}
-_MART_TABLES = ("dim_date", "dim_product_cat", "dim_status_order", "dim_customers", "fact_orders")
-
-REFRESH_MART_SQL = with_mart(
-    "\nUNION ALL\n".join(
-        [
-            f"SELECT 'stg' AS layer, '{stg}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {raw}"
-            for raw, stg in STAGING_TABLES.items()
-        ]
-        + [
-            f"SELECT 'cln', '{name}', CAST(count(*) AS BIGINT) FROM {cte}"
-            for name, cte in _CLEANED_TABLES.items()
-        ]
-        + [f"SELECT 'dm', '{name}', CAST(count(*) AS BIGINT) FROM {name}" for name in _MART_TABLES]
-    )
-)
 
 REVIEWS_CSV_ROUNDTRIP_SQL = (
     "SELECT "

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import exact, money_total
 from starmart.functions.missing import null_if_missing
 from starmart.functions.timefmt import parse_timestamp, seconds_between, to_day
-from starmart.plans.reference_sql import exact_sum, money, nz, with_cleaned, with_mart
+from starmart.plans.reference_sql import exact_sum, money, nz, with_cleaned
 
 
 def seller_totals(t_order_items: DataFrame) -> DataFrame:
@@ -206,25 +206,6 @@ REVIEW_SCORE_DAILY_SQL = """SELECT CAST(CAST(review_creation_date AS TIMESTAMP)
 FROM (SELECT DISTINCT * FROM raw_order_reviews) r
 GROUP BY CAST(CAST(review_creation_date AS TIMESTAMP) AS DATE)"""
 
-CATEGORY_REVIEW_SCORES_SQL = with_mart(
-    """SELECT c.product_cat_name,
-       CAST(count(DISTINCT r.review_id || '|' || r.order_id || '|' || l.product_id) AS BIGINT) AS n_pairs,
-       CAST(count(DISTINCT r.order_id) AS BIGINT) AS n_orders, avg(CAST(r.review_score AS DOUBLE)) AS avg_score
-FROM (SELECT DISTINCT review_id, order_id, review_score FROM raw_order_reviews) r
-JOIN (SELECT DISTINCT order_id, product_id FROM raw_order_items) l ON r.order_id = l.order_id
-JOIN (SELECT DISTINCT product_id, product_cat_name FROM dim_product_cat) c ON l.product_id = c.product_id
-GROUP BY c.product_cat_name"""
-)
-
-CATEGORY_PRICE_PERCENTILES_SQL = with_mart(
-    """SELECT c.product_cat_name, CAST(count(*) AS BIGINT) AS n_items, min(i.price) AS min_price,
-       quantile_cont(i.price, 0.5) AS p50, quantile_cont(i.price, 0.9) AS p90, max(i.price) AS max_price
-FROM raw_order_items i JOIN (SELECT DISTINCT product_id, product_cat_name FROM dim_product_cat) c
-  ON i.product_id = c.product_id
-WHERE i.price IS NOT NULL
-GROUP BY c.product_cat_name"""
-)
-
 
 def payment_installment_mix(t_order_payments: DataFrame) -> DataFrame:
     """Per payment type and number of installments: payments, orders and exact value."""
@@ -341,14 +322,3 @@ SELECT customer_state, CAST(count(*) AS BIGINT) AS n_orders, CAST(round(sum(item
        quantile_cont(CAST(freight AS DOUBLE), 0.5) AS median_order_freight
 FROM j GROUP BY customer_state"""
 )
-
-SELLER_CATEGORY_MIX_SQL = with_mart(
-    f""", mix AS (
-  SELECT i.seller_id, c.product_cat_name, CAST(count(*) AS BIGINT) AS item_rows, {money('i.price')} AS price_total
-  FROM t_order_items i JOIN (SELECT DISTINCT product_id, product_cat_name FROM dim_product_cat) c
-    ON i.product_id = c.product_id
-  GROUP BY i.seller_id, c.product_cat_name)
-SELECT seller_id, product_cat_name, item_rows, price_total,
-       row_number() OVER (PARTITION BY seller_id ORDER BY item_rows DESC, product_cat_name ASC) = 1 AS is_main
-FROM mix"""
-)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import exact, money_total
 from starmart.functions.timefmt import date_key, date_of_key, day_start, month_start
-from starmart.plans.reference_sql import money, with_mart
+from starmart.plans.reference_sql import money
 
 
 def _day_columns(date_id_col: str = "date_id"):
@@ -221,103 +221,6 @@ def dense_daily_summary(daily: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over one view per raw export) stating each report.
 
-DAILY_ORDER_SUMMARY_SQL = with_mart("SELECT * FROM daily_order_summary")
-
-MONTHLY_ORDER_SUMMARY_SQL = with_mart(
-    f"""SELECT d.year, d.month, CAST(date_trunc('month', d.date) AS TIMESTAMP) AS month_start,
-       CAST(sum(f.order_quantity) AS BIGINT) AS order_quantity, {money('f.price')} AS price,
-       CAST(count(DISTINCT f.order_id) AS BIGINT) AS n_orders
-FROM fact_orders f JOIN dim_date d ON f.purchase_date_id = d.date_id
-GROUP BY d.year, d.month, date_trunc('month', d.date)"""
-)
-
-CATEGORY_DAILY_SUMMARY_SQL = with_mart(
-    f"""SELECT f.purchase_date_id AS date_id, c.product_cat_name,
-       CAST(sum(f.order_quantity) AS BIGINT) AS order_quantity, {money('f.price')} AS price
-FROM fact_orders f JOIN (SELECT DISTINCT product_id, product_cat_name FROM dim_product_cat) c
-  ON f.product_id = c.product_id
-GROUP BY f.purchase_date_id, c.product_cat_name"""
-)
-
-CATEGORY_TOTALS_SQL = with_mart(
-    f"""SELECT c.product_cat_name, CAST(sum(f.order_quantity) AS BIGINT) AS order_quantity,
-       {money('f.price')} AS price, CAST(count(DISTINCT f.order_id) AS BIGINT) AS n_orders,
-       CAST(count(DISTINCT f.product_id) AS BIGINT) AS n_products
-FROM fact_orders f JOIN (SELECT DISTINCT product_id, product_cat_name FROM dim_product_cat) c
-  ON f.product_id = c.product_id
-GROUP BY c.product_cat_name"""
-)
-
-STATUS_DAILY_SUMMARY_SQL = with_mart(
-    f"""SELECT f.purchase_date_id AS date_id, s.order_status,
-       CAST(sum(f.order_quantity) AS BIGINT) AS order_quantity, {money('f.price')} AS price
-FROM fact_orders f JOIN dim_status_order s ON f.order_status_id = s.order_status_id
-GROUP BY f.purchase_date_id, s.order_status"""
-)
-
-CUSTOMER_STATE_SUMMARY_SQL = with_mart(
-    f"""SELECT c.customer_state, CAST(count(DISTINCT f.order_id) AS BIGINT) AS n_orders,
-       CAST(sum(f.order_quantity) AS BIGINT) AS order_quantity, {money('f.price')} AS price
-FROM fact_orders f JOIN (SELECT DISTINCT customer_id, customer_state FROM dim_customers) c
-  ON f.customer_id = c.customer_id
-GROUP BY c.customer_state"""
-)
-
-BUYER_TOTALS_SQL = with_mart(
-    f"""SELECT c.customer_unique_id, CAST(count(DISTINCT f.order_id) AS BIGINT) AS n_orders,
-       CAST(sum(f.order_quantity) AS BIGINT) AS order_quantity, {money('f.price')} AS price,
-       min(f.purchase_date_id) AS first_date_id, max(f.purchase_date_id) AS last_date_id
-FROM fact_orders f JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM dim_customers) c
-  ON f.customer_id = c.customer_id
-GROUP BY c.customer_unique_id"""
-)
-
-PRODUCT_SALES_TOTALS_SQL = with_mart(
-    f"""SELECT product_id, CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders,
-       CAST(sum(order_quantity) AS BIGINT) AS order_quantity, {money('price')} AS price,
-       min(purchase_date_id) AS first_date_id, max(purchase_date_id) AS last_date_id
-FROM fact_orders GROUP BY product_id"""
-)
-
-TOP_PRODUCTS_BY_DAY_SQL = with_mart(
-    f"""SELECT date_id, rank_in_day, product_id, price, order_quantity FROM (
-  SELECT date_id, product_id, price, order_quantity,
-         CAST(row_number() OVER (PARTITION BY date_id ORDER BY price DESC NULLS LAST, product_id ASC) AS INTEGER)
-           AS rank_in_day
-  FROM (SELECT purchase_date_id AS date_id, product_id, {money('price')} AS price,
-               CAST(sum(order_quantity) AS BIGINT) AS order_quantity
-        FROM fact_orders GROUP BY purchase_date_id, product_id) p) r
-WHERE rank_in_day <= 10"""
-)
-
-CUMULATIVE_DAILY_SUMMARY_SQL = with_mart(
-    """SELECT date_id, order_quantity, price,
-       CAST(sum(order_quantity) OVER (ORDER BY date_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
-         AS cum_quantity,
-       CAST(sum(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,15)))
-         OVER (ORDER BY date_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cum_price
-FROM daily_order_summary"""
-)
-
-ROLLING_7DAY_SUMMARY_SQL = with_mart(
-    """SELECT date_id,
-       CAST(sum(order_quantity) OVER w AS BIGINT) AS quantity_7d,
-       CAST(sum(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,15))) OVER w AS DOUBLE) AS price_7d,
-       CAST(count(*) OVER w AS INTEGER) AS days_with_orders
-FROM daily_order_summary
-WINDOW w AS (ORDER BY CAST(date AS DATE) RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
-)
-
-DENSE_DAILY_SUMMARY_SQL = with_mart(
-    """SELECT CAST(c.day AS TIMESTAMP) AS date, CAST(strftime(c.day, '%Y%m%d') AS BIGINT) AS date_id,
-       CAST(coalesce(s.order_quantity, 0) AS BIGINT) AS order_quantity,
-       CASE WHEN s.date_id IS NULL THEN 0.0 ELSE s.price END AS price,
-       s.date_id IS NOT NULL AS has_orders
-FROM (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS day
-      FROM daily_order_summary) c
-LEFT JOIN daily_order_summary s ON CAST(strftime(c.day, '%Y%m%d') AS BIGINT) = s.date_id"""
-)
-
 
 def category_monthly_growth(fact_orders: DataFrame, dim_product_cat: DataFrame) -> DataFrame:
     """Per display category and purchase month: value, the previous month's, and the change.
@@ -340,17 +243,3 @@ def category_monthly_growth(fact_orders: DataFrame, dim_product_cat: DataFrame)
         F.round(previous, 2).cast("double").alias("previous_price"),
         F.round(F.col("__value") - previous, 2).cast("double").alias("change"),
     )
-
-
-CATEGORY_MONTHLY_GROWTH_SQL = with_mart(
-    """, m AS (
-  SELECT c.product_cat_name, CAST(f.purchase_date_id // 100 AS INTEGER) AS month,
-         sum(CAST(CAST(f.price AS VARCHAR) AS DECIMAL(38,15))) AS v, CAST(sum(f.order_quantity) AS BIGINT) AS q
-  FROM fact_orders f JOIN (SELECT DISTINCT product_id, product_cat_name FROM dim_product_cat) c
-    ON f.product_id = c.product_id
-  GROUP BY c.product_cat_name, CAST(f.purchase_date_id // 100 AS INTEGER))
-SELECT product_cat_name, month, q AS order_quantity, CAST(round(v, 2) AS DOUBLE) AS price,
-       CAST(round(lag(v) OVER w, 2) AS DOUBLE) AS previous_price,
-       CAST(round(v - lag(v) OVER w, 2) AS DOUBLE) AS change
-FROM m WINDOW w AS (PARTITION BY product_cat_name ORDER BY month)"""
-)

@@ -7,14 +7,14 @@ more fields than the header fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.sources.staging import stage
 
-# Name of the spare trailing column that catches fields beyond the header.
-_OVERFLOW = "__fields_beyond_header"
+# Column in which the parser keeps records that have more or fewer fields than the header.
+_MISFIT = "__record_of_other_length"
 
 
 def _csv_options(multi_line: bool) -> dict[str, str]:
@@ -31,6 +31,11 @@ def _csv_options(multi_line: bool) -> dict[str, str]:
     }
 
 
+def fields_in(record: Column) -> Column:
+    """Fields of a CSV record: separators outside quotes, and one more."""
+    return F.regexp_count(F.regexp_replace(record, '"[^"]*+"', ""), F.lit(",")) + 1
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a headered CSV file or folder with every column as text.
 
@@ -40,21 +45,14 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     """
     options = _csv_options(multi_line)
     header = spark.read.options(**options).csv(path).columns
-    schema = T.StructType(
-        [T.StructField(name, T.StringType()) for name in header] + [T.StructField(_OVERFLOW, T.StringType())]
-    )
-    raw = spark.read.options(**options).option("enforceSchema", "true").schema(schema).csv(path)
-    # A filter, unlike a projection, survives column pruning, so the check
-    # runs on every row whatever columns a caller keeps.
-    guard = (
-        F.when(
-            F.col(_OVERFLOW).isNotNull(),
-            F.raise_error(F.lit(f"CSV row has more fields than the header: {path}")),
-        )
-        .otherwise(F.lit(True))
-        .cast("boolean")
-    )
-    return raw.filter(guard).select(*header)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*header, _MISFIT]])
+    # The parser marks records of any other length. It only does so reliably
+    # when it parses all columns, whichever a caller keeps.
+    raw = spark.read.options(**options).options(columnNameOfCorruptRecord=_MISFIT, columnPruning="false").schema(schema).csv(path)
+    too_long = F.col(_MISFIT).isNotNull() & (fields_in(F.col(_MISFIT)) > len(header))
+    row = F.coalesce(F.col(f"`{header[0]}`"), F.lit(""))
+    failure = F.raise_error(F.concat(F.lit(f"CSV row has more fields than the header: {path}, row of "), row)).cast("boolean")
+    return raw.filter(F.when(too_long, failure).otherwise(F.lit(True))).select(*header)
 
 
 def read_csv(

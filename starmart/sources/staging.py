@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from starmart.functions.missing import TOKENS_SQL, null_if_missing, quote_name, sql_literal
 
-# Whole-value patterns for the inferred types.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-value patterns for the inferred types. As $ also matches before a last
+# line break, nothing may follow it.
+_INTEGER_TEXT = r"^[+-]?[0-9]+$(?![^0-9])"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$(?![^0-9])"
 
 
 def _is_text(field: T.StructField) -> bool:

@@ -29,6 +29,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, found = _hadoop_fs(spark, path)
+    return fs.getFileStatus(found).isDirectory()
+
+
 def _new_version_name() -> str:
     # Sortable by commit time; the suffix keeps concurrent writers apart.
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -48,6 +53,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -106,11 +112,18 @@ class LayerStore:
     def replace(self, df: DataFrame, layer: str, table: str) -> WriteResult:
         """Write ``df`` as the table's new contents and schema; return its row count.
 
-        Rows are counted while they are written (no second pass).
+        Rows are counted while they are written (no second pass). Of the
+        versions that this store object wrote, the last two are kept, so a
+        reader of the one before is not cut off.
         """
         path = f"{self.table_dir(layer, table)}/{_new_version_name()}"
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        own = self._written.setdefault(f"{layer}.{table}", [])
+        own.append(path)
+        while len(own) > 2:
+            fs, old = _hadoop_fs(self.spark, own.pop(0))
+            fs.delete(old, True)
         return WriteResult(layer, table, int(obs.get["n"]), path)
 
     def append(self, df: DataFrame, layer: str, table: str) -> WriteResult:

@@ -24,8 +24,9 @@ from starmart.functions.money import exact, round_money
 from starmart.functions.timefmt import date_key, date_of_key, day_start, hour_start, parse_timestamp, to_day
 from starmart.plans import cleaning
 from starmart.plans.context import Mart
-from starmart.plans.reference_sql import nz, ts, with_mart
+from starmart.plans.reference_sql import nz, ts
 from starmart.sources.staging import stage
+from starmart.sources.store import is_folder
 from starmart.session import new_work_dir
 from starmart.streaming.sources import read_landing, write_batch_partials
 
@@ -60,10 +61,10 @@ def start_staging_stream(
 
 
 def status_counts(stream: DataFrame) -> DataFrame:
-    """Distinct orders per status, de-duplicated across batches in state."""
-    orders = stage(stream.select("order_id", "order_status"), {})
+    """Distinct orders per status as exported, de-duplicated across batches in state."""
     return (
-        orders.dropDuplicates(["order_status", "order_id"])
+        stream.select("order_id", "order_status")
+        .dropDuplicates(["order_status", "order_id"])
         .groupBy("order_status")
         .agg(F.count(F.lit(1)).alias("n_orders"))
     )
@@ -145,27 +146,29 @@ class DailySummaryStream:
         self.partials_path = partials_path
         self.daily_path = daily_path
 
-    def _order_keys(self) -> DataFrame:
+    def _order_keys(self, items: DataFrame) -> DataFrame:
+        """Keys of the orders that the items name. A status is its own key: numbers can change as orders arrive."""
         m = self.mart
         return (
             m.orders.select("order_id", "customer_id", "order_status", to_day("order_purchase_timestamp").alias("day"))
-            .join(m.dim_status_order, "order_status", "inner")
+            .where("order_status is not null and day is not null")
+            .join(items.select("order_id"), "order_id", "left_semi")
             .join(m.customers.select("customer_id"), "customer_id", "inner")
-            .select("order_id", "customer_id", "order_status_id", date_key("day").alias("date_id"))
+            .select("order_id", "customer_id", "order_status", date_key("day").alias("date_id"))
         )
 
     def partials(self, batch: DataFrame) -> DataFrame:
         items = cleaning.clean_order_items(stage(batch, {})).select("order_id", "product_id", "price")
         items = items.join(self.mart.dim_product_cat.select("product_id"), "product_id", "inner")
-        joined = self._order_keys().join(items, "order_id", "inner")
-        partials = joined.groupBy("date_id", "order_id", "order_status_id", "product_id", "customer_id").agg(
+        joined = self._order_keys(items).join(items, "order_id", "inner")
+        partials = joined.groupBy("date_id", "order_id", "order_status", "product_id", "customer_id").agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(exact("price")).alias("price_sum"),
         )
         return partials.withColumn("month", (F.col("date_id") / 100).cast("int"))
 
     def _days_from(self, partials: DataFrame) -> DataFrame:
-        facts = partials.groupBy("date_id", "order_id", "order_status_id", "product_id", "customer_id").agg(
+        facts = partials.groupBy("date_id", "order_id", "order_status", "product_id", "customer_id").agg(
             F.sum("n").alias("order_quantity"),
             round_money(F.sum("price_sum")).alias("price"),
         )
@@ -206,7 +209,11 @@ class DailySummaryStream:
 
 
 def _stream_of(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
-    schema = spark.read.parquet(f"{source_dir}/{dataset}.parquet").schema
+    """An export as a stream of its files: one file, or the part files of a folder."""
+    path = f"{source_dir}/{dataset}.parquet"
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return read_landing(spark, path, schema, max_files_per_trigger=1)
     return read_landing(spark, source_dir, schema, file_glob=f"{dataset}.parquet", max_files_per_trigger=1)
 
 
@@ -216,23 +223,32 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def stream_order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct orders per status, with the orders export read as a stream."""
-    work = new_work_dir(spark, "stream-status")
+def stream_order_status_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct orders per status, with the orders export read as a stream.
+
+    With a ``work_dir``, a later call goes on from where the last one stopped.
+    """
+    work = work_dir or new_work_dir(spark, "stream-status")
     _run(start_status_counts(_stream_of(spark, source_dir, "raw_orders"), f"{work}/counts", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")
 
 
-def stream_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders and rows per purchase hour, with the orders export read as a stream."""
-    work = new_work_dir(spark, "stream-hourly")
+def stream_hourly_orders(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Orders and rows per purchase hour, with the orders export read as a stream.
+
+    With a ``work_dir``, a later call goes on from where the last one stopped.
+    """
+    work = work_dir or new_work_dir(spark, "stream-hourly")
     _run(start_hourly_orders(_stream_of(spark, source_dir, "raw_orders"), f"{work}/partials", f"{work}/checkpoint"))
     return hourly_orders(spark, f"{work}/partials")
 
 
-def stream_daily_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily order summary, with the items export read as a stream."""
-    work = new_work_dir(spark, "stream-daily")
+def stream_daily_order_summary(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The daily order summary, with the items export read as a stream.
+
+    With a ``work_dir``, a later call goes on from where the last one stopped.
+    """
+    work = work_dir or new_work_dir(spark, "stream-daily")
     job = DailySummaryStream(Mart.from_folder(spark, source_dir), f"{work}/partials", f"{work}/daily")
     _run(job.start(_stream_of(spark, source_dir, "raw_order_items"), f"{work}/checkpoint"))
     return job.result(spark)
@@ -240,12 +256,10 @@ def stream_daily_order_summary(spark: SparkSession, source_dir: str) -> DataFram
 
 # Reference SQL (DuckDB, over one view per raw export) --------------------------
 
-STREAM_ORDER_STATUS_COUNTS_SQL = f"""SELECT {nz('order_status')} AS order_status,
+STREAM_ORDER_STATUS_COUNTS_SQL = f"""SELECT order_status,
        CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders
-FROM raw_orders GROUP BY {nz('order_status')}"""
+FROM raw_orders GROUP BY order_status"""
 
 STREAM_HOURLY_ORDERS_SQL = f"""SELECT date_trunc('hour', {ts('order_purchase_timestamp')}) AS window_start,
        CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders, CAST(count(*) AS BIGINT) AS n_rows
 FROM raw_orders GROUP BY date_trunc('hour', {ts('order_purchase_timestamp')})"""
-
-STREAM_DAILY_ORDER_SUMMARY_SQL = with_mart("SELECT * FROM daily_order_summary")

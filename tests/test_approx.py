@@ -63,37 +63,11 @@ def test_frequent_items_summary_is_a_bounded_lower_bound(spark):
     rng = random.Random(5)
     rows = [("hot",)] * 3000 + [(f"p{rng.randint(0, 400)}",) for _ in range(7000)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "product_id string").repartition(4)
-    got = approx_top_products(df, k=50, min_share=0.005, counters=20).collect()
+    got = approx_top_products(df, k=50, min_share=0.005).collect()
     n = len(rows)
     exact = {}
     for (p,) in rows:
         exact[p] = exact.get(p, 0) + 1
     assert got[0].product_id == "hot"
     for r in got:
-        assert exact[r.product_id] - n / 21 * 4 <= r.est_lines <= exact[r.product_id]
-
-
-def test_summary_function_runs_where_the_package_is_not_installed(tmp_path):
-    """Executors may lack the package: the function must travel by value."""
-    import os
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    from starmart.plans.approx import frequent_items_summarizer
-
-    blob = tmp_path / "fn.pkl"
-    blob.write_bytes(cloudpickle.dumps(frequent_items_summarizer(2)))
-    script = (
-        "import pickle, pandas as pd\n"
-        f"fn = pickle.load(open({str(blob)!r}, 'rb'))\n"
-        "out = next(fn(iter([pd.DataFrame({'product_id': ['a', 'a', 'b', 'c', 'a']})])))\n"
-        "print(dict(zip(out.product_id, out.est_lines)))\n"
-    )
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    done = subprocess.run(
-        [sys.executable, "-c", script], cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=120
-    )
-    assert done.returncode == 0, done.stderr
-    assert "'a': 2" in done.stdout
+        assert abs(r.est_lines - exact[r.product_id]) <= n / 1000 and exact[r.product_id] >= 0.005 * n

@@ -43,9 +43,12 @@ def test_tokens_are_matched_exactly(spark):
 def test_csv_short_row_is_padded_and_long_row_fails(spark, tmp_path):
     short = _write(tmp_path / "short.csv", "a,b,c\n1,2\n")
     assert [tuple(r) for r in read_csv(spark, short).collect()] == [(1, 2, None)]
-    long = _write(tmp_path / "long.csv", "a,b\n1,2,3\n")
-    with pytest.raises(Exception, match="more fields than the header"):
-        read_csv(spark, long).collect()
+    for i, row in enumerate(["1,2,3", "1,2,,3", "1,2,", '"1\n,",2,3']):
+        long = _write(tmp_path / f"long{i}.csv", f"a,b\n1,2\n{row}\n")
+        with pytest.raises(Exception, match="more fields than the header"):
+            read_csv(spark, long, {}).select("b").collect()
+    quoted = _write(tmp_path / "quoted.csv", 'a,b,c\n"1,""2"",\n3",x\n')
+    assert [tuple(r) for r in read_csv(spark, quoted).collect()] == [('1,"2",\n3', "x", None)]
 
 
 def test_csv_header_only_gives_empty_table(spark, tmp_path):
@@ -66,6 +69,7 @@ def test_csv_header_only_gives_empty_table(spark, tmp_path):
         (["99999999999999999999"], "double"),
         (["+7", "-0"], "bigint"),
         (["12x5"], "string"),
+        (["12\n"], "string"),
         ([None, "NA"], "string"),
     ],
 )

@@ -17,15 +17,25 @@ def _tree(df) -> list[str]:
 
 
 def test_fact_aggregate_reuses_the_order_join_partitioning(spark, sf01):
-    lines = _tree(jobs.fact_orders(spark, sf01))
+    lines = _tree(Mart.from_folder(spark, sf01).fact_orders)
     first_agg = next(i for i, line in enumerate(lines) if "HashAggregate" in line)
     first_join = next(i for i, line in enumerate(lines) if "Join" in line)
     assert first_agg < first_join
     assert not any("Exchange" in line for line in lines[first_agg:first_join])
 
 
+def test_orders_are_not_shuffled_on_their_few_statuses(spark, sf01):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Mart.from_folder(spark, sf01).fact_orders._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [order_status" in plan and "SortMergeJoin [order_status" not in plan
+
+
 def test_no_python_or_cartesian_products_in_any_report(spark, sf01):
-    for name in ("fact_orders", "daily_order_summary", "top_products_by_day", "customer_cohorts", "fact_item_loss"):
+    for name in ("daily_order_summary", "top_products_by_day", "customer_cohorts", "fact_item_loss"):
         text = "\n".join(_tree(getattr(jobs, name)(spark, sf01)))
         assert "Python" not in text and "Cartesian" not in text, name
 

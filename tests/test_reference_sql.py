@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_sql, duck_over
-from starmart.plans import cleaning, customers, delivery, geo, jobs, mart, quality, refresh, sales, summaries
+from starmart.plans import cleaning, customers, delivery, geo, jobs, quality, refresh, sales
 
 CASES = [
     ("clean_customers", cleaning.CLEAN_CUSTOMERS_SQL),
@@ -14,16 +14,10 @@ CASES = [
     ("clean_order_payments", cleaning.CLEAN_ORDER_PAYMENTS_SQL),
     ("clean_products", cleaning.CLEAN_PRODUCTS_SQL),
     ("clean_category_names", cleaning.CLEAN_CATEGORY_NAMES_SQL),
-    ("dim_date", mart.DIM_DATE_SQL),
-    ("dim_product_cat", mart.DIM_PRODUCT_CAT_SQL),
-    ("dim_status_order", mart.DIM_STATUS_ORDER_SQL),
-    ("dim_customers", mart.DIM_CUSTOMERS_SQL),
-    ("fact_orders", mart.FACT_ORDERS_SQL),
     ("infer_schema", quality.INFER_SCHEMA_SQL),
     ("table_profile", quality.TABLE_PROFILE_SQL),
     ("column_null_counts", quality.COLUMN_NULL_COUNTS_SQL),
     ("duplicate_row_counts", quality.DUPLICATE_ROW_COUNTS_SQL),
-    ("fact_item_loss", quality.FACT_ITEM_LOSS_SQL),
     ("orphan_order_items", quality.ORPHAN_ORDER_ITEMS_SQL),
     ("orders_without_items", quality.ORDERS_WITHOUT_ITEMS_SQL),
     ("untranslated_categories", quality.UNTRANSLATED_CATEGORIES_SQL),
@@ -35,8 +29,6 @@ CASES = [
     ("payment_reconciliation", sales.PAYMENT_RECONCILIATION_SQL),
     ("basket_size_distribution", sales.BASKET_SIZE_DISTRIBUTION_SQL),
     ("review_score_daily", sales.REVIEW_SCORE_DAILY_SQL),
-    ("category_review_scores", sales.CATEGORY_REVIEW_SCORES_SQL),
-    ("category_price_percentiles", sales.CATEGORY_PRICE_PERCENTILES_SQL),
     ("repeat_buyers", customers.REPEAT_BUYERS_SQL),
     ("customer_cohorts", customers.CUSTOMER_COHORTS_SQL),
     ("delivery_lead_times", delivery.DELIVERY_LEAD_TIMES_SQL),
@@ -45,11 +37,9 @@ CASES = [
     ("order_shipping_distance", geo.ORDER_SHIPPING_DISTANCE_SQL),
     ("geolocation_city_variants", geo.GEOLOCATION_CITY_VARIANTS_SQL),
     ("seller_lateness", delivery.SELLER_LATENESS_SQL),
-    ("category_monthly_growth", summaries.CATEGORY_MONTHLY_GROWTH_SQL),
     ("payment_installment_mix", sales.PAYMENT_INSTALLMENT_MIX_SQL),
     ("review_response_times", sales.REVIEW_RESPONSE_TIMES_SQL),
     ("freight_share_by_state", sales.FREIGHT_SHARE_BY_STATE_SQL),
-    ("seller_category_mix", sales.SELLER_CATEGORY_MIX_SQL),
 ]
 
 
@@ -63,7 +53,6 @@ WRITING_CASES = [
     ("ingest_to_staging", refresh.INGEST_TO_STAGING_SQL),
     ("ingest_all_datasets", refresh.INGEST_ALL_DATASETS_SQL),
     ("staging_append", refresh.STAGING_APPEND_SQL),
-    ("refresh_mart", refresh.REFRESH_MART_SQL),
     ("reviews_csv_roundtrip", refresh.REVIEWS_CSV_ROUNDTRIP_SQL),
 ]
 

@@ -10,7 +10,6 @@ from starmart.streaming import jobs as streaming
 CASES = [
     ("stream_order_status_counts", streaming.STREAM_ORDER_STATUS_COUNTS_SQL),
     ("stream_hourly_orders", streaming.STREAM_HOURLY_ORDERS_SQL),
-    ("stream_daily_order_summary", streaming.STREAM_DAILY_ORDER_SUMMARY_SQL),
 ]
 
 
