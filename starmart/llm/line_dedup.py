@@ -42,7 +42,9 @@ def boilerplate(lines: DataFrame, sites: int) -> DataFrame:
     sketched = cut_lineage(sketched.where(F.col("spread") >= sites * (1 - near) - 1))
     sure = sketched.where(F.col("spread") > sites * (1 + near) + 1)
     unsure = sketched.join(sure, "line", "left_anti").select("line")
-    exact = lines.join(unsure, "line").groupBy("line", "site").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("site").alias("spread"))
+    # Pairs are made distinct before the join, so a line in very many rows costs a row per site there.
+    pairs = lines.where("site is not null").groupBy("line", "site").agg(F.lit(1).alias("one"))
+    exact = pairs.join(unsure, "line").groupBy("line").agg(F.count("site").alias("spread"))
     return sure.union(exact.where(F.col("spread") >= sites))
 
 
@@ -62,10 +64,10 @@ def drop_boilerplate(docs: DataFrame, sites: int = SITES, min_words: int = WORDS
     frequent = lines.groupBy("line").count().where(F.col("count") >= sites).select("line")
     candidates = cut_lineage(lines.join(frequent, "line"))
     spread = cut_lineage(boilerplate(candidates, sites).select("line"))
-    found = candidates.join(spread, "line")
     place = lambda: F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("row_key"), F.col("at"))
-    first = found.groupBy("line").agg(F.min(place()).alias("first"))
-    removed = found.join(first, "line").where(place() != F.col("first"))
+    # Taken from all candidates, so that rows of a line are combined before they are shuffled.
+    first = candidates.groupBy("line").agg(F.min(place()).alias("first")).join(spread, "line")
+    removed = candidates.join(first, "line").where(place() != F.col("first"))
     removed = removed.groupBy("row_key").agg(F.collect_set("at").alias("removed_lines"))
     joined = keyed.join(removed, "row_key", "left").withColumn("lines", F.split("text", "\n"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed_lines"))
