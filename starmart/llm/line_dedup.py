@@ -61,12 +61,15 @@ def drop_boilerplate(docs: DataFrame, sites: int = SITES, min_words: int = WORDS
     # Rows are told apart by id and text, as an id can repeat or be missing.
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text", F.lit(1)))
     lines = line_rows(keyed, min_words)
-    frequent = lines.groupBy("line").count().where(F.col("count") >= sites).select("line")
+    # Tables that lines are joined to are written first. A join that reads both sides from a shuffle
+    # can be split where one line has very many rows.
+    frequent = cut_lineage(lines.groupBy("line").count().where(F.col("count") >= sites).select("line"))
     candidates = cut_lineage(lines.join(frequent, "line"))
     spread = cut_lineage(boilerplate(candidates, sites).select("line"))
     place = lambda: F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("row_key"), F.col("at"))
     # Taken from all candidates, so that rows of a line are combined before they are shuffled.
     first = candidates.groupBy("line").agg(F.min(place()).alias("first")).join(spread, "line")
+    first = cut_lineage(first)
     removed = candidates.join(first, "line").where(place() != F.col("first"))
     removed = removed.groupBy("row_key").agg(F.collect_set("at").alias("removed_lines"))
     joined = keyed.join(removed, "row_key", "left").withColumn("lines", F.split("text", "\n"))
