@@ -27,6 +27,9 @@ BASE = np.uint32(0x01000193)
 
 LOWEST_ID = -(2**63)
 
+# Documents are cut into more ranges than there are tasks, so that tasks get even shares.
+RANGES_PER_TASK = 4
+
 
 def sketch(text: str) -> np.ndarray:
     """The sorted 32-bit hashes that the fingerprint of a text keeps.
@@ -71,7 +74,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     keyed = docs.select("doc_id", whole_text().alias("text"), F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("place"))
-    n = shuffle_width(spark)
+    n = RANGES_PER_TASK * shuffle_width(spark)
     bounds = sorted(set(keyed.select(F.col("place").cast("double")).approxQuantile("place", [i / n for i in range(1, n)], 0.1 / n)))
     splits = [float("-inf"), *(bounds or [0.0]), float("inf")]
     to_range = Bucketizer(splits=splits, inputCol="place_value", outputCol="range_value")
@@ -134,5 +137,5 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     names = [part.split()[0] for part in schema.split(", ")]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     to_batch = lambda ready: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*ready), types)], names=names)
-    ordered = rows.repartition(shuffle_width(docs.sparkSession), "range").sortWithinPartitions("range", "guest", F.desc("place"), F.xxhash64("text"))
+    ordered = rows.repartitionByRange(shuffle_width(docs.sparkSession), "range").sortWithinPartitions("range", "guest", F.desc("place"), F.xxhash64("text"))
     return ordered.select("doc_id", "text", "range", "guest").mapInArrow(compare, schema)
