@@ -109,7 +109,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
         weights, bias = train([text for text, _ in rows], np.array([toxic for _, toxic in rows], bool))
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
 
-    model = texts.select("text", "is_toxic").coalesce(1).mapInArrow(learn, "weights binary, bias double").first()
+    model = texts.select("text", "is_toxic").repartition(1).mapInArrow(learn, "weights binary, bias double").first()
     if model is None:
         return train([], np.zeros(0, bool))
     return np.frombuffer(model.weights, np.float32), model.bias
