@@ -1,13 +1,16 @@
 """Keeping the order fact current by merging batches instead of rebuilding.
 
 Orders, their item lines and the fact are kept as Parquet tables partitioned
-by the month of the order's purchase (item lines whose order is unknown sit
-in month 0). Batches are cut by that month, so rows are keyed by (order id,
-month): a batch of newly exported orders and items replaces those orders'
-rows and item lines within its months, and only those months are
-rewritten, so a merge costs the size of the batch's months, not of the
-whole history. Status keys are renumbered over all orders after each batch;
-when they change, existing fact rows are remapped to the new keys.
+by the month of the order's purchase (orders without a purchase time and item
+lines whose order is unknown sit in month 0). Batches are cut by that month,
+so rows are keyed by (order id, month): a batch of newly exported orders and
+items replaces those orders' rows and item lines within its months. Only
+those months are read and rewritten, so a merge costs the size of the batch's
+months, not of the whole history.
+
+The stored fact holds each order's status as text. Status keys are numbered
+when the fact is read, from the statuses kept per month, so a new status
+renumbers the keys of all rows and no stored row can hold an outdated one.
 
 A merge is idempotent: loading the same batch again replaces the same rows
 with the same rows. A merge that stops part-way is repaired by loading the
@@ -24,7 +27,6 @@ from pyspark.sql import functions as F
 
 from starmart.plans import cleaning, mart
 from starmart.sources.staging import stage
-from starmart.sources.store import LayerStore
 
 MONTH = "month"
 FACT_COLUMNS = (
@@ -74,9 +76,6 @@ class FactMerger:
     def __init__(self, spark: SparkSession, root: str, dim_product_cat: DataFrame, customers: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Status keys are versioned: the previous keys stay readable while
-        # existing fact rows are remapped to the new ones.
-        self.store = LayerStore(spark, self._path("status"))
         # The product and customer sides are written once, so no merge
         # recomputes them from their sources.
         self.dim_product_cat = self._materialize(dim_product_cat.select("product_id"), "products")
@@ -113,14 +112,6 @@ class FactMerger:
             .parquet(self._path(name))
         )
 
-    def _replace_months(self, df: DataFrame, name: str) -> None:
-        """Replace the month partitions present in ``df``; others stay as they are.
-
-        The new contents are written aside first, so the job that overwrites
-        the table never reads from it.
-        """
-        self._swap_in(self._stage_aside(df, name), name)
-
     def _replace_months_together(self, frames: dict[str, DataFrame]) -> None:
         """Replace month partitions of several tables, staging all before swapping any.
 
@@ -137,94 +128,56 @@ class FactMerger:
         fact = self.read("fact_orders")
         if fact is None:
             raise FileNotFoundError("no batch has been merged yet")
-        return fact.select(*FACT_COLUMNS)
+        return fact.join(F.broadcast(self.dim_status_order()), "order_status").select(*FACT_COLUMNS)
 
     def dim_status_order(self) -> DataFrame:
-        """The status keys the fact currently uses."""
-        return self.store.read("dm", "dim_status_order")
+        """The status keys of the current fact. Like any status dimension it is small, as it is numbered in one task."""
+        return mart.build_dim_status_order(self.read("statuses"))
+
+    def _place_items(self, batch_items: DataFrame, batch_orders: DataFrame, old_orders: DataFrame | None) -> DataFrame:
+        """The batch's item lines with the months they are kept in.
+
+        Lines follow their orders. Those of orders outside the batch sit beside
+        every month that their order already has, or in month 0 when it is
+        unknown; stored orders are looked through only if there are such lines.
+        """
+        months = batch_orders.select("order_id", MONTH).distinct()
+        if old_orders is not None:
+            strangers = batch_items.select("order_id").join(months, "order_id", "left_anti").distinct()
+            if not strangers.isEmpty():
+                months = months.unionByName(old_orders.select("order_id", MONTH).join(strangers, "order_id", "left_semi").distinct())
+        return batch_items.join(months, "order_id", "left").withColumn(MONTH, F.coalesce(MONTH, F.lit(0)))
 
     def merge(self, raw_orders: DataFrame, raw_order_items: DataFrame) -> None:
         """Merge one batch of raw orders and raw item lines into the fact.
 
         Orders are keyed by (order id, purchase month), the grain batches are
         cut at: a batch replaces the rows its orders have in its months and
-        leaves rows of the same id in other months alone. Item lines are kept
-        beside each (order, month) they belong to, so the fact of a month joins
-        only that month's rows. Every new content is computed from the state
-        before the merge: the batch is written once, then the new month
-        partitions of orders, item lines and fact, and the new status keys,
-        are staged side by side and swapped in together.
+        leaves rows of the same id in other months alone. Every new content is
+        computed from the state before the merge: the batch is written once,
+        then the new month partitions of all tables are staged side by side,
+        and only when all are complete are they swapped in.
         """
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            orders_job = pool.submit(
-                self._materialize,
-                cleaning.clean_orders(stage(raw_orders, {})).withColumn(MONTH, purchase_month()),
-                "batch-orders",
-            )
-            items_job = pool.submit(
-                self._materialize, cleaning.clean_order_items(stage(raw_order_items, {})), "batch-items"
-            )
-            batch_orders, batch_items = orders_job.result(), items_job.result()
-        old_orders, old_items, old_fact = self.read("orders"), self.read("order_items"), self.read("fact_orders")
-        old_dim = self.dim_status_order() if self.store.exists("dm", "dim_status_order") else None
-
-        # (order, month) pairs of the batch's orders; lines of orders outside
-        # the batch sit beside every month their order already has, or in
-        # month 0 when the order is unknown.
-        order_months = batch_orders.select("order_id", MONTH).distinct()
-        known_months = order_months
-        if old_orders is not None:
-            known_months = known_months.unionByName(
-                old_orders.select("order_id", MONTH)
-                .join(batch_items.select("order_id").distinct(), "order_id", "left_semi")
-                .join(order_months.select("order_id"), "order_id", "left_anti")
-                .distinct()
-            )
-        new_items = batch_items.join(known_months, "order_id", "left").withColumn(MONTH, F.coalesce(MONTH, F.lit(0)))
-        item_keys = new_items.select("order_id", MONTH).unionByName(order_months).distinct()
+        month = F.coalesce(purchase_month(), F.lit(0))
+        batch_orders = self._materialize(cleaning.clean_orders(stage(raw_orders, {})).withColumn(MONTH, month), "batch-orders")
+        old_orders, old_items = self.read("orders"), self.read("order_items")
+        batch_items = cleaning.clean_order_items(stage(raw_order_items, {}))
+        batch_items = self._materialize(self._place_items(batch_items, batch_orders, old_orders), "batch-items")
 
-        touched = item_keys.select(MONTH).distinct()
+        order_keys = batch_orders.select("order_id", MONTH).distinct()
+        item_keys = batch_items.select("order_id", MONTH).unionByName(order_keys).distinct()
+        # One number per month, given as literals so that scans skip all other partitions.
+        months = [row[MONTH] for row in item_keys.select(MONTH).distinct().collect()]
 
         def replaced(old: DataFrame | None, new: DataFrame, keys: DataFrame) -> DataFrame:
             if old is None:
                 return new
-            return old.join(touched, MONTH, "left_semi").join(keys, ["order_id", MONTH], "left_anti").unionByName(new)
-
-        orders_months = replaced(old_orders, batch_orders, order_months)
-        items_months = replaced(old_items, new_items, item_keys)
-        all_orders = (
-            orders_months
-            if old_orders is None
-            else old_orders.join(touched, MONTH, "left_anti").unionByName(orders_months)
-        )
-
-        # Status keys over all orders after the merge. Numbering is a total
-        # order over the distinct statuses, so the keys stored below and the
-        # keys the fact joins are the same.
-        new_dim = mart.build_dim_status_order(all_orders)
-
-        # Fact rows of the touched months, rebuilt; elsewhere, rows whose status
-        # key moved are remapped to the new key.
-        fact = mart.build_fact_orders(
-            orders_months, items_months, new_dim, self.dim_product_cat, self.customers, partition_cols=(MONTH,)
-        )
-        if old_fact is not None and old_dim is not None:
-            moved = (
-                old_dim.join(new_dim.withColumnRenamed("order_status_id", "new_id"), "order_status", "inner")
-                .filter(F.col("order_status_id") != F.col("new_id"))
-                .select("order_status_id", "new_id")
-            )
-            untouched = old_fact.join(touched, MONTH, "left_anti")
-            months_with_moves = untouched.join(moved, "order_status_id", "left_semi").select(MONTH).distinct()
-            remapped = (
-                untouched.join(months_with_moves, MONTH, "left_semi")
-                .join(moved, "order_status_id", "left")
-                .withColumn("order_status_id", F.coalesce("new_id", "order_status_id"))
-                .drop("new_id")
-            )
-            fact = fact.unionByName(remapped)
-
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            status = pool.submit(self.store.replace, new_dim, "dm", "dim_status_order")
-            self._replace_months_together({"orders": orders_months, "order_items": items_months, "fact_orders": fact})
-            status.result()
+            return old.where(F.col(MONTH).isin(months)).join(keys, ["order_id", MONTH], "left_anti").unionByName(new)
+
+        orders = replaced(old_orders, batch_orders, order_keys)
+        items = replaced(old_items, batch_items, item_keys)
+        statuses = orders.select("order_status", MONTH).distinct()
+        own_keys = statuses.select("order_status", F.col("order_status").alias("order_status_id")).distinct()
+        fact = mart.build_fact_orders(orders, items, own_keys, self.dim_product_cat, self.customers, partition_cols=(MONTH,))
+        fact = fact.withColumnRenamed("order_status_id", "order_status")
+        self._replace_months_together({"orders": orders, "order_items": items, "statuses": statuses, "fact_orders": fact})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from compare import assert_same_bag, rows_of_spark
 from starmart.plans.context import Mart
 from starmart.plans.mart import build_fact_orders
@@ -112,3 +114,32 @@ def test_same_order_id_in_two_months_keeps_both_rows(spark, tmp_path):
     expected = build_fact_orders(full.orders, full.order_items, full.dim_status_order, full.dim_product_cat, full.customers)
     assert_same_bag(rows_of_spark(merger.fact()), rows_of_spark(expected))
     assert merger.fact().count() == 4
+
+
+@pytest.mark.parametrize("table", ["orders", "order_items", "statuses", "fact_orders"])
+def test_a_merge_stopped_before_any_write_is_repaired_by_loading_it_again(spark, tmp_path, monkeypatch, table):
+    products, names, customers = _statics(spark)
+    raw = RawExports({"raw_products": products, "raw_category_translation": names, "raw_customers": customers})
+    m = Mart(raw)
+    merger = FactMerger(spark, str(tmp_path / "mart"), m.dim_product_cat, m.customers)
+    shipped, undated = _order("o1", "c1", "shipped", "2018-01-05 10:00:00"), _order("o3", "c1", "created", None)
+    approved = _order("o2", "c2", "approved", "2018-02-07 11:00:00")
+    merger.merge(_orders(spark, [shipped, undated]), _items(spark, [_item("o1", 1, "p1", 0.7), _item("o3", 1, "p1", 9.0)]))
+
+    swap_in = merger._swap_in
+
+    def stop(aside, name):
+        if name == table:
+            raise RuntimeError("stopped")
+        swap_in(aside, name)
+
+    # The new status comes first in order, so the key of the untouched month changes.
+    batch = _orders(spark, [approved]), _items(spark, [_item("o2", 1, "p2", 1.5)])
+    monkeypatch.setattr(merger, "_swap_in", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merger.merge(*batch)
+    monkeypatch.setattr(merger, "_swap_in", swap_in)
+    merger.merge(*batch)
+
+    rows = {(r.order_id, r.order_status_id, r.price) for r in merger.fact().collect()}
+    assert rows == {("o1", 3, 0.7), ("o2", 1, 1.5)}
