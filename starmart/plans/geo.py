@@ -130,6 +130,44 @@ def geolocation_zip_clusters(centroids: DataFrame, k: int = 12, seed: int = 7) -
     )
 
 
+def delivery_region_lateness(
+    lead_times: DataFrame, raw_orders: DataFrame, raw_customers: DataFrame, centroids: DataFrame, k: int = 8, seed: int = 7
+) -> DataFrame:
+    """Per region of buyers, its centre and zip prefixes, delivered orders and the share that came late.
+
+    Regions group the zip centroids by straight-line distance in degrees, until
+    stable. An order counts once in each region its buyer's zips are in; orders
+    whose buyer has no known place are counted in a row without a region.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    points = centroids.select(F.col("zip_code_prefix").alias("zip"), "lat", "lng").where("lat is not null and lng is not null")
+    points = VectorAssembler(inputCols=["lat", "lng"], outputCol="point").transform(points)
+    means = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-12, featuresCol="point", predictionCol="region_id").fit(points)
+    zips = means.transform(points).select("zip", "lat", "lng", "region_id")
+    regions = zips.groupBy("region_id").agg(
+        F.avg("lat").alias("centre_lat"), F.avg("lng").alias("centre_lng"), F.count(F.lit(1)).alias("n_zips")
+    )
+    buyers = raw_customers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip")).distinct()
+    placed = buyers.join(zips.select("zip", "region_id"), "zip", "left").select("customer_id", "region_id").distinct()
+    orders = raw_orders.select("order_id", "customer_id").distinct().join(placed, "customer_id", "left")
+    orders = orders.select("order_id", "region_id").distinct()
+    delivered = lead_times.groupBy("order_id").agg(F.max(F.coalesce("late", F.lit(False))).alias("late"))
+    counts = delivered.join(orders, "order_id").groupBy(F.col("region_id").alias("region")).agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if("late").alias("late_orders")
+    )
+    return regions.join(counts, F.col("region_id").eqNullSafe(F.col("region")), "full").select(
+        F.coalesce("region_id", "region").cast("int").alias("region_id"),
+        "centre_lat",
+        "centre_lng",
+        "n_zips",
+        F.coalesce("delivered", F.lit(0)).cast("long").alias("delivered"),
+        F.coalesce("late_orders", F.lit(0)).cast("long").alias("late_orders"),
+        (F.col("late_orders") / F.col("delivered")).alias("late_share"),
+    )
+
+
 # Reference SQL (DuckDB, over one view per raw export) --------------------------
 
 _CENTROIDS_CTES = """c AS (SELECT geolocation_zip_code_prefix AS z, geolocation_city AS city, count(*) AS n

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, customers, delivery, geo, models, quality, refresh, sales, summaries
+from starmart.plans import approx, customers, delivery, geo, models, quality, refresh, reviews, sales, summaries
 from starmart.plans.context import Mart
 from starmart.session import new_work_dir
 from starmart.sources.csv import read_csv, write_csv
@@ -155,8 +155,7 @@ def daily_order_summary_of(raw: RawExports) -> DataFrame:
 
 def monthly_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order quantity, value and orders per calendar month."""
-    m = _mart(spark, source_dir)
-    return summaries.monthly_order_summary(m.fact_orders, m.dim_date)
+    return summaries.monthly_order_summary(_mart(spark, source_dir).fact_orders)
 
 
 def category_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -454,3 +453,48 @@ def seller_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller and display category: lines, value and whether it is the main one."""
     m = _mart(spark, source_dir)
     return sales.seller_category_mix(m.order_items, m.dim_product_cat)
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person with several orders, the median days from one to the next."""
+    m = _mart(spark, source_dir)
+    return customers.repeat_purchase_interval(m.orders, m.raw["raw_customers"])
+
+
+def buyer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person, the periods in which their orders name the same zip prefix."""
+    return customers.buyer_address_history(
+        read_raw(spark, source_dir, "raw_orders"), read_raw(spark, source_dir, "raw_customers")
+    )
+
+
+def buyer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, frequency and value.
+
+    The totals are written once, as the scores' steps are found from them first.
+    """
+    path = new_work_dir(spark, "buyer-totals")
+    buyer_totals(spark, source_dir).write.parquet(path)
+    return customers.buyer_rfm_scores(spark.read.parquet(path))
+
+
+def order_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity, value and orders per month, category and buyer state, with all subtotals."""
+    m = _mart(spark, source_dir)
+    return summaries.order_cube(m.fact_orders, m.dim_product_cat, m.customers)
+
+
+def delivery_region_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and late share per region of buyers."""
+    m = _mart(spark, source_dir)
+    return geo.delivery_region_lateness(
+        delivery.delivery_lead_times(m.orders),
+        m.raw["raw_orders"],
+        m.raw["raw_customers"],
+        geo.zip_centroids(m.raw["raw_geolocation"]),
+    )
+
+
+def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every word in the reviews, how many use it and how they score."""
+    return reviews.review_word_scores(read_raw(spark, source_dir, "raw_order_reviews"))

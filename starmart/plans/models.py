@@ -1,8 +1,8 @@
 """Learning from the mart: low review scores and delivery times.
 
 Features are built per order with joins and aggregates (items, payments,
-distances), the models are Spark ML pipelines trained on a seeded random
-split, and each job returns its held-out predictions next to the truth, so
+distances), the models are Spark ML pipelines trained on a seeded
+split by order id, and each job returns its held-out predictions next to the truth, so
 its quality can be measured on orders it never saw.
 """
 
@@ -48,8 +48,9 @@ def _payment_features(t_order_payments: DataFrame) -> DataFrame:
 
 
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    train, test = df.randomSplit([1.0 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SPLIT_SEED)
-    return train, test
+    """Training and held-out orders, told apart by a hash of their id, so that each is in one part however often the rows are computed."""
+    held_out = F.pmod(F.xxhash64("order_id", F.lit(SPLIT_SEED)), F.lit(1000)) < HOLDOUT_FRACTION * 1000
+    return df.where(~held_out), df.where(held_out)
 
 
 def review_features(
@@ -60,7 +61,7 @@ def review_features(
         F.max(F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0)).alias("label")
     )
     orders = t_orders.groupBy("order_id").agg(
-        F.first("order_status", ignorenulls=True).alias("status"),
+        F.min("order_status").alias("status"),
         F.max(_days("order_purchase_timestamp", "order_delivered_customer_date")).alias("lead_days"),
         F.max(_days("order_estimated_delivery_date", "order_delivered_customer_date")).alias("days_late"),
         F.max(_days("order_purchase_timestamp", "order_approved_at")).alias("approve_days"),
@@ -112,7 +113,7 @@ def delivery_features(
         .agg(
             F.max(_days("order_purchase_timestamp", "order_delivered_customer_date")).alias("label"),
             F.min("order_purchase_timestamp").alias("purchased"),
-            F.first("customer_id").alias("customer_id"),
+            F.min("customer_id").alias("customer_id"),
         )
     )
     buyers = raw_customers.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import exact, money_total
 from starmart.functions.missing import null_if_missing
 from starmart.functions.timefmt import parse_timestamp, seconds_between, to_day
+from starmart.operators.quantiles import exact_percentiles
 from starmart.plans.reference_sql import exact_sum, money, nz, with_cleaned
 
 
@@ -116,33 +117,19 @@ def category_review_scores(
 def category_price_percentiles(raw_order_items: DataFrame, dim_product_cat: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of item prices per display category.
 
-    Prices are first counted per (category, price), so the percentile
-    aggregate holds each category's distinct prices with their frequencies,
-    not one entry per item line; percentiles interpolate linearly at
-    position (n - 1) * q.
+    Percentiles interpolate linearly at position (n - 1) * share.
     """
     cats = dim_product_cat.select("product_id", "product_cat_name").distinct()
     priced = raw_order_items.select("product_id", "price").filter(F.col("price").isNotNull())
-    counted = (
-        priced.groupBy("product_id", "price")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .join(cats, "product_id", "inner")
-        .groupBy("product_cat_name", "price")
-        .agg(F.sum("__n").alias("__n"))
+    # Counted first, so that a bestseller's lines are few rows when they are joined.
+    counted = priced.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n")).join(cats, "product_id", "inner")
+    totals = counted.groupBy("product_cat_name").agg(
+        F.sum("n").alias("n_items"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
     )
-    pct = F.percentile(F.col("price"), F.array(F.lit(0.5), F.lit(0.9)), F.col("__n"))
-    return counted.groupBy("product_cat_name").agg(
-        F.sum("__n").cast("long").alias("n_items"),
-        F.min("price").alias("min_price"),
-        pct.alias("__p"),
-        F.max("price").alias("max_price"),
-    ).select(
-        "product_cat_name",
-        "n_items",
-        "min_price",
-        F.col("__p")[0].alias("p50"),
-        F.col("__p")[1].alias("p90"),
-        "max_price",
+    percentiles = exact_percentiles(counted, "product_cat_name", "price", {"p50": 0.5, "p90": 0.9}, count="n")
+    percentiles = percentiles.withColumnRenamed("product_cat_name", "category")
+    return totals.join(percentiles, F.col("product_cat_name").eqNullSafe(F.col("category"))).select(
+        "product_cat_name", "n_items", "min_price", "p50", "p90", "max_price"
     )
 
 
@@ -219,9 +206,7 @@ def payment_installment_mix(t_order_payments: DataFrame) -> DataFrame:
 def review_response_times(raw_order_reviews: DataFrame) -> DataFrame:
     """Per day of review creation: answered reviews, mean and 90th percentile hours to answer.
 
-    Distinct review rows count once. Hours are counted per (day, hours)
-    first, so the exact percentile holds each day's distinct answer times
-    with their frequencies.
+    Distinct review rows count once.
     """
     reviews = raw_order_reviews.select("review_id", "order_id", "review_creation_date", "review_answer_timestamp").distinct()
     created = parse_timestamp("review_creation_date", "review_creation_date")
@@ -229,12 +214,8 @@ def review_response_times(raw_order_reviews: DataFrame) -> DataFrame:
     hours = reviews.select(
         to_day(created).alias("review_date"), (seconds_between(created, answered) / 3600.0).alias("hours")
     ).filter(F.col("hours").isNotNull())
-    counted = hours.groupBy("review_date", "hours").agg(F.count(F.lit(1)).alias("__n"))
-    return counted.groupBy("review_date").agg(
-        F.sum("__n").cast("long").alias("n_answered"),
-        (F.sum(F.col("hours") * F.col("__n")) / F.sum("__n")).alias("avg_hours"),
-        F.percentile(F.col("hours"), F.lit(0.9), F.col("__n")).alias("p90_hours"),
-    )
+    means = hours.groupBy("review_date").agg(F.count(F.lit(1)).alias("n_answered"), F.avg("hours").alias("avg_hours"))
+    return means.join(exact_percentiles(hours, "review_date", "hours", {"p90_hours": 0.9}), "review_date")
 
 
 PAYMENT_INSTALLMENT_MIX_SQL = with_cleaned(
@@ -258,8 +239,7 @@ def freight_share_by_state(t_order_items: DataFrame, t_orders: DataFrame, raw_cu
     """Per buyer state: orders, exact item value and freight, freight's share, median freight per order.
 
     Item lines are summed per order first; an order counts once under each
-    distinct state of its buyer record. The median runs over per-order
-    freight totals counted per (state, total).
+    distinct state of its buyer record.
     """
     per_order = t_order_items.groupBy("order_id").agg(
         F.sum(exact("price")).alias("__items"), F.sum(exact("freight_value")).alias("__freight")
@@ -272,13 +252,9 @@ def freight_share_by_state(t_order_items: DataFrame, t_orders: DataFrame, raw_cu
         F.sum("__items").alias("__items"),
         F.sum("__freight").alias("__freight"),
     )
-    freights = (
-        joined.groupBy("customer_state", F.col("__freight").cast("double").alias("__f"))
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy("customer_state")
-        .agg(F.percentile(F.col("__f"), F.lit(0.5), F.col("__n")).alias("median_order_freight"))
-    )
-    return totals.join(freights, "customer_state", "inner").select(
+    freights = joined.select("customer_state", F.col("__freight").cast("double").alias("freight"))
+    freights = exact_percentiles(freights, "customer_state", "freight", {"median_order_freight": 0.5})
+    return totals.join(freights, "customer_state", "left").select(
         "customer_state",
         "n_orders",
         F.round("__items", 2).cast("double").alias("items_value"),

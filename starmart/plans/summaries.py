@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact, money_total
-from starmart.functions.timefmt import date_key, date_of_key, day_start, month_start
-from starmart.plans.reference_sql import money
+from starmart.functions.timefmt import date_key, date_of_key, day_start, month_start, padded_month_name, year_text
 
 
 def _day_columns(date_id_col: str = "date_id"):
@@ -33,22 +32,20 @@ def daily_order_summary(fact_orders: DataFrame) -> DataFrame:
     return daily.select(_day_columns().alias("date"), "date_id", "order_quantity", "price")
 
 
-def monthly_order_summary(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+def monthly_order_summary(fact_orders: DataFrame) -> DataFrame:
     """Quantity, value and distinct orders per calendar month of purchase.
 
-    Year and padded month name come from the date dimension (one row per
-    day, so Spark broadcasts it on its measured size).
+    Year and padded month name are written as in the date dimension.
     """
-    days = dim_date.select("date_id", "year", "month", "date")
-    joined = fact_orders.join(days, fact_orders["purchase_date_id"] == days["date_id"], "inner")
-    monthly = joined.groupBy("year", "month", month_start("date").alias("month_day")).agg(
+    month = month_start(date_of_key("purchase_date_id"))
+    monthly = fact_orders.groupBy(month.alias("month_day")).agg(
         F.sum("order_quantity").cast("long").alias("order_quantity"),
         money_total("price").alias("price"),
         F.count_distinct("order_id").alias("n_orders"),
     )
     return monthly.select(
-        "year",
-        "month",
+        year_text("month_day").alias("year"),
+        padded_month_name("month_day").alias("month"),
         F.col("month_day").cast("timestamp_ntz").alias("month_start"),
         "order_quantity",
         "price",
@@ -201,27 +198,23 @@ def rolling_7day_summary(daily: DataFrame) -> DataFrame:
 def dense_daily_summary(daily: DataFrame) -> DataFrame:
     """Daily summary over an unbroken calendar; days without orders are zero.
 
-    The calendar is generated from the summary's first and last day and
-    joined back; it holds one row per day, a size fixed by the date range.
+    Each summary day is followed by the days up to the next one, so the
+    summary is computed once. The window runs over one row per calendar day.
     """
-    bounds = daily.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
-    calendar = bounds.select(
-        F.explode(F.sequence(date_of_key(F.col("lo")), date_of_key(F.col("hi")))).alias("day")
-    ).select(date_key("day").alias("date_id"))
-    joined = calendar.join(daily.select("date_id", "order_quantity", "price"), "date_id", "left")
-    has = F.col("order_quantity").isNotNull()
-    return joined.select(
-        _day_columns().alias("date"),
-        "date_id",
-        F.coalesce("order_quantity", F.lit(0)).cast("long").alias("order_quantity"),
+    day = date_of_key(F.col("date_id"))
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), F.col("day"))
+    rows = daily.select(day.alias("day"), "order_quantity", "price").withColumn("until", until)
+    dense = rows.withColumn("each_day", F.explode(F.sequence("day", "until")))
+    has = F.col("each_day") == F.col("day")
+    return dense.select(
+        day_start("each_day").alias("date"),
+        date_key("each_day").alias("date_id"),
+        F.when(has, F.col("order_quantity")).otherwise(F.lit(0)).cast("long").alias("order_quantity"),
         F.when(has, F.col("price")).otherwise(F.lit(0.0)).alias("price"),
         has.alias("has_orders"),
     )
 
 
-# Reference SQL (DuckDB, over one view per raw export) stating each report.
-
-
 def category_monthly_growth(fact_orders: DataFrame, dim_product_cat: DataFrame) -> DataFrame:
     """Per display category and purchase month: value, the previous month's, and the change.
 
@@ -243,3 +236,26 @@ def category_monthly_growth(fact_orders: DataFrame, dim_product_cat: DataFrame)
         F.round(previous, 2).cast("double").alias("previous_price"),
         F.round(F.col("__value") - previous, 2).cast("double").alias("change"),
     )
+
+
+def order_cube(fact_orders: DataFrame, dim_product_cat: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Quantity, value and distinct orders per month, display category and buyer state, with all subtotals.
+
+    A null in one of the three columns stands for all its values. A fact row
+    counts under every distinct category of its product and state of its
+    customer, but once in each subtotal over them.
+    """
+    values = lambda dim, key, value: dim.groupBy(key).agg(F.collect_set(value).alias(value))
+    rows = fact_orders.join(values(dim_product_cat, "product_id", "product_cat_name"), "product_id", "left")
+    rows = rows.join(values(dim_customers, "customer_id", "customer_state"), "customer_id", "left")
+    month = month_start(date_of_key("purchase_date_id"))
+    # Each value and, once, null for all of them.
+    or_all = lambda found: F.explode(F.concat(F.coalesce(found, F.array().cast("array<string>")), F.array(F.lit(None).cast("string"))))
+    rows = rows.withColumn("purchase_month", F.explode(F.array(month, F.lit(None).cast("date"))))
+    rows = rows.withColumn("product_cat_name", or_all(F.col("product_cat_name")))
+    rows = rows.withColumn("customer_state", or_all(F.col("customer_state")))
+    return rows.groupBy("purchase_month", "product_cat_name", "customer_state").agg(
+        F.sum("order_quantity").cast("long").alias("order_quantity"),
+        money_total("price").alias("price"),
+        F.count_distinct("order_id").alias("n_orders"),
+    )
