@@ -10,7 +10,7 @@ it again rebuilds every table from the raw exports.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -75,15 +75,23 @@ def ingest_to_staging(
     fmt: str = "parquet",
     on_table: ProgressHook | None = None,
     table: str | None = None,
+    types: dict[str, str] | None = None,
+    multi_line: bool = True,
 ) -> WriteResult:
     """Load one named raw dataset into a staging table, replacing rows and schema.
 
     ``table`` names the staging table; by default it is the dataset's usual
-    staging table (``raw_orders`` to ``stg_orders``, ...).
+    staging table (``raw_orders`` to ``stg_orders``, ...). ``types`` gives text
+    columns their SQL types by name, and those it leaves out stay text; without
+    it types are inferred, which reads the data once more. ``multi_line`` says
+    whether CSV fields can hold line breaks.
     """
-    raw = read_raw(spark, source_dir, dataset, fmt)
+    raw = read_raw(spark, source_dir, dataset, fmt, multi_line)
     target = table or STAGING_TABLES.get(dataset) or f"stg_{dataset.removeprefix('raw_')}"
-    types = infer_types_many({dataset: raw})[dataset]
+    if types is None:
+        types = infer_types_many({dataset: raw})[dataset]
+    elif unknown := sorted(types.keys() - set(raw.columns)):
+        raise ValueError(f"{dataset} has no columns {unknown}")
     return _write_layer(store, "stg", [(target, partial(stage, raw, types))], on_table, parallel=False)[0]
 
 
@@ -95,13 +103,15 @@ def ingest_all_datasets(
     fmt: str = "parquet",
     on_table: ProgressHook | None = None,
     parallel: bool = True,
+    single_line: Collection[str] = (),
 ) -> list[WriteResult]:
     """Load raw datasets into their staging tables (a rerun replaces them).
 
     The types of all datasets are inferred in one job, then the tables are
-    written.
+    written. ``single_line`` names the CSV datasets without line breaks inside
+    fields, whose files can be split across tasks.
     """
-    raw = {d: read_raw(spark, source_dir, d, fmt) for d in datasets}
+    raw = {d: read_raw(spark, source_dir, d, fmt, d not in single_line) for d in datasets}
     types = infer_types_many(raw)
     tables = [(STAGING_TABLES[d], partial(stage, raw[d], types[d])) for d in raw]
     return _write_layer(store, "stg", tables, on_table, parallel)
@@ -116,50 +126,74 @@ def append_to_staging(batch: DataFrame, store: LayerStore, table: str) -> WriteR
     return store.append(stage(batch), "stg", table)
 
 
+def _cleaned_tables(store: LayerStore) -> dict[str, Callable[[], DataFrame]]:
+    """Each cleaned table with what builds it from the stored staging tables."""
+    return {
+        cln_table: partial(lambda c, t: c(store.read("stg", t)), cleaner, stg_table)
+        for stg_table, (cln_table, cleaner) in CLEANERS.items()
+    }
+
+
+def _dimensions(store: LayerStore) -> dict[str, Callable[[], DataFrame]]:
+    """Each dimension with what builds it from the stored cleaned tables."""
+    cln = partial(store.read, "cln")
+    return {
+        "dim_date": lambda: mart.build_dim_date(cln("t_orders"), cln("t_order_items")),
+        "dim_product_cat": lambda: mart.build_dim_product_cat(cln("t_products"), cln("t_product_cat_name_translation")),
+        "dim_status_order": lambda: mart.build_dim_status_order(cln("t_orders")),
+        "dim_customers": lambda: mart.build_dim_customers(cln("t_customers")),
+    }
+
+
+def _write_fact(store: LayerStore, on_table: ProgressHook | None) -> list[WriteResult]:
+    """Replace the status dimension and the fact, and show them together.
+
+    Status keys are renumbered on each run, so the fact is built with the new
+    keys before readers see either.
+    """
+    _notify(on_table, "dm", "dim_status_order")
+    status = store.replace(_dimensions(store)["dim_status_order"](), "dm", "dim_status_order", publish=False)
+    _notify(on_table, "dm", "fact_orders")
+    built = mart.build_fact_orders(
+        store.read("cln", "t_orders"),
+        store.read("cln", "t_order_items"),
+        store.spark.read.parquet(status.path),
+        store.read("dm", "dim_product_cat"),
+        store.read("dm", "dim_customers"),
+    )
+    fact = store.replace(built, "dm", "fact_orders", publish=False)
+    store.publish(status, fact)
+    return [status, fact]
+
+
 def clean_layer(
     store: LayerStore, on_table: ProgressHook | None = None, parallel: bool = True
 ) -> list[WriteResult]:
     """Rebuild the six cleaned tables from the staged ones."""
-    tables = [
-        (cln_table, partial(lambda c, t: c(store.read("stg", t)), cleaner, stg_table))
-        for stg_table, (cln_table, cleaner) in CLEANERS.items()
-    ]
-    return _write_layer(store, "cln", tables, on_table, parallel)
+    return _write_layer(store, "cln", list(_cleaned_tables(store).items()), on_table, parallel)
 
 
 def mart_layer(
     store: LayerStore, on_table: ProgressHook | None = None, parallel: bool = True
 ) -> list[WriteResult]:
-    """Rebuild the four dimensions, then the fact against the new dimensions.
+    """Rebuild the four dimensions and the fact against the new dimensions."""
+    dims = [(name, build) for name, build in _dimensions(store).items() if name != "dim_status_order"]
+    return _write_layer(store, "dm", dims, on_table, parallel) + _write_fact(store, on_table)
 
-    The fact always follows a rebuild of the status dimension, because status
-    keys are renumbered on each run.
-    """
 
-    def cln(name: str) -> DataFrame:
-        return store.read("cln", name)
-
-    dims = [
-        ("dim_date", lambda: mart.build_dim_date(cln("t_orders"), cln("t_order_items"))),
-        (
-            "dim_product_cat",
-            lambda: mart.build_dim_product_cat(cln("t_products"), cln("t_product_cat_name_translation")),
-        ),
-        ("dim_status_order", lambda: mart.build_dim_status_order(cln("t_orders"))),
-        ("dim_customers", lambda: mart.build_dim_customers(cln("t_customers"))),
-    ]
-    results = _write_layer(store, "dm", dims, on_table, parallel)
-    fact = (
-        "fact_orders",
-        lambda: mart.build_fact_orders(
-            cln("t_orders"),
-            cln("t_order_items"),
-            store.read("dm", "dim_status_order"),
-            store.read("dm", "dim_product_cat"),
-            store.read("dm", "dim_customers"),
-        ),
-    )
-    return results + _write_layer(store, "dm", [fact], on_table, parallel)
+def rebuild_table(store: LayerStore, table: str) -> list[WriteResult]:
+    """Rebuild one cleaned or mart table from the stored tables before it.
+
+    All other tables stay as they are, even outdated ones; only the fact brings
+    the status dimension with it. An unknown name or a missing input fails and
+    changes nothing.
+    """
+    if table == "fact_orders":
+        return _write_fact(store, None)
+    for layer, tables in (("cln", _cleaned_tables(store)), ("dm", _dimensions(store))):
+        if table in tables:
+            return [store.replace(tables[table](), layer, table)]
+    raise ValueError(f"no cleaned or mart table is named {table!r}")
 
 
 def refresh_mart(
@@ -169,6 +203,7 @@ def refresh_mart(
     fmt: str = "parquet",
     on_table: ProgressHook | None = None,
     parallel: bool = True,
+    single_line: Collection[str] = (),
 ) -> list[WriteResult]:
     """Rebuild all three layers from the raw exports, in order.
 
@@ -177,7 +212,7 @@ def refresh_mart(
     writes are independent and run as concurrent jobs unless ``parallel``
     is false; each layer starts after the previous one has committed.
     """
-    results = ingest_all_datasets(spark, source_dir, store, fmt=fmt, on_table=on_table, parallel=parallel)
+    results = ingest_all_datasets(spark, source_dir, store, fmt=fmt, on_table=on_table, parallel=parallel, single_line=single_line)
     results += clean_layer(store, on_table, parallel)
     results += mart_layer(store, on_table, parallel)
     return results

@@ -32,11 +32,13 @@ def raw_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Read one raw dataset as it is.
 
     ``fmt`` is ``parquet`` or ``csv``; CSV goes through the project's reader
     (header, quoted multi-line fields, long rows rejected) without typing.
+    Without ``multi_line`` a CSV file is split across tasks, and no field may
+    hold a line break.
     """
     path = raw_path(source_dir, name, fmt)
     if fmt == "parquet":
@@ -44,7 +46,7 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parque
     if fmt == "csv":
         from starmart.sources.csv import read_csv_text
 
-        return read_csv_text(spark, path)
+        return read_csv_text(spark, path, multi_line)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 

@@ -148,12 +148,19 @@ def infer_types(df: DataFrame) -> dict[str, str]:
     return infer_types_many({"dataset": df})["dataset"]
 
 
+def _fitting(value: Column, sql_type: str, name: str) -> Column:
+    fitted = value.try_cast(sql_type)
+    failure = F.raise_error(F.concat(F.lit(f"column {name} holds a value that is no {sql_type}: "), value))
+    return F.when(value.isNotNull() & fitted.isNull(), failure).otherwise(fitted)
+
+
 def stage(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
     """Stage a raw dataset: missing tokens to null, text columns typed.
 
     ``types`` maps text columns to SQL types; when omitted they are inferred
     from the data (one aggregate job). Column names and order are unchanged,
-    non-text columns keep type and value, other text stays byte for byte.
+    non-text columns keep type and value, other text stays byte for byte. A
+    value that doesn't fit its column's type fails the job; it never becomes null.
     """
     if types is None:
         types = infer_types(df)
@@ -163,7 +170,7 @@ def stage(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
         if _is_text(field):
             target = types.get(field.name, "string")
             v = null_if_missing(field.name)
-            out.append((v if target == "string" else v.cast(target)).alias(field.name))
+            out.append((v if target == "string" else _fitting(v, target, field.name)).alias(field.name))
         else:
             out.append(c)
     return df.select(*out)

@@ -109,16 +109,21 @@ class LayerStore:
             names.append(table)
         return names
 
-    def replace(self, df: DataFrame, layer: str, table: str) -> WriteResult:
+    def replace(self, df: DataFrame, layer: str, table: str, publish: bool = True) -> WriteResult:
         """Write ``df`` as the table's new contents and schema; return its row count.
 
+        Without ``publish`` readers keep seeing the old version until
+        :meth:`publish` is called, so that tables which depend on each other
+        can be written one after another and shown together.
+
         Rows are counted while they are written (no second pass). Of the
         versions that this store object wrote, the last two are kept, so a
         reader of the one before is not cut off.
         """
         path = f"{self.table_dir(layer, table)}/{_new_version_name()}"
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(publish).lower()).parquet(path)
         own = self._written.setdefault(f"{layer}.{table}", [])
         own.append(path)
         while len(own) > 2:
@@ -126,6 +131,12 @@ class LayerStore:
             fs.delete(old, True)
         return WriteResult(layer, table, int(obs.get["n"]), path)
 
+    def publish(self, *written: WriteResult) -> None:
+        """Make versions that were written without it visible to readers."""
+        for result in written:
+            fs, marker = _hadoop_fs(self.spark, f"{result.path}/{_COMMITTED}")
+            fs.create(marker).close()
+
     def append(self, df: DataFrame, layer: str, table: str) -> WriteResult:
         """Append rows, matching columns by name; create the table if needed.
 
