@@ -498,3 +498,8 @@ def delivery_region_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every word in the reviews, how many use it and how they score."""
     return reviews.review_word_scores(read_raw(spark, source_dir, "raw_order_reviews"))
+
+
+def daily_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast order quantity and value per day for four weeks, tested on the last four known ones."""
+    return summaries.daily_order_forecast(dense_daily_summary(spark, source_dir))

@@ -259,3 +259,44 @@ def order_cube(fact_orders: DataFrame, dim_product_cat: DataFrame, dim_customers
         money_total("price").alias("price"),
         F.count_distinct("order_id").alias("n_orders"),
     )
+
+
+# Days forecast at a time, whole weeks, and the weeks of history that a forecast averages.
+FORECAST_DAYS = 28
+FORECAST_WEEKS = 8
+
+
+def daily_order_forecast(dense_daily: DataFrame) -> DataFrame:
+    """Expected quantity and value for the coming four weeks, and for the last four known ones as a test.
+
+    A day's forecast is the mean of its weekday over the eight weeks before the
+    forecast period, so forecasts of known days never look at those days.
+    ``dense_daily`` has a row for every calendar day, and all steps work on
+    such rows alone.
+    """
+    day = F.col("date").cast("date")
+    back = F.date_diff(F.max(day).over(Window.partitionBy()), day)
+    history = dense_daily.select(day.alias("day"), "order_quantity", "price", back.alias("back"))
+    history = history.withColumn("weekday", F.dayofweek("day"))
+
+    def usual(first: int) -> DataFrame:
+        weeks = history.where(F.col("back").between(first, first + 7 * FORECAST_WEEKS - 1))
+        means = (F.coalesce(F.avg(c), F.lit(0.0)).alias(f"forecast_{n}") for c, n in (("order_quantity", "quantity"), ("price", "price")))
+        return weeks.groupBy("weekday").agg(*means)
+
+    last = history.where(F.col("back") < FORECAST_DAYS)
+    # The coming days fall on the same weekdays as the last ones.
+    coming = last.select(
+        F.date_add("day", FORECAST_DAYS).alias("day"),
+        F.lit(None).cast("long").alias("order_quantity"),
+        F.lit(None).cast("double").alias("price"),
+        "weekday",
+    )
+    known = last.select("day", "order_quantity", "price", "weekday").join(usual(FORECAST_DAYS), "weekday", "left")
+    return known.unionByName(coming.join(usual(0), "weekday", "left")).select(
+        day_start("day").alias("date"),
+        "order_quantity",
+        "price",
+        F.greatest("forecast_quantity", F.lit(0.0)).alias("forecast_quantity"),
+        F.greatest("forecast_price", F.lit(0.0)).alias("forecast_price"),
+    )

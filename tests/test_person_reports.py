@@ -95,3 +95,23 @@ def test_regions_count_late_orders(spark):
     rows = geo.delivery_region_lateness(lead_times, orders, buyers, centroids, k=2).collect()
     assert {tuple(r)[1:] for r in rows} == {(0.0, 1.0, 2, 3, 1, 1 / 3), (50.0, 50.0, 1, 1, 0, 0.0), (None, None, None, 2, 2, 1.0)}
     assert sum(r.region_id is None for r in rows) == 1
+
+
+def test_forecasts_use_earlier_days_only(spark):
+    rng = random.Random(11)
+    days = [(datetime(2018, 1, 1) + timedelta(days=i), 10 + 5 * (i % 7) + rng.randint(-4, 4)) for i in range(120)]
+
+    def forecast(rows):
+        df = spark.createDataFrame([(day, n, n * 2.5) for day, n in rows], "date timestamp_ntz, order_quantity long, price double")
+        return sorted(tuple(r) for r in summaries.daily_order_forecast(df).collect())
+
+    found, changed = forecast(days), forecast(days[:-28] + [(day, 1000) for day, _ in days[-28:]])
+    assert [r[0] for r in found] == [days[-28][0] + timedelta(days=i) for i in range(56)]
+    assert [r[3:] for r in found[:28]] == [r[3:] for r in changed[:28]]
+    assert all(r[1] is None and r[2] is None for r in found[28:])
+    for at, row in enumerate(found):
+        known = days[:-28] if at < 28 else days
+        same = [n for day, n in known[-56:] if day.weekday() == row[0].weekday()]
+        assert abs(row[3] - statistics.mean(same)) < 1e-9 and abs(row[4] - 2.5 * row[3]) < 1e-9
+    error = lambda values: sum((r[1] - v) ** 2 for r, v in zip(found[:28], values))
+    assert error([r[3] for r in found[:28]]) < error([n for _, n in days[-35:-28]] * 4)
