@@ -12,7 +12,7 @@ def test_review_model_beats_base_rate_on_held_out(spark, sf01):
     base = pdf["is_low_review"].mean()
     brier_model = ((pdf["p_low_review"] - pdf["is_low_review"]) ** 2).mean()
     brier_base = ((base - pdf["is_low_review"]) ** 2).mean()
-    assert brier_model <= brier_base * 1.05
+    assert brier_model < brier_base
 
 
 def test_delivery_model_not_worse_than_mean_on_held_out(spark, sf01):
