@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +29,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Cut a stream that is sorted on an integer key into one table per key."""
-    held: list[pa.RecordBatch] = []
-    last = None
+def cut_at_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut a stream that is sorted on an integer key into pieces of one key each; a key can have several."""
     for batch in batches:
         if not batch.num_rows:
             continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
         for start, end in zip(cuts, cuts[1:]):
-            if held and keys[start] != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = keys[start]
-    if held:
-        yield pa.Table.from_batches(held)
+            yield int(keys[start]), batch.slice(start, end - start)
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Cut a stream that is sorted on an integer key into one table per key."""
+    for _, pieces in groupby(cut_at_keys(batches, key), lambda piece: piece[0]):
+        yield pa.Table.from_batches([piece for _, piece in pieces])
 
 
 def text_slices(texts: list[str], most_chars: int = 2_000_000) -> Iterator[slice]:

@@ -4,32 +4,53 @@ Method: a forest of random-projection trees. Each tree halves the vectors
 again and again by hyperplanes between two random ones; vectors near each
 other mostly end in the same leaf of some tree. A query searches all trees
 through one priority queue, which always opens the branch whose hyperplanes it
-is least beyond, until it has opened a set number of leaves. The vectors in
-those leaves are ranked by their exact inner products.
+is least beyond in sum, until it has opened a set number of leaves. The vectors
+in those leaves are ranked by their exact inner products.
+
+How many leaves it takes depends on the vectors: few where they form clusters,
+most of a tree where they lie in all directions alike. So the number is
+measured. For a sample of the queries the exact neighbours are found among all
+vectors, and as many leaves are opened as it takes to reach the wanted share of
+them.
 
 For vectors of unequal length one more coordinate is added that makes all
 lengths equal; the largest inner product then has the smallest angle.
 
 The trees are grown on a bounded sample and every vector is put in a leaf of
-each tree. Their depth follows the number of vectors, so leaves stay small.
+each tree. Their depth follows the number of vectors, so leaves stay small
+enough for a task.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common import runs, shuffle_width
+from starmart.llm.common import cut_at_keys, runs, shuffle_width
+
+TREES = 4
+
+# Trees have LEAST_DEPTH levels, or more if leaves would hold over LEAF vectors on average, or
+# fewer if they would hold under LEAST_LEAF.
+LEAST_DEPTH = 6
+LEAF = 4096
+LEAST_LEAF = 64
+
+# Leaves that every query opens, so that small tables are searched whole.
+LEAST_OPENED = 16
 
-TREES = 8
-LEAF = 64
-OPENED_LEAVES = 60
+# Share of the true neighbours to find, and how many queries it is measured on, about.
+RECALL = 0.95
+PROBES = 200
 
 # Vectors that the trees are grown on, at most about.
 SAMPLE = 50_000
@@ -72,19 +93,31 @@ def leaves_of(vectors: np.ndarray, tree: tuple[np.ndarray, np.ndarray], depth: i
     return node - (2**depth - 1)
 
 
-def open_leaves(query: np.ndarray, forest: list, depth: int, most: int) -> list[tuple[int, int]]:
-    """The (tree, leaf) pairs that a query opens first, over all trees."""
+def open_leaves(query: np.ndarray, forest: list, depth: int) -> Iterator[tuple[int, int]]:
+    """The (tree, leaf) pairs over all trees, in the order in which a query opens them."""
     inner = 2**depth - 1
-    queue, found = [(0.0, tree, 0) for tree in range(len(forest))], []
-    while queue and len(found) < most:
+    margins = [(normals @ query - offsets).tolist() for normals, offsets in forest]
+    queue = [(0.0, tree, 0) for tree in range(len(forest))]
+    while queue:
         beyond, tree, node = heapq.heappop(queue)
         while node < inner:
-            margin = float(query @ forest[tree][0][node] - forest[tree][1][node])
+            margin = margins[tree][node]
             near, far = (2 * node + 2, 2 * node + 1) if margin > 0 else (2 * node + 1, 2 * node + 2)
-            heapq.heappush(queue, (max(beyond, abs(margin)), tree, far))
+            heapq.heappush(queue, (beyond + abs(margin), tree, far))
             node = near
-        found.append((tree, node - inner))
-    return found
+        yield tree, node - inner
+
+
+def leaves_until(query: np.ndarray, forest: list, depth: int, wanted: np.ndarray) -> list[int]:
+    """For each wanted vector, given by its leaf in every tree, how many leaves a query opens until it meets it."""
+    left, met = [set(enumerate(places)) for places in wanted.tolist()], []
+    for opened, place in enumerate(open_leaves(query, forest, depth), 1):
+        still = [places for places in left if place not in places]
+        met += [opened] * (len(left) - len(still))
+        left = still
+        if not left:
+            break
+    return met
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,13 +126,49 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return chunk.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREES, opened: int = OPENED_LEAVES, leaf: int = LEAF, block: int = BLOCK) -> DataFrame:
+def as_queries(found: np.ndarray) -> np.ndarray:
+    """Query vectors with zero for the coordinate that makes all lengths equal."""
+    return np.column_stack([found, np.zeros(len(found), np.float32)])
+
+
+def leaves_to_open(rows: DataFrame, probes: pa.Table, k: int, recall: float, forest: Broadcast, depth: int, level: Callable[[np.ndarray], np.ndarray]) -> int:
+    """How many leaves a query must open to find the wanted share of its neighbours, measured on sampled queries.
+
+    Each task compares the sampled queries with its own vectors and keeps the
+    nearest, with their leaves; the nearest of all tasks are the true neighbours.
+    """
+    if not len(probes):
+        return len(forest.value) << depth
+    queries, query_ids = as_matrix(probes.column("embedding")), probes.column("vec_id").to_numpy()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, places = np.zeros((len(queries), 0)), np.zeros((len(queries), 0, len(forest.value)), np.int64)
+        for batch in batches:
+            found, ids = as_matrix(batch.column("embedding")), batch.column("vec_id").to_numpy()
+            own = np.where(query_ids[:, None] == ids, -np.inf, queries.astype(np.float64) @ found.T.astype(np.float64))
+            leaves = np.stack([leaves_of(level(found), tree, depth) for tree in forest.value], 1)
+            scores = np.concatenate([scores, own], 1)
+            places = np.concatenate([places, np.broadcast_to(leaves, (len(queries), *leaves.shape))], 1)
+            best = np.argsort(-scores, 1, kind="stable")[:, :k]
+            scores, places = np.take_along_axis(scores, best, 1), np.take_along_axis(places, best[:, :, None], 1)
+        probe, place = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(probe), pa.array(scores[probe, place]), pa.array(list(places[probe, place]), pa.list_(pa.int64()))], names=["probe", "score", "places"])
+
+    near = rows.select("vec_id", "embedding").mapInArrow(compare, "probe long, score double, places array<long>")
+    order = Window.partitionBy("probe").orderBy(F.desc("score"))
+    true = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).orderBy("probe").select("probe", "places").toArrow()
+    met = [count for table in runs(true.to_batches(), "probe") for count in leaves_until(as_queries(queries)[table["probe"][0].as_py()], forest.value, depth, as_matrix(table["places"]))]
+    return int(np.quantile(met, recall, method="higher")) if met else 1
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREES, recall: float = RECALL, leaf: int = LEAF, block: int = BLOCK) -> DataFrame:
     """The ``k`` vectors found with the largest inner products for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the
     queries among them, and every other row is a candidate. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, in double
     precision on the original vectors; equal scores are ranked by ``vec_id``.
+    About the share ``recall`` of the true neighbours is found.
 
     Rows without an id and vectors that are null, zero or hold a null or
     non-finite component take no part. All vectors must have one length. Of
@@ -109,11 +178,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    n, longest = rows.agg(F.count("*"), F.max(length)).first()
+    n, asking, longest = rows.agg(F.count("*"), F.count_if("is_query"), F.max(length)).first()
     schema = "query_id long, rank int, vec_id long, score double"
-    if not n:
+    if not asking:
         return spark.createDataFrame([], schema)
-    picked = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_000)) < max(1.0, 1_000_000 * SAMPLE / n)).select("embedding").toArrow()
+    # Rows are drawn one by one, so that an id or a vector in very many rows can't swell a sample.
+    picked = rows.where(F.rand(1) < SAMPLE / n).select("embedding").toArrow()
+    probes = rows.where("is_query").where(F.rand(2) < PROBES / asking).select("vec_id", "embedding").toArrow()
 
     def level(found: np.ndarray) -> np.ndarray:
         """Vectors with the coordinate that makes all lengths equal."""
@@ -121,8 +192,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
         return np.column_stack([found, short]).astype(np.float32)
 
     sample = level(as_matrix(picked.column("embedding"))) if len(picked) else np.zeros((0, 1), np.float32)
-    depth = max(0, min(round(math.log2(max(n / leaf, 1))), int(math.log2(max(len(sample) / 4, 1)))))
+    levels = lambda vectors, each: int(math.log2(max(vectors / each, 1)))
+    depth = min(max(LEAST_DEPTH, levels(n, leaf)), levels(n, LEAST_LEAF), levels(len(sample), 4))
     forest = spark.sparkContext.broadcast([grow(sample, depth, seed) for seed in range(trees)])
+    opened = max(LEAST_OPENED, leaves_to_open(rows, probes, k, recall, forest, depth, level))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,28 +207,40 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = as_matrix(batch.column("embedding"))
-            queries = np.column_stack([found, np.zeros(len(found), np.float32)])
-            places = [open_leaves(query, forest.value, depth, opened) for query in queries]
+            places = [list(islice(open_leaves(query, forest.value, depth), opened)) for query in as_queries(found)]
             row = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in places]))
             place = pa.array([(tree << 32) + leaf for own in places for tree, leaf in own], pa.int64())
             yield pa.RecordBatch.from_arrays([place, *(batch.column(c).take(row) for c in ("vec_id", "embedding"))], names=["place", "vec_id", "embedding"])
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, "key"):
-            asks = group.column("asks").to_numpy()
-            if asks.all() or not asks.any():
-                continue
-            ids, found = group.column("vec_id").to_numpy(), as_matrix(group.column("embedding")).astype(np.float64)
-            ids, found, queries, query_ids = ids[~asks], found[~asks], found[asks], ids[asks]
-            for start in range(0, len(queries), 256):
-                scores = queries[start : start + 256] @ found.T
-                for query_id, query, score in zip(query_ids[start:], queries[start:], scores):
-                    score[ids == query_id] = -np.inf
-                    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
-                    best = np.flatnonzero((score >= least - 1e-9 * longest) & (score > -np.inf))
-                    exact = (found[best] * query).sum(1)  # the same for equal vectors, wherever they stand
-                    order = np.lexsort((ids[best], -exact))[:k]
-                    yield pa.RecordBatch.from_pydict({"query_id": np.full(len(order), query_id), "vec_id": ids[best][order], "score": exact[order]})
+        # A key's members come before its queries, which can be many and are ranked as they come.
+        for _, pieces in groupby(cut_at_keys(batches, "key"), lambda piece: piece[0]):
+            members, ids = [], None
+            for _, piece in pieces:
+                asks = piece.column("asks")
+                if not asks[0].as_py():
+                    members.append(piece.filter(pc.invert(asks)))
+                piece = piece.filter(asks)
+                if not len(piece) or not members:
+                    continue
+                if ids is None:
+                    table = pa.Table.from_batches(members)
+                    ids, found = table.column("vec_id").to_numpy(), as_matrix(table.column("embedding")).astype(np.float64)
+                query_ids, queries = piece.column("vec_id").to_numpy(), as_matrix(piece.column("embedding")).astype(np.float64)
+                for start in range(0, len(queries), 256):
+                    scores = queries[start : start + 256] @ found.T
+                    yield best_of(scores, query_ids[start:], queries[start:], ids, found)
+
+    def best_of(scores: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        parts = []
+        for query_id, query, score in zip(query_ids, queries, scores):
+            score[ids == query_id] = -np.inf
+            least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+            best = np.flatnonzero((score >= least - 1e-9 * longest) & (score > -np.inf))
+            exact = (found[best] * query).sum(1)  # the same for equal vectors, wherever they stand
+            order = np.lexsort((ids[best], -exact))[:k]
+            parts.append((np.full(len(order), query_id), ids[best][order], exact[order]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["query_id", "vec_id", "score"])
 
     shape = f"place long, vec_id long, embedding {rows.schema['embedding'].dataType.simpleString()}"
     members = rows.select("vec_id", "embedding").mapInArrow(index, shape)
@@ -169,7 +254,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
         .union(asked.join(crowds, "place", "left").select("vec_id", "embedding", F.lit(True).alias("asks"), "place", every_block.alias("block")))
         .select("vec_id", "embedding", "asks", F.xxhash64("place", "block").alias("key"))
     )
-    ranked = both.repartition(shuffle_width(spark), "key").sortWithinPartitions("key").mapInArrow(rank, "query_id long, vec_id long, score double")
+    ranked = both.repartition(shuffle_width(spark), "key").sortWithinPartitions("key", "asks").mapInArrow(rank, "query_id long, vec_id long, score double")
     best = ranked.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -82,6 +82,14 @@ def test_neighbours_find_most_of_the_nearest(spark):
     assert len(rows) == 300 * 20 and hits >= 0.9 * 20 * 100
 
 
+def test_neighbours_without_clusters(spark):
+    found = list(enumerate(np.random.default_rng(0).normal(size=(8000, 48))))
+    rows = neighbours.nearest(vectors(spark, found), F.col("vec_id") % 20 == 0).collect()
+    exact = exact_nearest(found, 20)
+    hits = len({(r.query_id, r.vec_id) for r in rows} & {(q, i) for q, best in exact.items() for i, _ in best})
+    assert len(rows) == 400 * 20 and hits >= 0.9 * len(rows)
+
+
 def test_neighbours_with_equal_and_unusable_vectors(spark, no_docs):
     found = [(i, [1.0, 2.0, 3.0]) for i in range(100, 400)] + [(i, [float(i), 1.0, 0.0]) for i in range(1, 30)]
     odd = [(1000, None), (1020, [0.0, 0.0, 0.0]), (1040, [1.0, None, 1.0]), (1060, [float("nan"), 1.0, 1.0]), (1080, [float("inf"), 1.0, 1.0]), (None, [1.0, 1.0, 1.0])]
