@@ -4,8 +4,12 @@ Method: a threshold-scaled sketch. Every run of ``SHINGLE`` characters of a
 text is hashed, and a fingerprint keeps each hash below a fixed fraction of the
 hash range. The fingerprint grows with the text, so the share of a short
 text's hashes that a long text also has estimates how far the long one contains
-the short one. The union of fingerprints is the fingerprint of the texts
-together.
+the short one. What two fingerprints keep below the fraction is, united, what
+the fingerprint of both texts together keeps there.
+
+Few hashes of a short text lie below the fraction, so a fingerprint keeps at
+least its text's ``KEPT_LEAST`` smallest ones. Two fingerprints are compared up
+to the hash up to which both keep all.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from starmart.llm.common import shuffle_width, whole_text
 
 SHINGLE = 16
 KEPT_FRACTION = 1 / 16
+KEPT_LEAST = 32
+HIGHEST_KEPT = np.uint32(2**32 * KEPT_FRACTION - 1)
 BASE = np.uint32(0x01000193)
 
 LOWEST_ID = -(2**63)
@@ -48,7 +54,13 @@ def sketch(text: str) -> np.ndarray:
         h = (h ^ (h >> np.uint32(16))) * np.uint32(0x85EBCA6B)
         h = (h ^ (h >> np.uint32(13))) * np.uint32(0xC2B2AE35)
         h ^= h >> np.uint32(16)
-    return np.unique(h[h < np.uint32(2**32 * KEPT_FRACTION)])
+    kept = np.unique(h[h <= HIGHEST_KEPT])
+    return kept if len(kept) >= KEPT_LEAST else np.unique(h)[:KEPT_LEAST]
+
+
+def whole_until(kept: np.ndarray) -> np.uint32:
+    """The hash up to which a sketch keeps all hashes of its text."""
+    return max(kept[-1], HIGHEST_KEPT) if len(kept) >= KEPT_LEAST else np.uint32(2**32 - 1)
 
 
 def as_text(hashes: np.ndarray) -> str:
@@ -59,8 +71,10 @@ def as_text(hashes: np.ndarray) -> str:
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of the smaller text that the larger one contains.
 
-    Two texts that keep no hash are taken as alike, one of them alone as unlike.
+    Two empty texts are alike; an empty text and another are not.
     """
+    until = min(whole_until(a), whole_until(b))
+    a, b = a[a <= until], b[b <= until]
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))

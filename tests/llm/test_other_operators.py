@@ -39,6 +39,15 @@ def test_likeness_estimates_containment_of_unequal_texts():
     assert 0.4 < half < 0.6
 
 
+def test_likeness_of_short_texts():
+    sketches = [fingerprints.sketch(text) for text in ("", "plum", "pear", "a plum and a pear", prose(3, 12), prose(4, 12))]
+    for i, a in enumerate(sketches):
+        assert [fingerprints.likeness(a, b) for b in sketches] == [float(i == j) for j in range(len(sketches))]
+    text, other = prose(5, 40), prose(6, 40)
+    half = fingerprints.half_replaced(text, other)
+    assert 0.2 < fingerprints.likeness(fingerprints.sketch(text), fingerprints.sketch(half)) < 0.7
+
+
 def test_toxicity_on_held_out_labels(spark, sf01):
     rows = queries.toxicity_scores(spark, sf01).join(queries.table(spark, sf01, "labels"), "doc_id").where("held_out and toxic is not null").collect()
     toxic = [r.score for r in rows if r.toxic]
