@@ -8,7 +8,7 @@ before it kept, and its result is written as Parquet and read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import line_dedup, packing, pii, queries, simhash, toxicity
@@ -30,14 +30,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays. A row
-    without an id takes a hash of its text for one.
+    Rows are told apart by id and text, as an id can repeat or be missing; those
+    without an id come last.
     """
-    keyed = docs.withColumn("row_id", F.coalesce("doc_id", F.xxhash64("text")))
-    groups = simhash.near_duplicates(keyed.select(F.col("row_id").alias("doc_id"), "text"), shingle=3, distance=3)
-    first = groups.select(F.col("component_id").alias("row_id")).distinct()
-    rows = Window.partitionBy("row_id").orderBy("row_id")
-    return keyed.join(first, "row_id").withColumn("row_number", F.row_number().over(rows)).where("row_number = 1").select(docs.columns)
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text", F.lit(1)))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = simhash.near_duplicates(keyed.select(place.alias("doc_id"), "text"), shingle=3, distance=3)
+    first = groups.select("component_id.row_key").distinct()
+    # Copies of a row are combined before they are shuffled.
+    return keyed.dropDuplicates(["row_key"]).join(first, "row_key").select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

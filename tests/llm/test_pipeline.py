@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from conftest import prose
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -17,6 +18,14 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, docs, no_docs, sf001
         assert not stage(spark, no_docs, sf001).count()
 
 
+def test_rows_that_repeat_an_id_are_told_apart(spark):
+    copied, unique, other = prose(1), prose(2), prose(3)
+    rows = [(5, copied), (7, copied), (7, unique), (7, unique), (42, other), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, frame, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, copied), (7, unique), (42, other), (None, None)], key=str)
+
+
 def test_stages_follow_each_other(spark, sf01):
     docs, sizes = spark.read.parquet(f"{sf01}/documents.parquet"), []
     columns = docs.columns
