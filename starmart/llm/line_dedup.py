@@ -19,20 +19,18 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import cut_lineage, whole_text
 
-# Distinct sites from which a line is boilerplate, and the words it must have.
+# Distinct sites from which a line is boilerplate.
 SITES = 10
-WORDS = 5
 
 # Size of a sketch, as a power of two, and its standard error.
 SKETCH_BITS = 10
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
-def line_rows(docs: DataFrame, min_words: int) -> DataFrame:
-    """``row_key``, ``doc_id``, ``site``, ``line`` (a hash) and ``at`` of each line that has enough words. Lines are compared without the white space around them."""
+def line_rows(docs: DataFrame) -> DataFrame:
+    """``row_key``, ``doc_id``, ``site``, ``line`` (a hash) and ``at`` of each line that is not blank. Lines are compared without the white space around them."""
     lines = docs.select("row_key", "doc_id", F.col("source").alias("site"), F.posexplode(F.split(whole_text(), "\n")).alias("at", "words"))
-    enough = F.regexp_count(F.col("words"), F.lit(r"\S+")) >= min_words
-    return lines.where(enough).select("row_key", "doc_id", "site", F.xxhash64(F.trim("words")).alias("line"), "at")
+    return lines.where(F.col("words").rlike(r"\S")).select("row_key", "doc_id", "site", F.xxhash64(F.trim("words")).alias("line"), "at")
 
 
 def boilerplate(lines: DataFrame, sites: int) -> DataFrame:
@@ -48,8 +46,8 @@ def boilerplate(lines: DataFrame, sites: int) -> DataFrame:
     return sure.union(exact.where(F.col("spread") >= sites))
 
 
-def drop_boilerplate(docs: DataFrame, sites: int = SITES, min_words: int = WORDS) -> DataFrame:
-    """Remove lines of at least ``min_words`` words that are on at least ``sites`` distinct sites.
+def drop_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
+    """Remove lines, of any length but blank ones, that are on at least ``sites`` distinct sites.
 
     ``docs`` has ``doc_id``, ``text`` and ``source`` (the site). Returns its
     rows and columns with the lines taken out of ``text``, and with
@@ -60,7 +58,7 @@ def drop_boilerplate(docs: DataFrame, sites: int = SITES, min_words: int = WORDS
     """
     # Rows are told apart by id and text, as an id can repeat or be missing.
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text", F.lit(1)))
-    lines = line_rows(keyed, min_words)
+    lines = line_rows(keyed)
     # Tables that lines are joined to are written first. A join that reads both sides from a shuffle
     # can be split where one line has very many rows.
     frequent = cut_lineage(lines.groupBy("line").count().where(F.col("count") >= sites).select("line"))

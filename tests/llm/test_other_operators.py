@@ -112,11 +112,11 @@ def test_neighbours_with_equal_and_unusable_vectors(spark, no_docs):
 
 
 def without_boilerplate(rows, sites):
-    """Plain version: lines of five words or more on enough sites stay in the first document only."""
+    """Plain version: lines on enough sites, but for blank ones, stay in the first document only."""
     spread, first = {}, {}
     for doc_id, text, site in rows:
         for at, line in enumerate(text.split("\n")):
-            if len(line.split()) >= 5:
+            if line.strip():
                 spread.setdefault(line.strip(" "), set()).add(site)
                 first[line.strip(" ")] = min(first.get(line.strip(" "), (doc_id, at)), (doc_id, at))
     shared = {line for line, own in spread.items() if len(own - {None}) >= sites}
@@ -138,3 +138,10 @@ def test_boilerplate_keeps_rows_and_columns(docs, no_docs):
     assert result.columns == [*docs.columns, "n_lines", "n_removed"]
     assert result.drop("n_lines", "n_removed").exceptAll(docs).count() == 0 and result.count() == docs.count()
     assert not line_dedup.drop_boilerplate(no_docs).count()
+def test_short_boilerplate_lines(spark):
+    rows = [(i, f"All rights reserved.\n\n版权所有\n{prose(i, 3)}", f"site{i}") for i in range(line_dedup.SITES)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = {i: text if i == 0 else f"\n{prose(i, 3)}" for i, text, _ in rows}
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame).collect()} == expected
+
+
