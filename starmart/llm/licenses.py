@@ -1,14 +1,15 @@
 """License notices in documents.
 
 Method: ordered signature rules. Each rule is a regular expression over the
-lower-case words of a text, and is only tried on texts that hold its keyword.
+lower-case words of a text, and is only tried on texts that hold one of its keywords.
 Of the detections, one that lies within a longer one of no worse rank is
 suppressed, and so is one on the same words as a better one. All steps are DataFrame
 expressions.
 
-The rules are made from a table of licenses and a few forms in which licenses
-are named: an identifier line, a notice that something is under a license, and
-a title. More specific forms rank before others.
+The rules are made from two tables. One has sentences by which the text of a
+license is known without its name. The other has names of licenses, which are
+sought in a few forms: an identifier line, a notice that something is under a
+license, and a title. More specific forms rank before others.
 """
 
 from __future__ import annotations
@@ -26,17 +27,25 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Plain phrases that are always reported, wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# License, its keyword, its name as a pattern over words, and its versions.
+# The parts of Creative Commons names, written out or short.
+CC_BY = "(?:creative commons attribution|cc by)"
+NC = "(?:non ?commercial|nc)"
+ND = "(?:no ?derivatives|no ?derivs|nd)"
+SA = "(?:share ?alike|sa)"
+NC_WORDS, ND_WORDS, SA_WORDS = "noncommercial|commercial|nc", "noderivatives|derivatives|noderivs|derivs|nd", "sharealike|alike|sa"
+
+# License, its keywords, its name as a pattern over words, and its versions. Every way to write the
+# name holds a keyword.
 LICENSES = (
     ("apache", "apache", "apache(?: software)?", "1 0|1 1|2 0"),
     ("mit", "mit", "mit", ""),
     ("mit-0", "mit", "mit(?: no attribution| 0)", ""),
     ("x11", "x11", "x11", ""),
     ("isc", "isc", "isc", ""),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", ""),
+    ("bsd-2-clause", "bsd|freebsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", ""),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)", ""),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)", ""),
-    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause|0bsd)", ""),
+    ("0bsd", "bsd|0bsd", "(?:zero clause bsd|bsd zero clause|0bsd)", ""),
     ("gpl", "general", "(?:gnu )?general public", "1 0|2 0|3 0|1|2|3"),
     ("lgpl", "general", "(?:gnu )?(?:lesser|library) general public", "2 0|2 1|3 0|2|3"),
     ("agpl", "affero", "(?:gnu )?affero general public", "1 0|3 0|3"),
@@ -48,8 +57,8 @@ LICENSES = (
     ("epl", "eclipse", "eclipse public", "1 0|2 0"),
     ("edl", "eclipse", "eclipse distribution", "1 0"),
     ("cpl", "common", "common public", "1 0"),
-    ("cddl", "cddl", "(?:common development and distribution|cddl)", "1 0|1 1"),
-    ("eupl", "eupl", "(?:european union public|eupl)", "1 0|1 1|1 2"),
+    ("cddl", "cddl|development", "(?:common development and distribution|cddl)", "1 0|1 1"),
+    ("eupl", "eupl|european", "(?:european union public|eupl)", "1 0|1 1|1 2"),
     ("osl", "open", "open software", "1 0|2 0|2 1|3 0"),
     ("afl", "academic", "academic free", "1 1|1 2|2 0|2 1|3 0"),
     ("artistic", "artistic", "artistic", "1 0|2 0"),
@@ -72,12 +81,12 @@ LICENSES = (
     ("odc-by", "attribution", "open data commons attribution", "1 0"),
     ("pddl", "dedication", "(?:open data commons )?public domain dedication(?: and)?", "1 0"),
     ("cc0", "cc0", "cc0", "1 0"),
-    ("cc-by", "attribution", "creative commons attribution", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "sharealike", "(?:creative commons attribution|cc by) (?:sharealike|share alike|sa)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nd", "noderivatives", "creative commons attribution (?:noderivatives|noderivs|nd)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "noncommercial", "creative commons attribution (?:noncommercial|nc)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-sa", "noncommercial", "creative commons attribution noncommercial (?:sharealike|sa)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-nd", "noncommercial", "creative commons attribution noncommercial (?:noderivatives|noderivs|nd)", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by", "attribution|cc", CC_BY, "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-sa", SA_WORDS, f"{CC_BY} {SA}", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nd", ND_WORDS, f"{CC_BY} {ND}", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", NC_WORDS, f"{CC_BY} {NC}", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-sa", NC_WORDS, f"{CC_BY} {NC} {SA}", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-nd", NC_WORDS, f"{CC_BY} {NC} {ND}", "1 0|2 0|2 5|3 0|4 0"),
     ("ms-pl", "microsoft", "microsoft public", ""),
     ("ms-rl", "microsoft", "microsoft reciprocal", ""),
     ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)?", ""),
@@ -88,7 +97,7 @@ LICENSES = (
     ("ipl", "ibm", "ibm public", "1 0"),
     ("apsl", "apple", "apple public source", "1 0|1 1|1 2|2 0"),
     ("llama", "llama", "llama(?: [0-9]+(?: [0-9]+)?)? community", ""),
-    ("openrail", "rail", "(?:creativeml )?open ?rail(?: m)?", ""),
+    ("openrail", "rail|openrail", "(?:creativeml )?open ?rail(?: m)?", ""),
 )
 
 # Form, its pattern around a license's name, and its score; the first that fits a place ranks highest.
@@ -108,12 +117,12 @@ def rules() -> list[dict]:
     found = []
     for place, (form, score) in enumerate(FORMS):
         for with_version in (True, False):
-            for label, keyword, name, versions in LICENSES:
+            for label, keywords, name, versions in LICENSES:
                 numbers = versions.split("|") if with_version and versions else [] if with_version else [""]
                 for number in numbers:
                     pattern = form.format(name=name, version=VERSION.format(number=number) if number else "")
                     own = f"{label}-{number.replace(' ', '.')}" if number else label
-                    found.append({"rank": 2 * place + (not number), "label": own, "keyword": keyword, "pattern": f"(?<= ){pattern}(?= )", "score": score})
+                    found.append({"rank": 2 * place + (not number), "label": own, "keywords": keywords.split("|"), "pattern": f"(?<= ){pattern}(?= )", "score": score})
     return found
 
 
@@ -145,8 +154,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     columns of ``docs`` are not used.
     """
     all_rules = rules()
-    table = F.from_json(F.lit(json.dumps(all_rules)), "array<struct<rank:int,label:string,keyword:string,pattern:string,score:double>>")
-    keywords = F.array(*map(F.lit, sorted({rule["keyword"] for rule in all_rules})))
+    table = F.from_json(F.lit(json.dumps(all_rules)), "array<struct<rank:int,label:string,keywords:array<string>,pattern:string,score:double>>")
+    keywords = F.array(*map(F.lit, sorted({word for rule in all_rules for word in rule["keywords"]})))
     # Only letters outside ASCII that no phrase or rule holds are lowered beyond A-Z, so words stay as many.
     rows = docs.select("doc_id", F.regexp_replace(F.concat(F.lit(" "), F.lower(whole_text()), F.lit(" ")), BETWEEN_WORDS, " ").alias("spaced"))
     text = F.col("spaced")
@@ -163,7 +172,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.array_sort(F.concat(*phrases)).alias("phrases"),
         F.when(text.rlike(GATE), F.array_intersect(F.split(text, " "), keywords)).otherwise(F.array().cast("array<string>")).alias("keywords"),
     )
-    tried = F.filter(table, lambda rule: F.array_contains("keywords", rule["keyword"]))
+    tried = F.filter(table, lambda rule: F.arrays_overlap("keywords", rule["keywords"]))
     found = F.transform(tried, lambda rule: with_label(places(text, rule["pattern"]), rank=rule["rank"], label=rule["label"], score=rule["score"]))
     no_detection = F.array().cast("array<struct<start:int,end:int,rank:int,label:string,score:double>>")
     rows = rows.withColumn("all", F.when(F.size("keywords") > 0, F.array_sort(F.flatten(found))).otherwise(no_detection))

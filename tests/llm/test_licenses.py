@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 from starmart.llm import licenses
 
@@ -33,6 +34,7 @@ def test_rules_and_suppression(spark):
         "Released under the MIT License.": [(0, 5, "mit")],
         "SPDX-License-Identifier: GPL-3.0": [(0, 6, "gpl-3.0")],
         "the GNU Lesser General Public License v2.1 applies": [(1, 8, "lgpl-2.1")],
+        "Licensed under CC BY-NC 4.0.": [(0, 7, "cc-by-nc-4.0")],
         "we apache the license": [],
     }
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -40,6 +42,32 @@ def test_rules_and_suppression(spark):
         assert [(d.start, d.end, d.label) for d in row.detections] == expected
 
 
+def spellings(parsed) -> list[str]:
+    """Texts that match a parsed pattern: one for every alternative, with and without its optional parts."""
+    parts = []
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "IN":
+                parts.append([chr(x if str(what) == "LITERAL" else x[0]) for what, x in value])
+            case "SUBPATTERN":
+                parts.append(spellings(value[-1]))
+            case "BRANCH":
+                parts.append([text for branch in value[1] for text in spellings(branch)])
+            case "MAX_REPEAT":
+                parts.append(([] if value[0] else [""]) + spellings(value[2]))
+    return ["".join(own) for own in product(*parts)]
+
+
+def test_every_spelling_of_a_name_is_found(spark):
+    notices = [(f"Licensed under {text}.", label) for label, _, name, _ in licenses.LICENSES for text in spellings(re._parser.parse(name))]
+    assert ("Licensed under cc by nc.", "cc-by-nc") in notices
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
+    found = {r.doc_id: {d.label for d in r.detections} for r in licenses.scan_licenses(frame).collect()}
+    assert [notice for i, notice in enumerate(notices) if notice[1] not in found[i]] == []
+
+
 def test_there_are_hundreds_of_rules(no_docs):
     assert len(licenses.rules()) > 300
     assert not licenses.scan_licenses(no_docs).count()
