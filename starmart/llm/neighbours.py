@@ -131,30 +131,45 @@ def as_queries(found: np.ndarray) -> np.ndarray:
     return np.column_stack([found, np.zeros(len(found), np.float32)])
 
 
+def first_of_each(order: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The first ``k`` places of an order whose ids differ; of each id the first."""
+    seen = k
+    while True:
+        _, first = np.unique(ids[order[:seen]], return_index=True)
+        if len(first) >= k or seen >= len(order):
+            return order[np.sort(first)[:k]]
+        seen *= 8
+
+
 def leaves_to_open(rows: DataFrame, probes: pa.Table, k: int, recall: float, forest: Broadcast, depth: int, level: Callable[[np.ndarray], np.ndarray]) -> int:
     """How many leaves a query must open to find the wanted share of its neighbours, measured on sampled queries.
 
     Each task compares the sampled queries with its own vectors and keeps the
     nearest, with their leaves; the nearest of all tasks are the true neighbours.
+    Rows that repeat an id are one neighbour, in the leaves of the nearest.
     """
     if not len(probes):
         return len(forest.value) << depth
     queries, query_ids = as_matrix(probes.column("embedding")), probes.column("vec_id").to_numpy()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores, places = np.zeros((len(queries), 0)), np.zeros((len(queries), 0, len(forest.value)), np.int64)
+        best = [(np.zeros(0), np.zeros(0, np.int64), np.zeros((0, len(forest.value)), np.int64))] * len(queries)
         for batch in batches:
             found, ids = as_matrix(batch.column("embedding")), batch.column("vec_id").to_numpy()
             own = np.where(query_ids[:, None] == ids, -np.inf, queries.astype(np.float64) @ found.T.astype(np.float64))
             leaves = np.stack([leaves_of(level(found), tree, depth) for tree in forest.value], 1)
-            scores = np.concatenate([scores, own], 1)
-            places = np.concatenate([places, np.broadcast_to(leaves, (len(queries), *leaves.shape))], 1)
-            best = np.argsort(-scores, 1, kind="stable")[:, :k]
-            scores, places = np.take_along_axis(scores, best, 1), np.take_along_axis(places, best[:, :, None], 1)
-        probe, place = np.nonzero(scores > -np.inf)
-        yield pa.RecordBatch.from_arrays([pa.array(probe), pa.array(scores[probe, place]), pa.array(list(places[probe, place]), pa.list_(pa.int64()))], names=["probe", "score", "places"])
-
-    near = rows.select("vec_id", "embedding").mapInArrow(compare, "probe long, score double, places array<long>")
+            for probe, (order, kept) in enumerate(zip(np.argsort(-own, 1, kind="stable"), best)):
+                new = first_of_each(order, ids, k)
+                scores, members, places = map(np.concatenate, zip(kept, (own[probe, new], ids[new], leaves[new])))
+                top = first_of_each(np.argsort(-scores, kind="stable"), members, k)
+                best[probe] = scores[top], members[top], places[top]
+        probe = np.repeat(np.arange(len(queries)), [len(scores) for scores, _, _ in best])
+        scores, members, places = map(np.concatenate, zip(*best))
+        others = scores > -np.inf
+        yield pa.RecordBatch.from_arrays([pa.array(probe[others]), pa.array(members[others]), pa.array(scores[others]), pa.array(list(places[others]), pa.list_(pa.int64()))], names=["probe", "vec_id", "score", "places"])
+
+    near = rows.select("vec_id", "embedding").mapInArrow(compare, "probe long, vec_id long, score double, places array<long>")
+    near = near.groupBy("probe", "vec_id").agg(F.max("score").alias("score"), F.max_by("places", "score").alias("places"))
     order = Window.partitionBy("probe").orderBy(F.desc("score"))
     true = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).orderBy("probe").select("probe", "places").toArrow()
     met = [count for table in runs(true.to_batches(), "probe") for count in leaves_until(as_queries(queries)[table["probe"][0].as_py()], forest.value, depth, as_matrix(table["places"]))]
@@ -226,19 +241,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
                 if ids is None:
                     table = pa.Table.from_batches(members)
                     ids, found = table.column("vec_id").to_numpy(), as_matrix(table.column("embedding")).astype(np.float64)
+                    order = np.argsort(ids, kind="stable")
+                    ids, found = ids[order], found[order]
+                    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
                 query_ids, queries = piece.column("vec_id").to_numpy(), as_matrix(piece.column("embedding")).astype(np.float64)
                 for start in range(0, len(queries), 256):
                     scores = queries[start : start + 256] @ found.T
-                    yield best_of(scores, query_ids[start:], queries[start:], ids, found)
+                    yield best_of(scores, query_ids[start:], queries[start:], ids, starts, found)
 
-    def best_of(scores: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+    def best_of(scores: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, starts: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        """The best ``k`` ids of each query; members are in order of their ids, which begin at ``starts``."""
         parts = []
         for query_id, query, score in zip(query_ids, queries, scores):
             score[ids == query_id] = -np.inf
-            least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+            own = np.maximum.reduceat(score, starts) if len(starts) < len(score) else score
+            least = np.partition(own, -k)[-k] if len(own) > k else -np.inf
             best = np.flatnonzero((score >= least - 1e-9 * longest) & (score > -np.inf))
             exact = (found[best] * query).sum(1)  # the same for equal vectors, wherever they stand
-            order = np.lexsort((ids[best], -exact))[:k]
+            order = first_of_each(np.lexsort((ids[best], -exact)), ids[best], k)
             parts.append((np.full(len(order), query_id), ids[best][order], exact[order]))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["query_id", "vec_id", "score"])
 

@@ -109,6 +109,22 @@ def test_neighbours_with_equal_and_unusable_vectors(spark, no_docs):
         own = sorted((r for r in rows if r.query_id == query), key=lambda r: r["rank"])
         assert [(r.vec_id, r.score) for r in own] == best
     assert not neighbours.nearest(vectors(spark, odd[:5]), F.col("vec_id") % 20 == 0).count()
+def test_neighbours_whose_ids_repeat(spark):
+    chance = np.random.default_rng(1)
+    found = list(enumerate(chance.normal(size=(600, 8))))
+    copies = [(601 + i, found[20 * i][1] * 2) for i in range(3) for _ in range(50)]
+    rows = neighbours.nearest(vectors(spark, found + copies), F.col("vec_id") % 20 == 0).collect()
+    exact = exact_nearest(found + copies[::50], 20)
+    hits = len({(r.query_id, r.vec_id) for r in rows} & {(q, i) for q, best in exact.items() for i, _ in best})
+    assert len(rows) == 30 * 20 and hits >= 0.9 * len(rows)
+
+
+def test_recall_counts_a_repeated_id_once():
+    order, ids = np.arange(100), np.array([7] * 90 + list(range(10)))
+    assert neighbours.first_of_each(order, ids, 4).tolist() == [0, 90, 91, 92]
+    assert len(neighbours.first_of_each(order, ids, 20)) == 10
+
+
 
 
 def without_boilerplate(rows, sites):
