@@ -1,8 +1,8 @@
 """Personal data in documents: found, checked, scored and masked.
 
 Method: regular expressions propose spans, validators confirm them (address
-parts up to 255, digit counts, the Luhn and mod-97 checksums), and words just
-before a span adjust its score. All steps are DataFrame expressions.
+parts up to 255, digit counts, the Luhn and mod-97 checksums), and words near
+a span adjust its score. All steps are DataFrame expressions.
 
 A kind's matches and the texts before them come from the same pattern, so
 adding up their lengths gives each match's place. The patterns use possessive
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import whole_text
 
-# Characters before a span in which context words count.
+# Characters before and after a span in which context words count.
 NEARBY = 40
 
 # Score from which a span is reported.
@@ -76,15 +76,36 @@ KINDS = (
 )
 
 
-def pieces(kind: Kind, text: Column) -> Column:
-    """The text cut at a kind's matches: ``before`` and ``match``, which is null for what follows the last one. Empty where the gate fails."""
-    cut = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
-    return F.when(text.rlike(kind.gate), cut).otherwise(F.array().cast("array<struct<before:string,match:string>>"))
+def gather(texts: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of the texts between matches, what ``join`` makes of it and those gathered before. Short ones without letters part the entries of a list and are passed over."""
+    last = lambda seen: F.coalesce(F.try_element_at(seen, F.lit(-1)), F.lit(""))
+    counts = lambda text: text.rlike(r"\p{L}") | (F.length(text) > NEARBY)
+    add = lambda seen, text: F.concat(seen, F.array(F.when(counts(text), join(last(seen), text)).otherwise(last(seen))))
+    return F.aggregate(texts, F.array().cast("array<string>"), add)
+
+
+def pieces(kind: Kind, text: Column, context: bool = True) -> Column:
+    """The text cut at a kind's matches: ``before``, ``match`` and, if wanted, the text near the match on its left and right.
+
+    The match is null for what follows the last one. Other matches of the kind
+    don't count as distance, so all entries of a list are near the words around
+    it. Empty where the gate fails.
+    """
+    shape = "array<struct<before:string,match:string,left:string,right:string>>"
+    matches, none = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.array().cast("array<string>")
+
+    def cut(before: Column) -> Column:
+        left = gather(before, lambda seen, piece: F.right(F.concat(seen, piece), F.lit(NEARBY))) if context else none
+        right = F.reverse(gather(F.reverse(before), lambda seen, piece: F.left(F.concat(piece, seen), F.lit(NEARBY)))) if context else none
+        return F.arrays_zip(before, matches, left, F.slice(right, F.lit(2), F.size(before))).cast(shape)
+
+    # The array of one makes the texts between matches a variable, so they are cut once.
+    return F.when(text.rlike(kind.gate), F.transform(F.array(F.split(text, kind.pattern, -1)), cut)[0]).otherwise(F.array().cast(shape))
 
 
 def score(kind: Kind, piece: Column) -> Column:
     """A match's score; 0 if it isn't confirmed."""
-    nearby = F.lower(F.right(piece["before"], F.lit(NEARBY))).rlike(kind.context)
+    nearby = F.lower(F.concat_ws("\n", piece["left"], piece["right"])).rlike(kind.context)
     return F.when(piece["match"].isNotNull() & kind.valid(piece["match"]), kind.score + F.when(nearby, kind.bonus).otherwise(0.0)).otherwise(0.0)
 
 
@@ -123,7 +144,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
     for kind in KINDS:
         masked = F.transform(
-            pieces(kind, F.col("text")),
+            pieces(kind, F.col("text"), context=kind.score < LEAST_SCORE),
             lambda piece: F.concat(piece["before"], F.when(score(kind, piece) >= LEAST_SCORE, f"[{kind.name.upper()}]").otherwise(F.coalesce(piece["match"], F.lit("")))),
         )
         docs = docs.withColumn("text", F.when(F.col("text").rlike(kind.gate), F.array_join(masked, "")).otherwise(F.col("text")))

@@ -58,6 +58,20 @@ def test_checksums_and_context(spark):
     assert found == {0: ["iban"], 1: [], 2: ["ssn"], 3: []}
 
 
+def test_context_on_both_sides_and_in_lists(spark):
+    numbers = [f"{100 + i}-45-6789" for i in range(60)]
+    texts = {
+        "SSN 123-45-6789, 234-56-7890": 2,
+        "123-45-6789 (SSN)": 1,
+        "SSN: " + ", ".join(numbers): 60,
+        "\n".join(numbers) + " are tax numbers": 60,
+        "the SSN is not in this text, but far from it stands part 123-45-6789": 0,
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [len(r.spans) for r in pii.find_personal_data(frame).orderBy("doc_id").collect()] == list(texts.values())
+    assert [r.text.count("[SSN]") for r in pii.mask_personal_data(frame).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_masking_leaves_nothing_and_changes_nothing_else(spark, docs):
     texts = ["write to x.y@mail.example.com or +1 (743) 555-3824.", "4381893557741609 at 1.2.3.4", "nothing here 12", None, ""]
     frame = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, match string")
