@@ -49,6 +49,22 @@ def mod_97(match: Column) -> Column:
     return F.aggregate(characters, F.lit(0), step) == 1
 
 
+# Characters of an IBAN, and the countries whose IBANs are that long.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """Groups of four and a rest, as long as the country's IBANs are, so that a word that follows is left out. Other countries' may have any length."""
+    rest = lambda n: f" ?[A-Z0-9]{{{n}}}" if n else ""
+    known = [f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}{rest(length % 4)}" for length, codes in IBAN_LENGTHS.items()]
+    return r"\b(?=[A-Z]{2}[0-9]{2})(?:" + "|".join([*known, "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"]) + r")\b"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: the pattern that proposes it, what a text must hold for it, and what confirms a match.
@@ -71,7 +87,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", address_parts, 0.7, "ip|address|host|server", 0.3),
     Kind("card", r"[0-9](?:[ -]?+[0-9])++", r"[0-9](?:[ -]?[0-9]){11}", luhn, 0.8, "card|visa|credit|pay", 0.2),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda m: F.length(digits(m)).between(9, 15), 0.7, "phone|tel|call|fax|mobile", 0.3),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", mod_97, 0.9, "iban|account|bank|konto", 0.1),
+    Kind("iban", iban_pattern(), r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", mod_97, 0.9, "iban|account|bank|konto", 0.1),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", lambda m: F.lit(True), 0.4, "ssn|social|security|tax", 0.5),
 )
 

@@ -72,6 +72,14 @@ def test_context_on_both_sides_and_in_lists(spark):
     assert [r.text.count("[SSN]") for r in pii.mask_personal_data(frame).orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_words_after_an_iban(spark):
+    ibans = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    texts = [f"{iban}{after}" for iban in ibans for after in ("", " BIC", " BANK", " 12", ", BIC")]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pii.mask_personal_data(frame).collect():
+        assert row.text == "[IBAN]" + texts[row.doc_id].removeprefix(ibans[row.doc_id // 5])
+
+
 def test_masking_leaves_nothing_and_changes_nothing_else(spark, docs):
     texts = ["write to x.y@mail.example.com or +1 (743) 555-3824.", "4381893557741609 at 1.2.3.4", "nothing here 12", None, ""]
     frame = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, match string")
