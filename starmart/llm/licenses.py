@@ -100,6 +100,48 @@ LICENSES = (
     ("openrail", "rail|openrail", "(?:creativeml )?open ?rail(?: m)?", ""),
 )
 
+# Openings that several licenses share, and what follows within so many words.
+GRANT = "permission is hereby granted free of charge"
+MIT_GRANT = f"{GRANT} to any person obtaining a copy of this software and associated documentation files"
+BSD_GRANT = "redistribution and use in source and binary forms"
+ISC_GRANT = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+SOON = " (?:[^ ]++ ){0,120}?"
+LATER = " (?:[^ ]++ ){0,250}?"
+
+# License, a keyword, a sentence of its text as a pattern over words, and whether the sentence is its
+# own. Others are those of the most common license that has them, and yield to more exact ones.
+TEXTS = (
+    ("mit", "hereby", GRANT, False),
+    ("mit", "hereby", MIT_GRANT, False),
+    ("mit-0", "hereby", f"{MIT_GRANT}(?={SOON}is furnished to do so the software is provided)", True),
+    ("x11", "hereby", f"{MIT_GRANT}(?={LATER}except as contained in this notice the name)", True),
+    ("ncsa", "hereby", f"{MIT_GRANT} the [^ ]+ to deal with the software", True),
+    ("bsl-1.0", "hereby", f"{GRANT} to any person or organization obtaining a copy of the software", True),
+    ("ofl", "hereby", f"{GRANT} to any person obtaining a copy of the font software", True),
+    ("bsd", "redistribution", BSD_GRANT, False),
+    ("bsd-2-clause", "redistribution", f"{BSD_GRANT}(?={SOON}provided with the distribution this software is provided)", True),
+    ("bsd-3-clause", "redistribution", f"{BSD_GRANT}(?!{SOON}(?:all advertising materials|the end user documentation))(?={SOON}endorse or promote products)", True),
+    ("bsd-4-clause", "redistribution", f"{BSD_GRANT}(?={SOON}all advertising materials)", True),
+    ("apache-1.1", "redistribution", f"{BSD_GRANT}(?={SOON}the end user documentation included with the redistribution)", True),
+    ("0bsd", "hereby", ISC_GRANT, True),
+    ("isc", "hereby", f"{ISC_GRANT} provided that", True),
+    ("hpnd", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted", True),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted", True),
+    ("zlib", "anyone", "permission is granted to anyone to use this software for any purpose", True),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", True),
+    ("wtfpl", "fuck", "you just do what the fuck you want to", True),
+    ("cc0-1.0", "hereby", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives", True),
+    ("apache-2.0", "hereby", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable", True),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0", True),
+    ("artistic-1.0", "package", "the intent of this document is to state the conditions under which a package may be copied", True),
+    ("artistic-2.0", "package", "this license establishes the terms under which a given free software package may be copied", True),
+    *(
+        (f"{label}-{number.replace(' ', '.')}", "gnu", f"under the terms of the gnu {name} public license as published by the free software foundation either version {number} of the license", True)
+        for label, name, numbers in (("gpl", "general", "1|2|3"), ("lgpl", "(?:lesser|library) general", "2|2 1|3"), ("agpl", "affero general", "3"))
+        for number in numbers.split("|")
+    ),
+)
+
 # Form, its pattern around a license's name, and its score; the first that fits a place ranks highest.
 FORMS = (
     ("spdx license identifier {name}(?: license)?{version}", 1.0),
@@ -109,12 +151,12 @@ FORMS = (
 VERSION = "(?: version)? v?{number}"
 
 # What a text must hold for any rule to fit.
-GATE = " (?:licen[cs]ed?|spdx|under) "
+GATE = f" (?:licen[cs]ed?|spdx|under|{'|'.join(sorted({keyword for _, keyword, _, _ in TEXTS}))}) "
 
 
 def rules() -> list[dict]:
-    """Every rule. Rules rank by their form, and of one form those that name a version rank before those that don't."""
-    found = []
+    """Every rule. Rules rank by their form, and of one form those that name a version rank before those that don't. Sentences of license texts rank with the first form."""
+    found = [{"rank": int(not own), "label": label, "keywords": [keyword], "pattern": f"(?<= ){pattern}(?= )", "score": 0.95 if own else 0.8} for label, keyword, pattern, own in TEXTS]
     for place, (form, score) in enumerate(FORMS):
         for with_version in (True, False):
             for label, keywords, name, versions in LICENSES:

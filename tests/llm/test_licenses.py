@@ -68,6 +68,37 @@ def test_every_spelling_of_a_name_is_found(spark):
     assert [notice for i, notice in enumerate(notices) if notice[1] not in found[i]] == []
 
 
+def test_license_texts_without_a_title(spark):
+    mit = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'
+    conditions = "Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce it in the materials provided with the distribution."
+    bsd = f"Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. {conditions}"
+    endorse = "Neither the name of the holder nor the names of its contributors may be used to endorse or promote products derived from this software."
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        "Permission is hereby granted, free of charge": "mit",
+        mit: "mit",
+        f"{mit}, and to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED": "mit-0",
+        "Redistribution and use in source and binary forms": "bsd",
+        f"{bsd} THIS SOFTWARE IS PROVIDED": "bsd-2-clause",
+        f"{bsd} 3. {endorse} THIS SOFTWARE IS PROVIDED": "bsd-3-clause",
+        f"{bsd} 3. All advertising materials mentioning features must say so. 4. {endorse}": "bsd-4-clause",
+        f"{isc}.": "0bsd",
+        f"{isc}, provided that the above copyright notice appears": "isc",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications": "zlib",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl-3",
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[d.label for d in r.detections] for r in licenses.scan_licenses(frame).orderBy("doc_id").collect()]
+    assert found == [[label] for label in texts.values()]
+
+
+def test_every_license_text_passes_the_gate(spark):
+    plain_text = lambda pattern: re.sub(r"\(\?[=!].*", "", pattern).replace("[^ ]+", "software")
+    sentences = [text for _, _, pattern, _ in licenses.TEXTS for text in spellings(re._parser.parse(plain_text(pattern)))]
+    frame = spark.createDataFrame(list(enumerate(sentences)), "doc_id long, text string")
+    assert licenses.scan_licenses(frame).where("size(detections) = 0").count() == 0
+
+
 def test_there_are_hundreds_of_rules(no_docs):
     assert len(licenses.rules()) > 300
     assert not licenses.scan_licenses(no_docs).count()
