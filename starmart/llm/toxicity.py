@@ -95,7 +95,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     """Train on the labelled documents that are not held out, at most about ``per_class`` of each class.
 
     Labels of one id count as toxic if any is; rows without id or label are
-    left out. The sample's size is fixed, so one task trains on it.
+    left out. Of rows that repeat an id, one text is trained on. So the sample's
+    size is fixed, and one task trains on it.
     """
     marked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     marked = marked.groupBy("doc_id").agg((F.max("toxic") > 0).alias("is_toxic"))
@@ -103,6 +104,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     share = F.when(F.col("is_toxic"), per_class / max(sizes.get(True, 1), 1)).otherwise(per_class / max(sizes.get(False, 1), 1))
     sample = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = texts.groupBy("doc_id", "is_toxic").agg(F.max("text").alias("text"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(batch.column("text").to_pylist(), batch.column("is_toxic").to_pylist())]

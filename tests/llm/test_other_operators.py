@@ -65,6 +65,16 @@ def test_toxicity_without_labels_and_with_odd_texts(docs, no_docs, spark):
     assert toxicity.keep_harmless(docs, np.zeros(1 << toxicity.BUCKET_BITS, np.float32), -1.0).exceptAll(docs).count() == 0
 
 
+def test_toxicity_trains_on_one_row_of_each_document(spark, monkeypatch):
+    ids = spark.range(40).where(~toxicity.held_out(F.col("id")))
+    labels = ids.select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    once = ids.select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id")).alias("text"))
+    hot = once.where("doc_id = 1").crossJoin(spark.range(500)).select("doc_id", "text")
+    count = lambda texts, toxic: (np.zeros(1, np.float32), float(len(texts)))
+    monkeypatch.setattr(toxicity, "train", count)
+    assert toxicity.fit_toxicity(once.union(hot), labels)[1] == once.count()
+
+
 def vectors(spark, found):
     return spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v], 1) for i, v in found], "vec_id long, embedding array<float>, rank int")
 
@@ -99,16 +109,6 @@ def test_neighbours_without_clusters(spark):
     assert len(rows) == 400 * 20 and hits >= 0.9 * len(rows)
 
 
-def test_neighbours_with_equal_and_unusable_vectors(spark, no_docs):
-    found = [(i, [1.0, 2.0, 3.0]) for i in range(100, 400)] + [(i, [float(i), 1.0, 0.0]) for i in range(1, 30)]
-    odd = [(1000, None), (1020, [0.0, 0.0, 0.0]), (1040, [1.0, None, 1.0]), (1060, [float("nan"), 1.0, 1.0]), (1080, [float("inf"), 1.0, 1.0]), (None, [1.0, 1.0, 1.0])]
-    rows = neighbours.nearest(vectors(spark, found + odd), F.col("vec_id") % 20 == 0, block=50).collect()
-    exact = exact_nearest(found, 20)
-    assert {r.query_id for r in rows} == set(exact)
-    for query, best in exact.items():
-        own = sorted((r for r in rows if r.query_id == query), key=lambda r: r["rank"])
-        assert [(r.vec_id, r.score) for r in own] == best
-    assert not neighbours.nearest(vectors(spark, odd[:5]), F.col("vec_id") % 20 == 0).count()
 def test_neighbours_whose_ids_repeat(spark):
     chance = np.random.default_rng(1)
     found = list(enumerate(chance.normal(size=(600, 8))))
@@ -125,6 +125,16 @@ def test_recall_counts_a_repeated_id_once():
     assert len(neighbours.first_of_each(order, ids, 20)) == 10
 
 
+def test_neighbours_with_equal_and_unusable_vectors(spark, no_docs):
+    found = [(i, [1.0, 2.0, 3.0]) for i in range(100, 400)] + [(i, [float(i), 1.0, 0.0]) for i in range(1, 30)]
+    odd = [(1000, None), (1020, [0.0, 0.0, 0.0]), (1040, [1.0, None, 1.0]), (1060, [float("nan"), 1.0, 1.0]), (1080, [float("inf"), 1.0, 1.0]), (None, [1.0, 1.0, 1.0])]
+    rows = neighbours.nearest(vectors(spark, found + odd), F.col("vec_id") % 20 == 0, block=50).collect()
+    exact = exact_nearest(found, 20)
+    assert {r.query_id for r in rows} == set(exact)
+    for query, best in exact.items():
+        own = sorted((r for r in rows if r.query_id == query), key=lambda r: r["rank"])
+        assert [(r.vec_id, r.score) for r in own] == best
+    assert not neighbours.nearest(vectors(spark, odd[:5]), F.col("vec_id") % 20 == 0).count()
 
 
 def without_boilerplate(rows, sites):
@@ -149,11 +159,6 @@ def test_boilerplate_lines(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame).collect()} == without_boilerplate(rows, line_dedup.SITES)
 
 
-def test_boilerplate_keeps_rows_and_columns(docs, no_docs):
-    result = line_dedup.drop_boilerplate(docs)
-    assert result.columns == [*docs.columns, "n_lines", "n_removed"]
-    assert result.drop("n_lines", "n_removed").exceptAll(docs).count() == 0 and result.count() == docs.count()
-    assert not line_dedup.drop_boilerplate(no_docs).count()
 def test_short_boilerplate_lines(spark):
     rows = [(i, f"All rights reserved.\n\n版权所有\n{prose(i, 3)}", f"site{i}") for i in range(line_dedup.SITES)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -161,3 +166,8 @@ def test_short_boilerplate_lines(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame).collect()} == expected
 
 
+def test_boilerplate_keeps_rows_and_columns(docs, no_docs):
+    result = line_dedup.drop_boilerplate(docs)
+    assert result.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert result.drop("n_lines", "n_removed").exceptAll(docs).count() == 0 and result.count() == docs.count()
+    assert not line_dedup.drop_boilerplate(no_docs).count()
