@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, fingerprints, licenses, line_dedup, neighbours, packing, pii, simhash, token_counts, toxicity
+from starmart.llm import bpe, divergence, fingerprints, licenses, line_dedup, neighbours, packing, pii, simhash, token_counts, toxicity
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -100,3 +100,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sources share."""
     return line_dedup.drop_boilerplate(table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of every source differs from that of others in its language."""
+    return divergence.audit_divergence(table(spark, folder, "documents"))
