@@ -1,7 +1,7 @@
 """The operators of this package on the corpus tables.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``, works on the whole table and
+``labels.parquet``, ``embeddings.parquet`` and ``pages.parquet``, works on the whole table and
 returns its digest columns.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, divergence, fingerprints, licenses, line_dedup, neighbours, packing, pii, simhash, token_counts, toxicity
+from starmart.llm import bpe, divergence, fingerprints, licenses, line_dedup, main_text, neighbours, packing, pii, simhash, token_counts, toxicity
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -105,3 +105,8 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How the vocabulary of every source differs from that of others in its language."""
     return divergence.audit_divergence(table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_text.extract_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
