@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -18,6 +18,36 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def as_variable(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, zero: Column, kind: str, add: Callable[[Column, Column], Column], chunk: int = 64) -> Column:
+    """What each value of an array makes with all before it, like a running sum.
+
+    ``add`` must be associative, with ``zero`` as its neutral value of type
+    ``kind``. Growing an array copies it, so chunks are added up first, and then
+    the values within each. Without that, time would grow with the square of the array's size.
+    """
+
+    def grown(part: Column, start: Column) -> Column:
+        """The start and what each value makes of it."""
+        return F.aggregate(part, F.array(start).cast(f"array<{kind}>"), lambda seen, value: F.concat(seen, F.array(add(F.element_at(seen, -1), value))))
+
+    def in_chunks(values: Column) -> Column:
+        last = F.floor((F.size(values) - 1) / chunk).cast("int")
+        chunks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * chunk + 1, F.lit(chunk)))
+        return F.when(F.size(values) > 0, as_variable(chunks, within)).otherwise(F.array().cast(f"array<{kind}>"))
+
+    def within(chunks: Column) -> Column:
+        starts = grown(F.transform(chunks, lambda part: F.aggregate(part, zero, add)), zero)
+        rest = lambda part, start: F.slice(grown(part, start), F.lit(2), F.size(part))
+        return as_variable(starts, lambda starts: F.flatten(F.transform(chunks, lambda part, i: rest(part, starts[i]))))
+
+    return as_variable(values, in_chunks)
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Write the frame to the session's shared checkpoint folder and read it from there."""
     checkpoint_dir(frame.sparkSession)

@@ -19,7 +19,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import whole_text
+from starmart.llm.common import as_variable, running, whole_text
 
 # Words are runs of digits, ASCII letters and all characters outside ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -100,29 +100,28 @@ LICENSES = (
     ("openrail", "rail|openrail", "(?:creativeml )?open ?rail(?: m)?", ""),
 )
 
-# Openings that several licenses share, and what follows within so many words.
+# Openings that several licenses share.
 GRANT = "permission is hereby granted free of charge"
 MIT_GRANT = f"{GRANT} to any person obtaining a copy of this software and associated documentation files"
 BSD_GRANT = "redistribution and use in source and binary forms"
 ISC_GRANT = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
-SOON = " (?:[^ ]++ ){0,120}?"
-LATER = " (?:[^ ]++ ){0,250}?"
 
 # License, a keyword, a sentence of its text as a pattern over words, and whether the sentence is its
-# own. Others are those of the most common license that has them, and yield to more exact ones.
+# own. Others are those of the most common license that has them, and yield to more exact ones. Some
+# sentences count only if a text that follows has other words, or lacks some.
 TEXTS = (
     ("mit", "hereby", GRANT, False),
     ("mit", "hereby", MIT_GRANT, False),
-    ("mit-0", "hereby", f"{MIT_GRANT}(?={SOON}is furnished to do so the software is provided)", True),
-    ("x11", "hereby", f"{MIT_GRANT}(?={LATER}except as contained in this notice the name)", True),
+    ("mit-0", "hereby", MIT_GRANT, True, "is furnished to do so the software is provided"),
+    ("x11", "hereby", MIT_GRANT, True, "except as contained in this notice the name"),
     ("ncsa", "hereby", f"{MIT_GRANT} the [^ ]+ to deal with the software", True),
     ("bsl-1.0", "hereby", f"{GRANT} to any person or organization obtaining a copy of the software", True),
     ("ofl", "hereby", f"{GRANT} to any person obtaining a copy of the font software", True),
     ("bsd", "redistribution", BSD_GRANT, False),
-    ("bsd-2-clause", "redistribution", f"{BSD_GRANT}(?={SOON}provided with the distribution this software is provided)", True),
-    ("bsd-3-clause", "redistribution", f"{BSD_GRANT}(?!{SOON}(?:all advertising materials|the end user documentation))(?={SOON}endorse or promote products)", True),
-    ("bsd-4-clause", "redistribution", f"{BSD_GRANT}(?={SOON}all advertising materials)", True),
-    ("apache-1.1", "redistribution", f"{BSD_GRANT}(?={SOON}the end user documentation included with the redistribution)", True),
+    ("bsd-2-clause", "redistribution", BSD_GRANT, True, "provided with the distribution this software is provided"),
+    ("bsd-3-clause", "redistribution", BSD_GRANT, True, "endorse or promote products", "all advertising materials|the end user documentation"),
+    ("bsd-4-clause", "redistribution", BSD_GRANT, True, "all advertising materials"),
+    ("apache-1.1", "redistribution", BSD_GRANT, True, "the end user documentation included with the redistribution"),
     ("0bsd", "hereby", ISC_GRANT, True),
     ("isc", "hereby", f"{ISC_GRANT} provided that", True),
     ("hpnd", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted", True),
@@ -142,29 +141,44 @@ TEXTS = (
     ),
 )
 
-# Form, its pattern around a license's name, and its score; the first that fits a place ranks highest.
+# Words of identifiers and of the expressions that join them, as in "MIT OR Apache-2.0".
+EXPRESSION = "|".join(sorted({word for label, *_ in LICENSES for word in label.split("-")} | {"[0-9]+", "or", "and", "with", "only", "later"}))
+
+# Form, its pattern around a license's name, its score, and the keyword that replaces those of the name, which can
+# then be its identifier too. The first that fits a place ranks highest.
 FORMS = (
-    ("spdx license identifier {name}(?: license)?{version}", 1.0),
-    ("(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?{version}", 0.95),
-    ("{name} licen[cs]e{version}", 0.8),
+    ("spdx license identifier {name}(?: license)?{version}", 1.0, "spdx"),
+    (f"spdx license identifier (?:(?:{EXPRESSION}) ){{{{1,20}}}}?{{name}}{{version}}", 1.0, "spdx"),
+    ("(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?{version}", 0.95, None),
+    (f"licensed under (?:the )?(?:(?:{EXPRESSION}) ){{{{1,20}}}}?{{name}}{{version}}", 0.95, None),
+    ("{name} licen[cs]e{version}", 0.8, None),
+    ("{name}{version}(?: international| unported| generic)? licen[cs]e", 0.8, None),
 )
 VERSION = "(?: version)? v?{number}"
 
 # What a text must hold for any rule to fit.
-GATE = f" (?:licen[cs]ed?|spdx|under|{'|'.join(sorted({keyword for _, keyword, _, _ in TEXTS}))}) "
+GATE = f" (?:licen[cs]ed?|spdx|under|{'|'.join(sorted({keyword for _, keyword, *_ in TEXTS}))}) "
+
+# Patterns that fit any text, and none.
+ANY, NONE = "", "(?!)"
 
 
 def rules() -> list[dict]:
     """Every rule. Rules rank by their form, and of one form those that name a version rank before those that don't. Sentences of license texts rank with the first form."""
-    found = [{"rank": int(not own), "label": label, "keywords": [keyword], "pattern": f"(?<= ){pattern}(?= )", "score": 0.95 if own else 0.8} for label, keyword, pattern, own in TEXTS]
-    for place, (form, score) in enumerate(FORMS):
+    rule = lambda rank, label, keywords, pattern, score, later=ANY, never=NONE: {
+        "rank": rank, "label": label, "keywords": keywords, "pattern": f"(?<= ){pattern}(?= )", "score": score, "later": later, "never": never
+    }
+    found = [rule(int(not own), label, [keyword], pattern, 0.95 if own else 0.8, *follows) for label, keyword, pattern, own, *follows in TEXTS]
+    for place, (form, score, keyword) in enumerate(FORMS):
         for with_version in (True, False):
             for label, keywords, name, versions in LICENSES:
                 numbers = versions.split("|") if with_version and versions else [] if with_version else [""]
+                if keyword:
+                    keywords, name = keyword, f"(?:{name}|{label.replace('-', ' ')})"
                 for number in numbers:
                     pattern = form.format(name=name, version=VERSION.format(number=number) if number else "")
                     own = f"{label}-{number.replace(' ', '.')}" if number else label
-                    found.append({"rank": 2 * place + (not number), "label": own, "keywords": keywords.split("|"), "pattern": f"(?<= ){pattern}(?= )", "score": score})
+                    found.append(rule(2 * place + (not number), own, keywords.split("|"), pattern, score))
     return found
 
 
@@ -172,18 +186,25 @@ def count_words(spaced: Column) -> Column:
     return F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit("")))
 
 
-def places(text: Column, pattern: Column) -> Column:
-    """Where a pattern matches a text of words with single spaces around them: ``start`` and ``end`` in words, the end exclusive."""
+def places(text: Column, pattern: Column, later: Column | None = None, never: Column | None = None) -> Column:
+    """Where a pattern matches a text of words with single spaces around them: ``start`` and ``end`` in words, the end exclusive.
+
+    The text from a match to the next must fit ``later`` and not ``never``, if given.
+    """
     cut = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
+    match_words = lambda piece: count_words(F.coalesce(piece["match"], F.lit("")))
 
-    def add(total: Column, piece: Column) -> Column:
+    def place(found: Column) -> Column:
         # The space before a match ends the text before it, and the one after it begins the next.
-        start = total["at"] + count_words(piece["before"])
-        end = start + count_words(F.coalesce(piece["match"], F.lit("")))
-        span = F.when(piece["match"].isNotNull(), F.array(F.struct((start - 1).alias("start"), end.alias("end")))).otherwise(F.array())
-        return F.struct(end.alias("at"), F.concat(total["spans"], span).alias("spans"))
+        words = F.transform(found, lambda piece: count_words(piece["before"]) + match_words(piece))
+        ends = running(words, F.lit(0), "int", lambda total, n: total + n)
+        spans = F.zip_with(found, ends, lambda piece, end: F.struct((end - match_words(piece) - 1).alias("start"), end.alias("end"), piece["match"].alias("match")))
+        if later is None:
+            return F.filter(spans, lambda span: span["match"].isNotNull())
+        after = lambda i: F.get(found, i + 1)["before"]
+        return F.filter(spans, lambda span, i: span["match"].isNotNull() & F.rlike(after(i), later) & ~F.rlike(after(i), never))
 
-    return F.aggregate(cut, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")), add)["spans"]
+    return as_variable(cut, place)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -196,7 +217,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     columns of ``docs`` are not used.
     """
     all_rules = rules()
-    table = F.from_json(F.lit(json.dumps(all_rules)), "array<struct<rank:int,label:string,keywords:array<string>,pattern:string,score:double>>")
+    table = F.from_json(F.lit(json.dumps(all_rules)), "array<struct<rank:int,label:string,keywords:array<string>,pattern:string,score:double,later:string,never:string>>")
     keywords = F.array(*map(F.lit, sorted({word for rule in all_rules for word in rule["keywords"]})))
     # Only letters outside ASCII that no phrase or rule holds are lowered beyond A-Z, so words stay as many.
     rows = docs.select("doc_id", F.regexp_replace(F.concat(F.lit(" "), F.lower(whole_text()), F.lit(" ")), BETWEEN_WORDS, " ").alias("spaced"))
@@ -215,9 +236,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.when(text.rlike(GATE), F.array_intersect(F.split(text, " "), keywords)).otherwise(F.array().cast("array<string>")).alias("keywords"),
     )
     tried = F.filter(table, lambda rule: F.arrays_overlap("keywords", rule["keywords"]))
-    found = F.transform(tried, lambda rule: with_label(places(text, rule["pattern"]), rank=rule["rank"], label=rule["label"], score=rule["score"]))
+    found = F.transform(tried, lambda rule: with_label(places(text, rule["pattern"], rule["later"], rule["never"]), rank=rule["rank"], label=rule["label"], score=rule["score"]))
     no_detection = F.array().cast("array<struct<start:int,end:int,rank:int,label:string,score:double>>")
-    rows = rows.withColumn("all", F.when(F.size("keywords") > 0, F.array_sort(F.flatten(found))).otherwise(no_detection))
+    rows = rows.withColumn("all", F.when(F.size("keywords") > 0, F.array_distinct(F.array_sort(F.flatten(found)))).otherwise(no_detection))
     # What contains a detection starts at most a rule's reach away, so it is among the nearest in this order.
     around = lambda i: F.slice("all", F.greatest(i - 99, F.lit(1)), F.lit(200))
     longer = lambda x, y: y["end"] - y["start"] > x["end"] - x["start"]

@@ -29,8 +29,8 @@ SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 
 def line_rows(docs: DataFrame) -> DataFrame:
     """``row_key``, ``doc_id``, ``site``, ``line`` (a hash) and ``at`` of each line that is not blank. Lines are compared without the white space around them."""
-    lines = docs.select("row_key", "doc_id", F.col("source").alias("site"), F.posexplode(F.split(whole_text(), "\n")).alias("at", "words"))
-    return lines.where(F.col("words").rlike(r"\S")).select("row_key", "doc_id", "site", F.xxhash64(F.trim("words")).alias("line"), "at")
+    lines = docs.select("row_key", "doc.doc_id", F.col("doc.source").alias("site"), F.posexplode(F.split(whole_text("doc.text"), "\n")).alias("at", "words"))
+    return lines.where(F.col("words").rlike(r"\S")).select("row_key", "doc_id", "site", F.xxhash64(F.btrim("words", F.lit(" \t\v\f\r"))).alias("line"), "at")
 
 
 def boilerplate(lines: DataFrame, sites: int) -> DataFrame:
@@ -57,7 +57,8 @@ def drop_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     alike; rows without a source count for no site but lose lines too.
     """
     # Rows are told apart by id and text, as an id can repeat or be missing.
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text", F.lit(1)))
+    # The caller's columns stay in a struct, apart from those that are added here.
+    keyed = docs.select(F.xxhash64("doc_id", "text", F.lit(1)).alias("row_key"), F.struct("*").alias("doc"))
     lines = line_rows(keyed)
     # Tables that lines are joined to are written first. A join that reads both sides from a shuffle
     # can be split where one line has very many rows.
@@ -70,10 +71,12 @@ def drop_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     first = cut_lineage(first)
     removed = candidates.join(first, "line").where(place() != F.col("first"))
     removed = removed.groupBy("row_key").agg(F.collect_set("at").alias("removed_lines"))
-    joined = keyed.join(removed, "row_key", "left").withColumn("lines", F.split("text", "\n"))
+    joined = keyed.join(removed, "row_key", "left").withColumn("lines", F.split("doc.text", "\n"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed_lines"))
+    left = F.array_join(F.transform(stay, lambda at: F.col("lines")[at]), "\n")
+    text = F.when(F.col("removed_lines").isNull(), F.col("doc.text")).otherwise(left)
     return joined.select(
-        *(F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda at: F.col("lines")[at]), "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
-        F.when(F.col("text") == "", 0).otherwise(F.coalesce(F.array_size("lines"), F.lit(0))).cast("long").alias("n_lines"),
+        *((text if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
+        F.when(F.col("doc.text") == "", 0).otherwise(F.coalesce(F.array_size("lines"), F.lit(0))).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"),
     )

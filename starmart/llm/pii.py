@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import whole_text
+from starmart.llm.common import as_variable, running, whole_text
 
 # Characters before and after a span in which context words count.
 NEARBY = 40
@@ -94,10 +94,8 @@ KINDS = (
 
 def gather(texts: Column, join: Callable[[Column, Column], Column]) -> Column:
     """For each of the texts between matches, what ``join`` makes of it and those gathered before. Short ones without letters part the entries of a list and are passed over."""
-    last = lambda seen: F.coalesce(F.try_element_at(seen, F.lit(-1)), F.lit(""))
-    counts = lambda text: text.rlike(r"\p{L}") | (F.length(text) > NEARBY)
-    add = lambda seen, text: F.concat(seen, F.array(F.when(counts(text), join(last(seen), text)).otherwise(last(seen))))
-    return F.aggregate(texts, F.array().cast("array<string>"), add)
+    counting = F.transform(texts, lambda text: F.when(text.rlike(r"\p{L}") | (F.length(text) > NEARBY), text).otherwise(""))
+    return running(counting, F.lit(""), "string", join)
 
 
 def pieces(kind: Kind, text: Column, context: bool = True) -> Column:
@@ -115,8 +113,7 @@ def pieces(kind: Kind, text: Column, context: bool = True) -> Column:
         right = F.reverse(gather(F.reverse(before), lambda seen, piece: F.left(F.concat(piece, seen), F.lit(NEARBY)))) if context else none
         return F.arrays_zip(before, matches, left, F.slice(right, F.lit(2), F.size(before))).cast(shape)
 
-    # The array of one makes the texts between matches a variable, so they are cut once.
-    return F.when(text.rlike(kind.gate), F.transform(F.array(F.split(text, kind.pattern, -1)), cut)[0]).otherwise(F.array().cast(shape))
+    return F.when(text.rlike(kind.gate), as_variable(F.split(text, kind.pattern, -1), cut)).otherwise(F.array().cast(shape))
 
 
 def score(kind: Kind, piece: Column) -> Column:
@@ -127,15 +124,14 @@ def score(kind: Kind, piece: Column) -> Column:
 
 def spans(kind: Kind, order: int, text: Column) -> Column:
     """A kind's reported spans, with places in characters from 0 and the end exclusive."""
+    match_length = lambda piece: F.coalesce(F.length(piece["match"]), F.lit(0))
 
-    def add(total: Column, piece: Column) -> Column:
-        start = total["at"] + F.length(piece["before"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(kind.name).alias("kind"), score(kind, piece).alias("score"))
-        return F.struct(end.alias("at"), F.concat(total["spans"], F.array(span)).alias("spans"))
+    def place(found: Column) -> Column:
+        lengths = F.transform(found, lambda piece: F.length(piece["before"]) + match_length(piece))
+        ends = running(lengths, F.lit(0), "int", lambda total, length: total + length)
+        return F.zip_with(found, ends, lambda piece, end: F.struct((end - match_length(piece)).alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(kind.name).alias("kind"), score(kind, piece).alias("score")))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string,score:double>>").alias("spans"))
-    return F.filter(F.aggregate(pieces(kind, text), none, add)["spans"], lambda span: span["score"] >= LEAST_SCORE)
+    return F.filter(as_variable(pieces(kind, text), place), lambda span: span["score"] >= LEAST_SCORE)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

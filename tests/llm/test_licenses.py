@@ -93,8 +93,8 @@ def test_license_texts_without_a_title(spark):
 
 
 def test_every_license_text_passes_the_gate(spark):
-    plain_text = lambda pattern: re.sub(r"\(\?[=!].*", "", pattern).replace("[^ ]+", "software")
-    sentences = [text for _, _, pattern, _ in licenses.TEXTS for text in spellings(re._parser.parse(plain_text(pattern)))]
+    plain_text = lambda pattern: pattern.replace("[^ ]+", "software")
+    sentences = [" ".join([text, *follows[:1]]) for _, _, pattern, _, *follows in licenses.TEXTS for text in spellings(re._parser.parse(plain_text(pattern)))]
     frame = spark.createDataFrame(list(enumerate(sentences)), "doc_id long, text string")
     assert licenses.scan_licenses(frame).where("size(detections) = 0").count() == 0
 
@@ -102,3 +102,30 @@ def test_every_license_text_passes_the_gate(spark):
 def test_there_are_hundreds_of_rules(no_docs):
     assert len(licenses.rules()) > 300
     assert not licenses.scan_licenses(no_docs).count()
+
+
+def labels_of(spark, texts: list[str]) -> list[set[str]]:
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = {r.doc_id: {d.label for d in r.detections} for r in licenses.scan_licenses(frame).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_every_identifier(spark):
+    labels = {f"{label}-{number.replace(' ', '.')}" if number else label for label, _, _, numbers in licenses.LICENSES for number in numbers.split("|")}
+    found = labels_of(spark, [f"SPDX-License-Identifier: {label.upper()}" for label in sorted(labels)])
+    assert [label for label, own in zip(sorted(labels), found) if label not in own] == []
+
+
+def test_expressions_and_long_notices(spark):
+    filler = "these words stand between the parts of a notice " * 60
+    texts = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"mit", "apache-2.0"},
+        "// SPDX-License-Identifier: MIT/Apache-2.0": {"mit", "apache-2.0"},
+        "SPDX-License-Identifier: GPL-2.0-only AND BSD-3-Clause": {"gpl-2.0", "bsd-3-clause"},
+        "Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc-4.0"},
+        f"{licenses.BSD_GRANT} {filler} endorse or promote products": {"bsd-3-clause"},
+        f"{licenses.BSD_GRANT} {filler} all advertising materials {filler} endorse or promote products": {"bsd-4-clause"},
+        f"{licenses.MIT_GRANT} {filler} except as contained in this notice the name of": {"x11"},
+    }
+    for text, own, expected in zip(texts, labels_of(spark, list(texts)), texts.values()):
+        assert own >= expected, (text[:80], own)

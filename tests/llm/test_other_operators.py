@@ -8,6 +8,7 @@ import numpy as np
 from conftest import prose
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import fingerprints, line_dedup, neighbours, queries, toxicity
 
 
@@ -166,6 +167,22 @@ def test_short_boilerplate_lines(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame).collect()} == expected
 
 
+def test_line_ends_make_no_difference(spark):
+    lines = ["One shared line.", " Another one here.", "版权所有"]
+    rows = [(i, ("\r\n" if i % 2 else "\n").join([*lines, f"own{i}"]), f"site{i}") for i in range(2 + line_dedup.SITES)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    removed = {r.doc_id: (r.n_removed, r.text) for r in line_dedup.drop_boilerplate(frame).collect()}
+    assert removed == {i: (3, f"own{i}") if i else (0, text) for i, text, _ in rows}
+
+
+def test_columns_named_like_helpers_come_back(spark):
+    rows = [(i, f"A line on every site.\nown{i}", f"site{i}", f"a{i}", i, [i]) for i in range(line_dedup.SITES)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lines string, row_key long, removed_lines array<int>")
+    for result in (line_dedup.drop_boilerplate(frame), corpus_pipeline.drop_shared_lines(spark, frame.withColumn("n_chars", F.lit(0)), ""), corpus_pipeline.keep_one_of_each(spark, frame, "")):
+        kept = result.select("lines", "row_key", "removed_lines").collect()
+        assert sorted(map(tuple, kept)) == [(f"a{i}", i, [i]) for i in range(line_dedup.SITES)]
+
+
 def test_boilerplate_keeps_rows_and_columns(docs, no_docs):
     result = line_dedup.drop_boilerplate(docs)
     assert result.columns == [*docs.columns, "n_lines", "n_removed"]

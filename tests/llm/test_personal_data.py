@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from itertools import accumulate
 
 from starmart.llm import pii
 
@@ -91,3 +93,13 @@ def test_masking_leaves_nothing_and_changes_nothing_else(spark, docs):
 
 def test_empty_table(no_docs):
     assert not pii.find_personal_data(no_docs).count()
+
+
+def test_many_matches_in_one_text(spark):
+    """Places stay right beyond the chunks that lengths are added up in, and time does not grow with the square of the matches."""
+    lines = [f"user{i}@mail.example" for i in range(64_000)]
+    began = time.time()
+    row = pii.find_personal_data(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert time.time() - began < 60
+    starts = list(accumulate((len(line) + 1 for line in lines[:-1]), initial=0))
+    assert [(span.start, span.end) for span in row.spans] == [(at, at + len(line)) for at, line in zip(starts, lines)]
