@@ -33,12 +33,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows are told apart by id and text, as an id can repeat or be missing; those
     without an id come last.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text", F.lit(1)))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    groups = simhash.near_duplicates(keyed.select(place.alias("doc_id"), "text"), shingle=3, distance=3)
+    keyed = docs.select(F.xxhash64("doc_id", "text", F.lit(1)).alias("row_key"), F.struct("*").alias("doc"))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row_key")
+    groups = simhash.near_duplicates(keyed.select(place.alias("doc_id"), "doc.text"), shingle=3, distance=3)
     first = groups.select("component_id.row_key").distinct()
     # Copies of a row are combined before they are shuffled.
-    return keyed.dropDuplicates(["row_key"]).join(first, "row_key").select(docs.columns)
+    return keyed.dropDuplicates(["row_key"]).join(first, "row_key").select("doc.*")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
