@@ -15,6 +15,7 @@ to the hash up to which both keep all.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,28 +84,40 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 def with_next(docs: DataFrame) -> DataFrame:
     """Documents cut into ranges of descending ids; each range ends with a copy of the next range's first document.
 
-    Adds ``range`` and ``guest`` (true for the copy). Range bounds are
+    Adds ``range``, ``guest`` (true for the copy) and ``copies``. Range bounds are
     quantiles of the ids, so what reaches the driver is a few numbers per range.
+    An id that fills several ranges is cut by the hashes of its texts, and its
+    equal rows are combined into one with their number in ``copies``.
     """
     spark = docs.sparkSession
     keyed = docs.select("doc_id", whole_text().alias("text"), F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("place"))
+    keyed = keyed.withColumns({"turn": F.xxhash64("text"), "copies": F.lit(1).cast("long")})
     n = RANGES_PER_TASK * shuffle_width(spark)
-    bounds = sorted(set(keyed.select(F.col("place").cast("double")).approxQuantile("place", [i / n for i in range(1, n)], 0.1 / n)))
-    splits = [float("-inf"), *(bounds or [0.0]), float("inf")]
+    quantiles = keyed.select(F.col("place").cast("double")).approxQuantile("place", [i / n for i in range(1, n)], 0.1 / n)
+    splits = [float("-inf"), *(sorted(set(quantiles)) or [0.0]), float("inf")]
+    crowded = {int(place): times for place, times in Counter(quantiles).items() if times > 1 and abs(place) < 2**53}  # larger ids are not exact here
+    part = F.lit(0)
+    if crowded:
+        in_crowd = F.col("place").isin(*crowded)
+        combined = keyed.where(in_crowd).groupBy("doc_id", "text", "place", "turn").agg(F.sum("copies").alias("copies"))
+        keyed = keyed.where(~in_crowd).unionByName(combined)
+        parts = F.create_map(*(F.lit(x) for item in crowded.items() for x in item))[F.col("place")]
+        part = F.when(in_crowd, 1 + F.floor((F.col("turn") / 2.0**64 + 0.5) * parts)).otherwise(0)
     to_range = Bucketizer(splits=splits, inputCol="place_value", outputCol="range_value")
     ranged = lambda frame: (
         to_range.transform(frame.withColumn("place_value", F.col("place").cast("double")))
-        .withColumn("range", -F.col("range_value").cast("long"))
+        .withColumn("range", -F.col("range_value").cast("long") * (n + 2) + part)
         .drop("place_value", "range_value")
     )
-    firsts = ranged(keyed.select("place")).groupBy("range").agg(F.max("place").alias("place")).orderBy("range").collect()
-    before = [(row.place, other.range) for row, other in zip(firsts, firsts[-1:] + firsts[:-1])]
-    heads = spark.createDataFrame(before, "place long, guest_of long")
-    rows = ranged(keyed).join(F.broadcast(heads), "place", "left")
+    first = F.min(F.struct(F.bitwise_not("place").alias("below"), "turn"))
+    firsts = ranged(keyed.select("place", "turn")).groupBy("range").agg(first.alias("first")).orderBy("range").collect()
+    before = [(~row.first.below, row.first.turn, other.range) for row, other in zip(firsts, firsts[-1:] + firsts[:-1])]
+    heads = spark.createDataFrame(before, "place long, turn long, guest_of long")
+    rows = ranged(keyed).join(F.broadcast(heads), ["place", "turn"], "left")
     own = F.struct(F.col("range"), F.lit(False).alias("guest"))
     guest = F.struct(F.col("guest_of").alias("range"), F.lit(True).alias("guest"))
     places = F.when(F.col("guest_of").isNull(), F.array(own)).otherwise(F.array(own, guest))
-    return rows.withColumn("seat", F.explode(places)).select("doc_id", "text", "place", "seat.range", "seat.guest")
+    return rows.withColumn("seat", F.explode(places)).select("doc_id", "text", "place", "turn", "copies", "seat.range", "seat.guest")
 
 
 def half_replaced(text: str, other: str) -> str:
@@ -128,20 +141,29 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     rows = with_next(docs)
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, size = [], 0
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each document with its sketch, the next one's text and sketch, and how often the pair is there."""
         before = None
         for batch in batches:
-            columns = [batch.column(name) for name in ("doc_id", "text", "range", "guest")]
-            for doc_id, text, part, guest in zip(*(c.to_pylist() for c in columns)):
+            columns = [batch.column(name) for name in ("doc_id", "text", "range", "guest", "copies")]
+            for doc_id, text, part, guest, copies in zip(*(c.to_pylist() for c in columns)):
                 own = sketch(text)
                 if before and before[3] == part and not before[4]:
-                    edited = half_replaced(before[1], text)
-                    changed = sketch(edited)
-                    digest = hashlib.sha256(edited.encode()).hexdigest()
-                    ready.append((before[0], len(before[1]), digest, as_text(before[2]), as_text(changed), likeness(before[2], changed), likeness(before[2], own)))
-                    size += len(before[1])
+                    yield *before[:3], text, own, 1
+                if copies > 1 and not guest:
+                    yield doc_id, text, own, text, own, copies - 1
                 before = (doc_id, text, own, part, guest)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready, size = [], 0
+        for doc_id, text, own, other, others, times in pairs(batches):
+            edited = half_replaced(text, other)
+            changed = sketch(edited)
+            digest = hashlib.sha256(edited.encode()).hexdigest()
+            row = (doc_id, len(text), digest, as_text(own), as_text(changed), likeness(own, changed), likeness(own, others))
+            for _ in range(times):
+                ready.append(row)
+                size += 100 + len(text)
                 if size > 4_000_000:
                     yield to_batch(ready)
                     ready, size = [], 0
@@ -151,5 +173,5 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     names = [part.split()[0] for part in schema.split(", ")]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     to_batch = lambda ready: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*ready), types)], names=names)
-    ordered = rows.repartitionByRange(shuffle_width(docs.sparkSession), "range").sortWithinPartitions("range", "guest", F.desc("place"), F.xxhash64("text"))
-    return ordered.select("doc_id", "text", "range", "guest").mapInArrow(compare, schema)
+    ordered = rows.repartitionByRange(shuffle_width(docs.sparkSession), "range").sortWithinPartitions("range", "guest", F.desc("place"), "turn")
+    return ordered.select("doc_id", "text", "range", "guest", "copies").mapInArrow(compare, schema)

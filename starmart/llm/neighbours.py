@@ -35,7 +35,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common import cut_at_keys, runs, shuffle_width
+from starmart.llm.common import cut_at_keys, cut_lineage, runs, shuffle_width
 
 TREES = 4
 
@@ -192,6 +192,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    rows = cut_lineage(rows.distinct())  # a row in very many copies is combined before it is shuffled
     length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     n, asking, longest = rows.agg(F.count("*"), F.count_if("is_query"), F.max(length)).first()
     schema = "query_id long, rank int, vec_id long, score double"
@@ -267,7 +268,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
     asked = rows.where("is_query").select("vec_id", "embedding").mapInArrow(ask, shape)
     # A leaf of many vectors is cut into blocks, and its queries go to each block.
     crowds = F.broadcast(members.groupBy("place").count().where(F.col("count") > block).select("place", F.ceil(F.col("count") / block).alias("blocks")))
-    own_block = F.pmod(F.xxhash64("vec_id"), F.coalesce("blocks", F.lit(1)))
+    own_block = F.pmod(F.xxhash64("vec_id", "embedding"), F.coalesce("blocks", F.lit(1)))
     every_block = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
     both = (
         members.join(crowds, "place", "left").select("vec_id", "embedding", F.lit(False).alias("asks"), "place", own_block.alias("block"))

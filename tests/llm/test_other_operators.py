@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 from conftest import prose
@@ -27,6 +28,53 @@ def test_fingerprints_of_edited_and_next_documents(docs):
         assert row.near_next == fingerprints.likeness(fingerprints.sketch(text), fingerprints.sketch(other))
 
 
+def plain_sketch(text: str) -> list[int]:
+    """Hashes of all runs of 16 characters, one by one: those in the lowest sixteenth, or else the 32 smallest."""
+    hashes = set()
+    for i in range(max(len(text) - 15, min(len(text), 1))):
+        h = 0
+        for c in text[i : i + 16].ljust(16, "\0") if len(text) >= 16 else text:
+            h = h * 0x01000193 + ord(c) + 1
+        h = h * 0x01000193 ** max(16 - len(text), 0) % 2**32
+        h = (h ^ h >> 16) * 0x85EBCA6B % 2**32
+        h = (h ^ h >> 13) * 0xC2B2AE35 % 2**32
+        hashes.add(h ^ h >> 16)
+    low = sorted(h for h in hashes if h < 2**28)
+    return low if len(low) >= 32 else sorted(hashes)[:32]
+
+
+def plain_likeness(a: list[int], b: list[int]) -> float:
+    """The shared part of the shorter list, below the hash up to which both are whole."""
+    until = min(max(x[-1], 2**28 - 1) if len(x) >= 32 else 2**32 for x in (a, b))
+    a, b = ({h for h in x if h <= until} for x in (a, b))
+    return len(a & b) / min(len(a), len(b)) if a and b else float(len(a) == len(b))
+
+
+def test_fingerprints_equal_plain_ones(spark):
+    texts = ["", "a", "short text", prose(1, 5), prose(2, 80), prose(2, 80) + prose(3, 200), prose(4, 3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in fingerprints.fingerprint_documents(rows).collect():
+        text, other = texts[row.doc_id], texts[row.doc_id - 1]
+        half = len(text) // 2
+        own, edited = plain_sketch(text), plain_sketch(text[: len(text) - half] + other[:half])
+        assert row.fingerprint == "".join(f"{h:08x}" for h in own)
+        assert row.near_edited == plain_likeness(own, edited)
+        assert row.near_next == plain_likeness(own, plain_sketch(other))
+
+
+def test_fingerprints_of_one_id_in_most_rows(spark):
+    texts = [prose(i % 50, 30) for i in range(900)]
+    rows = [(7, text) for text in texts] + [(i, prose(i, 20)) for i in range(100, 500)] + [(7, prose(3, 900))] * 300
+    ranges = fingerprints.with_next(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert ranges.where("not guest and doc_id = 7").select("range").distinct().count() > 5
+    assert ranges.where("not guest").agg(F.sum("copies")).first()[0] == len(rows)
+    found = fingerprints.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    own = Counter((r.doc_id, r.fingerprint) for r in found)
+    assert own == Counter((i, fingerprints.as_text(fingerprints.sketch(text))) for i, text in rows)
+    # Within an id, rows come in the order of their texts' hashes, so all but the last of equal rows are followed by a copy.
+    assert sum(r.near_next == 1 for r in found if r.doc_id == 7) >= 1200 - 51
+
+
 def test_fingerprints_keep_repeated_rows_and_rows_without_id(docs, no_docs):
     assert fingerprints.fingerprint_documents(docs).count() == docs.count()
     assert not fingerprints.fingerprint_documents(no_docs).count()
