@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, customers, delivery, geo, models, quality, refresh, reviews, sales, summaries
+from starmart.plans import approx, customers, delivery, geo, history, mart, models, quality, refresh, retention, reviews, sales, summaries
 from starmart.plans.context import Mart
 from starmart.session import new_work_dir
 from starmart.sources.csv import read_csv, write_csv
@@ -73,6 +73,13 @@ def refresh_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.write_report(spark, refresh.refresh_mart(spark, source_dir, store))
 
 
+def purge_inactive_persons(spark: SparkSession, source_dir: str, since: str = "2018-07-01") -> DataFrame:
+    """Rebuild the mart, then delete the data of buyers without an order since a day; rows left and removed per table."""
+    store = _store(spark, "mart")
+    refresh.refresh_mart(spark, source_dir, store)
+    return retention.purge_inactive_persons(store, since)
+
+
 def reviews_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the reviews export as a headered CSV folder and read it back."""
     path = new_work_dir(spark, "reviews-csv")
@@ -134,10 +141,11 @@ def dim_customers(spark: SparkSession, source_dir: str, store: LayerStore | None
 
 
 def fact_orders(spark: SparkSession, source_dir: str, store: LayerStore | None = None) -> DataFrame:
-    """Order fact per order and product, written with the status keys it is built with."""
-    store, mart = store or _store(spark, "mart"), _mart(spark, source_dir)
-    _replaced(spark, mart.dim_status_order, "dm", "dim_status_order", store)
-    return _replaced(spark, mart.fact_orders, "dm", "fact_orders", store)
+    """Order fact per order and product, written and shown together with the status keys it is built with."""
+    store, m = store or _store(spark, "mart"), _mart(spark, source_dir)
+    build = lambda statuses: mart.build_fact_orders(m.orders, m.order_items, statuses, m.dim_product_cat, m.customers)
+    refresh.write_fact(store, m.dim_status_order, build)
+    return store.read("dm", "fact_orders")
 
 
 # Reports over the fact ----------------------------------------------------------
@@ -503,3 +511,17 @@ def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast order quantity and value per day for four weeks, tested on the last four known ones."""
     return summaries.daily_order_forecast(dense_daily_summary(spark, source_dir))
+
+
+# What was known or under way at a moment ----------------------------------------
+
+
+def seller_rating_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each item line, the seller's mean review score as known when the buyer ordered."""
+    m = _mart(spark, source_dir)
+    return history.seller_rating_at_purchase(m.order_items, m.orders, m.text_staged("raw_order_reviews"))
+
+
+def orders_in_transit_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders on their way to the buyer, and those overdue, on each calendar day."""
+    return history.orders_in_transit_daily(_mart(spark, source_dir).orders)

@@ -145,27 +145,32 @@ def _dimensions(store: LayerStore) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def _write_fact(store: LayerStore, on_table: ProgressHook | None) -> list[WriteResult]:
+def write_fact(
+    store: LayerStore, statuses: DataFrame, build: Callable[[DataFrame], DataFrame], on_table: ProgressHook | None = None
+) -> list[WriteResult]:
     """Replace the status dimension and the fact, and show them together.
 
-    Status keys are renumbered on each run, so the fact is built with the new
-    keys before readers see either.
+    Status keys are renumbered on each run, so ``build`` makes the fact from the
+    keys as written before readers see either.
     """
     _notify(on_table, "dm", "dim_status_order")
-    status = store.replace(_dimensions(store)["dim_status_order"](), "dm", "dim_status_order", publish=False)
+    status = store.replace(statuses, "dm", "dim_status_order", publish=False)
     _notify(on_table, "dm", "fact_orders")
-    built = mart.build_fact_orders(
-        store.read("cln", "t_orders"),
-        store.read("cln", "t_order_items"),
-        store.spark.read.parquet(status.path),
-        store.read("dm", "dim_product_cat"),
-        store.read("dm", "dim_customers"),
-    )
-    fact = store.replace(built, "dm", "fact_orders", publish=False)
+    fact = store.replace(build(store.spark.read.parquet(status.path)), "dm", "fact_orders", publish=False)
     store.publish(status, fact)
     return [status, fact]
 
 
+def _write_stored_fact(store: LayerStore, on_table: ProgressHook | None) -> list[WriteResult]:
+    """Replace the status dimension and the fact from the stored tables before them."""
+
+    def build(statuses: DataFrame) -> DataFrame:
+        orders, items = store.read("cln", "t_orders"), store.read("cln", "t_order_items")
+        return mart.build_fact_orders(orders, items, statuses, store.read("dm", "dim_product_cat"), store.read("dm", "dim_customers"))
+
+    return write_fact(store, _dimensions(store)["dim_status_order"](), build, on_table)
+
+
 def clean_layer(
     store: LayerStore, on_table: ProgressHook | None = None, parallel: bool = True
 ) -> list[WriteResult]:
@@ -178,7 +183,7 @@ def mart_layer(
 ) -> list[WriteResult]:
     """Rebuild the four dimensions and the fact against the new dimensions."""
     dims = [(name, build) for name, build in _dimensions(store).items() if name != "dim_status_order"]
-    return _write_layer(store, "dm", dims, on_table, parallel) + _write_fact(store, on_table)
+    return _write_layer(store, "dm", dims, on_table, parallel) + _write_stored_fact(store, on_table)
 
 
 def rebuild_table(store: LayerStore, table: str) -> list[WriteResult]:
@@ -189,7 +194,7 @@ def rebuild_table(store: LayerStore, table: str) -> list[WriteResult]:
     changes nothing.
     """
     if table == "fact_orders":
-        return _write_fact(store, None)
+        return _write_stored_fact(store, None)
     for layer, tables in (("cln", _cleaned_tables(store)), ("dm", _dimensions(store))):
         if table in tables:
             return [store.replace(tables[table](), layer, table)]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.missing import quote_name
 from starmart.sources.staging import stage
 
 # Column in which the parser keeps records that have more or fewer fields than the header.
@@ -32,8 +33,8 @@ def _csv_options(multi_line: bool) -> dict[str, str]:
 
 
 def fields_in(record: Column) -> Column:
-    """Fields of a CSV record: separators outside quotes, and one more."""
-    return F.regexp_count(F.regexp_replace(record, '"[^"]*+"', ""), F.lit(",")) + 1
+    """Fields of a CSV record. Only a quote at a field's start opens a quoted field; others are text like any."""
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(',(?:"(?:[^"]|"")*+(?:"|$))?[^,]*+'))
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -50,9 +51,9 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     # when it parses all columns, whichever a caller keeps.
     raw = spark.read.options(**options).options(columnNameOfCorruptRecord=_MISFIT, columnPruning="false").schema(schema).csv(path)
     too_long = F.col(_MISFIT).isNotNull() & (fields_in(F.col(_MISFIT)) > len(header))
-    row = F.coalesce(F.col(f"`{header[0]}`"), F.lit(""))
+    row = F.coalesce(F.col(quote_name(header[0])), F.lit(""))
     failure = F.raise_error(F.concat(F.lit(f"CSV row has more fields than the header: {path}, row of "), row)).cast("boolean")
-    return raw.filter(F.when(too_long, failure).otherwise(F.lit(True))).select(*header)
+    return raw.filter(F.when(too_long, failure).otherwise(F.lit(True))).select(*map(quote_name, header))
 
 
 def read_csv(

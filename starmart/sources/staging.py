@@ -166,7 +166,7 @@ def stage(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
         types = infer_types(df)
     out = []
     for field in df.schema.fields:
-        c = F.col(field.name)
+        c = F.col(quote_name(field.name))
         if _is_text(field):
             target = types.get(field.name, "string")
             v = null_if_missing(field.name)

@@ -137,6 +137,26 @@ class LayerStore:
             fs, marker = _hadoop_fs(self.spark, f"{result.path}/{_COMMITTED}")
             fs.create(marker).close()
 
+    def drop_old_versions(self) -> None:
+        """Delete every version but the current one of each table, unfinished ones included.
+
+        Only versions that this store object wrote are deleted. If other runs left
+        some, nothing is deleted and the error names them.
+        """
+        old, foreign = [], []
+        for layer, table in self.tables():
+            fs, base = _hadoop_fs(self.spark, self.table_dir(layer, table))
+            current, own = self.current_path(layer, table), self._written.get(f"{layer}.{table}", [])
+            paths = [f"{self.table_dir(layer, table)}/{status.getPath().getName()}" for status in fs.listStatus(base)]
+            old += [(own, path) for path in paths if path != current]
+            foreign += [path for path in paths if path != current and path not in own]
+        if foreign:
+            raise RuntimeError(f"versions that other runs wrote are left: {', '.join(foreign)}")
+        for own, path in old:
+            fs, folder = _hadoop_fs(self.spark, path)
+            fs.delete(folder, True)
+            own.remove(path)
+
     def append(self, df: DataFrame, layer: str, table: str) -> WriteResult:
         """Append rows, matching columns by name; create the table if needed.
 

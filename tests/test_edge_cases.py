@@ -51,6 +51,21 @@ def test_csv_short_row_is_padded_and_long_row_fails(spark, tmp_path):
     assert [tuple(r) for r in read_csv(spark, quoted).collect()] == [('1,"2",\n3', "x", None)]
 
 
+def test_csv_quotes_inside_fields_do_not_hide_long_rows(spark, tmp_path):
+    for i, row in enumerate(['5" x,6" y,3', '"a"",b",c,d', '"a"b,c",d', ',,']):
+        long = _write(tmp_path / f"inches{i}.csv", f"a,b\n1,2\n{row}\n")
+        with pytest.raises(Exception, match="more fields than the header"):
+            read_csv(spark, long, {}).collect()
+    whole = _write(tmp_path / "inches.csv", 'a,b\n5" x,6" y\n"1,2","3"\n')
+    assert [tuple(r) for r in read_csv(spark, whole, {}).collect()] == [('5" x', '6" y'), ("1,2", "3")]
+
+
+def test_csv_header_with_dots(spark, tmp_path):
+    path = _write(tmp_path / "dots.csv", "a.x,b c\n1,u\n")
+    found = read_csv(spark, path)
+    assert found.columns == ["a.x", "b c"] and [tuple(r) for r in found.collect()] == [(1, "u")]
+
+
 def test_csv_header_only_gives_empty_table(spark, tmp_path):
     path = _write(tmp_path / "empty.csv", "a,b\n")
     df = read_csv(spark, path)
