@@ -23,14 +23,14 @@ LAYERS = ("stg", "cln", "dm")
 _COMMITTED = "_SUCCESS"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, found = _hadoop_fs(spark, path)
+    fs, found = hadoop_fs(spark, path)
     return fs.getFileStatus(found).isDirectory()
 
 
@@ -60,7 +60,7 @@ class LayerStore:
 
     def versions(self, layer: str, table: str) -> list[str]:
         """Committed version folders of a table, oldest first."""
-        fs, base = _hadoop_fs(self.spark, self.table_dir(layer, table))
+        fs, base = hadoop_fs(self.spark, self.table_dir(layer, table))
         if not fs.exists(base):
             return []
         names = []
@@ -87,7 +87,7 @@ class LayerStore:
         """(layer, table) of every table with a committed version."""
         found = []
         for layer in LAYERS:
-            fs, base = _hadoop_fs(self.spark, f"{self.root}/{layer}")
+            fs, base = hadoop_fs(self.spark, f"{self.root}/{layer}")
             if not fs.exists(base):
                 continue
             for status in fs.listStatus(base):
@@ -127,14 +127,14 @@ class LayerStore:
         own = self._written.setdefault(f"{layer}.{table}", [])
         own.append(path)
         while len(own) > 2:
-            fs, old = _hadoop_fs(self.spark, own.pop(0))
+            fs, old = hadoop_fs(self.spark, own.pop(0))
             fs.delete(old, True)
         return WriteResult(layer, table, int(obs.get["n"]), path)
 
     def publish(self, *written: WriteResult) -> None:
         """Make versions that were written without it visible to readers."""
         for result in written:
-            fs, marker = _hadoop_fs(self.spark, f"{result.path}/{_COMMITTED}")
+            fs, marker = hadoop_fs(self.spark, f"{result.path}/{_COMMITTED}")
             fs.create(marker).close()
 
     def drop_old_versions(self) -> None:
@@ -145,7 +145,7 @@ class LayerStore:
         """
         old, foreign = [], []
         for layer, table in self.tables():
-            fs, base = _hadoop_fs(self.spark, self.table_dir(layer, table))
+            fs, base = hadoop_fs(self.spark, self.table_dir(layer, table))
             current, own = self.current_path(layer, table), self._written.get(f"{layer}.{table}", [])
             paths = [f"{self.table_dir(layer, table)}/{status.getPath().getName()}" for status in fs.listStatus(base)]
             old += [(own, path) for path in paths if path != current]
@@ -153,7 +153,7 @@ class LayerStore:
         if foreign:
             raise RuntimeError(f"versions that other runs wrote are left: {', '.join(foreign)}")
         for own, path in old:
-            fs, folder = _hadoop_fs(self.spark, path)
+            fs, folder = hadoop_fs(self.spark, path)
             fs.delete(folder, True)
             own.remove(path)
 

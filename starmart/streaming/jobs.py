@@ -28,6 +28,7 @@ from starmart.plans.reference_sql import nz, ts
 from starmart.sources.staging import stage
 from starmart.sources.store import is_folder
 from starmart.session import new_work_dir
+from starmart.streaming.partials import MonthlyPartials
 from starmart.streaming.sources import read_landing, write_batch_partials
 
 
@@ -138,13 +139,18 @@ class DailySummaryStream:
     items is cleaned, joined to them as the fact defines, and reduced to
     per-fact-key partial counts and exact sums under its batch id. The days
     a batch touches are then recomputed from all partials of their months
-    (the partition grain) and rewritten in the per-day table.
+    (the partition grain) and rewritten in the per-day table. ``merge`` keeps the
+    number of stored files, and so the cost of a batch, from growing with the batches.
     """
 
+    _KEYS = ("date_id", "order_id", "order_status", "product_id", "customer_id")
+
     def __init__(self, mart: Mart, partials_path: str, daily_path: str):
         self.mart = mart
-        self.partials_path = partials_path
         self.daily_path = daily_path
+        items = mart.raw["raw_order_items"]
+        self.stored = MonthlyPartials(items.sparkSession, partials_path, self.partials(items).schema, self._combined)
+        self._finished = -1
 
     def _order_keys(self, items: DataFrame) -> DataFrame:
         """Keys of the orders that the items name. A status is its own key: numbers can change as orders arrive."""
@@ -161,14 +167,14 @@ class DailySummaryStream:
         items = cleaning.clean_order_items(stage(batch, {})).select("order_id", "product_id", "price")
         items = items.join(self.mart.dim_product_cat.select("product_id"), "product_id", "inner")
         joined = self._order_keys(items).join(items, "order_id", "inner")
-        partials = joined.groupBy("date_id", "order_id", "order_status", "product_id", "customer_id").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(exact("price")).alias("price_sum"),
-        )
+        partials = joined.groupBy(*self._KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum(exact("price")).alias("price_sum"))
         return partials.withColumn("month", (F.col("date_id") / 100).cast("int"))
 
+    def _combined(self, partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*self._KEYS, "month").agg(F.sum("n").alias("n"), F.sum("price_sum").alias("price_sum"))
+
     def _days_from(self, partials: DataFrame) -> DataFrame:
-        facts = partials.groupBy("date_id", "order_id", "order_status", "product_id", "customer_id").agg(
+        facts = partials.groupBy(*self._KEYS).agg(
             F.sum("n").alias("order_quantity"),
             round_money(F.sum("price_sum")).alias("price"),
         )
@@ -179,22 +185,25 @@ class DailySummaryStream:
         return daily.select(day_start(date_of_key("date_id")).alias("date"), "date_id", "order_quantity", "price")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partials = self.partials(batch)
-        schema = partials.schema.add("batch_id", "long")
-        write_batch_partials(partials, self.partials_path, batch_id, ["month"])
-        stored = spark.read.schema(schema).parquet(self.partials_path)
-        touched = stored.filter(F.col("batch_id") == batch_id).select("month").distinct()
-        # A semi join on the partition column lets Spark prune to the touched months.
-        days = stored.join(touched, "month", "left_semi")
-        (
-            self._days_from(days)
-            .withColumn("month", (F.col("date_id") / 100).cast("int"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(self.daily_path)
-        )
+        months = self.stored.write(self.partials(batch), batch_id)
+        if months:
+            (
+                self._days_from(self.stored.read(months))
+                .withColumn("month", (F.col("date_id") / 100).cast("int"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month")
+                .parquet(self.daily_path)
+            )
+        self._finished = max(self._finished, batch_id)
+
+    def merge(self) -> None:
+        """Merge the small files of the batches that this run has finished. Call it while the stream is stopped."""
+        self.stored.merge(self._finished)
+
+    def report(self) -> DataFrame:
+        """The daily summary, computed anew from all stored partial results."""
+        return self._days_from(self.stored.read())
 
     def start(self, stream: DataFrame, checkpoint_path: str, available_now: bool = True, interval: str = "10 seconds"):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_path)

@@ -71,3 +71,46 @@ def test_status_counts_deduplicate_across_batches(spark, sf001, tmp_path):
     staged = orders.select("order_id", F.when(~status.isin(*MISSING_TOKENS), status).alias("s"))
     want = {r.s: r.n for r in staged.groupBy("s").agg(F.count_distinct("order_id").alias("n")).collect()}
     assert got == want
+
+
+def test_merged_partials_survive_a_stop_at_any_point(spark, sf001, tmp_path, monkeypatch):
+    """The report stays the same before, in and after a merge; late rows and replays go on as before."""
+    import os
+
+    from starmart.plans import jobs
+    from starmart.plans.context import Mart
+    from starmart.streaming import partials
+
+    chunks = spark.read.parquet(f"{sf001}/raw_order_items.parquet").randomSplit([1.0] * 3, seed=2)
+    job = streaming.DailySummaryStream(Mart.from_folder(spark, sf001), str(tmp_path / "p"), str(tmp_path / "d"))
+    report = lambda: sorted(map(tuple, job.report().collect()))
+    job.process(chunks[0], 0)
+    job.process(chunks[1], 1)
+    before = report()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:  # before anything is written
+        patch.setattr(job.stored, "combine", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            job.merge()
+    assert report() == before
+    clear = partials.MonthlyPartials._clear_away
+    calls = iter([clear, stop])
+    with monkeypatch.context() as patch:  # after the merge is committed, before the small files go
+        patch.setattr(partials.MonthlyPartials, "_clear_away", lambda self: next(calls)(self))
+        with pytest.raises(RuntimeError, match="stopped"):
+            job.merge()
+    assert report() == before
+    job.merge()
+    job.process(chunks[1], 1)  # runs again after it was merged
+    assert report() == before
+    job.process(chunks[2], 2)
+    assert report() == sorted(map(tuple, jobs.daily_order_summary(spark, sf001).collect())) == sorted(map(tuple, job.result(spark).collect()))
+    job.merge()
+    job.merge()
+    files = [folder for folder, _, names in os.walk(tmp_path) if folder.startswith(str(tmp_path / "p")) and any(name.endswith(".parquet") for name in names)]
+    months = [folder.rsplit("month=", 1)[1] for folder in files]
+    assert len(months) == len(set(months)) and not any("batch_id" in folder for folder in files)
+    assert report() == sorted(map(tuple, job.result(spark).collect()))
