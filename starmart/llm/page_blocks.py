@@ -15,8 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# With so many, common names around an article share no bucket with those of articles.
-PATH_BUCKETS = 527
+# Each name has two buckets, so that names which share one can still be told apart.
+PATH_BUCKETS = 512
 OUTER = np.float32(0.9)  # what an element counts for the elements in it
 
 # Attributes: quotes hold a value only after an equals sign, and one that is not closed takes the rest of the page.
@@ -63,7 +63,8 @@ class Paths:
             words = {word.lower() for value in NAMES.findall(attributes) for word in NAME_WORD.findall(value)} if "=" in attributes else ()
             vector = self.vectors[outer] * OUTER
             for word in (f"<{tag}>", *words):
-                vector[zlib.crc32(word.encode("utf-8", "replace")) % PATH_BUCKETS] = 1
+                number = zlib.crc32(word.encode("utf-8", "replace"))
+                vector[[number % PATH_BUCKETS, number // PATH_BUCKETS % PATH_BUCKETS]] = 1
             self.numbers[key] = len(self.vectors)
             self.vectors.append(vector)
         return self.numbers[key]

@@ -87,7 +87,8 @@ class Writer:
         if kind < 0.88:
             return "<ul>" + "".join(f"<li>{say(self.words(1, 15))}</li>" for _ in range(self.chance.randint(1, 6))) + "</ul>"
         if kind < 0.93:
-            return f"<blockquote>{say(self.prose())}</blockquote>"
+            tag = self.chance.choice(["blockquote", "pre", "figcaption", "dd"])
+            return f"<{tag}>{say(self.prose())}</{tag}>"
         if kind < 0.97:
             return f"<div>{say(self.prose())}</div>"
         return "<table>" + "".join(f"<tr><td>{say(self.words(1, 3))}</td><td>{say(self.words(1, 3))}</td></tr>" for _ in range(self.chance.randint(1, 4))) + "</table>"

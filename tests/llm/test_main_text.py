@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import time
+from html import unescape
 
 import numpy as np
 import pytest
@@ -35,7 +37,7 @@ def test_paths_and_links():
     blocks = page_blocks.cut_blocks('<nav class="top-menu"><a href=x>Home</a> now</nav><p>b</p>', paths)
     assert [(b.text, b.linked) for b in blocks] == [("Home now", 4), ("b", 0)]
     assert blocks[0].path != blocks[1].path
-    assert paths.vectors[blocks[0].path].sum() == 3
+    assert paths.vectors[blocks[0].path].sum() == 2 * 3
 
 
 def test_long_odd_pages_take_linear_time():
@@ -73,7 +75,7 @@ def test_slopes_equal_differences():
 
 @pytest.fixture(scope="module")
 def model():
-    return main_text.train(pages=600, epochs=8)
+    return main_text.train()
 
 
 def test_quality_on_other_pages(model):
@@ -85,7 +87,19 @@ def test_quality_on_other_pages(model):
         blocks = [block._replace(text=block.text.replace(MAIN, "")) for block in blocks]
         right += (main_text.label_pages(model, [blocks], paths, buckets)[0] == truth).sum()
         total += len(blocks)
-    assert right / total > 0.96
+    assert right / total > 0.99
+
+
+def test_articles_of_the_page_table(spark, sf001, model):
+    """Pages whose main text stands in an article element, which the labeller isn't told."""
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages, model).collect()}
+    right = 0
+    for page in pages.collect():
+        article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
+        blocks = [" ".join(unescape(re.sub("<[^>]+>", " ", part)).split()) for part in re.split("</?(?:p|h1)>", article)]
+        right += found[page.page_id] == "\n\n".join(filter(None, blocks))
+    assert right >= 0.99 * len(found)
 
 
 def test_pages(spark, model):
