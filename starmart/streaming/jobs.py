@@ -32,10 +32,16 @@ from starmart.streaming.partials import MonthlyPartials
 from starmart.streaming.sources import read_landing, write_batch_partials
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def with_trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def start_batches(stream: DataFrame, process, checkpoint_path: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Hand every batch of the stream and its number to ``process``."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
+    return with_trigger(writer, available_now, interval).start()
+
+
 # Staging load --------------------------------------------------------------------
 
 
@@ -55,7 +61,7 @@ def start_staging_stream(
     """
     staged = stage(stream, types or {})
     writer = staged.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
-    return _trigger(writer, available_now, interval).start(target_path)
+    return with_trigger(writer, available_now, interval).start(target_path)
 
 
 # Order status counts -------------------------------------------------------------------
@@ -88,7 +94,7 @@ def start_status_counts(
         batch.write.mode("overwrite").parquet(target_path)
 
     writer = status_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
-    return _trigger(writer.option("checkpointLocation", checkpoint_path), available_now, interval).start()
+    return with_trigger(writer.option("checkpointLocation", checkpoint_path), available_now, interval).start()
 
 
 # Hourly orders ---------------------------------------------------------------------------
@@ -117,7 +123,7 @@ def start_hourly_orders(
         write_batch_partials(_hourly_partials(batch), partials_path, batch_id, ["month"])
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def hourly_orders(spark: SparkSession, partials_path: str) -> DataFrame:
@@ -207,7 +213,7 @@ class DailySummaryStream:
 
     def start(self, stream: DataFrame, checkpoint_path: str, available_now: bool = True, interval: str = "10 seconds"):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_path)
-        return _trigger(writer, available_now, interval).start()
+        return with_trigger(writer, available_now, interval).start()
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The per-day table as kept by the stream."""
@@ -217,7 +223,7 @@ class DailySummaryStream:
 # Jobs over a source folder -----------------------------------------------------------
 
 
-def _stream_of(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+def stream_of(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     """An export as a stream of its files: one file, or the part files of a folder."""
     path = f"{source_dir}/{dataset}.parquet"
     schema = spark.read.parquet(path).schema
@@ -226,7 +232,7 @@ def _stream_of(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     return read_landing(spark, source_dir, schema, file_glob=f"{dataset}.parquet", max_files_per_trigger=1)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -238,7 +244,7 @@ def stream_order_status_counts(spark: SparkSession, source_dir: str, work_dir: s
     With a ``work_dir``, a later call goes on from where the last one stopped.
     """
     work = work_dir or new_work_dir(spark, "stream-status")
-    _run(start_status_counts(_stream_of(spark, source_dir, "raw_orders"), f"{work}/counts", f"{work}/checkpoint"))
+    run_to_end(start_status_counts(stream_of(spark, source_dir, "raw_orders"), f"{work}/counts", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")
 
 
@@ -248,7 +254,7 @@ def stream_hourly_orders(spark: SparkSession, source_dir: str, work_dir: str | N
     With a ``work_dir``, a later call goes on from where the last one stopped.
     """
     work = work_dir or new_work_dir(spark, "stream-hourly")
-    _run(start_hourly_orders(_stream_of(spark, source_dir, "raw_orders"), f"{work}/partials", f"{work}/checkpoint"))
+    run_to_end(start_hourly_orders(stream_of(spark, source_dir, "raw_orders"), f"{work}/partials", f"{work}/checkpoint"))
     return hourly_orders(spark, f"{work}/partials")
 
 
@@ -259,7 +265,7 @@ def stream_daily_order_summary(spark: SparkSession, source_dir: str, work_dir: s
     """
     work = work_dir or new_work_dir(spark, "stream-daily")
     job = DailySummaryStream(Mart.from_folder(spark, source_dir), f"{work}/partials", f"{work}/daily")
-    _run(job.start(_stream_of(spark, source_dir, "raw_order_items"), f"{work}/checkpoint"))
+    run_to_end(job.start(stream_of(spark, source_dir, "raw_order_items"), f"{work}/checkpoint"))
     return job.result(spark)
 
 

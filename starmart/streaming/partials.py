@@ -48,19 +48,25 @@ class MonthlyPartials:
         if batch_id <= self._last_batch(self._merges()):
             return []
         write_batch_partials(partials, self.batches, batch_id, ["month"])
-        stored = self._of_batches().where(F.col("batch_id") == batch_id)
-        months = [row.month for row in stored.select("month").distinct().collect()]  # as many as the calendar has
+        months = [row.month for row in self.of_batch(batch_id).select("month").distinct().collect()]  # as many as the calendar has
         self._written |= {f"{self.batches}/month={month}/batch_id={batch_id}" for month in months}
         return months
 
     def _of_batches(self) -> DataFrame:
         return self.spark.read.schema(StructType([*self.schema.fields]).add("batch_id", "long")).parquet(self.batches)
 
-    def read(self, months: list[int] | None = None) -> DataFrame:
-        """All partial results, or those of some months, each counted once."""
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """What one batch has stored, until it is merged."""
+        return self._of_batches().where(F.col("batch_id") == batch_id).select(*self.schema.names)
+
+    def read(self, months: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """All partial results, or those of some months or of the batches before one, each counted once."""
         merges = self._merges()
         newest = {folder: f"{self.merged}/{merge}/{folder}" for merge in merges for folder in self._folders(f"{self.merged}/{merge}")}
-        rows = self._of_batches().where(F.col("batch_id") > self._last_batch(merges)).select(*self.schema.names)
+        rows = self._of_batches().where(F.col("batch_id") > self._last_batch(merges))
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        rows = rows.select(*self.schema.names)
         if newest:
             merged = self.spark.read.option("basePath", self.merged).schema(self.schema).parquet(*newest.values())
             rows = rows.unionByName(merged.select(*self.schema.names))
