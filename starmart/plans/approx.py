@@ -7,7 +7,7 @@ costs one fixed-size summary, not one entry per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.timefmt import parse_timestamp, to_day
@@ -18,19 +18,61 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Quantiles reported per seller.
 PRICE_QUANTILES = (0.25, 0.5, 0.75, 0.99)
+# Stored daily summaries keep 2^13 counters of one byte: a standard error of about 1.2% for any period.
+SUMMARY_BITS = 13
 
 
-def approx_distinct_buyers_daily(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Per purchase day: estimated distinct persons, and exact joined rows."""
+def _persons_by_day(raw_orders: DataFrame, raw_customers: DataFrame) -> GroupedData:
+    """Orders joined to the persons who placed them, grouped by purchase day."""
     persons = raw_customers.select("customer_id", "customer_unique_id").distinct()
     joined = raw_orders.select("customer_id", "order_purchase_timestamp").join(persons, "customer_id", "inner")
-    day = to_day(parse_timestamp("order_purchase_timestamp", "order_purchase_timestamp"))
-    return joined.groupBy(day.alias("purchase_date")).agg(
+    return joined.groupBy(to_day(parse_timestamp("order_purchase_timestamp", "order_purchase_timestamp")).alias("purchase_date"))
+
+
+def approx_distinct_buyers_daily(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Per purchase day: estimated distinct persons, and exact joined rows."""
+    return _persons_by_day(raw_orders, raw_customers).agg(
         F.approx_count_distinct("customer_unique_id", rsd=DISTINCT_RSD).cast("double").alias("approx_buyers"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
 
+def daily_buyer_summaries(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Per purchase day, a small sketch of the persons who ordered and the exact number of joined rows.
+
+    Store these. Sketches merge, so a person who ordered on several days of a period counts once in it.
+    """
+    return _persons_by_day(raw_orders, raw_customers).agg(
+        F.hll_sketch_agg("customer_unique_id", SUMMARY_BITS).alias("buyers"), F.count(F.lit(1)).alias("n_rows")
+    ).where("purchase_date is not null")
+
+
+def buyers_in_periods(summaries: DataFrame, periods: DataFrame) -> DataFrame:
+    """Estimated distinct persons and exact rows of each period, from stored daily summaries alone.
+
+    ``periods`` has dates ``first_day`` and ``last_day``, both included; any will do.
+    Repeated periods count once; one without orders has zeros.
+    """
+    periods = periods.select("first_day", "last_day").distinct()
+    known = summaries.agg(F.min("purchase_date").alias("a"), F.max("purchase_date").alias("b"))
+    first, last = F.greatest("first_day", "a"), F.least("last_day", "b")
+    days = periods.join(F.broadcast(known)).where(first <= last).select("first_day", "last_day", F.explode(F.sequence(first, last)).alias("purchase_date"))
+    found = days.join(summaries, "purchase_date").groupBy("first_day", "last_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("approx_buyers"), F.sum("n_rows").alias("n_rows")
+    )
+    return periods.join(found, ["first_day", "last_day"], "left").select(
+        "first_day", "last_day", F.coalesce("approx_buyers", F.lit(0.0)).alias("approx_buyers"), F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
+    )
+
+
+def usual_periods(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """The ``days`` that end with each day that has a summary, and each calendar year that has one."""
+    day = F.col("purchase_date")
+    year = F.make_date(F.year(day), F.lit(1), F.lit(1)), F.make_date(F.year(day), F.lit(12), F.lit(31))
+    rolling = summaries.select(F.date_sub(day, days - 1).alias("first_day"), day.alias("last_day"))
+    return rolling.union(summaries.select(*year)).distinct()
+
+
 def approx_price_quantiles(raw_order_items: DataFrame) -> DataFrame:
     """Per seller: item count and approximate price quartiles and 99th percentile.
 

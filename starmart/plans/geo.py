@@ -83,6 +83,33 @@ def order_shipping_distance(
     ).distinct()
 
 
+def _cell(lat: Column, lng: Column, width: float) -> list[Column]:
+    """The cube of ``width`` km that holds a point of the globe."""
+    phi, lmb = F.radians(lat), F.radians(lng)
+    place = F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)
+    return [F.floor(axis * EARTH_RADIUS_KM / width).alias(name) for name, axis in zip("xyz", place)]
+
+
+def sellers_within_radius(raw_customers: DataFrame, raw_sellers: DataFrame, centroids: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """Per buyer zip prefix with a known place: its buyers, the sellers at most ``radius_km`` away and the nearest one's distance.
+
+    Sellers of a zip share its place, so they are counted per zip first. The globe
+    is cut into cubes as wide as the radius: whatever is near lies in the same or a neighbouring cube, also at the
+    poles and the date line. Seller zips are copied to the 27 cubes around them and meet buyer zips by equal cube.
+    """
+    located = centroids.select("zip_code_prefix", "lat", "lng").where("zip_code_prefix is not null and lat is not null and lng is not null")
+    buyers = raw_customers.groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix")).agg(F.count_distinct("customer_unique_id").alias("n_buyers"))
+    sellers = raw_sellers.groupBy(F.col("seller_zip_code_prefix").alias("zip_code_prefix")).agg(F.count(F.lit(1)).alias("here"))
+    buyers = buyers.join(located, "zip_code_prefix").select("*", *_cell(F.col("lat"), F.col("lng"), radius_km))
+    sellers = sellers.join(located, "zip_code_prefix").select("here", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"), *_cell(F.col("lat"), F.col("lng"), radius_km))
+    for axis in "xyz":
+        sellers = sellers.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    km = haversine_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
+    near = buyers.join(sellers, ["x", "y", "z"]).select("zip_code_prefix", "here", km.alias("km")).where(F.col("km") <= radius_km)
+    found = near.groupBy("zip_code_prefix").agg(F.sum("here").alias("n_sellers"), F.min("km").alias("nearest_km"))
+    return buyers.join(found, "zip_code_prefix", "left").select("zip_code_prefix", "n_buyers", F.coalesce("n_sellers", F.lit(0)).cast("long").alias("n_sellers"), "nearest_km")
+
+
 def geolocation_city_variants(raw_geolocation: DataFrame) -> DataFrame:
     """Zip prefixes spelled with more than one city name, with each spelling's rows.
 

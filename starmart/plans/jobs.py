@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, customers, delivery, geo, history, mart, models, quality, refresh, retention, reviews, sales, summaries
+from starmart.plans import approx, baskets, customers, delivery, geo, history, mart, models, quality, refresh, retention, reviews, sales, summaries
 from starmart.plans.context import Mart
 from starmart.session import new_work_dir
 from starmart.sources.csv import read_csv, write_csv
@@ -384,9 +384,27 @@ def geolocation_zip_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return geo.geolocation_zip_clusters(geo.zip_centroids(read_raw(spark, source_dir, "raw_geolocation")))
 
 
+def sellers_within_radius(spark: SparkSession, source_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """Per buyer zip prefix, how many sellers are near and how near the nearest is."""
+    raw = RawExports.from_folder(spark, source_dir, ["raw_customers", "raw_sellers", "raw_geolocation"])
+    return geo.sellers_within_radius(raw["raw_customers"], raw["raw_sellers"], geo.zip_centroids(raw["raw_geolocation"]), radius_km)
+
+
+def frequent_baskets(spark: SparkSession, source_dir: str, min_orders: int = 3) -> DataFrame:
+    """Sets of products that at least ``min_orders`` orders contain together."""
+    return baskets.frequent_baskets(read_raw(spark, source_dir, "raw_order_items"), min_orders)
+
+
 # Approximate reports -----------------------------------------------------------------
 
 
+def distinct_buyers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct persons in every 28 days and every year, from stored daily summaries."""
+    raw = RawExports.from_folder(spark, source_dir, ["raw_orders", "raw_customers"])
+    summaries = _replaced(spark, approx.daily_buyer_summaries(raw["raw_orders"], raw["raw_customers"]), "dm", "daily_buyers", None)
+    return approx.buyers_in_periods(summaries, approx.usual_periods(summaries))
+
+
 def approx_distinct_buyers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct persons per purchase day."""
     raw = RawExports.from_folder(spark, source_dir, ["raw_orders", "raw_customers"])
