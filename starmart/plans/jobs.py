@@ -531,6 +531,17 @@ def daily_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.daily_order_forecast(dense_daily_summary(spark, source_dir))
 
 
+def unusual_order_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose order quantity or value departs strongly from what is usual for their weekday."""
+    return summaries.unusual_order_days(dense_daily_summary(spark, source_dir))
+
+
+def payment_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's payments by type, split over its products to the cent."""
+    m = _mart(spark, source_dir)
+    return sales.payment_allocation(m.order_items, m.payments)
+
+
 # What was known or under way at a moment ----------------------------------------
 
 

@@ -47,6 +47,31 @@ def payment_type_totals(t_order_payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_allocation(t_order_items: DataFrame, t_order_payments: DataFrame) -> DataFrame:
+    """Each order's payments by type, split over its products to the cent by price and freight.
+
+    Repeated rows count once. Shares are rounded down to whole cents; the
+    cents left over go one each to the products that lost most, ties to the least id. If no product of
+    an order has a weight, all weigh the same. Payments of orders without lines keep a null product.
+    All arithmetic is on whole cents and weights of up to ten decimals, so nothing is lost.
+    """
+    paid = t_order_payments.distinct().groupBy("order_id", "payment_type").agg((F.round(F.sum(exact("payment_value")), 2) * 100).cast("decimal(15,0)").alias("cents"))
+    line = F.coalesce(exact("price"), F.lit(0)) + F.coalesce(exact("freight_value"), F.lit(0))
+    products = t_order_items.distinct().groupBy("order_id", "product_id").agg(F.sum(line).alias("weight"))
+    order = Window.partitionBy("order_id")
+    weight = F.when(F.max("weight").over(order) == 0, F.lit(1)).otherwise(F.col("weight")).cast("decimal(22,10)")
+    products = products.select("order_id", "product_id", weight.alias("weight"))
+    products = products.withColumn("total", F.sum("weight").over(order).cast("decimal(22,10)"))
+
+    shares = paid.join(products, "order_id", "left").withColumn("exact_share", F.col("cents") * F.col("weight"))
+    shares = shares.withColumns({"whole": F.expr("exact_share div total"), "lost": F.expr("exact_share % total")})
+    split = Window.partitionBy("order_id", "payment_type")
+    left_over = F.col("cents") - F.sum("whole").over(split)
+    place = F.row_number().over(split.orderBy(F.col("lost").desc(), "product_id"))
+    cents = F.when(F.col("total").isNull(), F.col("cents")).otherwise(F.col("whole") + F.when(place <= left_over, 1).otherwise(0))
+    return shares.select("order_id", "payment_type", "product_id", (cents.cast("decimal(20,2)") / 100).cast("double").alias("amount"))
+
+
 def payment_reconciliation(t_order_items: DataFrame, t_order_payments: DataFrame) -> DataFrame:
     """Per order: items plus freight against payments, and the difference.
 

@@ -8,7 +8,7 @@ product, a busy day) is pre-aggregated on every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact, money_total
@@ -215,6 +215,34 @@ def dense_daily_summary(daily: DataFrame) -> DataFrame:
     )
 
 
+def unusual_order_days(dense_daily: DataFrame, weeks: int = 8, times: int = 5) -> DataFrame:
+    """Days whose quantity or value departs from the same weekday of the weeks before.
+
+    Usual is the median of those days, the spread the median distance from it. A day is unusual
+    if it lies more than ``times`` the spread away. Days without so many weeks before them are left
+    out; a missing price counts as 0. Amounts are compared in whole cents, of which halves and quarters are
+    exact. The window runs over one row per calendar day.
+    """
+    by_day = Window.orderBy("date_id")
+
+    def median(values: Column) -> Column:
+        ordered = F.array_sort(values)
+        return (ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / 2
+
+    cents = F.round(exact(F.coalesce("price", F.lit(0.0))) * 100).cast("double")
+    rows = dense_daily.select("date_id", "order_quantity", F.coalesce("price", F.lit(0.0)).alias("price"), F.col("order_quantity").cast("double").alias("of_quantity"), cents.alias("of_price"))
+    rows = rows.withColumns({f"past_{name}": F.array(*(F.lag(f"of_{name}", 7 * week).over(by_day) for week in range(1, weeks + 1))) for name in ("quantity", "price")})
+    rows = rows.where(F.col("past_price")[weeks - 1].isNotNull())
+    found = []
+    for name, unit in (("quantity", 1), ("price", 100)):
+        rows = rows.withColumn("usual", median(F.col(f"past_{name}")))
+        rows = rows.withColumn("spread", median(F.transform(f"past_{name}", lambda value: F.abs(value - F.col("usual")))))
+        found += [f"usual_{name}", f"{name}_spread", f"unusual_{name}"]
+        unusual = F.abs(F.col(f"of_{name}") - F.col("usual")) > F.col("spread") * times
+        rows = rows.withColumns(dict(zip(found[-3:], (F.col("usual") / unit, F.col("spread") / unit, unusual))))
+    return rows.select("date_id", "order_quantity", "price", *found)
+
+
 def category_monthly_growth(fact_orders: DataFrame, dim_product_cat: DataFrame) -> DataFrame:
     """Per display category and purchase month: value, the previous month's, and the change.
 
