@@ -222,14 +222,18 @@ class DailySummaryStream:
 
 # Jobs over a source folder -----------------------------------------------------------
 
+# A batch takes as many files as fit in this size, so that the fixed cost of a
+# batch is not paid for every small part file.
+BATCH_BYTES = 512 << 20
+
 
 def stream_of(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     """An export as a stream of its files: one file, or the part files of a folder."""
     path = f"{source_dir}/{dataset}.parquet"
     schema = spark.read.parquet(path).schema
     if is_folder(spark, path):
-        return read_landing(spark, path, schema, max_files_per_trigger=1)
-    return read_landing(spark, source_dir, schema, file_glob=f"{dataset}.parquet", max_files_per_trigger=1)
+        return read_landing(spark, path, schema, max_bytes_per_trigger=BATCH_BYTES)
+    return read_landing(spark, source_dir, schema, file_glob=f"{dataset}.parquet", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -53,6 +53,9 @@ class MonthlyPartials:
         return months
 
     def _of_batches(self) -> DataFrame:
+        fs, folder = hadoop_fs(self.spark, self.batches)
+        if not fs.exists(folder):  # nothing written so far
+            return self.spark.createDataFrame([], StructType([*self.schema.fields]).add("batch_id", "long"))
         return self.spark.read.schema(StructType([*self.schema.fields]).add("batch_id", "long")).parquet(self.batches)
 
     def of_batch(self, batch_id: int) -> DataFrame:

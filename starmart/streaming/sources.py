@@ -18,12 +18,15 @@ def read_landing(
     fmt: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of the files that land in ``landing_dir``, in arrival order.
 
     ``file_glob`` restricts the stream to matching file names (for a folder
-    that holds several datasets); ``max_files_per_trigger`` bounds the size
-    of each micro-batch.
+    that holds several datasets); ``max_files_per_trigger`` or
+    ``max_bytes_per_trigger`` bounds the size of each
+    micro-batch. Many small files are best bounded by bytes, as every batch
+    has a fixed cost.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
@@ -32,6 +35,8 @@ def read_landing(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(landing_dir)
 
 
