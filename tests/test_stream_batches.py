@@ -18,6 +18,11 @@ def batches_over_parts(spark, source_dir, tmp_path, job) -> tuple[int, list, lis
     return len([name for name in os.listdir(tmp_path / "a/checkpoint/commits") if name.isdigit()]), *rows
 
 
+def test_daily_summary_takes_small_files_together(spark, sf001, tmp_path):
+    batches, parted, whole = batches_over_parts(spark, sf001, tmp_path, streaming.stream_daily_order_summary)
+    assert batches == 1 and parted == whole
+
+
 def test_overdue_orders_take_small_files_together(spark, sf001, tmp_path):
     batches, parted, whole = batches_over_parts(spark, sf001, tmp_path, overdue.stream_overdue_orders)
     assert batches == 1 and parted == whole
