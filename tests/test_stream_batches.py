@@ -31,3 +31,8 @@ def test_overdue_orders_take_small_files_together(spark, sf001, tmp_path):
 def test_status_counts_take_small_files_together(spark, sf001, tmp_path):
     batches, parted, whole = batches_over_parts(spark, sf001, tmp_path, streaming.stream_order_status_counts)
     assert batches == 1 and parted == whole
+
+
+def test_reviews_take_small_files_together(spark, sf001, tmp_path):
+    batches, parted, whole = batches_over_parts(spark, sf001, tmp_path, order_reviews.stream_orders_with_reviews)
+    assert batches == 1 and parted == whole
