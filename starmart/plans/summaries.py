@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact, money_total
+from starmart.functions.money import exact, money_total, round_money
 from starmart.functions.timefmt import date_key, date_of_key, day_start, month_start, padded_month_name, year_text
 
 
@@ -272,20 +272,26 @@ def order_cube(fact_orders: DataFrame, dim_product_cat: DataFrame, dim_customers
     A null in one of the three columns stands for all its values. A fact row
     counts under every distinct category of its product and state of its
     customer, but once in each subtotal over them.
+
+    An order's rows are brought together before they are spread over the subtotals.
+    Each order is then counted where it is, and only sums per combination are shuffled.
     """
     values = lambda dim, key, value: dim.groupBy(key).agg(F.collect_set(value).alias(value))
     rows = fact_orders.join(values(dim_product_cat, "product_id", "product_cat_name"), "product_id", "left")
     rows = rows.join(values(dim_customers, "customer_id", "customer_state"), "customer_id", "left")
+    rows = rows.repartition("order_id")
     month = month_start(date_of_key("purchase_date_id"))
     # Each value and, once, null for all of them.
     or_all = lambda found: F.explode(F.concat(F.coalesce(found, F.array().cast("array<string>")), F.array(F.lit(None).cast("string"))))
     rows = rows.withColumn("purchase_month", F.explode(F.array(month, F.lit(None).cast("date"))))
     rows = rows.withColumn("product_cat_name", or_all(F.col("product_cat_name")))
     rows = rows.withColumn("customer_state", or_all(F.col("customer_state")))
-    return rows.groupBy("purchase_month", "product_cat_name", "customer_state").agg(
+    combination = ("purchase_month", "product_cat_name", "customer_state")
+    orders = rows.groupBy("order_id", *combination).agg(F.sum("order_quantity").alias("order_quantity"), F.sum(exact("price")).alias("price"))
+    return orders.groupBy(*combination).agg(
         F.sum("order_quantity").cast("long").alias("order_quantity"),
-        money_total("price").alias("price"),
-        F.count_distinct("order_id").alias("n_orders"),
+        round_money(F.sum("price")).alias("price"),
+        F.count("order_id").alias("n_orders"),
     )
 
 

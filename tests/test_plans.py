@@ -63,3 +63,12 @@ def test_kept_items_equal_fact_quantity_with_unique_keys(spark, sf01):
     loss = {r.reason: r.item_rows for r in fact_item_loss(m.order_items, orders, products, customers).collect()}
     assert total == loss["kept"]
     assert sum(loss.values()) == m.order_items.count()
+
+
+def test_order_cube_shuffles_orders_before_spreading_them(spark, sf001):
+    """Rows are not shuffled once per order and subtotal: that would grow with the number of subtotals."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.order_cube(spark, sf001).explain()
+    spread = [line for line in out.getvalue().splitlines() if "hashpartitioning(" in line and "purchase_month" in line]
+    assert spread and not any("order_id" in line for line in spread)
