@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 LAYERS = ("stg", "cln", "dm")
 _COMMITTED = "_SUCCESS"
+# Most of the stored bytes are hexadecimal ids, which take half the space with zstd.
+COMPRESSION = "zstd"
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -122,20 +124,25 @@ class LayerStore:
         """
         path = f"{self.table_dir(layer, table)}/{_new_version_name()}"
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").option("compression", COMPRESSION)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(publish).lower()).parquet(path)
-        own = self._written.setdefault(f"{layer}.{table}", [])
-        own.append(path)
+        self._written.setdefault(f"{layer}.{table}", []).append(path)
+        if publish:
+            self._keep_two(layer, table)
+        return WriteResult(layer, table, int(obs.get["n"]), path)
+
+    def _keep_two(self, layer: str, table: str) -> None:
+        own = self._written.get(f"{layer}.{table}", [])
         while len(own) > 2:
             fs, old = hadoop_fs(self.spark, own.pop(0))
             fs.delete(old, True)
-        return WriteResult(layer, table, int(obs.get["n"]), path)
 
     def publish(self, *written: WriteResult) -> None:
         """Make versions that were written without it visible to readers."""
         for result in written:
             fs, marker = hadoop_fs(self.spark, f"{result.path}/{_COMMITTED}")
             fs.create(marker).close()
+            self._keep_two(result.layer, result.table_name)
 
     def drop_old_versions(self) -> None:
         """Delete every version but the current one of each table, unfinished ones included.
@@ -180,5 +187,5 @@ class LayerStore:
             ]
         )
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        aligned.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(current)
+        aligned.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").option("compression", COMPRESSION).parquet(current)
         return WriteResult(layer, table, int(obs.get["n"]), current)
