@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.timefmt import parse_timestamp
 from starmart.plans.refresh import clean_layer, mart_layer
+from starmart.session import new_work_dir
 from starmart.sources.staging import infer_types_many, stage
-from starmart.sources.store import LayerStore, WriteResult
+from starmart.sources.store import COMPRESSION, LayerStore, WriteResult
 
 
 def text_key(name: str) -> Column:
@@ -16,9 +17,16 @@ def text_key(name: str) -> Column:
     return F.col(name).cast("string").alias("__key")
 
 
-def without_lost(rows: DataFrame, key: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """``rows`` but for those whose key was in ``before`` and is no longer in ``after``. Rows that never had a match stay."""
-    lost = before.select(text_key(key)).distinct().join(after.select(text_key(key)).distinct(), "__key", "left_anti")
+def lost_keys(key: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys that were in ``before`` and are no longer in ``after``, written once for all tables that are compared with them."""
+    path = new_work_dir(before.sparkSession, "purge")
+    lost = before.select(text_key(key)).join(after.select(text_key(key)), "__key", "left_anti").distinct()
+    lost.write.option("compression", COMPRESSION).parquet(path)
+    return before.sparkSession.read.schema(lost.schema).parquet(path)
+
+
+def without_lost(rows: DataFrame, key: str, lost: DataFrame) -> DataFrame:
+    """``rows`` but for those with a lost key. Rows that never had a match stay."""
     return rows.join(lost, rows[key].cast("string") == lost["__key"], "left_anti")
 
 
@@ -50,15 +58,21 @@ def purge_inactive_persons(store: LayerStore, since: str) -> DataFrame:
     before = {(layer, table): store.read(layer, table).count() for layer, table in store.tables()}
 
     def rewrite(frames: dict[str, DataFrame]) -> list[WriteResult]:
-        types = infer_types_many(frames)
-        return [store.replace(stage(frame, types[table]), "stg", table, publish=False) for table, frame in frames.items()]
+        """Write the rows that are left, and again only where all values of a text column now fit a narrower type."""
+        written = {table: store.replace(frame, "stg", table, publish=False) for table, frame in frames.items()}
+        left = {table: spark.read.parquet(result.path) for table, result in written.items()}
+        for table, types in infer_types_many(left).items():
+            if set(types.values()) - {"string"}:
+                written[table] = store.replace(stage(left[table], types), "stg", table, publish=False)
+        return list(written.values())
 
     customers, orders = staged("stg_customers"), staged("stg_orders")
     written = rewrite({"stg_customers": active_buyers(customers, orders, since)})
-    written += rewrite({"stg_orders": without_lost(orders, "customer_id", customers, spark.read.parquet(written[0].path))})
-    orders_left = spark.read.parquet(written[1].path)
+    lost = lost_keys("customer_id", customers, spark.read.parquet(written[0].path))
+    written += rewrite({"stg_orders": without_lost(orders, "customer_id", lost)})
+    lost = lost_keys("order_id", orders, spark.read.parquet(written[1].path))
     parts = ("stg_order_items", "stg_order_payments", "stg_order_reviews")
-    written += rewrite({table: without_lost(staged(table), "order_id", orders, orders_left) for table in parts})
+    written += rewrite({table: without_lost(staged(table), "order_id", lost) for table in parts})
     store.publish(*written)
     clean_layer(store)
     mart_layer(store)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import jobs, mart, refresh, retention
 from starmart.sources.raw import RAW_DATASETS
@@ -71,3 +72,27 @@ def test_stop_before_the_fact_keeps_the_old_status_keys(spark, sf001, tmp_path,
     with pytest.raises(RuntimeError, match="stopped"):
         jobs.fact_orders(spark, sf001, store)
     assert (store.read("dm", "fact_orders").count(), store.current_path("dm", "dim_status_order"), store.current_path("dm", "fact_orders")) == old
+
+
+def test_types_come_from_the_rows_as_written(spark, sf001, tmp_path, monkeypatch):
+    """The rows that are left are matched once, not again to infer types; here their cities are numbers, made up for the test."""
+    raw = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in RAW_DATASETS}
+    recent = raw["raw_orders"].where(raw["raw_orders"].order_purchase_timestamp >= SINCE).select("customer_id")
+    persons = [r[0] for r in raw["raw_customers"].join(recent, "customer_id").select("customer_unique_id").distinct().collect()]
+    city = F.when(F.col("customer_unique_id").isin(persons), "7").otherwise(F.col("customer_city"))
+    raw["raw_customers"] = raw["raw_customers"].withColumn("customer_city", city)
+    for name, rows in raw.items():
+        rows.write.parquet(f"{tmp_path}/exports/{name}.parquet")
+    store, infer, plans = LayerStore(spark, str(tmp_path / "store")), retention.infer_types_many, []
+    refresh.refresh_mart(spark, str(tmp_path / "exports"), store)
+    assert dict(store.read("stg", "stg_customers").dtypes)["customer_city"] == "string"
+
+    def watched(frames):
+        plans.extend(frame._jdf.queryExecution().optimizedPlan().toString() for frame in frames.values())
+        return infer(frames)
+
+    monkeypatch.setattr(retention, "infer_types_many", watched)
+    retention.purge_inactive_persons(store, SINCE)
+    assert len(plans) == 5 and not any("Join" in plan for plan in plans)
+    assert store.read("stg", "stg_customers").select("customer_city").distinct().collect() == [(7,)]
+    assert dict(store.read("cln", "t_customers").dtypes)["customer_city"] == "bigint"
