@@ -64,3 +64,13 @@ def sort_desc(df: DataFrame, col: str) -> DataFrame:
 def join_on_day(df: DataFrame, ts_col: str, dim_date: DataFrame, date_col: str = "date") -> DataFrame:
     """Join each row to the date dimension row of its timestamp's calendar day."""
     return df.join(dim_date, F.to_date(df[ts_col]) == F.to_date(dim_date[date_col]), "inner")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt out by ``keys`` over all of the session's shuffle partitions.
+
+    Adaptive execution combines partitions by their compressed size. Ids and
+    prices that compress well then fill one task with millions of groups. Use
+    this before a join whose rows are grouped in the same task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import money_total
 from starmart.functions.timefmt import date_key, day_start, padded_month_name, require_not_null, to_day, year_text
-from starmart.operators.relational import lookup_join, surrogate_key
+from starmart.operators.relational import lookup_join, spread, surrogate_key
 
 
 def build_dim_date(t_orders: DataFrame, t_order_items: DataFrame) -> DataFrame:
@@ -113,7 +113,8 @@ def build_fact_orders(
         .select(*keys, "customer_id", "order_status_id", date_key("purchase_day").alias("purchase_date_id"))
     )
     items = t_order_items.select(*keys, "product_id", "price").join(products, "product_id", "inner")
-    joined = orders.join(items, keys, "inner")
+    # A month's items are few enough for the tasks that adaptive execution makes of them.
+    joined = orders.join(items if partition_cols else spread(items, *keys), keys, "inner")
     fact = joined.groupBy(
         "order_id", "order_status_id", "purchase_date_id", "product_id", "customer_id", *partition_cols
     ).agg(
