@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import exact, round_money
 from starmart.functions.timefmt import date_key, date_of_key, day_start, hour_start, parse_timestamp, to_day
+from starmart.operators.relational import spread
 from starmart.plans import cleaning
 from starmart.plans.context import Mart
 from starmart.plans.reference_sql import nz, ts
@@ -158,23 +159,21 @@ class DailySummaryStream:
         self.stored = MonthlyPartials(items.sparkSession, partials_path, self.partials(items).schema, self._combined)
         self._finished = -1
 
-    def _order_keys(self, items: DataFrame) -> DataFrame:
-        """Keys of the orders that the items name. A status is its own key: numbers can change as orders arrive."""
-        m = self.mart
-        return (
-            m.orders.select("order_id", "customer_id", "order_status", to_day("order_purchase_timestamp").alias("day"))
-            .where("order_status is not null and day is not null")
-            .join(items.select("order_id"), "order_id", "left_semi")
-            .join(m.customers.select("customer_id"), "customer_id", "inner")
-            .select("order_id", "customer_id", "order_status", date_key("day").alias("date_id"))
-        )
-
     def partials(self, batch: DataFrame) -> DataFrame:
+        """Counts and sums per fact key. A status is its own key: numbers can change as orders arrive.
+
+        Items meet the orders before the customers, so a small batch takes few rows to them.
+        """
+        m = self.mart
         items = cleaning.clean_order_items(stage(batch, {})).select("order_id", "product_id", "price")
-        items = items.join(self.mart.dim_product_cat.select("product_id"), "product_id", "inner")
-        joined = self._order_keys(items).join(items, "order_id", "inner")
+        items = items.join(m.dim_product_cat.select("product_id"), "product_id", "inner")
+        orders = m.orders.select("order_id", "customer_id", "order_status", to_day("order_purchase_timestamp").alias("day"))
+        orders = orders.where("order_status is not null and day is not null").withColumn("date_id", date_key("day")).drop("day")
+        placed = spread(items.join(orders, "order_id", "inner"), "customer_id")
+        joined = placed.join(m.customers.select("customer_id"), "customer_id", "inner")
         partials = joined.groupBy(*self._KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum(exact("price")).alias("price_sum"))
-        return partials.withColumn("month", (F.col("date_id") / 100).cast("int"))
+        # Rebalancing spares every task a small file for each month.
+        return partials.withColumn("month", (F.col("date_id") / 100).cast("int")).hint("rebalance", "month")
 
     def _combined(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy(*self._KEYS, "month").agg(F.sum("n").alias("n"), F.sum("price_sum").alias("price_sum"))

@@ -3,6 +3,13 @@
 from __future__ import annotations
 
 from starmart.plans.context import Mart
+from starmart.streaming.jobs import DailySummaryStream
+
+
+def scans(df, column: str) -> int:
+    """How often the plan reads a file source with this column."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum("Relation [" in line and column in line for line in plan.splitlines())
 
 
 def test_fact_is_grouped_in_all_tasks(spark, sf001):
@@ -13,3 +20,8 @@ def test_fact_is_grouped_in_all_tasks(spark, sf001):
         assert fact.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_daily_stream_reads_a_batch_once(spark, sf001, tmp_path):
+    job = DailySummaryStream(Mart.from_folder(spark, sf001), str(tmp_path / "partials"), str(tmp_path / "daily"))
+    assert scans(job.partials(spark.read.parquet(f"{sf001}/raw_order_items.parquet")), "order_item_id") == 1
