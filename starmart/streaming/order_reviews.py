@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.functions.timefmt import parse_timestamp, seconds_between
+from starmart.operators.relational import spread
 from starmart.session import new_work_dir
 from starmart.sources.staging import stage
 from starmart.streaming.jobs import run_to_end, start_batches, stream_of
@@ -68,21 +69,26 @@ class OrderReviewStream:
         self.matches = MonthlyPartials(spark, f"{path}/matches", StructType.fromDDL(MATCHES), DataFrame.distinct)
         self._finished = -1
 
-    def _pairs(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-        bought = orders.where("not is_review").select("order_id", F.col("at").alias("purchased_at"))
-        written = reviews.where("is_review").select("order_id", "review_id", "review_score", F.col("at").alias("review_created_at"))
+    def _new_pairs(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Pairs with at least one row that no earlier batch brought.
+
+        Rows are dealt out by order once; telling new rows from repeated ones and pairing them both keep that order.
+        """
+        rows = spread(fresh.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False))), "order_id")
+        rows = rows.groupBy(*self.rows.schema.names).agg(F.min("is_new").alias("is_new"))
+        bought = rows.where("not is_review").select("order_id", F.col("at").alias("purchased_at"), F.col("is_new").alias("new_order"))
+        written = rows.where("is_review").select("order_id", "review_id", "review_score", F.col("at").alias("review_created_at"), "is_new")
         waited = seconds_between("purchased_at", "review_created_at")
         in_time = (F.col("purchased_at") <= F.col("review_created_at")) & (waited <= self.within_days * DAY_SECONDS)
-        pairs = bought.join(written, "order_id").where(in_time).withColumn("month", month_of("purchased_at"))
-        return pairs.select(*self.matches.schema.names)
+        pairs = bought.join(written, "order_id").where(in_time & (F.col("new_order") | F.col("is_new")))
+        return pairs.withColumn("month", month_of("purchased_at")).select(*self.matches.schema.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         months = self.rows.write(batch, batch_id)
         if months:
             earlier = self.rows.read(months_near(months, self.within_days), before=batch_id)
-            fresh = self.rows.of_batch(batch_id).subtract(earlier)
-            found = self._pairs(fresh, earlier.union(fresh)).union(self._pairs(earlier, fresh))
-            self.matches.write(found.distinct(), batch_id)
+            # Rebalancing spares every task a small file for each month.
+            self.matches.write(self._new_pairs(self.rows.of_batch(batch_id), earlier).hint("rebalance", "month"), batch_id)
         self._finished = max(self._finished, batch_id)
 
     def start(self, orders: DataFrame, reviews: DataFrame, checkpoint_path: str, available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:

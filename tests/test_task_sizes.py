@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from starmart.plans.context import Mart
+from starmart.sources.raw import RawExports
 from starmart.streaming.jobs import DailySummaryStream
+from starmart.streaming.order_reviews import OrderReviewStream, orders_and_reviews
 
 
 def scans(df, column: str) -> int:
@@ -25,3 +27,12 @@ def test_fact_is_grouped_in_all_tasks(spark, sf001):
 def test_daily_stream_reads_a_batch_once(spark, sf001, tmp_path):
     job = DailySummaryStream(Mart.from_folder(spark, sf001), str(tmp_path / "partials"), str(tmp_path / "daily"))
     assert scans(job.partials(spark.read.parquet(f"{sf001}/raw_order_items.parquet")), "order_item_id") == 1
+
+
+def test_review_stream_reads_stored_rows_once_for_each_side(spark, sf001, tmp_path, monkeypatch):
+    job, found = OrderReviewStream(spark, str(tmp_path / "reviews")), []
+    monkeypatch.setattr(job.matches, "write", lambda pairs, batch_id: found.append(pairs))
+    exports = RawExports.from_folder(spark, sf001)
+    job.process(orders_and_reviews(exports["raw_orders"], exports["raw_order_reviews"]), 0)
+    # Each side takes the batch's rows and the earlier ones.
+    assert scans(found[0], "is_review") <= 4
