@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import cleaning, mart
 from starmart.sources.staging import stage
+from starmart.sources.store import COMPRESSION
 
 MONTH = "month"
 FACT_COLUMNS = (
@@ -79,14 +80,27 @@ class FactMerger:
         # The product and customer sides are written once, so no merge
         # recomputes them from their sources.
         self.dim_product_cat = self._materialize(dim_product_cat.select("product_id"), "products")
-        self.customers = self._materialize(customers.select("customer_id"), "customers")
+        self.customers = self._bucketed(customers.select("customer_id"), "customer_id", "customers")
 
     def _materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` under the work folder and read it back (cuts its lineage)."""
         path = self._path(f"incoming/{name}-{uuid.uuid4().hex[:12]}")
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _bucketed(self, df: DataFrame, key: str, name: str) -> DataFrame:
+        """Write ``df`` in buckets of ``key``, so that joining it to a batch shuffles the batch only.
+
+        Buckets need a table name while they are written and opened. Dropping it leaves the files.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"{name}_{uuid.uuid4().hex}"
+        writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).option("compression", COMPRESSION)
+        writer.option("path", self._path(f"incoming/{table}")).saveAsTable(table)
+        bucketed = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")
+        return bucketed
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -97,7 +111,7 @@ class FactMerger:
     def _stage_aside(self, df: DataFrame, name: str) -> str | None:
         """Write new contents of some month partitions aside; None when empty."""
         aside = self._path(f"incoming/{name}-{uuid.uuid4().hex[:12]}")
-        df.write.mode("errorifexists").partitionBy(MONTH).parquet(aside)
+        df.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(MONTH).parquet(aside)
         return aside if _has_data_files(self.spark, aside) else None
 
     def _swap_in(self, aside: str | None, name: str) -> None:
@@ -108,6 +122,7 @@ class FactMerger:
             self.spark.read.parquet(aside)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", COMPRESSION)
             .partitionBy(MONTH)
             .parquet(self._path(name))
         )

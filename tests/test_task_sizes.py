@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from starmart.plans.context import Mart
+from starmart.plans.upsert import FactMerger
 from starmart.sources.raw import RawExports
 from starmart.streaming.jobs import DailySummaryStream
 from starmart.streaming.order_reviews import OrderReviewStream, orders_and_reviews
@@ -36,3 +37,12 @@ def test_review_stream_reads_stored_rows_once_for_each_side(spark, sf001, tmp_pa
     job.process(orders_and_reviews(exports["raw_orders"], exports["raw_order_reviews"]), 0)
     # Each side takes the batch's rows and the earlier ones.
     assert scans(found[0], "is_review") <= 4
+
+
+def test_merge_joins_customers_without_shuffling_them(spark, sf001, tmp_path):
+    mart = Mart.from_folder(spark, sf001)
+    merger = FactMerger(spark, str(tmp_path / "fact"), mart.dim_product_cat, mart.customers)
+    joined = mart.orders.select("customer_id", "order_id").hint("merge").join(merger.customers, "customer_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
+    assert sorted(merger.customers.collect()) == sorted(mart.customers.select("customer_id").collect())
