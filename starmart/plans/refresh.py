@@ -10,7 +10,7 @@ it again rebuilds every table from the raw exports.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -97,7 +97,7 @@ def ingest_to_staging(
 
 def ingest_all_datasets(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Mapping[str, DataFrame],
     store: LayerStore,
     datasets: Iterable[str] = RAW_DATASETS,
     fmt: str = "parquet",
@@ -107,11 +107,12 @@ def ingest_all_datasets(
 ) -> list[WriteResult]:
     """Load raw datasets into their staging tables (a rerun replaces them).
 
-    The types of all datasets are inferred in one job, then the tables are
+    ``source`` is a folder of exports, or the exports themselves by name. The
+    types of all datasets are inferred in one job, then the tables are
     written. ``single_line`` names the CSV datasets without line breaks inside
     fields, whose files can be split across tasks.
     """
-    raw = {d: read_raw(spark, source_dir, d, fmt, d not in single_line) for d in datasets}
+    raw = {d: read_raw(spark, source, d, fmt, d not in single_line) if isinstance(source, str) else source[d] for d in datasets}
     types = infer_types_many(raw)
     tables = [(STAGING_TABLES[d], partial(stage, raw[d], types[d])) for d in raw]
     return _write_layer(store, "stg", tables, on_table, parallel)
@@ -203,21 +204,21 @@ def rebuild_table(store: LayerStore, table: str) -> list[WriteResult]:
 
 def refresh_mart(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Mapping[str, DataFrame],
     store: LayerStore,
     fmt: str = "parquet",
     on_table: ProgressHook | None = None,
     parallel: bool = True,
     single_line: Collection[str] = (),
 ) -> list[WriteResult]:
-    """Rebuild all three layers from the raw exports, in order.
+    """Rebuild all three layers from the raw exports (a folder, or DataFrames by name), in order.
 
     Staging for the nine datasets, the six cleaners, the four dimensions and
     last the fact: 20 tables, each one Spark write. Within a layer the
     writes are independent and run as concurrent jobs unless ``parallel``
     is false; each layer starts after the previous one has committed.
     """
-    results = ingest_all_datasets(spark, source_dir, store, fmt=fmt, on_table=on_table, parallel=parallel, single_line=single_line)
+    results = ingest_all_datasets(spark, source, store, fmt=fmt, on_table=on_table, parallel=parallel, single_line=single_line)
     results += clean_layer(store, on_table, parallel)
     results += mart_layer(store, on_table, parallel)
     return results

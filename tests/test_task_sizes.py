@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from starmart.plans import refresh
 from starmart.plans.context import Mart
 from starmart.plans.upsert import FactMerger
 from starmart.sources.raw import RawExports
+from starmart.sources.store import LayerStore
 from starmart.streaming.jobs import DailySummaryStream
 from starmart.streaming.order_reviews import OrderReviewStream, orders_and_reviews
 
@@ -46,3 +48,8 @@ def test_merge_joins_customers_without_shuffling_them(spark, sf001, tmp_path):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(customer_id") == 1
     assert sorted(merger.customers.collect()) == sorted(mart.customers.select("customer_id").collect())
+
+
+def test_refresh_takes_exports_as_frames(spark, sf001, tmp_path):
+    written = lambda source, name: [(r.table_name, r.row_count) for r in refresh.refresh_mart(spark, source, LayerStore(spark, str(tmp_path / name)))]
+    assert written(RawExports.from_folder(spark, sf001), "frames") == written(sf001, "folder")
