@@ -6,7 +6,8 @@ be stopped and started again without losing or repeating input:
 * staging loads append to a Parquet file sink, whose commit log makes each
   file's rows land exactly once;
 * status counts use the streaming de-duplication state store, so a
-  repeated order row is counted once across batches;
+  repeated order row is counted once across batches, and add up what each
+  batch found new;
 * day and hour reports accept rows however late they arrive: each batch
   writes its partial aggregates under its batch id (a replayed batch
   overwrites its own output), and the report is the aggregate of all
@@ -68,14 +69,9 @@ def start_staging_stream(
 # Order status counts -------------------------------------------------------------------
 
 
-def status_counts(stream: DataFrame) -> DataFrame:
-    """Distinct orders per status as exported, de-duplicated across batches in state."""
-    return (
-        stream.select("order_id", "order_status")
-        .dropDuplicates(["order_status", "order_id"])
-        .groupBy("order_status")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
-    )
+def new_status_orders(stream: DataFrame) -> DataFrame:
+    """Orders not seen before in their status as exported, de-duplicated across batches in state."""
+    return stream.select("order_id", "order_status").dropDuplicates(["order_status", "order_id"])
 
 
 def start_status_counts(
@@ -87,15 +83,20 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Keep the status counts as a Parquet table at ``target_path``.
 
-    Each batch carries the complete, current counts (one row per status)
-    and replaces the table.
+    Each batch stores how many orders it adds to each status, beside the table,
+    and replaces the table with the sums (one row per status). Only the orders
+    are kept in state: a second state for the few counts would cost every batch
+    about as much time again.
     """
+    spark, added_path = stream.sparkSession, f"{target_path.rstrip('/')}-added"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_path)
+        added = batch.groupBy("order_status").agg(F.count(F.lit(1)).alias("n_orders"))
+        write_batch_partials(added, added_path, batch_id)
+        counts = spark.read.schema(added.schema).parquet(added_path).groupBy("order_status")
+        counts.agg(F.sum("n_orders").alias("n_orders")).write.mode("overwrite").parquet(target_path)
 
-    writer = status_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
-    return with_trigger(writer.option("checkpointLocation", checkpoint_path), available_now, interval).start()
+    return start_batches(new_status_orders(stream), write, checkpoint_path, available_now, interval)
 
 
 # Hourly orders ---------------------------------------------------------------------------

@@ -73,6 +73,32 @@ def test_status_counts_deduplicate_across_batches(spark, sf001, tmp_path):
     assert got == want
 
 
+def test_status_counts_keep_only_the_orders_in_state(spark, tmp_path):
+    """One state store for each partition; an order counts once in each of its statuses, over restarts and a batch that runs again."""
+    from starmart.streaming.sources import read_landing
+
+    landing, counts, checkpoint = (str(tmp_path / name) for name in ("landing", "counts", "checkpoint"))
+    schema = "order_id string, order_status string"
+
+    def land(*rows) -> dict:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        return run()
+
+    def run() -> dict:
+        query = streaming.start_status_counts(read_landing(spark, landing, spark.createDataFrame([], schema).schema), counts, checkpoint)
+        query.awaitTermination()
+        assert {len(progress.stateOperators) for progress in query.recentProgress} == {1}
+        return {r.order_status: r.n_orders for r in spark.read.parquet(counts).collect()}
+
+    assert land(("a", "sent"), ("a", "sent"), ("b", None), ("b", None), ("c", "new")) == {"sent": 1, None: 1, "new": 1}
+    expected = {"sent": 2, None: 1, "new": 1}
+    assert land(("a", "sent"), ("b", None), ("c", "sent")) == expected
+    (tmp_path / "checkpoint/commits/1").unlink()  # as if stopped before the second batch was recorded as done
+    (tmp_path / "checkpoint/commits/.1.crc").unlink(missing_ok=True)
+    assert run() == expected
+    assert land(("a", "sent"), ("c", "new")) == expected
+
+
 def test_merged_partials_survive_a_stop_at_any_point(spark, sf001, tmp_path, monkeypatch):
     """The report stays the same before, in and after a merge; late rows and replays go on as before."""
     import os
