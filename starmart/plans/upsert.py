fact_orders_upsert: compute each table of a merge once

Symptom: Every monthly merge took over 40 jobs and read its own batch about ten times, so loading 31 small months took minutes.
Evidence: On the small input tables 792 scans in 1,361 stages read 3,105,645 rows: the matching of new with stored orders was planned again for the orders, the statuses and the fact, and every table was written aside and then copied (Spark event log, 6 local cores).
Fix: A batch is written once, by month, and the statuses and the fact are built from what was written; months that a table does not have yet are moved into place instead of copied. Stored rows are matched only where the batch's months are stored already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2071 -> 1679 s, shuffle 6.00 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 5.64 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 175 -> 177 MB; at 6 GB of input CPU 5092 -> 3525 s, shuffle 37.80 -> 29.13 GB, spill 0.00 -> 0.00 GB, read 46.46 -> 33.96 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 273 -> 302 MB; with hot keys, at 1 GB of input CPU 1924 -> 1313 s, shuffle 5.86 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 5.58 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -6,7 +6,8 @@ lines whose order is unknown sit in month 0). Batches are cut by that month,
 so rows are keyed by (order id, month): a batch of newly exported orders and
 items replaces those orders' rows and item lines within its months. Only
 those months are read and rewritten, so a merge costs the size of the batch's
-months, not of the whole history.
+months, not of the whole history; besides them it reads the ids of all
+products and customers.
 
 The stored fact holds each order's status as text. Status keys are numbered
 when the fact is read, from the statuses kept per month, so a new status
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 
 from starmart.plans import cleaning, mart
 from starmart.sources.staging import stage
-from starmart.sources.store import COMPRESSION
+from starmart.sources.store import COMPRESSION, hadoop_fs
 
 MONTH = "month"
+# Where item lines of orders outside their batch wait until their months are looked up.
+UNPLACED = -1
 FACT_COLUMNS = (
     "order_id",
     "order_quantity",
@@ -41,26 +44,6 @@ FACT_COLUMNS = (
 )
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _has_data_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
-
-
 def purchase_month(ts_col: str = "order_purchase_timestamp"):
     """The yyyymm number of a timestamp's month."""
     c = F.col(ts_col)
@@ -104,39 +87,46 @@ class FactMerger:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _months(self, path: str) -> set[int]:
+        """The months that have a partition under ``path``."""
+        fs, folder = hadoop_fs(self.spark, path)
+        names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        return {int(name.removeprefix(f"{MONTH}=")) for name in names if name.startswith(f"{MONTH}=")}
+
     def read(self, name: str) -> DataFrame | None:
-        path = self._path(name)
-        return self.spark.read.parquet(path) if _hadoop_exists(self.spark, path) else None
-
-    def _stage_aside(self, df: DataFrame, name: str) -> str | None:
-        """Write new contents of some month partitions aside; None when empty."""
-        aside = self._path(f"incoming/{name}-{uuid.uuid4().hex[:12]}")
-        df.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(MONTH).parquet(aside)
-        return aside if _has_data_files(self.spark, aside) else None
-
-    def _swap_in(self, aside: str | None, name: str) -> None:
-        """Replace the month partitions present in ``aside``; others stay as they are."""
-        if aside is None:
-            return
-        (
-            self.spark.read.parquet(aside)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", COMPRESSION)
-            .partitionBy(MONTH)
-            .parquet(self._path(name))
-        )
-
-    def _replace_months_together(self, frames: dict[str, DataFrame]) -> None:
-        """Replace month partitions of several tables, staging all before swapping any.
-
-        Every new content is computed from the state before the merge; the
-        writes of each step run as concurrent jobs.
+        return self.spark.read.parquet(self._path(name)) if self._months(self._path(name)) else None
+
+    def _write_months(self, df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+        """Write rows in partitions by month and read them back, so that later steps don't compute them again."""
+        df.write.mode(mode).option("compression", COMPRESSION).partitionBy(MONTH).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _aside(self, name: str) -> str:
+        """A new folder for contents of a table that readers don't see yet."""
+        return self._path(f"incoming/{name}-{uuid.uuid4().hex[:12]}")
+
+    def _swap_in(self, aside: str, name: str) -> None:
+        """Replace the month partitions present in ``aside``; others stay as they are.
+
+        Months that the table doesn't have yet are moved into it, not copied.
         """
-        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-            asides = dict(zip(frames, pool.map(lambda n: self._stage_aside(frames[n], n), frames)))
-        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-            list(pool.map(lambda n: self._swap_in(asides[n], n), frames))
+        months, table = self._months(aside), self._path(name)
+        if months & self._months(table):
+            (
+                self.spark.read.parquet(aside)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("compression", COMPRESSION)
+                .partitionBy(MONTH)
+                .parquet(table)
+            )
+            return
+        fs, folder = hadoop_fs(self.spark, table)
+        fs.mkdirs(folder)
+        for month in months:
+            (_, source), (_, target) = (hadoop_fs(self.spark, f"{path}/{MONTH}={month}") for path in (aside, table))
+            if not fs.rename(source, target):
+                raise OSError(f"cannot move {source} to {target}")
 
     def fact(self) -> DataFrame:
         """The current order fact."""
@@ -149,19 +139,27 @@ class FactMerger:
         """The status keys of the current fact. Like any status dimension it is small, as it is numbered in one task."""
         return mart.build_dim_status_order(self.read("statuses"))
 
-    def _place_items(self, batch_items: DataFrame, batch_orders: DataFrame, old_orders: DataFrame | None) -> DataFrame:
-        """The batch's item lines with the months they are kept in.
+    def _place_items(self, batch_items: DataFrame, batch_orders: DataFrame, aside: str) -> DataFrame:
+        """Write the batch's item lines to ``aside`` by the months they are kept in.
 
         Lines follow their orders. Those of orders outside the batch sit beside
         every month that their order already has, or in month 0 when it is
         unknown; stored orders are looked through only if there are such lines.
         """
-        months = batch_orders.select("order_id", MONTH).distinct()
-        if old_orders is not None:
-            strangers = batch_items.select("order_id").join(months, "order_id", "left_anti").distinct()
-            if not strangers.isEmpty():
-                months = months.unionByName(old_orders.select("order_id", MONTH).join(strangers, "order_id", "left_semi").distinct())
-        return batch_items.join(months, "order_id", "left").withColumn(MONTH, F.coalesce(MONTH, F.lit(0)))
+        placed = batch_items.join(batch_orders.select("order_id", MONTH).distinct(), "order_id", "left")
+        items = self._write_months(placed.withColumn(MONTH, F.coalesce(MONTH, F.lit(UNPLACED))), aside)
+        if UNPLACED not in self._months(aside):
+            return items
+        strangers, old_orders = items.where(F.col(MONTH) == UNPLACED).drop(MONTH), self.read("orders")
+        if old_orders is None:
+            placed = strangers.withColumn(MONTH, F.lit(0))
+        else:
+            months = old_orders.select("order_id", MONTH).join(strangers.select("order_id").distinct(), "order_id", "left_semi").distinct()
+            placed = strangers.join(months, "order_id", "left").withColumn(MONTH, F.coalesce(MONTH, F.lit(0)))
+        self._write_months(placed, aside, "append")
+        fs, unplaced = hadoop_fs(self.spark, f"{aside}/{MONTH}={UNPLACED}")
+        fs.delete(unplaced, True)
+        return self.spark.read.schema(items.schema).parquet(aside)
 
     def merge(self, raw_orders: DataFrame, raw_order_items: DataFrame) -> None:
         """Merge one batch of raw orders and raw item lines into the fact.
@@ -169,30 +167,32 @@ class FactMerger:
         Orders are keyed by (order id, purchase month), the grain batches are
         cut at: a batch replaces the rows its orders have in its months and
         leaves rows of the same id in other months alone. Every new content is
-        computed from the state before the merge: the batch is written once,
-        then the new month partitions of all tables are staged side by side,
-        and only when all are complete are they swapped in.
+        computed from the state before the merge and written aside, each step
+        from what the one before has written; only when all tables are complete
+        are their new month partitions swapped in.
         """
+        asides = {name: self._aside(name) for name in ("orders", "order_items", "statuses", "fact_orders")}
         month = F.coalesce(purchase_month(), F.lit(0))
-        batch_orders = self._materialize(cleaning.clean_orders(stage(raw_orders, {})).withColumn(MONTH, month), "batch-orders")
-        old_orders, old_items = self.read("orders"), self.read("order_items")
-        batch_items = cleaning.clean_order_items(stage(raw_order_items, {}))
-        batch_items = self._materialize(self._place_items(batch_items, batch_orders, old_orders), "batch-items")
-
-        order_keys = batch_orders.select("order_id", MONTH).distinct()
-        item_keys = batch_items.select("order_id", MONTH).unionByName(order_keys).distinct()
-        # One number per month, given as literals so that scans skip all other partitions.
-        months = [row[MONTH] for row in item_keys.select(MONTH).distinct().collect()]
-
-        def replaced(old: DataFrame | None, new: DataFrame, keys: DataFrame) -> DataFrame:
-            if old is None:
-                return new
-            return old.where(F.col(MONTH).isin(months)).join(keys, ["order_id", MONTH], "left_anti").unionByName(new)
-
-        orders = replaced(old_orders, batch_orders, order_keys)
-        items = replaced(old_items, batch_items, item_keys)
-        statuses = orders.select("order_status", MONTH).distinct()
+        orders = self._write_months(cleaning.clean_orders(stage(raw_orders, {})).withColumn(MONTH, month), asides["orders"])
+        items = self._place_items(cleaning.clean_order_items(stage(raw_order_items, {})), orders, asides["order_items"])
+        months = self._months(asides["orders"]) | self._months(asides["order_items"])
+        order_keys = orders.select("order_id", MONTH).distinct()
+        item_keys = items.select("order_id", MONTH).unionByName(order_keys).distinct()
+
+        def with_kept(name: str, batch: DataFrame, keys: DataFrame) -> DataFrame:
+            """The batch and the rows of its months that it doesn't replace; the batch as it is if its months are new."""
+            if not months & self._months(self._path(name)):
+                return batch
+            # The months are given as literals so that scans skip all other partitions.
+            kept = self.read(name).where(F.col(MONTH).isin(*months)).join(keys, ["order_id", MONTH], "left_anti")
+            asides[name] = self._aside(name)
+            return self._write_months(kept.unionByName(batch), asides[name])
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            orders, items = pool.map(with_kept, ("orders", "order_items"), (orders, items), (order_keys, item_keys))
+        statuses = self._write_months(orders.select("order_status", MONTH).distinct(), asides["statuses"])
         own_keys = statuses.select("order_status", F.col("order_status").alias("order_status_id")).distinct()
         fact = mart.build_fact_orders(orders, items, own_keys, self.dim_product_cat, self.customers, partition_cols=(MONTH,))
-        fact = fact.withColumnRenamed("order_status_id", "order_status")
-        self._replace_months_together({"orders": orders, "order_items": items, "statuses": statuses, "fact_orders": fact})
+        self._write_months(fact.withColumnRenamed("order_status_id", "order_status"), asides["fact_orders"])
+        with ThreadPoolExecutor(max_workers=len(asides)) as pool:
+            list(pool.map(self._swap_in, asides.values(), asides))

@@ -143,3 +143,37 @@ def test_a_merge_stopped_before_any_write_is_repaired_by_loading_it_again(spark,
 
     rows = {(r.order_id, r.order_status_id, r.price) for r in merger.fact().collect()}
     assert rows == {("o1", 3, 0.7), ("o2", 1, 1.5)}
+
+
+def test_a_merge_builds_the_fact_from_what_it_has_written(spark, tmp_path, monkeypatch):
+    """A loaded batch is matched with the stored rows once, not again for every table."""
+    products, names, customers = _statics(spark)
+    m = Mart(RawExports({"raw_products": products, "raw_category_translation": names, "raw_customers": customers}))
+    merger, plans = FactMerger(spark, str(tmp_path / "mart"), m.dim_product_cat, m.customers), []
+
+    def watched(orders, items, *args, **kwargs):
+        plans.extend(rows._jdf.queryExecution().optimizedPlan().toString() for rows in (orders, items))
+        return build_fact_orders(orders, items, *args, **kwargs)
+
+    monkeypatch.setattr("starmart.plans.mart.build_fact_orders", watched)
+    january = _orders(spark, [_order("o1", "c1", "shipped", "2018-01-05 10:00:00")]), _items(spark, [_item("o1", 1, "p1", 2.5)])
+    february = _orders(spark, [_order("o2", "c2", "shipped", "2018-02-05 10:00:00")]), _items(spark, [_item("o2", 1, "p1", 1.5)])
+    for batch in (january, february, january):
+        merger.merge(*batch)
+    assert len(plans) == 6 and not any("Join" in plan for plan in plans)
+    assert {(r.order_id, r.order_quantity, r.price) for r in merger.fact().collect()} == {("o1", 1, 2.5), ("o2", 1, 1.5)}
+
+
+def test_lines_that_come_without_their_order(spark, tmp_path):
+    """They replace the lines of a stored order in each of its months; lines of no order or an unknown one are kept out of the fact."""
+    products, names, customers = _statics(spark)
+    m = Mart(RawExports({"raw_products": products, "raw_category_translation": names, "raw_customers": customers}))
+    merger = FactMerger(spark, str(tmp_path / "mart"), m.dim_product_cat, m.customers)
+    twice = [_order("o1", "c1", "shipped", "2018-01-05 10:00:00")] * 2
+    orders = [*twice, _order("o1", "c1", None, "2018-03-05 10:00:00"), _order("o1", "c2", "shipped", "2018-04-05 10:00:00"), _order("o2", "c2", "shipped", "2018-01-06 10:00:00")]
+    merger.merge(_orders(spark, orders), _items(spark, [_item("o1", 1, "p1", 2.5), _item("o2", 1, "p2", 1.25), _item(None, 1, "p1", 9.0)]))
+    merger.merge(_orders(spark, []), _items(spark, [_item("o1", 1, "p2", 4.0), _item(None, 1, "p1", 9.0), _item("o9", 1, "p1", 9.0)]))
+    rows = [("o1", 2, 8.0, 20180105, "p2"), ("o1", 1, 4.0, 20180405, "p2"), ("o2", 1, 1.25, 20180106, "p2")]
+    assert sorted((r.order_id, r.order_quantity, r.price, r.purchase_date_id, r.product_id) for r in merger.fact().collect()) == sorted(rows)
+    kept = merger.read("order_items").where("order_id is null or order_id = 'o9'")
+    assert sorted((r.order_id or "", r.month) for r in kept.collect()) == [("", 0), ("", 0), ("o9", 0)]
