refresh_mart_restart: read staged text columns once where their type is plain

Symptom: Each refresh read every export twice, first to infer the column types and then to stage it.
Evidence: On the small input tables the query read 2,951,851 rows; inference scanned all rows of all nine exports in each of its three refreshes, although ids, names and times are text by their first values.
Fix: One value that is neither a number nor a boolean makes a column text, so inference looks at the first 1,000 rows and then reads only the columns that these leave open, each in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1625 -> 1276 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 7.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 6397 -> 4733 s, shuffle 21.63 -> 21.63 GB, spill 0.00 -> 0.00 GB, read 60.87 -> 43.07 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1555 -> 1325 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 7.16 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -4,11 +4,16 @@ Raw exports carry every value as it came out of a headered CSV. Staging maps
 the missing-value tokens to null and gives each text column the narrowest type
 all its remaining values fit: bigint, else double, else boolean, else string.
 Inference is one distributed aggregate over the dataset; only one row of
-per-column results reaches the driver.
+per-column results reaches the driver. It leaves out columns whose first rows
+already show that they are text.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +34,8 @@ def _is_text(field: T.StructField) -> bool:
 # boolean. A missing value gets all bits (it fits anything), so a column's
 # type is read off the bitwise AND of its codes.
 _FITS_BIGINT, _FITS_DOUBLE, _FITS_BOOLEAN, _FITS_ANY = 1, 2, 4, 7
+# Ids, names and times show within so many rows that they are text.
+_FIRST_ROWS = 1000
 
 
 def _type_code(col_name: str) -> Column:
@@ -124,15 +131,30 @@ def _text_types_frame(df: DataFrame, table_name: str) -> DataFrame | None:
     return _text_type_results(df, text_cols).select(F.inline(F.array(*entries)))
 
 
+def _undecided(df: DataFrame) -> DataFrame:
+    """The text columns that can still get another type than text, judging by the first rows.
+
+    Values that no narrower type fits make a column text, whatever its other rows
+    hold. A column without such values in its first rows must be read whole.
+    """
+    text_cols = [f.name for f in df.schema.fields if _is_text(f)]
+    first = df.select(*[_type_code(c).alias(f"k{i}") for i, c in enumerate(text_cols)]).limit(_FIRST_ROWS).collect() if text_cols else []
+    fits = [reduce(and_, codes) for codes in zip(*first)] if first else [_FITS_ANY] * len(text_cols)
+    return df.select(*[quote_name(c) for c, code in zip(text_cols, fits) if code])
+
+
 def infer_types_many(frames: dict[str, DataFrame]) -> dict[str, dict[str, str]]:
-    """Inferred SQL types of the text columns of several datasets, in one job.
+    """Inferred SQL types of the text columns of several datasets.
 
-    Each dataset is reduced to one row of results by its own aggregate; the
+    Columns that are text by their first rows are settled at once. For the others
+    each dataset is reduced to one row of results by its own aggregate; the
     aggregates run side by side as branches of a single union, and only the
     results (one per text column) reach the driver.
     """
-    parts = [p for p in (_text_types_frame(df, name) for name, df in frames.items()) if p is not None]
-    types: dict[str, dict[str, str]] = {name: {} for name in frames}
+    types = {name: {f.name: "string" for f in df.schema.fields if _is_text(f)} for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        undecided = dict(zip(frames, pool.map(_undecided, frames.values())))
+    parts = [p for p in (_text_types_frame(df, name) for name, df in undecided.items()) if p is not None]
     if not parts:
         return types
     union = parts[0]
@@ -144,7 +166,7 @@ def infer_types_many(frames: dict[str, DataFrame]) -> dict[str, dict[str, str]]:
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
-    """Inferred SQL type of every text column, computed in one aggregate."""
+    """Inferred SQL type of every text column."""
     return infer_types_many({"dataset": df})["dataset"]
 
 
@@ -158,7 +180,7 @@ def stage(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
     """Stage a raw dataset: missing tokens to null, text columns typed.
 
     ``types`` maps text columns to SQL types; when omitted they are inferred
-    from the data (one aggregate job). Column names and order are unchanged,
+    from the data. Column names and order are unchanged,
     non-text columns keep type and value, other text stays byte for byte. A
     value that doesn't fit its column's type fails the job; it never becomes null.
     """

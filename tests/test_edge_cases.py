@@ -9,6 +9,7 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starmart.functions.missing import MISSING_TOKENS
 from starmart.functions.money import money_total
@@ -16,8 +17,9 @@ from starmart.functions.text import display_name, title_case
 from starmart.functions.timefmt import parse_timestamp
 from starmart.operators.relational import drop_incomplete_rows, sort_desc, surrogate_key
 from starmart.plans.mart import build_dim_date, build_fact_orders
+from starmart.sources import staging
 from starmart.sources.csv import read_csv
-from starmart.sources.staging import infer_types, stage
+from starmart.sources.staging import infer_types, infer_types_many, stage
 from starmart.sources.store import LayerStore
 
 
@@ -93,6 +95,26 @@ def test_type_inference(spark, values, expected):
     assert infer_types(df) == {"v": expected}
 
 
+def test_columns_that_start_as_text_are_not_read_again_for_their_type(spark, monkeypatch):
+    """Made-up rows; some columns show their type only after thousands of rows."""
+    late = lambda value: F.when(F.col("id") == 4999, value)
+    rows = spark.range(5000).coalesce(1).select(
+        F.concat(F.lit("x"), "id").alias("a.id"),
+        F.col("id").cast("string").alias("number"),
+        F.coalesce(late("1,5"), F.lit("1")).alias("late_text"),
+        late("7").alias("late_number"),
+        F.when(F.col("id") % 2 == 0, "true").otherwise("1").alias("mixed"),
+        F.lit("NA").alias("missing"),
+        "id",
+    )
+    read, frame = [], staging._text_types_frame
+    monkeypatch.setattr(staging, "_text_types_frame", lambda df, name: read.append(df.columns) or frame(df, name))
+    types = infer_types_many({"rows": rows, "empty": rows.where("id < 0").select("number")})
+    expected = {"a.id": "string", "number": "bigint", "late_text": "string", "late_number": "bigint", "mixed": "string", "missing": "string"}
+    assert types == {"rows": expected, "empty": {"number": "string"}}
+    assert read == [["number", "late_text", "late_number", "missing"], ["number"]]
+
+
 def test_drop_incomplete_rows_drops_null_and_nan_only(spark):
     df = spark.createDataFrame(
         [("a", None), ("b", float("nan")), ("", 1.0), ("d", float("inf"))], "k string, x double"
