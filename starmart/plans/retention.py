@@ -55,7 +55,7 @@ def purge_inactive_persons(store: LayerStore, since: str) -> DataFrame:
     """
     store.drop_old_versions()
     spark, staged = store.spark, lambda name: store.read("stg", name)
-    before = {(layer, table): store.read(layer, table).count() for layer, table in store.tables()}
+    before = {key: store.row_count(*key) for key in store.tables()}
 
     def rewrite(frames: dict[str, DataFrame]) -> list[WriteResult]:
         """Write the rows that are left, and again only where all values of a text column now fit a narrower type."""
@@ -77,6 +77,6 @@ def purge_inactive_persons(store: LayerStore, since: str) -> DataFrame:
     clean_layer(store)
     mart_layer(store)
     store.drop_old_versions()
-    after = {key: store.read(*key).count() for key in before}
+    after = {key: store.row_count(*key) for key in before}
     rows = [(*key, n, before[key] - n) for key, n in after.items()]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count long, rows_removed long")

@@ -56,6 +56,7 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: dict[str, list[str]] = {}
+        self._counted: dict[str, tuple[int, int]] = {}  # by version folder: its bytes and rows when it was written
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -85,6 +86,20 @@ class LayerStore:
             raise FileNotFoundError(f"table {layer}.{table} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
+    def _stored_bytes(self, path: str) -> int:
+        fs, folder = hadoop_fs(self.spark, path)
+        return fs.getContentSummary(folder).getLength()
+
+    def row_count(self, layer: str, table: str) -> int:
+        """The number of rows of a table.
+
+        It is known if this store object wrote the table and no rows were appended
+        since, which shows in the size of its files; else the rows are counted.
+        """
+        path = self.current_path(layer, table)
+        size, rows = self._counted.get(path, (None, 0))
+        return rows if path and size == self._stored_bytes(path) else self.read(layer, table).count()
+
     def tables(self) -> list[tuple[str, str]]:
         """(layer, table) of every table with a committed version."""
         found = []
@@ -127,6 +142,7 @@ class LayerStore:
         writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").option("compression", COMPRESSION)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(publish).lower()).parquet(path)
         self._written.setdefault(f"{layer}.{table}", []).append(path)
+        self._counted[path] = self._stored_bytes(path), int(obs.get["n"])
         if publish:
             self._keep_two(layer, table)
         return WriteResult(layer, table, int(obs.get["n"]), path)

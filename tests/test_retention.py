@@ -96,3 +96,29 @@ def test_types_come_from_the_rows_as_written(spark, sf001, tmp_path, monkeypatch
     assert len(plans) == 5 and not any("Join" in plan for plan in plans)
     assert store.read("stg", "stg_customers").select("customer_city").distinct().collect() == [(7,)]
     assert dict(store.read("cln", "t_customers").dtypes)["customer_city"] == "bigint"
+
+
+def test_a_purge_does_not_read_tables_to_count_their_rows(spark, sf001, tmp_path, monkeypatch):
+    store, read = LayerStore(spark, str(tmp_path)), []
+    counts = {(r.layer, r.table_name): r.row_count for r in refresh.refresh_mart(spark, sf001, store)}
+    current = store.read
+    monkeypatch.setattr(store, "read", lambda *key: read.append(key) or current(*key))
+    report = {(r.layer, r.table_name): (r.row_count, r.rows_removed) for r in retention.purge_inactive_persons(store, SINCE).collect()}
+    unused = {("stg", "stg_geolocation"), ("stg", "stg_sellers"), ("cln", "t_order_payments"), ("dm", "dim_date"), ("dm", "fact_orders")}
+    assert not unused & set(read)
+    assert {key: left + removed for key, (left, removed) in report.items()} == counts
+    assert all(current(*key).count() == left for key, (left, _) in report.items())
+
+
+def test_rows_that_others_add_are_counted(spark, tmp_path):
+    store, other = LayerStore(spark, str(tmp_path)), LayerStore(spark, str(tmp_path))
+    store.replace(spark.range(3), "stg", "stg_x")
+    assert (store.row_count("stg", "stg_x"), other.row_count("stg", "stg_x")) == (3, 3)
+    other.append(spark.range(2), "stg", "stg_x")
+    assert store.row_count("stg", "stg_x") == 5
+    store.append(spark.range(2), "stg", "stg_x")
+    assert store.row_count("stg", "stg_x") == 7
+    other.replace(spark.range(0), "stg", "stg_x")
+    assert (store.row_count("stg", "stg_x"), other.row_count("stg", "stg_x")) == (0, 0)
+    with pytest.raises(FileNotFoundError):
+        store.row_count("stg", "stg_y")
